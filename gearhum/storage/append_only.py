@@ -1,0 +1,49 @@
+"""A table that one stream appends to and further streams read."""
+
+from pyspark.sql import DataFrame
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+
+from gearhum.sources.streams import stream_rows
+from gearhum.storage.paths import SharedPath
+
+
+class AppendOnlyTable:
+    """The table in ``folder``, kept by Spark's own file sink.
+
+    The sink logs the files of each finished batch and readers go by that log, so every row is
+    seen exactly once. With a ``name`` the table is also listed in the catalog.
+    """
+
+    def __init__(self, folder: SharedPath, schema: str, name: str | None = None):
+        self.spark = folder.spark
+        self.folder = folder
+        self.schema = schema
+        self.name = name
+        self._data = folder / "data"
+
+    def exists(self) -> bool:
+        return self._data.exists()
+
+    def read(self) -> DataFrame:
+        return self.spark.read.schema(self.schema).parquet(str(self._data))
+
+    def read_stream(self) -> DataFrame:
+        return stream_rows(self._data, self.schema)
+
+    def start_appending(self, writer: DataStreamWriter) -> StreamingQuery:
+        query = writer.format("parquet").outputMode("append").start(str(self._data))
+        self.publish()
+        return query
+
+    def publish(self) -> None:
+        """Bring the catalog in line with the table, if it has a name.
+
+        The entry is an external table, so dropping it leaves the files alone.
+        """
+        if self.name is None:
+            return
+        self.spark.sql(f"DROP TABLE IF EXISTS {self.name}")
+        if self.exists():
+            self.spark.catalog.createTable(
+                self.name, path=str(self._data), source="parquet", schema=self.read().schema
+            )
