@@ -2,7 +2,7 @@
 
 ``from_json`` alone is more forgiving than a quality gate may be: it ignores whatever follows the
 object, takes the string ``"NaN"`` for a number, and finds a timestamp in ``"2024"``. The
-expressions here close those gaps and still parse each payload once.
+expressions here close those gaps, at little cost for payloads that are in order.
 """
 
 from collections.abc import Sequence
@@ -16,9 +16,6 @@ ID_KEY = "ID"
 TIME_KEY = "TIMESTAMP"
 DECLARED_KEYS = (*MEASURE_KEYS, "TORQUE", ID_KEY, TIME_KEY)
 
-_STRING_BODY = r'[^"\\]*+(?:\\.[^"\\]*+)*+'
-_STRING_MARK = "s"
-
 _ISO_MINUTE = r"\d{4}-\d\d-\d\d[T ]\d\d:\d\d"
 _ISO_SECONDS = r":\d\d(?:\.\d+)?"
 _ISO_ZONE = r"Z|[+-]\d\d(?::?\d\d)?"
@@ -33,100 +30,65 @@ def column_name(key: str) -> str:
     return {ID_KEY: "turbine_id", TIME_KEY: "reading_ts"}.get(key.upper(), key.lower())
 
 
-def other_value_field(key: str) -> str:
-    """The field in which :func:`parse_numbers` puts a value of ``key`` that is no number."""
-    return f"{key} (no number)"
-
+def parse_whole(text: Column | str, body_type: str) -> Column:
+    """Parse the text as a member of an enclosing object, so that the parser must read all of it.
 
-def parse_numbers(text: Column | str, keys: Sequence[str]) -> Column:
-    """Parse the given numeric keys and the time of a payload; read it with :func:`sole_object`.
-
-    A value that is no JSON number is first moved to a key of its own, leaving null behind. That
-    keeps quoted numbers out, lets the last of a repeated key win, and tells a time given as a
-    string from one given in epoch seconds.
+    Take the result out with :func:`parsed_body`.
     """
-    no_number = rf'"({"|".join((*keys, TIME_KEY))})"\s*:\s*(?=["tfn\[{{])'
-    sorted_out = F.regexp_replace(text, no_number, f'"$1":null,"{other_value_field("$1")}":')
-    text_fields = (TIME_KEY, other_value_field(TIME_KEY), other_value_field(ID_KEY))
-    fields = [f"`{key}`: double" for key in keys] + [f"`{key}`: string" for key in text_fields]
-    return _parse(sorted_out, f"struct<{', '.join(fields)}>")
-
+    enclosed = F.concat(F.lit('{"body":'), text, F.lit(',"is_whole":true}'))
+    options = {"allowSingleQuotes": "false", "columnNameOfCorruptRecord": "fault"}
+    return F.from_json(enclosed, f"body {body_type}, is_whole boolean, fault string", options)
 
-def parse_all_fields(text: Column | str) -> Column:
-    """Parse a payload into a map of all its fields; read it with :func:`sole_object`.
-
-    Keys and values come as tokens: text in which every JSON string starts with a mark, so that
-    ``"4"`` stays apart from ``4``. The ``token_`` functions take them apart.
-    """
-    marked = F.regexp_replace(text, f'"({_STRING_BODY})"', f'"{_STRING_MARK}$1"')
-    return _parse(marked, "map<string, string>")
 
+def parsed_body(parsed: str) -> Column:
+    """The payload in the named result of :func:`parse_whole`; null unless it was one object."""
+    return F.expr(f"IF({parsed}.is_whole AND {parsed}.fault IS NULL, {parsed}.body, NULL)")
 
-def _parse(text: Column, object_type: str) -> Column:
-    """Parse the text as the first of two list items, so that the parser must read all of it."""
-    listed = F.concat(F.lit("["), text, F.lit(",null]"))
-    return F.from_json(listed, f"array<{object_type}>", {"allowSingleQuotes": "false"})
 
+def parse_quickly(text: Column | str, keys: Sequence[str]) -> Column:
+    """Parse the ID, the time and the given numeric keys of a payload, trusting their types."""
+    numbers = [f"`{key}`: double" for key in (ID_KEY, *keys)]
+    texts = [f"`{key}`: string" for key in (TIME_KEY, no_number(TIME_KEY), no_number(ID_KEY))]
+    return parse_whole(text, f"struct<{', '.join(numbers + texts)}>")
 
-def sole_object(parsed: str) -> Column:
-    """The object in the named column of parse results; null unless the text was just that."""
-    return F.expr(f"IF(size({parsed}) = 2 AND get({parsed}, 1) IS NULL, get({parsed}, 0), NULL)")
 
+def parse_again_if_in_doubt(quick: str, text: Column | str, keys: Sequence[str]) -> Column:
+    """The named result of :func:`parse_quickly`, or a careful parse where it may be wrong.
 
-def token_type(token: str) -> Column:
-    """The JSON type of the value in the named token column."""
-    return F.expr(
-        f"""CASE
-            WHEN {token} IS NULL THEN 'null'
-            WHEN startswith({token}, '{_STRING_MARK}') THEN 'string'
-            WHEN startswith({token}, '{{') THEN 'object'
-            WHEN startswith({token}, '[') THEN 'array'
-            WHEN {token} IN ('true', 'false') THEN 'boolean'
-            ELSE 'number'
-        END"""
+    It may be wrong if a value had another type, or if a NaN, an infinity or epoch seconds may have
+    stood in quotes. The careful parse first moves each value that is no JSON number to the field
+    :func:`no_number`, and leaves null behind; so the last of a repeated key wins as well.
+    """
+    sizes = ", ".join(f"abs({quick}.body.`{key}`)" for key in (ID_KEY, *keys))
+    in_doubt = F.expr(
+        f"""{quick}.is_whole AND ({quick}.fault IS NOT NULL
+                                  OR greatest(0D, {sizes}) >= double('inf')
+                                  OR NOT contains({quick}.body.`{TIME_KEY}`, ':'))"""
     )
+    other_value = rf'"({"|".join((ID_KEY, TIME_KEY, *keys))})"\s*:\s*(?=["tfn\[{{])'
+    sorted_out = F.regexp_replace(text, other_value, f'"$1":null,"{no_number("$1")}":')
+    return F.when(in_doubt, parse_quickly(sorted_out, keys)).otherwise(F.expr(quick))
 
 
-def token_text(token: str) -> Column:
-    """The decoded content of a string token; null for any other value."""
-    return F.expr(f"IF(startswith({token}, '{_STRING_MARK}'), substring({token}, 2), NULL)")
-
-
-def token_is_nan(token: str) -> Column:
-    """Whether the value was a bare NaN, which the parser may hand back in quotes."""
-    return F.expr(f"""{token} IN ('NaN', '"NaN"')""")
-
-
-def token_json(token: str) -> Column:
-    """The whole value of a token as JSON text."""
-    text = token_text(token)
-    quoted = F.btrim(F.to_json(F.array(text)), F.lit("[]"))
-    marked_or_bare = f'("){_STRING_MARK}({_STRING_BODY}")|"(NaN|-?Infinity)"'
-    unmarked = F.regexp_replace(token, marked_or_bare, "$1$2$3")
-    return F.coalesce(F.when(text.isNotNull(), quoted), unmarked, F.lit("null"))
-
-
-def token_instant(token: str) -> Column:
-    """The time that a token states, by the rules of :func:`instant`."""
-    is_string = f"startswith({token}, '{_STRING_MARK}')"
-    return instant(f"IF({is_string}, NULL, {token})", f"substring({token}, 2)")
+def no_number(key: str) -> str:
+    """The field in which a careful parse puts a value of ``key`` that is no number."""
+    return f"{key} (no number)"
 
 
-def instant(number: str, text: str) -> Column:
-    """The time that a payload states, from the digits of a JSON number or else from a string.
+def instant(text: str, number: str) -> Column:
+    """The time that a payload states, as a string or else as the digits of a JSON number.
 
-    Both are given as SQL. A number must be whole epoch seconds. A string must be an ISO 8601 date
-    and time, which is UTC unless it names a zone. Anything else is null.
+    Both are given as SQL. A string must be an ISO 8601 date and time, which is UTC unless it names
+    a zone. A number must be whole epoch seconds. Anything else is null.
     """
-    seconds = f"try_cast({number} AS bigint)"
     minute, second, zone = (f"regexp_extract({text}, r'{_ISO_PARTS}', {n})" for n in (1, 2, 3))
     completed = f"{minute} || IF({second} = '', ':00', {second}) || IF({zone} = '', 'Z', {zone})"
+    seconds = f"try_cast({number} AS bigint)"
     return F.expr(
         f"""CASE
-            WHEN {number} IS NOT NULL THEN
-                IF({seconds} >= {_FIRST_SECOND} AND {seconds} <= {_LAST_SECOND},
-                   timestamp_seconds({seconds}), NULL)
             WHEN {text} RLIKE r'{_ISO_COMPLETE}' THEN try_cast({text} AS timestamp)
             WHEN {text} RLIKE r'{_ISO_PARTS}' THEN try_cast({completed} AS timestamp)
+            WHEN {seconds} >= {_FIRST_SECOND} AND {seconds} <= {_LAST_SECOND}
+                THEN timestamp_seconds({seconds})
         END"""
     )

@@ -6,8 +6,9 @@ from pyspark.sql import functions as F
 from gearhum.learning.features import measured_rows
 from gearhum.learning.model import TreeEnsemble
 from gearhum.learning.scoring import score
+from gearhum.operators.matching import matching, same_keys
 from gearhum.operators.ordering import numbered
-from gearhum.operators.table_changes import matching, replace_matching, same_keys
+from gearhum.operators.table_changes import replace_matching
 from gearhum.operators.versions import changed_keys
 from gearhum.schemas import DAMAGED, READING_KEY
 from gearhum.storage.history import Version

@@ -75,18 +75,20 @@ def triage_records(records: DataFrame) -> DataFrame:
 
 
 def _parse(bronze: DataFrame, keep: Sequence[str], keys: Sequence[str]) -> DataFrame:
-    parsed = bronze.select(
-        *keep, payload.parse_numbers("record_value", (ID_KEY, *keys)).alias("parsed")
+    """Every row's reading columns, and whether it ``_is_object`` or has an ``_other_id``."""
+    bodies = (
+        bronze.withColumn("_quick", payload.parse_quickly("record_value", keys))
+        .withColumn("_parsed", payload.parse_again_if_in_doubt("_quick", "record_value", keys))
+        .select(*keep, payload.parsed_body("_parsed").alias("body"))
     )
-    # No filter is pushed below a generator. Without one, a filter on the ID would get its own
-    # copy of the parse, and every payload would be read twice.
-    bodies = parsed.select(*keep, F.explode(F.array(payload.sole_object("parsed"))).alias("body"))
-    time_text = f"body.`{payload.other_value_field(TIME_KEY)}`"
-    return bodies.select(
-        *keep,
+    time, time_text = f"body.`{TIME_KEY}`", f"body.`{payload.no_number(TIME_KEY)}`"
+    fields = F.struct(
         F.expr(f"body.{ID_KEY} AS turbine_id"),
-        payload.instant(f"body.`{TIME_KEY}`", time_text).alias("reading_ts"),
+        payload.instant(f"coalesce({time}, {time_text})", time).alias("reading_ts"),
         *(F.expr(f"body.`{key}` AS `{payload.column_name(key)}`") for key in keys),
         F.expr("body IS NOT NULL AS _is_object"),
-        F.expr(f"body.`{payload.other_value_field(ID_KEY)}` AS _other_id"),
+        F.expr(f"body.`{payload.no_number(ID_KEY)}` AS _other_id"),
     )
+    # No filter is pushed below a generator. Without one, a filter on the ID would get its own
+    # copy of the parse, and every payload would be read twice.
+    return bodies.select(*keep, F.inline(F.array(fields)))

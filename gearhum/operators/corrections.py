@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from gearhum.functions.numbers import all_finite, double_sql
 from gearhum.operators import table_changes
 from gearhum.operators.enrichment import newest_reports
+from gearhum.operators.matching import not_matching, same_keys
 from gearhum.operators.ordering import best_per_key
 from gearhum.operators.versions import version_before
 from gearhum.schemas import FEATURES, MEASURES, READING_KEY
@@ -87,11 +88,11 @@ def apply_status_reports(status: VersionedTable, updates: DataFrame) -> Version:
     A report that is older than the one already stored has come late and changes nothing.
     """
     reports = newest_reports(updates)
-    same_turbine = "stored.turbine_id = source.turbine_id"
+    same_turbine = same_keys(["turbine_id"])
     if "reported_at" in status.version().columns:
-        reports = table_changes.not_matching(
-            reports, status.read(), f"{same_turbine} AND stored.reported_at < source.reported_at"
-        )
+        stored = status.read().where("reported_at IS NOT NULL")
+        is_outdated = f"{same_turbine} AND target.reported_at < source.reported_at"
+        reports = not_matching(reports, stored, is_outdated)
     with staged(reports) as newest:
         return table_changes.replace_matching(
             status, newest, same_turbine, newest, add_columns=True

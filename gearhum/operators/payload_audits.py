@@ -5,9 +5,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gearhum.functions import payload
+from gearhum.functions import tokens
 from gearhum.functions.clock import utc_date
-from gearhum.functions.payload import DECLARED_KEYS, TIME_KEY
+from gearhum.functions.payload import DECLARED_KEYS, TIME_KEY, parsed_body
 
 QUALITY_KEY = ("arrival_date", "field_name")
 _VERDICTS = ("null", "nan", "bad", "ok")
@@ -17,7 +17,7 @@ QUALITY_COUNTS = ("absent_count", *(f"{verdict}_count" for verdict in _VERDICTS)
 def take_field_census(records: DataFrame) -> DataFrame:
     """Each top-level key and JSON type that occurs, how often, and when it first and last did."""
     fields = _fields(records, ["arrived_at"]).where("field_name IS NOT NULL")
-    census = fields.groupBy("field_name", payload.token_type("token").alias("json_type")).agg(
+    census = fields.groupBy("field_name", tokens.json_type("token").alias("json_type")).agg(
         F.count("*").alias("record_count"),
         F.min("arrived_at").alias("first_seen"),
         F.max("arrived_at").alias("last_seen"),
@@ -27,14 +27,13 @@ def take_field_census(records: DataFrame) -> DataFrame:
 
 def rescue_fields(records: DataFrame) -> DataFrame:
     """The values that cleansing would lose: those of unknown keys, and unreadable ones."""
-    reason = F.when(~_is_declared(), "unknown_field").when(_verdict() == "bad", "bad_value")
-    rescued = _fields(records, ["sequence_no"]).withColumn("reason", reason)
-    return rescued.where("reason IS NOT NULL").select(
+    rescued = _fields(records, ["sequence_no"]).where(~_is_declared() | (_verdict() == "bad"))
+    return rescued.select(
         "sequence_no",
         "field_name",
-        "reason",
-        payload.token_text("token").alias("text_value"),
-        payload.token_json("token").alias("json_value"),
+        F.when(_is_declared(), "bad_value").otherwise("unknown_field").alias("reason"),
+        tokens.string_content("token").alias("text_value"),
+        tokens.json_text("token").alias("json_value"),
     )
 
 
@@ -67,22 +66,15 @@ def _fields(records: DataFrame, keep: Sequence[str]) -> DataFrame:
 
     An empty object gives one row without a name, so each object has one row that ``is_first``.
     """
-    parsed = records.select(
-        *keep, payload.parse_all_fields(F.col("payload").cast("string")).alias("parsed")
-    )
+    parsed = records.select(*keep, tokens.parse_tokens(F.expr("string(payload)")).alias("parsed"))
     # The generator keeps the filter from getting a copy of the parse.
-    objects = parsed.select(*keep, F.explode(F.array(payload.sole_object("parsed"))).alias("body"))
-    last_of_each_key = """
-        IF(size(array_distinct(map_keys(body))) = size(body),
-           map_entries(body),
-           filter(map_entries(body), (entry, i) ->
-                  NOT array_contains(slice(map_keys(body), i + 2, size(body)), entry.key)))"""
+    objects = parsed.select(*keep, F.explode(F.array(parsed_body("parsed"))).alias("body"))
     entries = objects.where("body IS NOT NULL").select(
-        *keep, F.posexplode_outer(F.expr(last_of_each_key)).alias("position", "entry")
+        *keep, F.posexplode_outer(tokens.last_entries("body")).alias("position", "entry")
     )
     return entries.select(
         *keep,
-        payload.token_text("entry.key").alias("field_name"),
+        tokens.string_content("entry.key").alias("field_name"),
         F.expr("entry.value AS token"),
         F.expr("coalesce(position, 0) = 0 AS is_first"),
     )
@@ -98,9 +90,9 @@ def _verdict() -> Column:
         F.when(F.isnull("token"), "null")
         .when(
             F.col("field_name") == TIME_KEY,
-            F.when(F.isnull(payload.token_instant("token")), "bad").otherwise("ok"),
+            F.when(F.isnull(tokens.instant("token")), "bad").otherwise("ok"),
         )
-        .when(payload.token_is_nan("token"), "nan")
-        .when(payload.token_type("token") == "number", "ok")
+        .when(tokens.is_nan("token"), "nan")
+        .when(tokens.json_type("token") == "number", "ok")
         .otherwise("bad")
     )

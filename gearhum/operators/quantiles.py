@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gearhum.functions.numbers import double_sql
+from gearhum.operators.matching import joined, same_keys
 from gearhum.operators.ordering import running
 from gearhum.storage.scratch import materialized
 
@@ -45,21 +46,14 @@ def describe_values(
             F.stddev_samp("value").alias("stddev_value"),
             F.percentile_approx("value", edges, SKETCH_ACCURACY).alias("edges"),
         )
-    ).alias("sketch")
-    same_group = F.expr(" AND ".join(f"own.{name} <=> sketch.{name}" for name in by))
-    own_group = [f"own.{name}" for name in by]
-
-    counted = (
-        values.alias("own")
-        .join(sketches, same_group)
-        .groupBy(*own_group, _moved_into_brackets(len(quantiles)).alias("value"))
-        .count()
     )
+    group = [f"target.{name}" for name in by]
+    moved = _moved_into_brackets(len(quantiles)).alias("value")
+    counted = joined(values, sketches, same_keys(by)).groupBy(*group, moved).count()
     ranked = running(counted, ["value"], partition_by=by, sums={"values_so_far": "count"})
     return (
-        ranked.alias("own")
-        .join(sketches, same_group)
-        .groupBy(*own_group, *_MOMENTS)
+        joined(ranked, sketches, same_keys(by))
+        .groupBy(*group, *_MOMENTS)
         .agg(*(_interpolated(fraction).alias(name) for name, fraction in quantiles.items()))
     )
 

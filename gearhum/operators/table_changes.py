@@ -11,6 +11,7 @@ from functools import wraps
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from gearhum.operators.matching import matching, not_matching, same_keys
 from gearhum.storage.history import Version
 from gearhum.storage.scratch import staged
 from gearhum.storage.versioned import (
@@ -136,7 +137,7 @@ def replace_matching(
 ) -> Version:
     """Take out the rows that match a source row, and put a replacement in.
 
-    ``on`` is a SQL condition over ``stored`` and ``source``. The replacement may be a function of
+    ``on`` is a SQL condition over ``target`` and ``source``. The replacement may be a function of
     the rows taken out. ``within`` is a filter that every matching row is known to meet, and lets
     the search skip files. The source is read several times and should be stored.
     """
@@ -158,21 +159,6 @@ def replace_matching(
     return table.commit(base, change)
 
 
-def same_keys(keys: Sequence[str]) -> str:
-    """The condition that ``stored`` and ``source`` agree in the keys, null equalling null."""
-    return " AND ".join(f"stored.{key} <=> source.{key}" for key in keys)
-
-
-def matching(stored: DataFrame, source: DataFrame, on: str) -> DataFrame:
-    """The rows of ``stored`` for which some row of ``source`` meets the condition."""
-    return stored.alias("stored").join(source.alias("source"), F.expr(on), "left_semi")
-
-
-def not_matching(stored: DataFrame, source: DataFrame, on: str) -> DataFrame:
-    """The rows of ``stored`` for which no row of ``source`` meets the condition."""
-    return stored.alias("stored").join(source.alias("source"), F.expr(on), "left_anti")
-
-
 def _replace_where(
     table: VersionedTable, operation: str, condition: str, rows: DataFrame | None
 ) -> Version:
@@ -208,6 +194,10 @@ def _with_changes(
 
 
 def _unmatched(source: DataFrame, stored: DataFrame, keys: list[str]) -> DataFrame:
-    """The changes to insert. Matched keys are made distinct first, since one may be hot."""
-    matched = stored.select(*keys).join(source, keys, "left_semi").distinct()
+    """The changes to insert.
+
+    Spark can split a hot key on the left of a semi join, but not on the right of an anti join. So
+    the stored rows are first reduced to the distinct keys that have a change.
+    """
+    matched = matching(stored.select(*keys), source, same_keys(keys)).distinct()
     return source.where("NOT _deletes").drop("_deletes").join(matched, keys, "left_anti")

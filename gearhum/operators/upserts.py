@@ -10,8 +10,9 @@ from contextlib import contextmanager
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from gearhum.operators.matching import matching, not_matching, same_keys
 from gearhum.operators.ordering import best_per_key
-from gearhum.operators.table_changes import matching, not_matching, replace_matching, same_keys
+from gearhum.operators.table_changes import replace_matching
 from gearhum.storage.scratch import staged
 from gearhum.storage.versioned import StreamBatch, VersionedTable
 

@@ -6,7 +6,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gearhum.operators.table_changes import matching, same_keys
+from gearhum.operators.matching import joined, matching, same_keys
 from gearhum.storage.scratch import materialized
 from gearhum.storage.versioned import FILE, VersionedTable
 
@@ -67,9 +67,9 @@ def diff_versions(
         .otherwise("update")
     )
     change_types = materialized(copies.groupBy(*keys).agg(change_type.alias("change_type")))
-    differences = copies.where("copies_before != copies_after").alias("stored")
-    return differences.join(change_types.alias("source"), F.expr(same_keys(keys))).select(
-        *(f"stored.{name}" for name in columns), "copies_before", "copies_after", "change_type"
+    differences = copies.where("copies_before != copies_after")
+    return joined(differences, change_types, same_keys(keys)).select(
+        *(f"target.{name}" for name in columns), "copies_before", "copies_after", "change_type"
     )
 
 

@@ -5,8 +5,13 @@ from pyspark.sql import DataFrame, SparkSession
 from gearhum.operators import layer_audits
 from gearhum.operators.payload_audits import take_field_census
 from gearhum.operators.profiling import sketch_numeric_columns
-from gearhum.plans.common import derive_gold, read_readings, read_status, record_stream
-from gearhum.sources.inputs import read_records
+from gearhum.plans.common import (
+    derive_gold,
+    read_readings,
+    read_status,
+    record_batch,
+    record_stream,
+)
 from gearhum.streaming.control import drain
 from gearhum.streaming.quality import start_field_rescue, start_quality_counts, start_triage
 from gearhum.workspace import Workspace
@@ -20,7 +25,7 @@ def gold_status_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def layer_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Account for every record from bronze to gold, per arrival date and shard."""
-    records = read_records(spark, data_dir)
+    records = record_batch(spark, data_dir)
     return layer_audits.reconcile_layers(records, read_status(spark, data_dir))
 
 
@@ -42,7 +47,7 @@ def profile_gold_approx(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def infer_payload_schema(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the keys and types that the payloads really hold, and since when."""
-    return take_field_census(read_records(spark, data_dir))
+    return take_field_census(record_batch(spark, data_dir))
 
 
 def rescue_payload_fields(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -13,9 +13,9 @@ from gearhum.learning.registry import ModelCatalog, NoModelError
 from gearhum.operators.cleansing import parse_readings
 from gearhum.operators.enrichment import label_readings
 from gearhum.schemas import LABELLED_COLUMNS
-from gearhum.sources.inputs import input_path, read_input, read_records
+from gearhum.sources.inputs import input_path, read_input
 from gearhum.sources.literals import no_rows
-from gearhum.sources.streams import stream_records
+from gearhum.sources.records import read_records, stream_records
 from gearhum.storage.versioned import VersionedTable
 from gearhum.workspace import Workspace
 
@@ -28,6 +28,10 @@ CUTOVER = datetime(2024, 3, 8, tzinfo=UTC)
 type Plan = Callable[..., DataFrame]
 
 
+def record_batch(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_records(input_path(spark, data_dir, "stream_records"))
+
+
 def record_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     return stream_records(input_path(spark, data_dir, "stream_records"))
 
@@ -36,7 +40,7 @@ def records_around(
     spark: SparkSession, data_dir: str, cutover: datetime
 ) -> tuple[DataFrame, DataFrame]:
     """The records that arrived before the cutover, and the others."""
-    records = read_input(spark, data_dir, "stream_records")
+    records = record_batch(spark, data_dir)
     is_early = F.col("arrived_at") < cutover
     return records.where(is_early), records.where(~is_early)
 
@@ -45,7 +49,7 @@ def read_readings(
     spark: SparkSession, data_dir: str, keep: Sequence[str] = (), keys: Sequence[str] = MEASURE_KEYS
 ) -> DataFrame:
     """Silver as a batch. Naming fewer ``keys`` saves parsing the others."""
-    return parse_readings(read_records(spark, data_dir), keep, keys)
+    return parse_readings(record_batch(spark, data_dir), keep, keys)
 
 
 def read_status(spark: SparkSession, data_dir: str) -> DataFrame:

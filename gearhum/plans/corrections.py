@@ -17,10 +17,11 @@ from gearhum.plans.common import (
     SUSPECT_TURBINE,
     derive_gold,
     read_status,
+    record_batch,
     store_gold,
 )
 from gearhum.schemas import CORRECTION_SCHEMA, DAMAGED, READING_KEY
-from gearhum.sources.inputs import input_path, read_input, read_records
+from gearhum.sources.inputs import input_path, read_input
 from gearhum.sources.streams import stream_rows
 from gearhum.storage.scratch import scratch_folder
 from gearhum.streaming.control import drain
@@ -100,7 +101,7 @@ def merge_replayed_records(
 ) -> DataFrame:
     """Replay all records into a gold table that ends at the cutover, adding only new readings."""
     gold = Workspace.scratch(spark).gold
-    early = read_records(spark, data_dir).where(F.col("arrived_at") < cutover)
+    early = record_batch(spark, data_dir).where(F.col("arrived_at") < cutover)
     gold.overwrite(label_readings(parse_readings(early), read_status(spark, data_dir)))
     corrections.insert_new_readings(gold, derive_gold(spark, data_dir))
     return gold.read()

@@ -15,11 +15,12 @@ from gearhum.plans.common import (
     DAMAGED_TURBINE,
     SUSPECT_TURBINE,
     read_status,
+    record_batch,
     record_stream,
     records_around,
 )
-from gearhum.sources.inputs import input_path, read_input, read_records
-from gearhum.sources.streams import replay, stream_records
+from gearhum.sources.inputs import input_path, read_input
+from gearhum.sources.records import replay, stream_records
 from gearhum.streaming.control import AT_ONCE, catch_up, drain, stopped_at_exit
 from gearhum.streaming.handover import Handover
 from gearhum.streaming.layers import (
@@ -72,7 +73,7 @@ def restart_layer_streams(spark: SparkSession, data_dir: str) -> DataFrame:
     workspace = Workspace.scratch(spark)
     inbox = workspace.folder / "inbox"
     streams = LayerStreams(workspace, inbox, read_status(spark, data_dir))
-    for records in _halves(read_input(spark, data_dir, "stream_records")):
+    for records in _halves(record_batch(spark, data_dir)):
         replay(records, inbox)
         streams.drain()
     streams.drain()
@@ -166,9 +167,9 @@ def backfill_then_stream(
     """Backfill gold up to the cutover, stream the rest, and repeat the backfill without harm."""
     gold = Workspace.scratch(spark).gold
     handover = Handover(gold, read_status(spark, data_dir), cutover)
-    handover.backfill(read_records(spark, data_dir))
+    handover.backfill(record_batch(spark, data_dir))
     drain(handover.start_stream(record_stream(spark, data_dir)))
-    handover.backfill(read_records(spark, data_dir))
+    handover.backfill(record_batch(spark, data_dir))
     return gold.read()
 
 

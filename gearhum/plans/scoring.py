@@ -22,7 +22,7 @@ from gearhum.plans.common import (
 )
 from gearhum.schemas import GOLD_SCHEMA, LABELLED_COLUMNS, LABELLED_SCHEMA
 from gearhum.sources.inputs import read_input
-from gearhum.sources.streams import replay, stream_records
+from gearhum.sources.records import replay, stream_records
 from gearhum.storage.scratch import scratch_folder
 from gearhum.streaming.control import drain
 from gearhum.streaming.forecasting import (

@@ -19,9 +19,6 @@ INPUT_SCHEMAS = {
     "saved_models": schemas.SAVED_MODEL_SCHEMA,
 }
 
-_MIN_TASK_BYTES = 1024**2
-_MAX_DEALT_BYTES = 256 * 1024**2
-
 
 def input_path(spark: SparkSession, data_dir: str, table: str) -> SharedPath:
     """Where an input table lies. It may be one file or a folder of files."""
@@ -32,18 +29,3 @@ def read_input(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     """Read an input table with its declared schema."""
     path = input_path(spark, data_dir, table)
     return spark.read.schema(INPUT_SCHEMAS[table]).parquet(escape_glob(str(path)))
-
-
-def read_records(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Read the raw records for parsing, which takes far longer than reading them.
-
-    A single small file has too few row groups to occupy the cores, so its rows are dealt out
-    first. Anything larger is parsed where it is read, without a shuffle.
-    """
-    records = read_input(spark, data_dir, "stream_records")
-    path = input_path(spark, data_dir, "stream_records")
-    if not path.is_file():
-        return records
-    size, cores = path.total_bytes(), spark.sparkContext.defaultParallelism
-    tasks = min(cores, size // _MIN_TASK_BYTES)
-    return records.repartition(tasks) if 1 < tasks and size <= _MAX_DEALT_BYTES else records

@@ -3,7 +3,6 @@
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamReader
 
-from gearhum.schemas import RECORD_SCHEMA
 from gearhum.storage.paths import SharedPath, escape_glob
 
 # A backlog is worked off in batches of this size, so a failure repeats only a bounded amount.
@@ -18,22 +17,12 @@ def stream_rows(source: SharedPath, schema: str, files_per_batch: int | None = N
     return _reader(source, files_per_batch).schema(schema).parquet(_pattern(source))
 
 
-def stream_records(source: SharedPath, files_per_batch: int | None = None) -> DataFrame:
-    """Stream raw sensor records, as a message broker's file delivery leaves them."""
-    return stream_rows(source, RECORD_SCHEMA, files_per_batch)
-
-
 def stream_file_paths(source: SharedPath, files_per_batch: int | None = None) -> DataFrame:
     """Stream the ``path`` of each file once, without opening it."""
     reader = _reader(source, files_per_batch).format("binaryFile").schema(_LISTING_SCHEMA)
     return reader.load(_pattern(source)).select("path")
 
 
-def replay(rows: DataFrame, inbox: SharedPath, rows_per_file: int = 0) -> None:
-    """Put archived rows into a folder, unchanged, for the stream that watches it to pick up."""
-    rows.write.mode("append").option("maxRecordsPerFile", rows_per_file).parquet(str(inbox))
-
-
 def _reader(source: SharedPath, files_per_batch: int | None) -> DataStreamReader:
     reader = source.spark.readStream.option("maxFileAge", _ANY_FILE_AGE)
     if files_per_batch is None:

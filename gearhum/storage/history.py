@@ -48,6 +48,7 @@ class Version:
     new_part: str | None = None
     last_batches: dict[str, int] = field(default_factory=dict)
     last_change_no: int = -1
+    created_no: int = 0
 
     @property
     def schema(self) -> str:

@@ -23,6 +23,7 @@ from gearhum.storage.history import ENTRY_SCHEMA, History, Part, Version
 from gearhum.storage.paths import SharedPath
 
 APPEND = "APPEND"
+CREATE = "CREATE"
 # The column in which ``read_with_files`` names each row's file.
 FILE = "_file"
 _IS_INSERTED = "_is_inserted"
@@ -126,9 +127,12 @@ class VersionedTable:
         return appends.select("new_part").dropna()
 
     def create(self, schema: StructType | str) -> Version:
-        """Start afresh with no rows and this schema. Earlier versions stay readable."""
+        """Start afresh with no rows and this schema. Earlier versions stay readable.
+
+        Streams that are started into the table from now on begin with their earliest input.
+        """
         columns = _column_types(as_struct(schema))
-        return self._switch_to(Version(columns=columns), "CREATE")
+        return self._switch_to(Version(columns=columns), CREATE)
 
     def create_if_missing(self, schema: StructType | str) -> None:
         if not self.exists():
@@ -152,10 +156,6 @@ class VersionedTable:
         change = Change(APPEND, detail, inserted=rows, add_columns=add_columns, batch=batch)
         return self.commit(self.version(), change)
 
-    def has_taken(self, batch: StreamBatch | None) -> bool:
-        """Whether this batch is in the table, as it is when a stream repeats it after a crash."""
-        return _includes(self.version(), batch)
-
     def commit(self, base: Version, change: Change) -> Version:
         """Write a change that was worked out from ``base`` and make it the next version.
 
@@ -264,6 +264,7 @@ class VersionedTable:
                 committed_at=max(now, latest.committed_at),
                 committed_by=self.spark.sparkContext.sparkUser(),
                 last_change_no=latest.last_change_no if entry.operation == APPEND else version_no,
+                created_no=version_no if entry.operation == CREATE else latest.created_no,
             )
             if self._history.add(entry):
                 self.publish()

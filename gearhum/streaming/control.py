@@ -43,7 +43,9 @@ def start_batches(
 
     After a crash Spark repeats the last batch. A table that has taken it ignores it, so ``apply``
     has an exactly-once effect as long as it passes the batch on to each commit.
+    The stream's position is kept with the first table, and lasts until that is created afresh.
     """
+    name = f"{name}_{tables[0].version().created_no}"
 
     def process(batch_rows: DataFrame, batch_no: int) -> None:
         apply(batch_rows, StreamBatch(name, batch_no))

@@ -6,7 +6,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from gearhum.functions.clock import utc_date
 from gearhum.operators.corrections import IS_VALID_CHANGE
-from gearhum.operators.table_changes import replace_matching, same_keys
+from gearhum.operators.matching import same_keys
+from gearhum.operators.table_changes import replace_matching
 from gearhum.operators.upserts import KEY_DATE, improvements, upsert
 from gearhum.schemas import LABELLED_COLUMNS, READING_KEY
 from gearhum.storage.versioned import StreamBatch, VersionedTable

@@ -9,7 +9,8 @@ from gearhum.learning.registry import PRODUCTION, ModelCatalog
 from gearhum.learning.scoring import score
 from gearhum.operators.cleansing import parse_readings
 from gearhum.operators.episodes import EPISODE_SCHEMA, condense_times, join_pieces
-from gearhum.operators.table_changes import matching, not_matching, replace_matching, same_keys
+from gearhum.operators.matching import matching, not_matching, same_keys
+from gearhum.operators.table_changes import replace_matching
 from gearhum.operators.upserts import KEY_DATE, dates_of
 from gearhum.schemas import DAMAGED, READING_KEY
 from gearhum.storage.append_only import AppendOnlyTable
@@ -104,8 +105,8 @@ class DamageAlerts:
             F.expr(f"max(reading_ts) + {pause} AS latest"),
         )
         in_reach = (
-            "stored.turbine_id = source.turbine_id"
-            " AND stored.episode_end >= source.earliest AND stored.episode_start <= source.latest"
+            "target.turbine_id = source.turbine_id"
+            " AND target.episode_end >= source.earliest AND target.episode_start <= source.latest"
         )
         with staged(reaches) as reach:
             pieces = condense_times(new_times, self._max_pause).unionByName(

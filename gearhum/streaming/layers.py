@@ -9,7 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 from gearhum.operators.cleansing import to_bronze, to_silver
 from gearhum.operators.enrichment import label_readings
 from gearhum.schemas import BRONZE_SCHEMA, GOLD_SCHEMA, SILVER_SCHEMA
-from gearhum.sources.streams import stream_records
+from gearhum.sources.records import stream_records
 from gearhum.storage.compaction import MAX_SMALL_FILES
 from gearhum.storage.paths import SharedPath
 from gearhum.storage.versioned import StreamBatch, VersionedTable
