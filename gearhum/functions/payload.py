@@ -21,6 +21,9 @@ _ISO_SECONDS = r":\d\d(?:\.\d+)?"
 _ISO_ZONE = r"Z|[+-]\d\d(?::?\d\d)?"
 _ISO_COMPLETE = rf"^{_ISO_MINUTE}{_ISO_SECONDS}(?:{_ISO_ZONE})\z"
 _ISO_PARTS = rf"^({_ISO_MINUTE})({_ISO_SECONDS})?({_ISO_ZONE})?\z"
+_PLAIN_NUMBER = r"-?+(?:0|[1-9]\d{0,17}+)(?:\.\d{1,20}+)?+"
+_REGULAR_MEMBERS = "".join(f'"{key}":{_PLAIN_NUMBER},' for key in DECLARED_KEYS if key != TIME_KEY)
+_REGULAR = rf'^\{{{_REGULAR_MEMBERS}"{TIME_KEY}":"({_ISO_MINUTE}{_ISO_SECONDS}Z)"\}}\z'
 # Epoch seconds of the years 1 to 9999, which is the range of a SQL timestamp.
 _FIRST_SECOND, _LAST_SECOND = -62_135_596_800, 253_402_300_799
 
@@ -30,6 +33,15 @@ def column_name(key: str) -> str:
     return {ID_KEY: "turbine_id", TIME_KEY: "reading_ts"}.get(key.upper(), key.lower())
 
 
+def is_regular(text: Column | str) -> Column:
+    """Whether a payload has just the declared keys, in their usual order and all readable.
+
+    Most payloads do, and this one match tells all there is to know about their fields.
+    """
+    time = F.regexp_extract(text, _REGULAR, 1)
+    return F.isnotnull(time.try_cast("timestamp"))
+
+
 def parse_whole(text: Column | str, body_type: str) -> Column:
     """Parse the text as a member of an enclosing object, so that the parser must read all of it.
 
@@ -75,7 +87,7 @@ def no_number(key: str) -> str:
     return f"{key} (no number)"
 
 
-def instant(text: str, number: str) -> Column:
+def instant_sql(text: str, number: str) -> str:
     """The time that a payload states, as a string or else as the digits of a JSON number.
 
     Both are given as SQL. A string must be an ISO 8601 date and time, which is UTC unless it names
@@ -84,11 +96,9 @@ def instant(text: str, number: str) -> Column:
     minute, second, zone = (f"regexp_extract({text}, r'{_ISO_PARTS}', {n})" for n in (1, 2, 3))
     completed = f"{minute} || IF({second} = '', ':00', {second}) || IF({zone} = '', 'Z', {zone})"
     seconds = f"try_cast({number} AS bigint)"
-    return F.expr(
-        f"""CASE
-            WHEN {text} RLIKE r'{_ISO_COMPLETE}' THEN try_cast({text} AS timestamp)
-            WHEN {text} RLIKE r'{_ISO_PARTS}' THEN try_cast({completed} AS timestamp)
-            WHEN {seconds} >= {_FIRST_SECOND} AND {seconds} <= {_LAST_SECOND}
-                THEN timestamp_seconds({seconds})
-        END"""
-    )
+    return f"""CASE
+        WHEN {text} RLIKE r'{_ISO_COMPLETE}' THEN try_cast({text} AS timestamp)
+        WHEN {text} RLIKE r'{_ISO_PARTS}' THEN try_cast({completed} AS timestamp)
+        WHEN {seconds} >= {_FIRST_SECOND} AND {seconds} <= {_LAST_SECOND}
+            THEN timestamp_seconds({seconds})
+    END"""

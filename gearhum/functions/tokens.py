@@ -64,6 +64,6 @@ def json_text(token: str) -> Column:
 
 
 def instant(token: str) -> Column:
-    """The time that the value states, by the rules of ``payload.instant``."""
+    """The time that the value states, by the rules of ``payload.instant_sql``."""
     number = f"IF(startswith({token}, '{_MARK}'), NULL, {token})"
-    return payload.instant(f"substring({token}, 2)", number)
+    return F.expr(payload.instant_sql(f"substring({token}, 2)", number))

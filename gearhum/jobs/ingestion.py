@@ -1,7 +1,9 @@
-"""The ingestion job: from raw records and status files to a corrected gold table."""
+"""The ingestion job: from a stream of raw records and status files to a corrected gold table."""
 
 from dataclasses import dataclass
 
+from pyspark.sql import DataFrame
+
 from gearhum.operators.corrections import merge_back_deleted, remove_turbine, set_turbine_status
 from gearhum.schemas import DAMAGED
 from gearhum.storage.paths import SharedPath
@@ -31,7 +33,7 @@ class GoldRepairs:
 
 def run_ingestion(
     workspace: Workspace,
-    records: SharedPath,
+    records: DataFrame,
     status_files: SharedPath,
     repairs: GoldRepairs | None = None,
 ) -> None:
@@ -42,7 +44,7 @@ def run_ingestion(
         repairs.apply(workspace.gold)
 
 
-def follow_ingestion(workspace: Workspace, records: SharedPath, status_files: SharedPath) -> None:
+def follow_ingestion(workspace: Workspace, records: DataFrame, status_files: SharedPath) -> None:
     """Keep loading until interrupted, or until one of the streams ends; then stop them all."""
     status = StatusLoader(status_files, workspace.status)
     # The first readings must not be labelled from a status table that is still empty.

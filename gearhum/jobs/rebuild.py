@@ -19,7 +19,7 @@ _PHASES = (
 
 
 def load_layers(
-    workspace: Workspace, records: SharedPath, status_files: SharedPath, labelled_files: SharedPath
+    workspace: Workspace, records: DataFrame, status_files: SharedPath, labelled_files: SharedPath
 ) -> None:
     """Bring bronze, silver, gold and the labelled table up to date with what has arrived."""
     with stopped_at_exit(LabelledLoader(labelled_files, workspace.labelled).start()) as labelled:
@@ -30,7 +30,7 @@ def load_layers(
 def rehearse_rebuild(
     root: SharedPath,
     user: str,
-    records: SharedPath,
+    records: DataFrame,
     status_files: SharedPath,
     labelled_files: SharedPath,
 ) -> DataFrame:

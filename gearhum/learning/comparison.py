@@ -10,7 +10,7 @@ from gearhum.learning.evaluation import outcome_counts, summarize_tallies
 from gearhum.learning.features import usable_rows
 from gearhum.learning.model import TreeEnsemble
 from gearhum.learning.registry import RegisteredModel
-from gearhum.learning.scoring import forecast, margin
+from gearhum.learning.scoring import forecast, margin, predicts_positive
 from gearhum.schemas import FEATURES
 from gearhum.sources.literals import literal_rows, no_rows
 
@@ -30,13 +30,15 @@ def compare_versions(
     margins = usable_rows(rows).select(
         "status", *(margin(entry.model).alias(f"margin_{n}") for n, entry in enumerate(versions))
     )
-    baseline_forecast = forecast(baseline.model, f"margin_{versions.index(baseline)}")
+    forecasts = [
+        forecast(entry.model, F.col(f"margin_{n}") > 0) for n, entry in enumerate(versions)
+    ]
     per_version = (
         F.struct(
             F.lit(entry.version).cast("bigint").alias("model_version"),
             F.col(f"margin_{n}").alias("margin"),
             (F.col("status") == entry.model.label_names[1]).alias("is_positive"),
-            (forecast(entry.model, f"margin_{n}") != baseline_forecast).alias("is_changed"),
+            (forecasts[n] != forecasts[versions.index(baseline)]).alias("is_changed"),
         )
         for n, entry in enumerate(versions)
     )
@@ -73,8 +75,8 @@ def stuck_sensor_effects(rows: DataFrame, model: TreeEnsemble) -> DataFrame:
 
     alarms = usable.select(
         (F.col("status") == model.label_names[1]).alias("truth"),
-        (margin(model) > 0).alias("baseline"),
-        *((margin(model, with_stuck(name)) > 0).alias(name) for name in FEATURES),
+        predicts_positive(model).alias("baseline"),
+        *(predicts_positive(model, with_stuck(name)).alias(name) for name in FEATURES),
     )
     effects = (
         f"""struct('{name}' AS feature, {double_sql(means[name])} AS stuck_value,

@@ -12,7 +12,7 @@ from gearhum.learning.evaluation import held_out_metrics
 from gearhum.learning.features import usable_rows
 from gearhum.learning.model import TreeEnsemble
 from gearhum.learning.registry import PRODUCTION, RegisteredModel
-from gearhum.learning.scoring import forecast, margin, tree_outputs
+from gearhum.learning.scoring import forecast, predicts_positive, tree_outputs
 from gearhum.learning.tracking import Run, RunLog
 from gearhum.learning.training import CANDIDATE_DEPTHS, DEFAULT_DEPTH, TrainingSet, best_depth
 from gearhum.operators.sampling import split_groups, split_rows
@@ -53,7 +53,8 @@ def train_with_depth_search(
 ) -> Experiment:
     """Hold out a tenth of the rows, choose the depth and fit on the rest, and test the result."""
     rows = _split(labelled)
-    with runs.track() as run, TrainingSet(rows.where(IS_TRAIN)) as train:
+    with runs.track() as run:
+        train = TrainingSet(rows.where(IS_TRAIN))
         _fit_and_test(run, train, best_depth(train.cross_validate(depths)), rows.where(IS_TEST))
     return Experiment(run, rows)
 
@@ -61,14 +62,14 @@ def train_with_depth_search(
 def train_each_depth(labelled: DataFrame, runs: RunLog, depths: Sequence[int]) -> list[Run]:
     """Make one run per depth, all on the same split, so that their metrics can be compared."""
     rows = _split(labelled)
-    with TrainingSet(rows.where(IS_TRAIN)) as train:
+    train = TrainingSet(rows.where(IS_TRAIN))
 
-        def make_run(max_depth: int) -> Run:
-            with runs.track(max_depth=max_depth) as run:
-                _fit_and_test(run, train, max_depth, rows.where(IS_TEST))
-            return run
+    def make_run(max_depth: int) -> Run:
+        with runs.track(max_depth=max_depth) as run:
+            _fit_and_test(run, train, max_depth, rows.where(IS_TEST))
+        return run
 
-        return run_concurrently(labelled.sparkSession, make_run, depths)
+    return run_concurrently(labelled.sparkSession, make_run, depths)
 
 
 def train_across_turbines(gold: DataFrame, runs: RunLog) -> Experiment:
@@ -79,8 +80,8 @@ def train_across_turbines(gold: DataFrame, runs: RunLog) -> Experiment:
 
 def train_at_version(table: VersionedTable, version_no: int, runs: RunLog) -> Run:
     """Fit all usable rows of a stored version, and log its number so the fit can be repeated."""
-    rows = usable_rows(table.read(version_no))
-    with runs.track(table_version=version_no) as run, TrainingSet(rows) as train:
+    with runs.track(table_version=version_no) as run:
+        train = TrainingSet(usable_rows(table.read(version_no)))
         run.model = train.fit(DEFAULT_DEPTH)
         run.facts.update(max_depth=DEFAULT_DEPTH, usable_rows=train.row_count)
     return run
@@ -139,8 +140,8 @@ def challenge(
 
 def search_depths(labelled: DataFrame, depths: Sequence[int] = CANDIDATE_DEPTHS) -> DataFrame:
     """The two-fold cross-validation score of each depth, on all usable rows."""
-    with TrainingSet(usable_rows(labelled)) as train:
-        scores = train.cross_validate(depths)
+    train = TrainingSet(usable_rows(labelled))
+    scores = train.cross_validate(depths)
     return literal_rows(
         labelled.sparkSession,
         (
@@ -162,8 +163,7 @@ def search_depths(labelled: DataFrame, depths: Sequence[int] = CANDIDATE_DEPTHS)
 def trace_boosting_loss(labelled: DataFrame, tree_count: int = LOSS_CURVE_TREES) -> DataFrame:
     """The log loss on the train and test rows after each tree, from one fit and one scan."""
     rows = _split(labelled)
-    with TrainingSet(rows.where(IS_TRAIN)) as train:
-        model = train.fit(DEFAULT_DEPTH, tree_count)
+    model = TrainingSet(rows.where(IS_TRAIN)).fit(DEFAULT_DEPTH, tree_count)
 
     sign = F.when(F.col("status") == model.label_names[1], 1).otherwise(-1)
     outputs = rows.select("split_name", sign.alias("sign"), tree_outputs(model).alias("outputs"))
@@ -194,8 +194,8 @@ def _split(labelled: DataFrame) -> DataFrame:
 
 
 def _train(runs: RunLog, train_rows: DataFrame, test_rows: DataFrame) -> Run:
-    with runs.track() as run, TrainingSet(train_rows) as train:
-        _fit_and_test(run, train, DEFAULT_DEPTH, test_rows)
+    with runs.track() as run:
+        _fit_and_test(run, TrainingSet(train_rows), DEFAULT_DEPTH, test_rows)
     return run
 
 
@@ -208,8 +208,8 @@ def _fit_and_test(run: Run, train: TrainingSet, max_depth: int, test_rows: DataF
 
 def _tally_forecasts(rows: DataFrame, models: Mapping[str, TreeEnsemble]) -> list:
     """The count of usable rows for each of the few combinations of status and forecasts."""
-    margins = usable_rows(rows).select(
-        "status", *(margin(model).alias(name) for name, model in models.items())
+    forecasts = usable_rows(rows).select(
+        "status",
+        *(forecast(model, predicts_positive(model)).alias(name) for name, model in models.items()),
     )
-    forecasts = (forecast(model, f"`{name}`").alias(name) for name, model in models.items())
-    return margins.groupBy("status", *forecasts).count().collect()
+    return forecasts.groupBy(*forecasts.columns).count().collect()

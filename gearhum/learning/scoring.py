@@ -4,6 +4,7 @@ Scoring is then a projection like any other: no shuffle, no Python worker, and t
 table, on a stream and inside a SQL function.
 """
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -15,11 +16,18 @@ from gearhum.schemas import DAMAGED, FEATURES
 
 # Rounding makes ties between margins independent of the last bits of a sum.
 MARGIN_DECIMALS = 9
+# The least sum that rounds to a positive margin. Comparing with it spares the costly rounding.
+_LEAST_POSITIVE_SUM = f"5e-{MARGIN_DECIMALS + 1}D"
 
 
 def margin(model: TreeEnsemble, features: Sequence[str] = FEATURES) -> Column:
     """The model's margin for eight SQL expressions; null unless all of them are finite."""
-    return F.expr(_margin_sql(model, features))
+    return F.round(F.expr(_sum_sql(model, features)), MARGIN_DECIMALS)
+
+
+def predicts_positive(model: TreeEnsemble, features: Sequence[str] = FEATURES) -> Column:
+    """Whether that margin is above 0, which speaks for label 1."""
+    return F.expr(f"{_sum_sql(model, features)} >= {_LEAST_POSITIVE_SUM}")
 
 
 def tree_outputs(model: TreeEnsemble) -> Column:
@@ -29,8 +37,7 @@ def tree_outputs(model: TreeEnsemble) -> Column:
 
 def leaf_positions(model: TreeEnsemble) -> Column:
     """An array of the position of the leaf that a row reaches in each tree."""
-    scaled = _scaled_sql(model, FEATURES)
-    walks = (_walk_sql(tree, scaled, give_position=True) for tree in model.trees)
+    walks = (_walk_sql(tree, FEATURES, model.scales, give_position=True) for tree in model.trees)
     return F.expr(_if_measured(FEATURES, f"array({', '.join(walks)})"))
 
 
@@ -40,36 +47,39 @@ def score(rows: DataFrame, model: TreeEnsemble) -> DataFrame:
     ``prediction`` is the likelier label, 0.0 or 1.0, and ``status_forecast`` its name.
     ``probability`` is that of label 1, and ``damage_probability`` that of 'damaged'.
     """
-    probability = "1 / (1 + exp(-2 * margin))"
+    rounded = f"round(_sum, {MARGIN_DECIMALS})"
+    is_positive = F.expr(f"_sum >= {_LEAST_POSITIVE_SUM}")
+    probability = f"1 / (1 + exp(-2 * {rounded}))"
     of_damage = probability if model.label_names[1] == DAMAGED else f"1 - {probability}"
-    return rows.withColumn("margin", margin(model)).withColumns(
+    summed = rows.withColumn("_sum", F.expr(_sum_sql(model, FEATURES)))
+    return summed.withColumns(
         {
-            "prediction": F.expr("double(margin > 0)"),
-            "status_forecast": forecast(model, "margin"),
+            "margin": F.expr(rounded),
+            "prediction": is_positive.cast("double"),
+            "status_forecast": forecast(model, is_positive),
             "probability": F.expr(probability),
             "damage_probability": F.expr(of_damage),
         }
-    )
+    ).drop("_sum")
 
 
-def forecast(model: TreeEnsemble, margin_column: str) -> Column:
-    """The status that the named margin stands for."""
-    return F.get(F.lit(list(model.label_names)), F.expr(f"int({margin_column} > 0)"))
+def forecast(model: TreeEnsemble, is_positive: Column) -> Column:
+    """The name of label 1 where ``is_positive`` is true, and of label 0 where it is false."""
+    return F.get(F.lit(list(model.label_names)), is_positive.cast("int"))
 
 
 def register_sql_function(spark: SparkSession, model: TreeEnsemble, name: str = "predict") -> None:
     """Let SQL call ``name(struct(an3, ..., an10))`` for the prediction, in this session."""
     fields = ", ".join(f"{feature}: double" for feature in FEATURES)
-    body = _margin_sql(model, [f"features.{feature}" for feature in FEATURES])
+    total = _sum_sql(model, [f"features.{feature}" for feature in FEATURES])
     spark.sql(
         f"CREATE OR REPLACE TEMPORARY FUNCTION `{name}`(features struct<{fields}>) "
-        f"RETURNS double RETURN double({body} > 0)"
+        f"RETURNS double RETURN double({total} >= {_LEAST_POSITIVE_SUM})"
     )
 
 
-def _margin_sql(model: TreeEnsemble, features: Sequence[str]) -> str:
-    total = " + ".join(_outputs_sql(model, features)) or "0D"
-    return _if_measured(features, f"round({total}, {MARGIN_DECIMALS})")
+def _sum_sql(model: TreeEnsemble, features: Sequence[str]) -> str:
+    return _if_measured(features, " + ".join(_outputs_sql(model, features)) or "0D")
 
 
 def _if_measured(features: Sequence[str], value: str) -> str:
@@ -82,22 +92,35 @@ def _if_measured(features: Sequence[str], value: str) -> str:
     return f"IF(forall(array({', '.join(features)}), x -> {is_finite_sql('x')}), {value}, NULL)"
 
 
-def _scaled_sql(model: TreeEnsemble, features: Sequence[str]) -> list[str]:
-    pairs = zip(features, model.scales, strict=True)
-    return [f"{feature} / {double_sql(scale)}" for feature, scale in pairs]
-
-
 def _outputs_sql(model: TreeEnsemble, features: Sequence[str]) -> list[str]:
-    scaled = _scaled_sql(model, features)
-    return [f"{double_sql(tree.weight)} * {_walk_sql(tree, scaled)}" for tree in model.trees]
+    return [
+        f"{double_sql(tree.weight)} * {_walk_sql(tree, features, model.scales)}"
+        for tree in model.trees
+    ]
 
 
-def _walk_sql(tree: Tree, scaled: Sequence[str], give_position: bool = False) -> str:
+def _walk_sql(
+    tree: Tree, features: Sequence[str], scales: Sequence[float], give_position: bool = False
+) -> str:
     def walk(position: int) -> str:
         node = tree.nodes[position]
         if node.is_leaf:
             return str(position) if give_position else double_sql(node.leaf_value)
-        goes_left = f"{scaled[node.feature]} <= {double_sql(node.threshold)}"
+        goes_left = _at_most_sql(features[node.feature], scales[node.feature], node.threshold)
         return f"IF({goes_left}, {walk(node.left_node)}, {walk(node.right_node)})"
 
     return walk(0)
+
+
+def _at_most_sql(feature: str, scale: float, threshold: float) -> str:
+    """``feature / scale <= threshold``, where possible without dividing in every row.
+
+    The product of threshold and scale may be off by a rounding error, so the greatest value that
+    passes is sought among its neighbours.
+    """
+    lowest = math.nextafter(threshold * scale, -math.inf, steps=2)
+    neighbours = [math.nextafter(lowest, math.inf, steps=steps) for steps in range(6)]
+    passing = [value for value in neighbours if value / scale <= threshold]
+    if 0 < len(passing) < len(neighbours):
+        return f"{feature} <= {double_sql(passing[-1])}"
+    return f"{feature} / {double_sql(scale)} <= {double_sql(threshold)}"

@@ -19,6 +19,7 @@ from gearhum.learning.model import Node, Tree, TreeEnsemble
 from gearhum.operators.sampling import DRAW, FOLD_COUNT, SEED, fold_no, with_draw
 from gearhum.schemas import DAMAGED, FEATURES, HEALTHY
 from gearhum.session import run_concurrently
+from gearhum.storage.scratch import checkpointed
 
 TREE_COUNT = 5
 DEFAULT_DEPTH = 5
@@ -58,11 +59,10 @@ def classifier(max_depth: int, tree_count: int = TREE_COUNT) -> GBTClassifier:
 
 
 class TrainingSet:
-    """Usable rows, scaled and labelled, and cached for the length of a ``with`` block.
+    """Usable rows, scaled, labelled and kept on shared storage for any number of fits.
 
     Label 0 is the commoner status. Partitions and their order follow from each row's draw, so the
-    same rows give the same model whatever files they come from, on whatever cluster, and also
-    after a lost executor's share has been computed again.
+    same rows give the same model whatever files they come from, and on whatever cluster.
     """
 
     def __init__(self, rows: DataFrame):
@@ -83,14 +83,10 @@ class TrainingSet:
             .sortWithinPartitions(DRAW)
         )
         assembled = VectorAssembler(inputCols=FEATURES, outputCol="features").transform(arranged)
-        self.examples = assembled.select("features", "label", fold_no().alias("fold_no"))
-
-    def __enter__(self) -> "TrainingSet":
-        self.examples.persist().count()
-        return self
-
-    def __exit__(self, *failure: object) -> None:
-        self.examples.unpersist()
+        # Without the checkpoint, every task of every tree level would carry the plan up to here.
+        self.examples = checkpointed(
+            assembled.select("features", "label", fold_no().alias("fold_no"))
+        )
 
     def fit(self, max_depth: int = DEFAULT_DEPTH, tree_count: int = TREE_COUNT) -> TreeEnsemble:
         """Fit trees to all rows."""

@@ -79,16 +79,16 @@ def _parse(bronze: DataFrame, keep: Sequence[str], keys: Sequence[str]) -> DataF
     bodies = (
         bronze.withColumn("_quick", payload.parse_quickly("record_value", keys))
         .withColumn("_parsed", payload.parse_again_if_in_doubt("_quick", "record_value", keys))
-        .select(*keep, payload.parsed_body("_parsed").alias("body"))
+        # No filter is pushed below a generator. Without one, a filter on the ID would get its own
+        # copy of the parse, and every payload would be read twice.
+        .select(*keep, F.explode(F.array(payload.parsed_body("_parsed"))).alias("body"))
     )
     time, time_text = f"body.`{TIME_KEY}`", f"body.`{payload.no_number(TIME_KEY)}`"
-    fields = F.struct(
-        F.expr(f"body.{ID_KEY} AS turbine_id"),
-        payload.instant(f"coalesce({time}, {time_text})", time).alias("reading_ts"),
-        *(F.expr(f"body.`{key}` AS `{payload.column_name(key)}`") for key in keys),
-        F.expr("body IS NOT NULL AS _is_object"),
-        F.expr(f"body.`{payload.no_number(ID_KEY)}` AS _other_id"),
+    return bodies.selectExpr(
+        *keep,
+        f"body.{ID_KEY} AS turbine_id",
+        f"{payload.instant_sql(f'coalesce({time}, {time_text})', time)} AS reading_ts",
+        *(f"body.`{key}` AS `{payload.column_name(key)}`" for key in keys),
+        "body IS NOT NULL AS _is_object",
+        f"body.`{payload.no_number(ID_KEY)}` AS _other_id",
     )
-    # No filter is pushed below a generator. Without one, a filter on the ID would get its own
-    # copy of the parse, and every payload would be read twice.
-    return bodies.select(*keep, F.inline(F.array(fields)))

@@ -1,6 +1,6 @@
 """Order-dependent results that stay distributed when one group holds most of the rows."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -35,42 +35,43 @@ def running(
     group that continues from the range before is given its earlier total.
     """
     sums, maxima = sums or {}, maxima or {}
-    measures = [(name, F.sum, value) for name, value in sums.items()]
-    measures += [(name, F.max, value) for name, value in maxima.items()]
+    totals = {name: F.sum(value) for name, value in sums.items()}
+    totals |= {name: F.max(value) for name, value in maxima.items()}
+    so_far = Window.partitionBy(_SLICE, *partition_by).orderBy(*order_by)
+    so_far = so_far.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    results = {name: total.over(so_far) for name, total in totals.items()}
 
     # The partition id splits rows that tie. The checkpoint fixes the sampled range bounds.
     ranged = rows.repartitionByRange(*partition_by, *order_by, F.spark_partition_id())
     sliced = checkpointed(ranged.withColumn(_SLICE, F.spark_partition_id()))
-    # As a struct, groups with null in them compare equal.
-    sliced = sliced.withColumn(_GROUP, F.struct(*partition_by) if partition_by else F.lit(0))
-
-    slice_totals = sliced.groupBy(_GROUP, _SLICE).agg(
-        *(aggregate(value).alias(name) for name, aggregate, value in measures)
-    )
-    earlier = Window.partitionBy(_GROUP).orderBy(_SLICE).rowsBetween(Window.unboundedPreceding, -1)
-    carried = slice_totals.select(
-        _GROUP,
-        _SLICE,
-        F.count("*").over(earlier).alias("_earlier_slices"),
-        F.struct(
-            *(aggregate(name).over(earlier).alias(name) for name, aggregate, _ in measures)
-        ).alias("_carried"),
-    ).where("_earlier_slices > 0")
-
-    so_far = Window.partitionBy(_SLICE, *partition_by).orderBy(*order_by)
-    so_far = so_far.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    results = {
-        name: F.sum(value).over(so_far) + F.coalesce(f"_carried.{name}", F.lit(0))
-        for name, value in sums.items()
-    } | {
-        name: F.greatest(F.max(value).over(so_far), f"_carried.{name}")
-        for name, value in maxima.items()
-    }
-    # At most one group continues into a range, so there is at most one row per partition.
-    joined = sliced.join(F.broadcast(carried), [_SLICE, _GROUP], "left")
-    return joined.withColumns(results).select(*rows.columns, *results)
+    if sliced.rdd.getNumPartitions() > 1:
+        # As a struct, groups with null in them compare equal.
+        sliced = sliced.withColumn(_GROUP, F.struct(*partition_by) if partition_by else F.lit(0))
+        per_slice = sliced.groupBy(_GROUP, _SLICE).agg(
+            *(total.alias(name) for name, total in totals.items())
+        )
+        # At most one group continues into a range, so there is at most one row per partition.
+        carried = F.broadcast(_carried_over(per_slice, sums, maxima))
+        sliced = sliced.join(carried, [_SLICE, _GROUP], "left")
+        for name in sums:
+            results[name] += F.coalesce(f"_carried.{name}", F.lit(0))
+        for name in maxima:
+            results[name] = F.greatest(results[name], f"_carried.{name}")
+    return sliced.withColumns(results).select(*rows.columns, *results)
 
 
 def numbered(rows: DataFrame, order_by: Sequence[Column | str], name: str) -> DataFrame:
     """Number all rows from 1 in the given order, without gathering them in one task."""
     return running(rows, order_by, sums={name: F.lit(1)})
+
+
+def _carried_over(per_slice: DataFrame, sums: Iterable[str], maxima: Iterable[str]) -> DataFrame:
+    """For each range that a group continues into, the group's totals over the ranges before."""
+    earlier = Window.partitionBy(_GROUP).orderBy(_SLICE).rowsBetween(Window.unboundedPreceding, -1)
+    totals = F.struct(
+        *(F.sum(name).over(earlier).alias(name) for name in sums),
+        *(F.max(name).over(earlier).alias(name) for name in maxima),
+    )
+    continues = F.count("*").over(earlier) > 0
+    carried = per_slice.select(_GROUP, _SLICE, totals.alias("_carried"), continues.alias("_goes_on"))
+    return carried.where("_goes_on")

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from gearhum.functions import tokens
 from gearhum.functions.clock import utc_date
-from gearhum.functions.payload import DECLARED_KEYS, TIME_KEY, parsed_body
+from gearhum.functions.payload import DECLARED_KEYS, TIME_KEY, is_regular, parsed_body
 
 QUALITY_KEY = ("arrival_date", "field_name")
 _VERDICTS = ("null", "nan", "bad", "ok")
@@ -16,12 +16,25 @@ QUALITY_COUNTS = ("absent_count", *(f"{verdict}_count" for verdict in _VERDICTS)
 
 def take_field_census(records: DataFrame) -> DataFrame:
     """Each top-level key and JSON type that occurs, how often, and when it first and last did."""
-    fields = _fields(records, ["arrived_at"]).where("field_name IS NOT NULL")
-    census = fields.groupBy("field_name", tokens.json_type("token").alias("json_type")).agg(
+    fields = _fields(records, ["arrived_at"]).withColumn("json_type", tokens.json_type("token"))
+    tallies = fields.groupBy("is_regular", "field_name", "json_type").agg(
         F.count("*").alias("record_count"),
         F.min("arrived_at").alias("first_seen"),
         F.max("arrived_at").alias("last_seen"),
     )
+    declared = ", ".join(
+        f"struct('{key}' AS field_name, '{'string' if key == TIME_KEY else 'number'}' AS json_type)"
+        for key in DECLARED_KEYS
+    )
+    per_field = tallies.selectExpr(
+        f"inline(IF(is_regular, array({declared}), array(struct(field_name, json_type))))",
+        *("record_count", "first_seen", "last_seen"),
+    ).where("field_name IS NOT NULL")
+    census = per_field.groupBy("field_name", "json_type").agg(
+        F.sum("record_count").alias("record_count"),
+        F.min("first_seen").alias("first_seen"),
+        F.max("last_seen").alias("last_seen"),
+    )
     return census.withColumn("is_declared", _is_declared())
 
 
@@ -45,15 +58,16 @@ def count_field_quality(records: DataFrame) -> DataFrame:
     verdicts = _fields(records, ["arrived_at"]).select(
         utc_date("arrived_at").alias("arrival_date"),
         F.when(_is_declared(), F.col("field_name")).alias("declared_name"),
-        _verdict().alias("verdict"),
+        F.when(F.col("is_regular"), "ok").otherwise(_verdict()).alias("verdict"),
+        "is_regular",
         "is_first",
     )
     # A few dozen rows per day remain. Each tells every declared key how many payloads there are.
-    tallies = verdicts.groupBy("arrival_date", "declared_name", "verdict").agg(
+    tallies = verdicts.groupBy("arrival_date", "declared_name", "verdict", "is_regular").agg(
         F.count("*").alias("fields"), F.count_if("is_first").alias("payloads")
     )
     per_key = tallies.withColumn("field_name", F.explode(F.lit(list(DECLARED_KEYS)))).withColumn(
-        "present", F.expr("IF(declared_name = field_name, fields, 0)")
+        "present", F.expr("IF(is_regular OR declared_name = field_name, fields, 0)")
     )
     return per_key.groupBy(*QUALITY_KEY).agg(
         F.expr("sum(payloads - present) AS absent_count"),
@@ -65,11 +79,16 @@ def _fields(records: DataFrame, keep: Sequence[str]) -> DataFrame:
     """One row per top-level field of each payload that is a JSON object.
 
     An empty object gives one row without a name, so each object has one row that ``is_first``.
+    So does a payload that ``is_regular``; it isn't taken apart, as its fields are known.
     """
-    parsed = records.select(*keep, tokens.parse_tokens(F.expr("string(payload)")).alias("parsed"))
+    text = F.col("payload").cast("string")
+    parsed = records.withColumn("is_regular", is_regular(text)).withColumn(
+        "parsed", F.when(~F.col("is_regular"), tokens.parse_tokens(text))
+    )
+    keep = (*keep, "is_regular")
     # The generator keeps the filter from getting a copy of the parse.
     objects = parsed.select(*keep, F.explode(F.array(parsed_body("parsed"))).alias("body"))
-    entries = objects.where("body IS NOT NULL").select(
+    entries = objects.where("is_regular OR body IS NOT NULL").select(
         *keep, F.posexplode_outer(tokens.last_entries("body")).alias("position", "entry")
     )
     return entries.select(

@@ -16,8 +16,8 @@ from gearhum.operators.table_changes import replace_matching
 from gearhum.storage.scratch import staged
 from gearhum.storage.versioned import StreamBatch, VersionedTable
 
-# A table that grows with time has this date column, which follows from its key, and is clustered
-# by it. A batch then reads and rewrites only the days that it has rows for.
+# A table that grows with time has this date column, which follows from its key, and is sorted
+# by it. A batch then searches only the days that it has rows for.
 KEY_DATE = "key_date"
 _MAX_LISTED_DATES = 1000
 
@@ -45,7 +45,7 @@ def improvements(
         unbeaten = matching(
             stored.selectExpr(*keys, f"{rank} AS _rank"),
             best.selectExpr(*keys, f"{rank} AS _rank"),
-            f"{same_keys(keys)} AND stored._rank >= source._rank",
+            f"{same_keys(keys)} AND target._rank >= source._rank",
         )
         with staged(not_matching(best, unbeaten, same_keys(keys))) as better:
             yield better

@@ -16,6 +16,8 @@ from gearhum.schemas import LABELLED_COLUMNS
 from gearhum.sources.inputs import input_path, read_input
 from gearhum.sources.literals import no_rows
 from gearhum.sources.records import read_records, stream_records
+from gearhum.sources.spreading import spread
+from gearhum.storage.paths import SharedPath
 from gearhum.storage.versioned import VersionedTable
 from gearhum.workspace import Workspace
 
@@ -25,6 +27,8 @@ DAMAGED_TURBINE = 300
 # Where plans that change something in mid-stream do so, by time of arrival.
 CUTOVER = datetime(2024, 3, 8, tzinfo=UTC)
 
+_MIN_LABELLED_TASK_BYTES = 4 * 1024**2
+
 type Plan = Callable[..., DataFrame]
 
 
@@ -36,6 +40,13 @@ def record_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     return stream_records(input_path(spark, data_dir, "stream_records"))
 
 
+def empty_inbox(workspace: Workspace) -> SharedPath:
+    """A folder in the workspace that records can be replayed into."""
+    inbox = workspace.folder / "inbox"
+    inbox.make_folder()
+    return inbox
+
+
 def records_around(
     spark: SparkSession, data_dir: str, cutover: datetime
 ) -> tuple[DataFrame, DataFrame]:
@@ -57,7 +68,8 @@ def read_status(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def read_labelled(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_input(spark, data_dir, "labelled_readings").select(*LABELLED_COLUMNS)
+    rows = read_input(spark, data_dir, "labelled_readings").select(*LABELLED_COLUMNS)
+    return spread(rows, input_path(spark, data_dir, "labelled_readings"), _MIN_LABELLED_TASK_BYTES)
 
 
 def derive_gold(spark: SparkSession, data_dir: str) -> DataFrame:

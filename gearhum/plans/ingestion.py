@@ -14,6 +14,7 @@ from gearhum.plans.common import (
     CUTOVER,
     DAMAGED_TURBINE,
     SUSPECT_TURBINE,
+    empty_inbox,
     read_status,
     record_batch,
     record_stream,
@@ -37,7 +38,7 @@ def ingest_and_correct_gold(spark: SparkSession, data_dir: str) -> DataFrame:
     workspace = Workspace.scratch(spark)
     run_ingestion(
         workspace,
-        input_path(spark, data_dir, "stream_records"),
+        record_stream(spark, data_dir),
         input_path(spark, data_dir, "turbine_status"),
         GoldRepairs(delete_turbine=SUSPECT_TURBINE, merge_back=True, mark_damaged=DAMAGED_TURBINE),
     )
@@ -71,8 +72,8 @@ def restart_layer_streams(spark: SparkSession, data_dir: str) -> DataFrame:
     The first restart finds the other half waiting, and the second finds nothing new.
     """
     workspace = Workspace.scratch(spark)
-    inbox = workspace.folder / "inbox"
-    streams = LayerStreams(workspace, inbox, read_status(spark, data_dir))
+    inbox = empty_inbox(workspace)
+    streams = LayerStreams(workspace, stream_records(inbox), read_status(spark, data_dir))
     for records in _halves(record_batch(spark, data_dir)):
         replay(records, inbox)
         streams.drain()
@@ -85,8 +86,8 @@ def correct_gold_while_streaming(
 ) -> DataFrame:
     """Delete one turbine and mark another at the cutover, while the gold stream stays up."""
     workspace = Workspace.scratch(spark)
-    inbox = workspace.folder / "inbox"
-    streams = LayerStreams(workspace, inbox, read_status(spark, data_dir))
+    inbox = empty_inbox(workspace)
+    streams = LayerStreams(workspace, stream_records(inbox), read_status(spark, data_dir))
     early, late = records_around(spark, data_dir, cutover)
 
     replay(early, inbox)
@@ -106,7 +107,7 @@ def refresh_status_stream(
 ) -> DataFrame:
     """Merge inspection reports into the status table at the cutover, while gold streams on."""
     workspace = Workspace.scratch(spark)
-    inbox = workspace.folder / "inbox"
+    inbox = empty_inbox(workspace)
     workspace.status.overwrite(read_status(spark, data_dir))
     reports = read_input(spark, data_dir, "status_updates").where(F.col("reported_at") < cutover)
     early, late = records_around(spark, data_dir, cutover)
@@ -142,7 +143,7 @@ def auto_compact_stream(spark: SparkSession, data_dir: str, max_small_files: int
     The records come in two deliveries of at least two batches each.
     """
     workspace = Workspace.scratch(spark)
-    inbox = workspace.folder / "inbox"
+    inbox = empty_inbox(workspace)
     bronze, silver = workspace.table("compacted_bronze"), workspace.table("compacted_silver")
 
     def land(records: DataFrame) -> None:
@@ -175,8 +176,7 @@ def backfill_then_stream(
 
 def _layer_streams(workspace: Workspace, data_dir: str) -> LayerStreams:
     spark = workspace.spark
-    records = input_path(spark, data_dir, "stream_records")
-    return LayerStreams(workspace, records, read_status(spark, data_dir))
+    return LayerStreams(workspace, record_stream(spark, data_dir), read_status(spark, data_dir))
 
 
 def _halves(records: DataFrame) -> tuple[DataFrame, DataFrame]:

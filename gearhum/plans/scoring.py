@@ -10,6 +10,7 @@ from gearhum.operators.corrections import apply_corrections
 from gearhum.operators.episodes import EPISODE_SCHEMA
 from gearhum.plans.common import (
     CUTOVER,
+    empty_inbox,
     empty_without_model,
     production_model,
     read_labelled,
@@ -99,7 +100,7 @@ def switch_model_stream(
 ) -> DataFrame:
     """Release the staged model at the cutover and resume the scoring stream with it."""
     workspace = Workspace.scratch(spark)
-    registry, inbox = workspace.registry, workspace.folder / "inbox"
+    registry, inbox = workspace.registry, empty_inbox(workspace)
     registry.copy_from(read_models(spark, data_dir))
     forecasts = forecast_table(workspace.generation / "forecasts")
     early, late = records_around(spark, data_dir, cutover)

@@ -3,37 +3,25 @@
 from pyspark.sql import DataFrame
 
 from gearhum.schemas import RECORD_SCHEMA
+from gearhum.sources.spreading import spread
 from gearhum.sources.streams import stream_rows
 from gearhum.storage.paths import SharedPath, escape_glob
 
+# Parsing takes far longer than reading, so this little is already worth a task.
 _MIN_TASK_BYTES = 1024**2
-_MAX_DEALT_BYTES = 256 * 1024**2
 
 
 def read_records(source: SharedPath) -> DataFrame:
     """All records in a file or folder."""
     records = source.spark.read.schema(RECORD_SCHEMA).parquet(escape_glob(str(source)))
-    return _dealt_out(records, source)
+    return spread(records, source, _MIN_TASK_BYTES)
 
 
 def stream_records(source: SharedPath, files_per_batch: int | None = None) -> DataFrame:
     """The records in a file or folder as a stream, from the earliest on."""
-    return _dealt_out(stream_rows(source, RECORD_SCHEMA, files_per_batch), source)
+    return spread(stream_rows(source, RECORD_SCHEMA, files_per_batch), source, _MIN_TASK_BYTES)
 
 
 def replay(records: DataFrame, inbox: SharedPath, rows_per_file: int = 0) -> None:
     """Put archived records into a folder, unchanged, for the stream that watches it to pick up."""
     records.write.mode("append").option("maxRecordsPerFile", rows_per_file).parquet(str(inbox))
-
-
-def _dealt_out(records: DataFrame, source: SharedPath) -> DataFrame:
-    """Spread a single small file over the cores; it has too few row groups to occupy them.
-
-    That pays because parsing takes far longer than reading. Folders and large files are parsed
-    where they are read, without a shuffle.
-    """
-    if not source.is_file():
-        return records
-    size = source.total_bytes()
-    tasks = min(source.spark.sparkContext.defaultParallelism, size // _MIN_TASK_BYTES)
-    return records.repartition(tasks) if tasks > 1 and size <= _MAX_DEALT_BYTES else records

@@ -34,8 +34,7 @@ def compact(table: VersionedTable, target_bytes: int = TARGET_FILE_BYTES) -> Com
         "COMPACT",
         f"{len(sizes)} files into {file_count}",
         replaced_files=sizes,
-        kept=_partitioned(table.read_paths(base, sizes), file_count, table.cluster_by),
-        keep_partitioning=True,
+        kept=_partitioned(table.read_paths(base, sizes), file_count, table.sort_by),
     )
     return Compaction(base.file_count, table.commit(base, change).file_count)
 
@@ -85,11 +84,11 @@ def _files_worth_merging(table: VersionedTable, base: Version, target_bytes: int
     return dict(small)
 
 
-def _partitioned(rows: DataFrame, file_count: int, cluster_by: tuple[str, ...]) -> DataFrame:
-    """One partition per file to write. Only clustering or splitting needs a shuffle."""
-    if cluster_by and file_count > 1:
+def _partitioned(rows: DataFrame, file_count: int, sort_by: tuple[str, ...]) -> DataFrame:
+    """One partition per file to write. Only ordering or splitting needs a shuffle."""
+    if sort_by and file_count > 1:
         # The last sort key lets a range end in the middle of a hot turbine.
-        return rows.repartitionByRange(file_count, *cluster_by, F.spark_partition_id())
+        return rows.repartitionByRange(file_count, *sort_by, F.spark_partition_id())
     if rows.rdd.getNumPartitions() >= file_count:
         return rows.coalesce(file_count)
     return rows.repartition(file_count)

@@ -3,6 +3,7 @@
 import re
 import threading
 import uuid
+from contextlib import closing
 from functools import cached_property
 
 from pyspark.sql import SparkSession
@@ -63,12 +64,15 @@ class SharedPath:
     def total_bytes(self) -> int:
         return self._fs.getContentSummary(self._path).getLength()
 
+    def count_row_groups(self) -> int:
+        """Into how many pieces this Parquet file can be split, according to its footer."""
+        reader = getattr(self.spark._jvm, "org.apache.parquet.hadoop.ParquetFileReader")
+        with closing(reader.open(self._fs.getConf(), self._path)) as file:
+            return file.getRowGroups().size()
+
     def read_text(self) -> str:
-        stream = self._fs.open(self._path)
-        try:
+        with closing(self._fs.open(self._path)) as stream:
             return bytes(stream.readAllBytes()).decode()
-        finally:
-            stream.close()
 
     def create(self, text: str) -> bool:
         """Write this file whole or not at all. Returns False if somebody else already has.
@@ -77,11 +81,8 @@ class SharedPath:
         system, which must refuse to rename onto an existing file, as HDFS does.
         """
         draft = SharedPath(self.spark, self._path.getParent().toString()) / f".{uuid.uuid4().hex}"
-        stream = self._fs.create(draft._path)
-        try:
+        with closing(self._fs.create(draft._path)) as stream:
             stream.write(text.encode())
-        finally:
-            stream.close()
         with _CREATE_LOCK:
             created = not self.exists() and self._fs.rename(draft._path, self._path)
         if not created:

@@ -58,28 +58,27 @@ class Change:
     rows_updated: int = 0
     add_columns: bool = False
     batch: StreamBatch | None = None
-    keep_partitioning: bool = False
 
 
 class VersionedTable:
     """The table in ``folder``.
 
-    With a ``name``, a catalog view of that name follows the latest version. With ``cluster_by``,
-    each write brings rows that agree in those columns into the same few files, so that lookups
-    read little and corrections rewrite little.
+    With a ``name``, a catalog view of that name follows the latest version. With ``sort_by``,
+    each file is sorted by those columns, so that a filter on them skips most of its pages. Writes
+    never shuffle; it is compaction that brings equal values into the same few files.
     """
 
-    def __init__(self, folder: SharedPath, name: str | None = None, cluster_by: Sequence[str] = ()):
+    def __init__(self, folder: SharedPath, name: str | None = None, sort_by: Sequence[str] = ()):
         self.spark = folder.spark
         self.folder = folder
         self.name = name
-        self.cluster_by = tuple(cluster_by)
+        self.sort_by = tuple(sort_by)
         self._data = folder / "data"
         self._history = History(folder / "history")
 
-    def side_table(self, name: str, cluster_by: Sequence[str] = ()) -> "VersionedTable":
+    def side_table(self, name: str, sort_by: Sequence[str] = ()) -> "VersionedTable":
         """A table in this table's folder, which is kept and discarded together with it."""
-        return VersionedTable(self.folder / name, cluster_by=cluster_by)
+        return VersionedTable(self.folder / name, sort_by=sort_by)
 
     def exists(self) -> bool:
         return self.version().version_no >= 0
@@ -215,11 +214,8 @@ class VersionedTable:
         if not sides:
             return {}, 0
         rows = reduce(DataFrame.union, sides)
-        if self.cluster_by:
-            if not change.keep_partitioning:
-                # Unlike repartition, rebalance splits a hot key over several tasks.
-                rows = rows.hint("rebalance", *self.cluster_by)
-            rows = rows.sortWithinPartitions(*self.cluster_by)
+        if self.sort_by:
+            rows = rows.sortWithinPartitions(*self.sort_by)
 
         # Observed in the writing stage, where a retried task counts only once.
         counts = Observation()

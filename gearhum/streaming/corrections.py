@@ -24,7 +24,7 @@ def start_correcting(
     A ledger beside gold remembers the newest change of each reading, also of deleted ones, so that
     an older change that comes late has no effect.
     """
-    ledger = gold.side_table("applied_changes", cluster_by=[KEY_DATE])
+    ledger = gold.side_table("applied_changes", sort_by=[KEY_DATE])
 
     def apply(changes: DataFrame, batch: StreamBatch) -> None:
         with improvements(ledger, changes, READING_KEY, "change_id") as newer:

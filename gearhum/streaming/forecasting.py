@@ -69,7 +69,7 @@ class DamageAlerts:
     ):
         self.table = VersionedTable(folder)
         self._episodes = self.table.side_table("episodes")
-        self._counted_times = self.table.side_table("counted_times", cluster_by=[KEY_DATE])
+        self._counted_times = self.table.side_table("counted_times", sort_by=[KEY_DATE])
         self._max_pause = max_pause_seconds
         self._min_readings = min_readings
 

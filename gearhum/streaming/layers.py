@@ -9,9 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 from gearhum.operators.cleansing import to_bronze, to_silver
 from gearhum.operators.enrichment import label_readings
 from gearhum.schemas import BRONZE_SCHEMA, GOLD_SCHEMA, SILVER_SCHEMA
-from gearhum.sources.records import stream_records
 from gearhum.storage.compaction import MAX_SMALL_FILES
-from gearhum.storage.paths import SharedPath
 from gearhum.storage.versioned import StreamBatch, VersionedTable
 from gearhum.streaming.control import drain, start_append, start_batches, stopped_at_exit
 from gearhum.workspace import Workspace
@@ -20,20 +18,20 @@ SILVER_INTERVAL = "2 seconds"
 
 
 class LayerStreams:
-    """The three chained streams that carry the records in ``inbox`` into a workspace.
+    """The three chained streams that carry a stream of ``records`` into a workspace.
 
+    The records may come from any source; they only need a ``partition_key`` and a ``payload``.
     Readings are labelled from ``status``, by default the workspace's status table.
     """
 
-    def __init__(self, workspace: Workspace, inbox: SharedPath, status: DataFrame | None = None):
+    def __init__(self, workspace: Workspace, records: DataFrame, status: DataFrame | None = None):
         self._workspace = workspace
-        self._inbox = inbox
+        self._records = records
         self._status = workspace.status if status is None else status
 
     def start_bronze(self, follow: bool = False) -> StreamingQuery:
         """Land every record as key and text."""
-        rows = to_bronze(stream_records(self._inbox))
-        return start_append(rows, "bronze", self._workspace.bronze, follow)
+        return start_append(to_bronze(self._records), "bronze", self._workspace.bronze, follow)
 
     def start_silver(self, follow: bool = False) -> StreamingQuery:
         """Parse bronze into readings, dropping the records that name no turbine."""

@@ -22,10 +22,10 @@ WINDOW_SECONDS = 10 * MINUTE
 class Rollup(ABC):
     """A table in ``folder`` that each micro-batch of raw records is folded into."""
 
-    cluster_by: tuple[str, ...] = (KEY_DATE,)
+    sort_by: tuple[str, ...] = (KEY_DATE,)
 
     def __init__(self, folder: SharedPath):
-        self.table = VersionedTable(folder, cluster_by=self.cluster_by)
+        self.table = VersionedTable(folder, sort_by=self.sort_by)
 
     def start(self, records: DataFrame, follow: bool = False) -> StreamingQuery:
         rows = self._prepare(records)
@@ -78,7 +78,7 @@ class DistinctReadings(Rollup):
 class LatestReadings(Rollup):
     """Each turbine's most recent reading. Those from a clock that runs ahead are ignored."""
 
-    cluster_by = ("turbine_id",)
+    sort_by = ("turbine_id",)
 
     def read(self) -> DataFrame:
         return self.table.read()

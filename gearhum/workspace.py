@@ -40,7 +40,7 @@ class Workspace:
 
         self.bronze = AppendOnlyTable(self.generation / "bronze", BRONZE_SCHEMA, self._name("bronze"))
         self.silver = AppendOnlyTable(self.generation / "silver", SILVER_SCHEMA, self._name("silver"))
-        self.gold = self.table("gold", cluster_by=("turbine_id",))
+        self.gold = self.table("gold", sort_by=("turbine_id",))
         self.labelled = self.table("labelled")
 
         self.status = VersionedTable(folder / "status", self._name("status"))
@@ -81,9 +81,9 @@ class Workspace:
             "labelled": self.labelled,
         }
 
-    def table(self, name: str, cluster_by: tuple[str, ...] = ()) -> VersionedTable:
+    def table(self, name: str, sort_by: tuple[str, ...] = ()) -> VersionedTable:
         """A further versioned table of the current generation."""
-        return VersionedTable(self.generation / name, self._name(name), cluster_by)
+        return VersionedTable(self.generation / name, self._name(name), sort_by)
 
     def row_counts(self) -> dict[str, int]:
         """The rows of each layer; 0 for one that doesn't exist."""
