@@ -43,18 +43,20 @@ def is_regular(text: Column | str) -> Column:
 
 
 def parse_whole(text: Column | str, body_type: str) -> Column:
-    """Parse the text as a member of an enclosing object, so that the parser must read all of it.
+    """Parse the text inside an array of an enclosing object, so that all of it must be read.
 
     Take the result out with :func:`parsed_body`.
     """
-    enclosed = F.concat(F.lit('{"body":'), text, F.lit(',"is_whole":true}'))
+    enclosed = F.concat(F.lit('{"bodies":['), text, F.lit('],"is_whole":true}'))
     options = {"allowSingleQuotes": "false", "columnNameOfCorruptRecord": "fault"}
-    return F.from_json(enclosed, f"body {body_type}, is_whole boolean, fault string", options)
+    schema = f"bodies array<{body_type}>, is_whole boolean, fault string"
+    return F.from_json(enclosed, schema, options)
 
 
 def parsed_body(parsed: str) -> Column:
     """The payload in the named result of :func:`parse_whole`; null unless it was one object."""
-    return F.expr(f"IF({parsed}.is_whole AND {parsed}.fault IS NULL, {parsed}.body, NULL)")
+    is_one_object = f"{parsed}.is_whole AND {parsed}.fault IS NULL AND size({parsed}.bodies) = 1"
+    return F.expr(f"IF({is_one_object}, {parsed}.bodies[0], NULL)")
 
 
 def parse_quickly(text: Column | str, keys: Sequence[str]) -> Column:
@@ -71,11 +73,12 @@ def parse_again_if_in_doubt(quick: str, text: Column | str, keys: Sequence[str])
     stood in quotes. The careful parse first moves each value that is no JSON number to the field
     :func:`no_number`, and leaves null behind; so the last of a repeated key wins as well.
     """
-    sizes = ", ".join(f"abs({quick}.body.`{key}`)" for key in (ID_KEY, *keys))
+    body = f"get({quick}.bodies, 0)"
+    sizes = ", ".join(f"abs({body}.`{key}`)" for key in (ID_KEY, *keys))
     in_doubt = F.expr(
-        f"""{quick}.is_whole AND ({quick}.fault IS NOT NULL
-                                  OR greatest(0D, {sizes}) >= double('inf')
-                                  OR NOT contains({quick}.body.`{TIME_KEY}`, ':'))"""
+        f"""{quick}.fault IS NOT NULL
+            OR greatest(0D, {sizes}) >= double('inf')
+            OR NOT contains({body}.`{TIME_KEY}`, ':')"""
     )
     other_value = rf'"({"|".join((ID_KEY, TIME_KEY, *keys))})"\s*:\s*(?=["tfn\[{{])'
     sorted_out = F.regexp_replace(text, other_value, f'"$1":null,"{no_number("$1")}":')

@@ -10,35 +10,39 @@ from gearhum.learning.scoring import score
 from gearhum.learning.tracking import promote_best_run
 from gearhum.learning.training import CANDIDATE_DEPTHS
 from gearhum.operators.profiling import profile_table
+from gearhum.session import side_by_side
 from gearhum.storage.compaction import compact
 from gearhum.storage.paths import SharedPath
 from gearhum.streaming.control import drain
 from gearhum.streaming.file_loads import LabelledLoader
 from gearhum.workspace import Workspace
 
-PROFILE_TABLE = "labelled_profile"
-
 
 def run_learning(
     workspace: Workspace, labelled_files: SharedPath, depths: Sequence[int] = CANDIDATE_DEPTHS
 ) -> DataFrame:
     """Load, compact and profile the labelled table, train on it, and promote the best run so far.
 
-    Returns the table with the forecasts of the model that is then in production. These include
-    the rows it was trained on; its honest metrics are those in the run log.
+    Stores and returns the table with the forecasts of the model that is then in production. These
+    include the rows it was trained on; its honest metrics are those in the run log.
     """
     drain(LabelledLoader(labelled_files, workspace.labelled).start())
     compact(workspace.labelled)
     labelled = workspace.labelled.read()
-    workspace.table(PROFILE_TABLE).overwrite(profile_table(labelled))
 
-    train_with_depth_search(labelled, workspace.runs, depths)
+    side_by_side(
+        workspace.spark,
+        lambda: workspace.labelled_profile.overwrite(profile_table(labelled)),
+        lambda: train_with_depth_search(labelled, workspace.runs, depths),
+    )
     promote_best_run(workspace.registry, workspace.runs.read())
 
     production = workspace.registry.catalog().in_stage()
-    return score(labelled, production.model).select(
+    forecasts = score(labelled, production.model).select(
         *labelled.columns,
         F.lit(production.version).cast("bigint").alias("model_version"),
         F.isnotnull("margin").alias("is_scored"),
         "status_forecast",
     )
+    workspace.labelled_forecasts.overwrite(forecasts)
+    return workspace.labelled_forecasts.read()

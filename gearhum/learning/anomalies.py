@@ -49,9 +49,8 @@ class HealthyBaseline:
 
     def squared_distance(self) -> Column:
         """The squared Mahalanobis distance of a row's features; null unless all are finite."""
-        centred = [
-            f"({name} - {double_sql(mean)})" for name, mean in zip(FEATURES, self.means, strict=True)
-        ]
+        means = zip(FEATURES, self.means, strict=True)
+        centred = [f"({name} - {double_sql(mean)})" for name, mean in means]
         components = (
             " + ".join(f"{double_sql(weights[n])} * {centred[n]}" for n in range(row + 1))
             for row, weights in enumerate(self.whitening)

@@ -134,7 +134,13 @@ def challenge(
     promoted = to_beat is not None and reached is not None and reached > to_beat
     new_version = runs.registry.register(run.run_id, PRODUCTION) if promoted else None
     return Challenge(
-        train_rows, defence["test_rows"], production.version, to_beat, reached, promoted, new_version
+        train_rows=train_rows,
+        test_rows=defence["test_rows"],
+        production_version=production.version,
+        production_auroc=to_beat,
+        challenger_auroc=reached,
+        promoted=promoted,
+        new_version=new_version,
     )
 
 

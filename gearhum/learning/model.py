@@ -45,6 +45,13 @@ class TreeEnsemble:
         )
         return cls(tuple(row.label_names), tuple(row.scales), tuple(trees))
 
+    def favouring(self, status: str) -> "TreeEnsemble":
+        """This model, turned round if need be so that a positive margin speaks for ``status``."""
+        if self.label_names[1] == status:
+            return self
+        trees = tuple(Tree(-tree.weight, tree.nodes) for tree in self.trees)
+        return TreeEnsemble(self.label_names[::-1], self.scales, trees)
+
     def to_row(self, run_id: str) -> dict[str, object]:
         """The row of the saved models table that holds this model."""
         return {"run_id": run_id, **asdict(self)}

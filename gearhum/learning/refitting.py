@@ -58,9 +58,8 @@ def refit_leaves(rows: DataFrame, model: TreeEnsemble) -> Refit:
             if node.is_leaf:
                 count, value = reached.get(node_no, (0, node.leaf_value))
                 nodes[node_no] = replace(node, leaf_value=value)
-                report.append(
-                    {"tree_no": tree_no, "node_no": node_no, "row_count": count, "leaf_value": value}
-                )
+                position = {"tree_no": tree_no, "node_no": node_no}
+                report.append({**position, "row_count": count, "leaf_value": value})
         trees.append(Tree(tree.weight, tuple(nodes)))
     refitted = replace(model, trees=tuple(trees))
     return Refit(refitted, literal_rows(rows.sparkSession, report, LEAF_SCHEMA))

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from gearhum.learning.model import TreeEnsemble
 from gearhum.operators.table_changes import retried_on_conflict, update
 from gearhum.schemas import MODEL_VERSION_SCHEMA, SAVED_MODEL_SCHEMA
-from gearhum.sources.literals import literal_rows, no_rows
+from gearhum.sources.literals import literal_rows
 from gearhum.storage.paths import SharedPath
 from gearhum.storage.versioned import Change, VersionedTable
 
@@ -65,8 +65,8 @@ class ModelRegistry:
     def catalog(self) -> ModelCatalog:
         """The registry as it is now."""
         return ModelCatalog(
-            self._read(self.versions, MODEL_VERSION_SCHEMA),
-            self._read(self.saved_models, SAVED_MODEL_SCHEMA),
+            self.versions.read_if_exists(MODEL_VERSION_SCHEMA),
+            self.saved_models.read_if_exists(SAVED_MODEL_SCHEMA),
         )
 
     def copy_from(self, catalog: ModelCatalog) -> None:
@@ -113,6 +113,3 @@ class ModelRegistry:
         if version is not None:
             self.move(version, PRODUCTION)
         return version
-
-    def _read(self, table: VersionedTable, schema: str) -> DataFrame:
-        return table.read() if table.exists() else no_rows(self.spark, schema)

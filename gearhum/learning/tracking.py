@@ -62,7 +62,8 @@ class RunLog:
 
     def read(self) -> DataFrame:
         """One row per run, in its latest state."""
-        return best_per_key(self._entries.read(), ["run_id"], f"run_status != '{RUNNING}'")
+        entries = self._entries.read_if_exists(LOG_SCHEMA)
+        return best_per_key(entries, ["run_id"], f"run_status != '{RUNNING}'")
 
     def _note(self, run: Run, status: str) -> None:
         entry = {**run.facts, "run_id": run.run_id, "run_status": status}

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gearhum.functions import payload
@@ -15,10 +15,9 @@ _BLANK = r"^[ \t\r\n]*\z"
 
 def decode_records(records: DataFrame) -> DataFrame:
     """Add the two bronze columns: the key as a number, if it is one, and the payload as text."""
-    key = F.col("partition_key")
     return records.withColumns(
         {
-            "record_key": F.when(key.rlike(_DECIMAL_NUMBER), key.try_cast("double")),
+            "record_key": _as_number(F.col("partition_key")),
             "record_value": F.col("payload").cast("string"),
         }
     )
@@ -74,6 +73,27 @@ def triage_records(records: DataFrame) -> DataFrame:
     ).drop("_is_object", "_other_id")
 
 
+def recover_readings(quarantined: DataFrame) -> DataFrame:
+    """The readings in rejected records that are only badly packed, with the ``reason`` each had.
+
+    The object may be wrapped in an array, and its ID may be quoted or spelled ``id``. As such a
+    sender can't be taken at its word, the ID must agree with the record's key.
+    """
+    unwrapped = F.regexp_replace("record_value", r"(?s)^\s*\[(.*)\]\s*\z", "$1")
+    fields = F.from_json("record_value", "map<string, string>")
+    stated_id = _as_number(F.coalesce(fields[ID_KEY], fields[ID_KEY.lower()]))
+    key = _as_number(F.col("partition_key"))
+    confirmed = quarantined.withColumn("record_value", unwrapped).where(stated_id.eqNullSafe(key))
+    # Of a key that comes twice the last counts, so the proper ID only needs to be appended.
+    ending = F.concat(F.lit(f',"{ID_KEY}":'), key, F.lit("}"))
+    repaired = F.regexp_replace("record_value", F.lit(r"\}\s*\z"), ending)
+    return to_silver(confirmed.withColumn("record_value", repaired), ["sequence_no", "reason"])
+
+
+def _as_number(text: Column) -> Column:
+    return F.when(text.rlike(_DECIMAL_NUMBER), text.try_cast("double"))
+
+
 def _parse(bronze: DataFrame, keep: Sequence[str], keys: Sequence[str]) -> DataFrame:
     """Every row's reading columns, and whether it ``_is_object`` or has an ``_other_id``."""
     bodies = (

@@ -8,9 +8,8 @@ from pyspark.sql import functions as F
 
 from gearhum.functions.numbers import all_finite, double_sql
 from gearhum.operators import table_changes
-from gearhum.operators.enrichment import newest_reports
+from gearhum.operators.enrichment import REPORT_ORDER, complete_reports, newest_reports
 from gearhum.operators.matching import not_matching, same_keys
-from gearhum.operators.ordering import best_per_key
 from gearhum.operators.versions import version_before
 from gearhum.schemas import FEATURES, MEASURES, READING_KEY
 from gearhum.storage.history import Version
@@ -67,8 +66,9 @@ def apply_corrections(gold: VersionedTable, corrections: DataFrame) -> MergeOutc
     invalid = corrections.where(f"({IS_VALID_CHANGE}) IS NOT TRUE").count()
     version = table_changes.merge(
         gold,
-        best_per_key(corrections.where(IS_VALID_CHANGE), READING_KEY, "change_id"),
+        corrections.where(IS_VALID_CHANGE),
         READING_KEY,
+        newest_by="change_id",
         delete_when="change_kind = 'delete'",
         update_columns=(*MEASURES, "status"),
         insert=True,
@@ -103,8 +103,9 @@ def relabel(gold: VersionedTable, updates: DataFrame) -> Version:
     """Set the status in all rows of each inspected turbine from its newest report."""
     return table_changes.merge(
         gold,
-        newest_reports(updates.withColumn("turbine_id", F.col("turbine_id").cast("double"))),
+        complete_reports(updates),
         ["turbine_id"],
+        newest_by=REPORT_ORDER,
         update_columns=["status"],
         detail="status from the newest inspection report",
     )

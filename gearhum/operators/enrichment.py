@@ -6,6 +6,9 @@ from pyspark.sql import functions as F
 from gearhum.operators.ordering import best_per_key, running
 from gearhum.storage.scratch import checkpointed
 
+# Of two reports for the same time, the one received last counts.
+REPORT_ORDER = "struct(reported_at, update_id)"
+
 
 def label_readings(readings: DataFrame, status: DataFrame) -> DataFrame:
     """Pair each reading with every status row of its turbine, or with null if it has none.
@@ -26,9 +29,8 @@ def complete_reports(updates: DataFrame) -> DataFrame:
 
 
 def newest_reports(updates: DataFrame) -> DataFrame:
-    """Each turbine's latest report. Of two for the same time, the one received last counts."""
-    rank = "struct(reported_at, update_id)"
-    return best_per_key(complete_reports(updates), ["turbine_id"], rank).drop("update_id")
+    """Each turbine's latest complete report."""
+    return best_per_key(complete_reports(updates), ["turbine_id"], REPORT_ORDER).drop("update_id")
 
 
 def label_as_of(readings: DataFrame, updates: DataFrame) -> DataFrame:

@@ -6,10 +6,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gearhum.functions.clock import utc_date
-from gearhum.functions.numbers import finite
+from gearhum.functions.numbers import finite, is_finite_sql
 from gearhum.operators.cleansing import identify_turbines
+from gearhum.operators.corrections import MAX_INCOMPLETE_SHARE
 from gearhum.operators.enrichment import label_readings
-from gearhum.schemas import MEASURES, READING_KEY, STATUSES
+from gearhum.schemas import FEATURES, MEASURES, READING_KEY, STATUSES
 
 _AVERAGED = ("an3", "speed")
 
@@ -81,6 +82,22 @@ def find_duplicate_keys(readings: DataFrame) -> DataFrame:
     return keys.where("reading_count > 1")
 
 
+def find_failing_sensors(readings: DataFrame, max_share: float = MAX_INCOMPLETE_SHARE) -> DataFrame:
+    """The vibration sensors that give no value in more than ``max_share`` of a turbine's readings.
+
+    ``last_value_at`` is the ``arrived_at`` of the sensor's latest value, if it has sent any.
+    """
+    sensors = (
+        f"""struct('{name}' AS feature, count(*) AS reading_count,
+                   count_if(NOT {is_finite_sql(name)}) AS missing_count,
+                   max(IF({is_finite_sql(name)}, arrived_at, NULL)) AS last_value_at)"""
+        for name in FEATURES
+    )
+    turbines = readings.groupBy("turbine_id").agg(F.expr(f"array({', '.join(sensors)}) AS sensors"))
+    per_sensor = turbines.select("turbine_id", F.inline("sensors"))
+    return per_sensor.where(F.col("missing_count") > F.col("reading_count") * max_share)
+
+
 def _status_per_turbine(status: DataFrame) -> DataFrame:
     listed = status.where("turbine_id IS NOT NULL")
     return listed.groupBy(F.expr("double(turbine_id) AS turbine_id")).agg(

@@ -72,6 +72,5 @@ def _carried_over(per_slice: DataFrame, sums: Iterable[str], maxima: Iterable[st
         *(F.sum(name).over(earlier).alias(name) for name in sums),
         *(F.max(name).over(earlier).alias(name) for name in maxima),
     )
-    continues = F.count("*").over(earlier) > 0
-    carried = per_slice.select(_GROUP, _SLICE, totals.alias("_carried"), continues.alias("_goes_on"))
-    return carried.where("_goes_on")
+    continues = (F.count("*").over(earlier) > 0).alias("_continues")
+    return per_slice.select(_GROUP, _SLICE, totals.alias("_carried"), continues).where("_continues")

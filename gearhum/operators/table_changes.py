@@ -12,12 +12,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gearhum.operators.matching import matching, not_matching, same_keys
+from gearhum.operators.ordering import best_per_key
 from gearhum.storage.history import Version
 from gearhum.storage.scratch import staged
 from gearhum.storage.versioned import (
     FILE,
     Change,
     ConcurrentChangeError,
+    SchemaMismatchError,
     StreamBatch,
     VersionedTable,
 )
@@ -59,9 +61,12 @@ def update(
 ) -> Version:
     """Set columns to constants or Columns in the rows for which the SQL condition is true."""
     base = table.version()
+    if unknown := values.keys() - base.columns.keys():
+        raise SchemaMismatchError(f"the table has no column {', '.join(sorted(unknown))}")
     hits = _count_per_file(table.read_with_files(base).where(condition))
+    is_hit = F.expr(condition)
     assignments = {
-        name: F.when(F.expr(condition), F.lit(value).cast(base.columns[name])).otherwise(F.col(name))
+        name: F.when(is_hit, F.lit(value).cast(base.columns[name])).otherwise(F.col(name))
         for name, value in values.items()
     }
     kept = table.read_paths(base, hits).withColumns(assignments) if hits else None
@@ -91,6 +96,7 @@ def merge(
     changes: DataFrame,
     keys: Sequence[str],
     *,
+    newest_by: str | None = None,
     delete_when: str = "false",
     update_columns: Sequence[str] = (),
     insert: bool = False,
@@ -99,15 +105,21 @@ def merge(
     """Apply one change per key to all rows with that key.
 
     A change that meets ``delete_when`` deletes them. Any other overwrites their ``update_columns``
-    or, with ``insert``, becomes a new row if there are none.
+    or, with ``insert``, becomes a new row if there are none. Of several changes to one key, the
+    one with the highest ``newest_by`` counts; without that expression they are an error.
     """
     base, keys = table.version(), list(keys)
+    changes = changes.withColumns({key: F.col(key).cast(base.columns[key]) for key in keys})
+    if newest_by is not None:
+        changes = best_per_key(changes, keys, newest_by)
     typed = changes.selectExpr(
-        *(f"CAST({name} AS {base.columns[name]}) AS {name}" for name in (*keys, *update_columns)),
+        *keys,
+        *(f"CAST({name} AS {base.columns[name]}) AS {name}" for name in update_columns),
         f"({delete_when}) IS TRUE AS _deletes",
     )
     with staged(typed) as source:
-        _require_unique(source, keys)
+        if newest_by is None:
+            _require_unique(source, keys)
         hits = table.read_with_files(base).join(source.select(*keys, "_deletes"), keys)
         counts = hits.groupBy(FILE, "_deletes").count().collect()
         files = {row[FILE] for row in counts}

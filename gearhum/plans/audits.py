@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from gearhum.operators import layer_audits
+from gearhum.operators.cleansing import recover_readings
 from gearhum.operators.payload_audits import take_field_census
 from gearhum.operators.profiling import sketch_numeric_columns
 from gearhum.plans.common import (
@@ -65,6 +66,16 @@ def quarantine_rejected_records(spark: SparkSession, data_dir: str) -> DataFrame
     return quarantine.read()
 
 
+def recover_quarantined_readings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Repair the quarantined records that are only badly packed, and return their readings."""
+    return recover_readings(quarantine_rejected_records(spark, data_dir))
+
+
+def sensor_dropouts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the sensors that often deliver no value, by turbine, so that they can be replaced."""
+    return layer_audits.find_failing_sensors(read_readings(spark, data_dir, keep=["arrived_at"]))
+
+
 def payload_field_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count from the stream, per day, how often each declared field is absent, null or bad."""
     quality = Workspace.scratch(spark).table("field_quality")

@@ -1,10 +1,17 @@
-"""Measuring the production model, and its rivals, on the labelled table."""
+"""Measuring the production model, and its rivals, against known statuses."""
 
 from pyspark.sql import DataFrame, SparkSession
 
-from gearhum.learning import evaluation
+from gearhum.learning import alarms, evaluation
 from gearhum.learning.comparison import IMPORTANCE_SCHEMA, compare_versions, stuck_sensor_effects
-from gearhum.plans.common import empty_without_model, production_model, read_labelled, read_models
+from gearhum.plans.common import (
+    empty_without_model,
+    production_model,
+    read_labelled,
+    read_models,
+    read_readings,
+)
+from gearhum.sources.inputs import read_input
 
 _AUROC_SCHEMA = "positive_count bigint, negative_count bigint, auroc double"
 
@@ -66,3 +73,24 @@ def sensor_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much the forecasts suffer when each sensor in turn is stuck at its mean."""
     model = production_model(spark, data_dir)
     return stuck_sensor_effects(read_labelled(spark, data_dir), model)
+
+
+@empty_without_model(
+    "miss_cost int, alarm_margin double, missed bigint, false_alarms bigint, total_cost bigint"
+)
+def choose_alarm_threshold(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where to raise the alarm, for several ratios of what a miss and a false alarm cost."""
+    model = production_model(spark, data_dir)
+    return alarms.cheapest_thresholds(read_labelled(spark, data_dir), model)
+
+
+@empty_without_model(
+    "arrival_date date, checked_count bigint, damaged_count bigint, accuracy double, "
+    "caught_share double, false_alarm_rate double"
+)
+def live_model_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Check each day's forecasts for live readings against the inspection reports."""
+    model = production_model(spark, data_dir)
+    readings = read_readings(spark, data_dir, keep=["arrived_at"])
+    reports = read_input(spark, data_dir, "status_updates")
+    return alarms.check_against_inspections(readings, reports, model)

@@ -69,7 +69,7 @@ def training_sample(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def train_test_split(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every labelled row with its side of a 90 to 10 split and, for train rows, one of two folds."""
+    """Every labelled row with its side of a 90 to 10 split and, if it trains, its fold."""
     rows = sampling.split_rows(read_labelled(spark, data_dir))
     fold = F.when(F.col("split_name") == "train", sampling.fold_no())
     return rows.withColumn("fold_no", fold).drop(sampling.DRAW)

@@ -74,7 +74,7 @@ def restart_layer_streams(spark: SparkSession, data_dir: str) -> DataFrame:
     workspace = Workspace.scratch(spark)
     inbox = empty_inbox(workspace)
     streams = LayerStreams(workspace, stream_records(inbox), read_status(spark, data_dir))
-    for records in _halves(record_batch(spark, data_dir)):
+    for records in _halves(spark, data_dir):
         replay(records, inbox)
         streams.drain()
     streams.drain()
@@ -150,9 +150,10 @@ def auto_compact_stream(spark: SparkSession, data_dir: str, max_small_files: int
         files_before = inbox.count_files("part-*")
         replay(records, inbox, rows_per_file=math.ceil(records.count() / 2))
         files_per_batch = max((inbox.count_files("part-*") - files_before) // 2, 1)
-        drain(start_compacted_bronze(stream_records(inbox, files_per_batch), bronze, max_small_files))
+        batches = stream_records(inbox, files_per_batch)
+        drain(start_compacted_bronze(batches, bronze, max_small_files))
 
-    early, late = _halves(read_input(spark, data_dir, "stream_records"))
+    early, late = _halves(spark, data_dir)
     land(early)
     silver_stream = start_silver_from_appends(bronze, silver, follow=True, interval=AT_ONCE)
     with stopped_at_exit(silver_stream):
@@ -179,8 +180,12 @@ def _layer_streams(workspace: Workspace, data_dir: str) -> LayerStreams:
     return LayerStreams(workspace, record_stream(spark, data_dir), read_status(spark, data_dir))
 
 
-def _halves(records: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The records up to the middle of the stream's positions, and those after it."""
-    first, last = records.agg(F.min("sequence_no"), F.max("sequence_no")).first()
-    is_early = F.col("sequence_no") <= (0 if first is None else (first + last) // 2)
+def _halves(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+    """The records up to about the middle of the stream, and those after it."""
+    positions = read_input(spark, data_dir, "stream_records")
+    middle, last = positions.agg(
+        F.percentile_approx("sequence_no", 0.5, 100), F.max("sequence_no")
+    ).first()
+    is_early = (F.col("sequence_no") <= middle) & (F.col("sequence_no") != last)
+    records = record_batch(spark, data_dir)
     return records.where(is_early), records.where(~is_early)

@@ -19,7 +19,7 @@ from gearhum.plans.common import (
     read_models,
     store_gold,
 )
-from gearhum.schemas import READING_KEY
+from gearhum.schemas import DAMAGED, HEALTHY, READING_KEY
 from gearhum.session import run_concurrently
 from gearhum.sources.inputs import read_input
 from gearhum.sources.literals import literal_rows
@@ -70,8 +70,13 @@ def train_on_gold(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train on nine tenths of gold's turbines, and return each usable row's side and forecast."""
     runs = Workspace.scratch(spark).runs
     run, rows = experiments.train_across_turbines(derive_gold(spark, data_dir), runs)
+    forecast = F.when(F.col("damage_probability") > 0.5, DAMAGED).otherwise(HEALTHY)
     return score(rows, run.model).select(
-        *READING_KEY, "status", "split_name", "damage_probability", "status_forecast"
+        *READING_KEY,
+        "status",
+        "split_name",
+        "damage_probability",
+        forecast.alias("status_forecast"),
     )
 
 

@@ -41,3 +41,8 @@ def run_concurrently[Item, Result](
     with ThreadPoolExecutor(MAX_CONCURRENT_JOBS) as pool:
         futures = [pool.submit(inheritable_thread_target(spark)(job), item) for item in items]
         return [future.result() for future in futures]
+
+
+def side_by_side(spark: SparkSession, *steps: Callable[[], object]) -> list:
+    """Run steps that don't depend on each other at once, and return their results."""
+    return run_concurrently(spark, lambda step: step(), steps)

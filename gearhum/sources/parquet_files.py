@@ -16,7 +16,11 @@ from gearhum.storage.paths import SharedPath, escape_glob
 SCHEMA_SAMPLE_FILES = 10
 
 # Each type can be stored in any that follows it in its row without losing anything.
-_WIDENINGS = (("tinyint", "smallint", "int", "bigint"), ("tinyint", "smallint", "int", "double"), ("float", "double"))
+_WIDENINGS = (
+    ("tinyint", "smallint", "int", "bigint"),
+    ("tinyint", "smallint", "int", "double"),
+    ("float", "double"),
+)
 # Failures that lie in the files themselves. Any other may pass, and must fail the batch.
 _FILE_FAULTS = ("CANNOT_MERGE_SCHEMAS", "is not a Parquet file")
 
@@ -49,9 +53,9 @@ def open_files(spark: SparkSession, paths: Sequence[str]) -> Iterator[FileGroup]
         yield from open_files(spark, paths[len(paths) // 2 :])
 
 
-def source_file() -> Column:
-    """The name of the file that a row was read from."""
-    return F.expr("url_decode(replace(_metadata.file_name, '+', '%2B'))")
+def source_file(encoded: str = "_metadata.file_name") -> Column:
+    """The name of the file that a row was read from. Spark gives it as part of a URL."""
+    return F.expr(f"url_decode(replace({encoded}, '+', '%2B'))")
 
 
 def fitting_columns(found: StructType, wanted: StructType) -> dict[str, str]:
@@ -100,7 +104,9 @@ class StoredSchema:
         self._path.create(schema.json())
         return self.load()
 
-    def load_or_infer(self, inbox: SharedPath, sample_files: int = SCHEMA_SAMPLE_FILES) -> StructType:
+    def load_or_infer(
+        self, inbox: SharedPath, sample_files: int = SCHEMA_SAMPLE_FILES
+    ) -> StructType:
         """The stored schema. At the first call it is inferred from the first files by name."""
         return self.load() or self.settle(_infer_schema(inbox, sample_files))
 

@@ -13,7 +13,10 @@ _LISTING_SCHEMA = "path string, modificationTime timestamp, length bigint, conte
 
 
 def stream_rows(source: SharedPath, schema: str, files_per_batch: int | None = None) -> DataFrame:
-    """Stream the rows of every file in ``source``, from the earliest file on."""
+    """Stream the rows of every file in ``source``, from the earliest file on.
+
+    No path may hold a pattern character such as ``[``, or Spark reads the batch's files twice.
+    """
     return _reader(source, files_per_batch).schema(schema).parquet(_pattern(source))
 
 

@@ -42,8 +42,14 @@ class AppendOnlyTable:
         """
         if self.name is None:
             return
-        self.spark.sql(f"DROP TABLE IF EXISTS {self.name}")
+        catalog = self.spark.catalog
+        if catalog.tableExists(self.name):
+            if catalog.getTable(self.name).tableType != "EXTERNAL":
+                raise ValueError(f"the name {self.name} is taken by another table")
+            self.spark.sql(f"DROP TABLE {self.name}")
         if self.exists():
-            self.spark.catalog.createTable(
+            catalog.createTable(
                 self.name, path=str(self._data), source="parquet", schema=self.read().schema
             )
+            # Or the session would go on seeing just the files that are there now.
+            catalog.refreshTable(self.name)

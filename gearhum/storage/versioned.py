@@ -96,6 +96,10 @@ class VersionedTable:
         version = self._resolve(version)
         return self.read_paths(version, version.parts).where(live_files_sql(version.parts))
 
+    def read_if_exists(self, schema: StructType | str) -> DataFrame:
+        """The latest rows, or no rows of this schema if nothing has been committed yet."""
+        return self.read() if self.exists() else no_rows(self.spark, schema)
+
     def read_with_files(self, version: Version) -> DataFrame:
         """Like :meth:`read`, with each row's file, as ``part/name``, in the column ``FILE``."""
         path = F.col("_metadata.file_path") if version.parts else F.lit("")

@@ -6,7 +6,7 @@ opens its files with the columns that they really have, so nothing is dropped un
 
 import logging
 from collections import defaultdict
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -15,7 +15,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import FractionalType, StructField, StructType
 
 from gearhum.schemas import LABELLED_COLUMNS, READING_KEY, STATUS_SCHEMA
-from gearhum.session import run_concurrently
+from gearhum.session import run_concurrently, side_by_side
 from gearhum.sources.literals import as_struct, literal_rows
 from gearhum.sources.parquet_files import (
     FileGroup,
@@ -62,9 +62,9 @@ class StatusLoader:
         return start_batches(files, "status_files", [self.table, self.refused], self._load, follow)
 
     def _load(self, files: DataFrame, batch: StreamBatch) -> None:
-        spark = self.table.spark
+        spark, paths = self.table.spark, _paths(files)
         # One by one, because in a merged schema a missing column wouldn't show.
-        opened = run_concurrently(spark, lambda row: next(open_files(spark, row)), files.collect())
+        opened = run_concurrently(spark, lambda path: next(open_files(spark, [path])), paths)
         paths_by_schema, refusals = defaultdict(list), {}
         for file in opened:
             if reason := self._misfit(file):
@@ -107,10 +107,10 @@ class LabelledLoader:
 
     def start(self, files_per_batch: int = FILES_PER_BATCH, follow: bool = False) -> StreamingQuery:
         known = self.stored_schema.load_or_infer(self._inbox)
-        key_fields = _pick(known, READING_KEY).toDDL()
+        origin = f"source_file string, {_pick(known, READING_KEY).toDDL()}"
         tables = {
             self.table: _pick(known, self._columns),
-            self.rescued: f"source_file string, {key_fields}, rescued_columns string, rescued string",
+            self.rescued: f"{origin}, rescued_columns string, rescued string",
             self.refused: REFUSAL_SCHEMA,
             self.load_log: LOAD_LOG_SCHEMA,
         }
@@ -118,28 +118,36 @@ class LabelledLoader:
             table.create_if_missing(schema)
 
         def load(files: DataFrame, batch: StreamBatch) -> None:
-            self._load([path for (path,) in files.collect()], known, batch)
+            self._load(_paths(files), known, batch)
 
         files = stream_file_paths(self._inbox, files_per_batch)
         return start_batches(files, "labelled_files", list(tables), load, follow, LABELLED_INTERVAL)
 
     def _load(self, paths: Sequence[str], known: StructType, batch: StreamBatch) -> None:
-        groups = list(open_files(self.table.spark, paths))
+        spark = self.table.spark
+        groups = list(open_files(spark, paths))
         refusals = {group.paths[0]: _NOT_PARQUET for group in groups if group.rows is None}
         _record_refusals(self.refused, refusals, batch)
 
-        scans = [group.rows for group in groups if group.rows is not None]
+        opened = [group for group in groups if group.rows is not None]
+        scans = [group.rows for group in opened]
         wanted = _pick(known, self._columns)
-        additions = {
-            self.table: [rows.select(*conform(rows.schema, wanted)) for rows in scans],
-            self.rescued: [_rescue(rows, known) for rows in scans if _unknown_fields(rows, known)],
-            self.load_log: [_count_by_file(rows, batch) for rows in scans],
-        }
-        run_concurrently(
-            self.table.spark, lambda table: _append_all(table, additions[table], batch), additions
+        loaded = [rows.select(*conform(rows.schema, wanted)) for rows in scans]
+        rescued = [_rescue(rows, known) for rows in scans if _unknown_fields(rows, known)]
+        entries = _log_entries(opened, batch)
+        side_by_side(
+            spark,
+            lambda: _append_all(self.table, loaded, batch),
+            lambda: _append_all(self.rescued, rescued, batch),
+            lambda: self.load_log.append(literal_rows(spark, entries, LOAD_LOG_SCHEMA), batch),
         )
 
 
+def _paths(files: DataFrame) -> list[str]:
+    """A batch's files. Spark repeats some of them if a name holds a pattern character."""
+    return sorted({path for (path,) in files.collect()})
+
+
 def _pick(schema: StructType, names: Sequence[str]) -> StructType:
     if missing := [name for name in names if name not in schema.names]:
         raise LookupError(f"the stored schema lacks the columns {', '.join(missing)}")
@@ -160,9 +168,15 @@ def _record_refusals(table: VersionedTable, reasons: Mapping[str, str], batch: S
         table.append(literal_rows(table.spark, entries, REFUSAL_SCHEMA), batch)
 
 
-def _count_by_file(rows: DataFrame, batch: StreamBatch) -> DataFrame:
-    counts = rows.groupBy(source_file().alias("source_file")).agg(F.count("*").alias("row_count"))
-    return counts.withColumn("batch_no", F.lit(batch.batch_no).cast("bigint"))
+def _log_entries(groups: Sequence[FileGroup], batch: StreamBatch) -> Iterator[dict[str, object]]:
+    """The load log's row for each of a batch's files, empty ones included."""
+    for group in groups:
+        found = group.rows.groupBy("_metadata.file_name").count()
+        counts = dict(found.select(source_file("file_name"), "count").collect())
+        for path in group.paths:
+            name = path.rpartition("/")[2]
+            row_count = counts.get(name, 0)
+            yield {"source_file": name, "row_count": row_count, "batch_no": batch.batch_no}
 
 
 def _unknown_fields(rows: DataFrame, known: StructType) -> list[StructField]:

@@ -27,7 +27,9 @@ MAX_PAUSE_SECONDS = MINUTE
 MIN_ALERT_READINGS = 5
 
 
-def forecast_records(records: DataFrame, models: ModelCatalog, stage: str = PRODUCTION) -> DataFrame:
+def forecast_records(
+    records: DataFrame, models: ModelCatalog, stage: str = PRODUCTION
+) -> DataFrame:
     """One forecast per reading, by the model that is in ``stage`` now."""
     registered = models.in_stage(stage)
     return score(parse_readings(records, keep=["sequence_no"]), registered.model).select(
@@ -39,10 +41,6 @@ def forecast_records(records: DataFrame, models: ModelCatalog, stage: str = PROD
     )
 
 
-def forecast_table(folder: SharedPath) -> AppendOnlyTable:
-    return AppendOnlyTable(folder, FORECAST_SCHEMA)
-
-
 def start_forecasting(
     records: DataFrame, models: ModelCatalog, forecasts: AppendOnlyTable, follow: bool = False
 ) -> StreamingQuery:

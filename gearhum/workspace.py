@@ -1,11 +1,13 @@
 """A user's own database and folder, and the tables in them."""
 
 import re
+from contextlib import suppress
 from datetime import UTC, datetime
 
 from pyspark.sql import SparkSession
 
-from gearhum.learning.registry import ModelRegistry
+from gearhum.learning.registry import ModelRegistry, NoModelError
+from gearhum.learning.scoring import register_sql_function
 from gearhum.learning.tracking import RunLog
 from gearhum.schemas import BRONZE_SCHEMA, SILVER_SCHEMA
 from gearhum.storage.append_only import AppendOnlyTable
@@ -38,10 +40,12 @@ class Workspace:
         self.database = database
         self.generation = folder / f"generation-{_reset_count(folder):06d}"
 
-        self.bronze = AppendOnlyTable(self.generation / "bronze", BRONZE_SCHEMA, self._name("bronze"))
-        self.silver = AppendOnlyTable(self.generation / "silver", SILVER_SCHEMA, self._name("silver"))
+        self.bronze = self.append_only_table("bronze", BRONZE_SCHEMA)
+        self.silver = self.append_only_table("silver", SILVER_SCHEMA)
         self.gold = self.table("gold", sort_by=("turbine_id",))
         self.labelled = self.table("labelled")
+        self.labelled_profile = self.table("labelled_profile")
+        self.labelled_forecasts = self.table("labelled_forecasts")
 
         self.status = VersionedTable(folder / "status", self._name("status"))
         self.registry = ModelRegistry(folder / "registry")
@@ -62,7 +66,8 @@ class Workspace:
             marker = folder / _RESET_MARKER.format(_reset_count(folder))
             marker.create(f"reset by {user} at {datetime.now(UTC).isoformat()}\n")
         workspace = cls(folder, database)
-        for table in (*workspace.layers.values(), workspace.status):
+        derived = (workspace.labelled_profile, workspace.labelled_forecasts)
+        for table in (*workspace.layers.values(), workspace.status, *derived):
             table.publish()
         return workspace
 
@@ -85,6 +90,18 @@ class Workspace:
         """A further versioned table of the current generation."""
         return VersionedTable(self.generation / name, self._name(name), sort_by)
 
+    def append_only_table(self, name: str, schema: str) -> AppendOnlyTable:
+        """A further table of the current generation, for one stream to append to."""
+        return AppendOnlyTable(self.generation / name, schema, self._name(name))
+
+    def use(self) -> None:
+        """Let the session's SQL name the tables plainly, and call the model as ``predict``."""
+        if self.database is None:
+            raise ValueError("this workspace has no database")
+        self.spark.catalog.setCurrentDatabase(f"`{self.database}`")
+        with suppress(NoModelError):
+            register_sql_function(self.spark, self.registry.catalog().in_stage().model)
+
     def row_counts(self) -> dict[str, int]:
         """The rows of each layer; 0 for one that doesn't exist."""
         return {
