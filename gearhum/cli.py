@@ -4,11 +4,13 @@ import getpass
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gearhum.jobs.ingestion import follow_ingestion, run_ingestion
 from gearhum.jobs.learning import run_learning
+from gearhum.jobs.monitoring import ROLLUPS, run_alerts, run_rollup
 from gearhum.learning.training import CANDIDATE_DEPTHS
 from gearhum.operators import corrections, table_changes
 from gearhum.plans.catalog import all_plans
@@ -26,8 +28,12 @@ _MEGABYTE = 1024**2
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
-    options = _parser().parse_args(arguments)
-    options.run(options)
+    parser = _parser()
+    options = parser.parse_args(arguments)
+    try:
+        options.run(options)
+    except (AnalysisException, LookupError, ValueError) as error:
+        parser.exit(1, f"{parser.prog}: {error}\n")
 
 
 def _parser() -> ArgumentParser:
@@ -46,18 +52,22 @@ def _parser() -> ArgumentParser:
     table.add_argument("table", choices=_VERSIONED_TABLES)
     where = ArgumentParser(add_help=False)
     where.add_argument("--where", default=table_changes.ALL_ROWS, help="a SQL condition")
+    stream = ArgumentParser(add_help=False, parents=[workspace])
+    stream.add_argument("records", help="a Parquet file of raw records, or a folder of them")
+    stream.add_argument("--follow", action="store_true", help="keep watching for new files")
     result = ArgumentParser(add_help=False)
     result.add_argument("--rows", type=int, default=20, help="how many rows to print")
     result.add_argument("--output", help="write all rows to this new folder instead, as Parquet")
 
     command("reset", _reset, workspace)
-    ingest = command("ingest", _ingest, workspace)
-    ingest.add_argument("records", help="a Parquet file of raw records, or a folder of them")
+    ingest = command("ingest", _ingest, stream)
     ingest.add_argument("status_files", help="a Parquet file of statuses, or a folder of them")
-    ingest.add_argument("--follow", action="store_true", help="keep watching for new files")
     learn = command("learn", _learn, workspace)
     learn.add_argument("labelled_files", help="a folder of labelled Parquet files")
     learn.add_argument("--depths", type=int, nargs="+", default=CANDIDATE_DEPTHS)
+    learn.add_argument("--trial-rows", type=int, help="learn from a sample of this size")
+    command("rollup", _rollup, stream, result).add_argument("name", choices=ROLLUPS)
+    command("alerts", _alerts, stream, result)
 
     command("sql", _sql, workspace, result).add_argument("statement")
     command("show", _show, table, where, result).add_argument("--version", type=int)
@@ -88,9 +98,8 @@ def _reset(options: Namespace) -> None:
 def _ingest(options: Namespace) -> None:
     """Load new records and status files into bronze, silver and gold."""
     workspace = _workspace(options)
-    records = stream_records(SharedPath(workspace.spark, options.records))
     job = follow_ingestion if options.follow else run_ingestion
-    job(workspace, records, SharedPath(workspace.spark, options.status_files))
+    job(workspace, _records(options), SharedPath(workspace.spark, options.status_files))
     gold = workspace.gold.version()
     print(f"gold has {gold.row_count} rows at version {gold.version_no}")
 
@@ -98,11 +107,23 @@ def _ingest(options: Namespace) -> None:
 def _learn(options: Namespace) -> None:
     """Load new labelled files, train a model, promote the best one and score with it."""
     workspace = _workspace(options)
-    run_learning(workspace, SharedPath(workspace.spark, options.labelled_files), options.depths)
+    files = SharedPath(workspace.spark, options.labelled_files)
+    run_learning(workspace, files, options.depths, options.trial_rows)
     production = workspace.registry.catalog().in_stage()
     print(f"model version {production.version}, of run {production.run_id}, is in production")
 
 
+def _rollup(options: Namespace) -> None:
+    """Bring a summary of the readings up to date with new records, and show it."""
+    rows = run_rollup(_workspace(options), options.name, _records(options), options.follow)
+    _deliver(rows, options)
+
+
+def _alerts(options: Namespace) -> None:
+    """Score new records with the production model, and show the stretches of damage forecasts."""
+    _deliver(run_alerts(_workspace(options), _records(options), options.follow), options)
+
+
 def _sql(options: Namespace) -> None:
     """Query the workspace's tables by name, with the production model as predict()."""
     workspace = _workspace(options)
@@ -170,6 +191,10 @@ def _workspace(options: Namespace, reset: bool = False) -> Workspace:
     return Workspace.set_up(root, options.user or getpass.getuser(), reset)
 
 
+def _records(options: Namespace) -> DataFrame:
+    return stream_records(SharedPath(build_session(), options.records))
+
+
 def _table(options: Namespace) -> VersionedTable:
     return getattr(_workspace(options), options.table)
 

@@ -19,6 +19,12 @@ def period_start(name: str, seconds: int) -> Column:
     return F.expr(f"timestamp_seconds(floor(unix_seconds({name}) / {seconds}) * {seconds})")
 
 
+def as_utc_sql(zoneless: str) -> str:
+    """SQL for the instant that a time without a zone stands for, taken as UTC."""
+    epoch = "TIMESTAMP_NTZ '1970-01-01 00:00:00'"
+    return f"timestamp_micros(timestampdiff(MICROSECOND, {epoch}, {zoneless}))"
+
+
 def micros_between(start: Column | str, end: Column | str) -> Column:
     """The exact time from ``start`` to ``end`` in microseconds."""
     return F.unix_micros(end) - F.unix_micros(start)

@@ -38,8 +38,11 @@ def run_ingestion(
     repairs: GoldRepairs | None = None,
 ) -> None:
     """Load what has arrived since the last run, apply the repairs, and leave no stream running."""
-    drain(StatusLoader(status_files, workspace.status).start())
-    LayerStreams(workspace, records).drain()
+    layers = LayerStreams(workspace, records)
+    with stopped_at_exit(StatusLoader(status_files, workspace.status).start()) as status:
+        layers.drain_to_silver()
+        drain(status)
+    drain(layers.start_gold())
     if repairs is not None:
         repairs.apply(workspace.gold)
 

@@ -10,6 +10,7 @@ from gearhum.learning.scoring import score
 from gearhum.learning.tracking import promote_best_run
 from gearhum.learning.training import CANDIDATE_DEPTHS
 from gearhum.operators.profiling import profile_table
+from gearhum.operators.sampling import repeatable_sample
 from gearhum.session import side_by_side
 from gearhum.storage.compaction import compact
 from gearhum.storage.paths import SharedPath
@@ -19,21 +20,26 @@ from gearhum.workspace import Workspace
 
 
 def run_learning(
-    workspace: Workspace, labelled_files: SharedPath, depths: Sequence[int] = CANDIDATE_DEPTHS
+    workspace: Workspace,
+    labelled_files: SharedPath,
+    depths: Sequence[int] = CANDIDATE_DEPTHS,
+    trial_rows: int | None = None,
 ) -> DataFrame:
     """Load, compact and profile the labelled table, train on it, and promote the best run so far.
 
     Stores and returns the table with the forecasts of the model that is then in production. These
     include the rows it was trained on; its honest metrics are those in the run log.
+    With ``trial_rows`` it learns from a repeatable sample of that size, for a quick trial.
     """
     drain(LabelledLoader(labelled_files, workspace.labelled).start())
     compact(workspace.labelled)
     labelled = workspace.labelled.read()
+    examples = labelled if trial_rows is None else repeatable_sample(labelled, trial_rows)
 
     side_by_side(
         workspace.spark,
         lambda: workspace.labelled_profile.overwrite(profile_table(labelled)),
-        lambda: train_with_depth_search(labelled, workspace.runs, depths),
+        lambda: train_with_depth_search(examples, workspace.runs, depths),
     )
     promote_best_run(workspace.registry, workspace.runs.read())
 

@@ -1,5 +1,6 @@
 """Telling unusual vibration from healthy vibration, without any example of damage."""
 
+from collections.abc import Iterable
 from dataclasses import dataclass
 from itertools import combinations_with_replacement
 
@@ -26,15 +27,22 @@ class HealthyBaseline:
 
     @classmethod
     def fit(cls, labelled: DataFrame) -> "HealthyBaseline | None":
-        """Estimate it in one aggregation. None if the covariance is undefined or singular."""
+        """Estimate it from the healthy rows. None if their covariance is undefined or singular.
+
+        Two scans with plain sums are quicker than one with ``covar_samp`` for every pair, whose
+        buffers are too many for code generation.
+        """
         healthy = measured_rows(labelled).where(F.col("status") == HEALTHY)
-        pairs = combinations_with_replacement(FEATURES, 2)
-        all_vary, means, upper_triangle = healthy.selectExpr(
+        all_vary, means = healthy.selectExpr(
             " AND ".join(f"min({name}) < max({name})" for name in FEATURES),
             f"array({', '.join(f'avg({name})' for name in FEATURES)})",
-            f"array({', '.join(f'covar_samp({x}, {y})' for x, y in pairs)})",
         ).first()
-        if not all_vary or not np.isfinite(upper_triangle).all():
+        if not all_vary:
+            return None
+        pairs = combinations_with_replacement(_centred_sql(means), 2)
+        covariances = (f"sum({x} * {y}) / (count(*) - 1)" for x, y in pairs)
+        upper_triangle = list(healthy.selectExpr(*covariances).first())
+        if not np.isfinite(upper_triangle).all():
             return None
 
         covariance = np.zeros((len(FEATURES), len(FEATURES)))
@@ -49,8 +57,7 @@ class HealthyBaseline:
 
     def squared_distance(self) -> Column:
         """The squared Mahalanobis distance of a row's features; null unless all are finite."""
-        means = zip(FEATURES, self.means, strict=True)
-        centred = [f"({name} - {double_sql(mean)})" for name, mean in means]
+        centred = _centred_sql(self.means)
         components = (
             " + ".join(f"{double_sql(weights[n])} * {centred[n]}" for n in range(row + 1))
             for row, weights in enumerate(self.whitening)
@@ -66,3 +73,7 @@ def flag_anomalies(
     distance = F.lit(None).cast("double") if baseline is None else baseline.squared_distance()
     scored = readings.withColumn("anomaly_score", distance)
     return scored.withColumn("is_anomaly", F.col("anomaly_score") > threshold)
+
+
+def _centred_sql(means: Iterable[float]) -> list[str]:
+    return [f"({name} - {double_sql(mean)})" for name, mean in zip(FEATURES, means, strict=True)]

@@ -17,7 +17,7 @@ from gearhum.learning.tracking import Run, RunLog
 from gearhum.learning.training import CANDIDATE_DEPTHS, DEFAULT_DEPTH, TrainingSet, best_depth
 from gearhum.operators.sampling import split_groups, split_rows
 from gearhum.schemas import DAMAGED, FEATURES, READING_KEY
-from gearhum.session import run_concurrently
+from gearhum.session import run_concurrently, side_by_side
 from gearhum.sources.literals import literal_rows
 from gearhum.storage.scratch import checkpointed
 from gearhum.storage.versioned import VersionedTable
@@ -25,6 +25,17 @@ from gearhum.storage.versioned import VersionedTable
 IS_TRAIN = "split_name = 'train'"
 IS_TEST = "split_name = 'test'"
 LOSS_CURVE_TREES = 20
+DEPTH_SCORE_SCHEMA = (
+    "max_depth int, usable_rows bigint, fold0_f1 double, fold1_f1 double, mean_f1 double, "
+    "is_best boolean"
+)
+LOSS_CURVE_SCHEMA = (
+    "round_no int, usable_rows bigint, train_loss double, test_loss double, is_best boolean"
+)
+REPRODUCTION_SCHEMA = (
+    "model_name string, version_no bigint, usable_rows bigint, damaged_rows bigint, "
+    "accuracy double, changed_forecasts bigint"
+)
 CHALLENGE_SCHEMA = (
     "train_rows bigint, test_rows bigint, production_version bigint, production_auroc double, "
     "challenger_auroc double, promoted boolean, new_version bigint"
@@ -111,12 +122,8 @@ def compare_reproductions(table: VersionedTable, runs: Mapping[str, Run]) -> Dat
             "changed_forecasts": sum(row["count"] for row in first if row[name] != row[first_name]),
         }
 
-    return literal_rows(
-        table.spark,
-        (describe(name, run) for name, run in runs.items()),
-        "model_name string, version_no bigint, usable_rows bigint, damaged_rows bigint, "
-        "accuracy double, changed_forecasts bigint",
-    )
+    described = (describe(name, run) for name, run in runs.items())
+    return literal_rows(table.spark, described, REPRODUCTION_SCHEMA)
 
 
 def challenge(
@@ -127,8 +134,11 @@ def challenge(
     earlier = usable.where(F.col("reading_ts") < test_from)
     later = usable.where(F.col("reading_ts") >= test_from)
     train_rows = earlier.count()
-    defence = held_out_metrics(later, production.model)
-    run = _train(runs, earlier, later) if train_rows else None
+    defence, run = side_by_side(
+        labelled.sparkSession,
+        lambda: held_out_metrics(later, production.model),
+        lambda: _train(runs, earlier, later) if train_rows else None,
+    )
 
     to_beat, reached = defence["auroc"], run.facts["auroc"] if run else None
     promoted = to_beat is not None and reached is not None and reached > to_beat
@@ -161,8 +171,7 @@ def search_depths(labelled: DataFrame, depths: Sequence[int] = CANDIDATE_DEPTHS)
             }
             for score in scores
         ),
-        "max_depth int, usable_rows bigint, fold0_f1 double, fold1_f1 double, mean_f1 double, "
-        "is_best boolean",
+        DEPTH_SCORE_SCHEMA,
     )
 
 
@@ -187,7 +196,7 @@ def trace_boosting_loss(labelled: DataFrame, tree_count: int = LOSS_CURVE_TREES)
     return literal_rows(
         labelled.sparkSession,
         ({**point.asDict(), "is_best": point is curve[0]} for point in sorted(curve)),
-        "round_no int, usable_rows bigint, train_loss double, test_loss double, is_best boolean",
+        LOSS_CURVE_SCHEMA,
     )
 
 

@@ -9,7 +9,6 @@ from gearhum.learning.scoring import score
 from gearhum.operators.matching import matching, same_keys
 from gearhum.operators.ordering import numbered
 from gearhum.operators.table_changes import replace_matching
-from gearhum.operators.versions import changed_keys
 from gearhum.schemas import DAMAGED, READING_KEY
 from gearhum.storage.history import Version
 from gearhum.storage.scratch import staged
@@ -22,17 +21,19 @@ def with_forecast(rows: DataFrame, model: TreeEnsemble) -> DataFrame:
 
 
 def refresh_forecasts(
-    forecasts: VersionedTable, gold: VersionedTable, scored_version_no: int, model: TreeEnsemble
+    forecasts: VersionedTable, gold: DataFrame, changed: DataFrame, model: TreeEnsemble
 ) -> Version:
-    """Bring the forecasts of an earlier gold version up to the latest.
+    """Replace the forecasts of the ``changed`` readings by those of their rows in ``gold``.
 
-    Only readings that differ between the two versions are scored, whatever changed them.
+    ``changed`` has a turbine_id and a reading_ts. It may be the corrections that were merged, or
+    the ``changed_keys`` between two versions, which take longer to find but cover any change.
     """
-    latest_no = gold.version().version_no
+    key_types = gold.select(*READING_KEY).dtypes
+    keys = changed.select(*(F.col(name).cast(kind) for name, kind in key_types)).distinct()
     on = same_keys(READING_KEY)
-    with staged(changed_keys(gold, scored_version_no, latest_no, READING_KEY)) as changed:
-        rescored = with_forecast(matching(gold.read(latest_no), changed, on), model)
-        return replace_matching(forecasts, changed, on, rescored)
+    with staged(keys) as outdated:
+        rescored = with_forecast(matching(gold, outdated, on), model)
+        return replace_matching(forecasts, outdated, on, rescored)
 
 
 def rank_for_maintenance(readings: DataFrame, status: DataFrame, model: TreeEnsemble) -> DataFrame:

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from gearhum.learning.model import TreeEnsemble
 from gearhum.operators.table_changes import retried_on_conflict, update
 from gearhum.schemas import MODEL_VERSION_SCHEMA, SAVED_MODEL_SCHEMA
+from gearhum.session import side_by_side
 from gearhum.sources.literals import literal_rows
 from gearhum.storage.paths import SharedPath
 from gearhum.storage.versioned import Change, VersionedTable
@@ -71,8 +72,11 @@ class ModelRegistry:
 
     def copy_from(self, catalog: ModelCatalog) -> None:
         """Take over the content of another registry, which stays as it is."""
-        self.versions.overwrite(catalog.versions)
-        self.saved_models.overwrite(catalog.saved_models)
+        side_by_side(
+            self.spark,
+            lambda: self.versions.overwrite(catalog.versions),
+            lambda: self.saved_models.overwrite(catalog.saved_models),
+        )
 
     def save(self, run_id: str, model: TreeEnsemble) -> None:
         rows = literal_rows(self.spark, [model.to_row(run_id)], SAVED_MODEL_SCHEMA)

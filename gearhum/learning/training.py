@@ -28,14 +28,17 @@ CANDIDATE_DEPTHS = (3, 4, 5, 10, 15, 25, 30)
 # amount of data, where depth 30 alone would let it grow with the table.
 MIN_LEAF_SHARE = 0.001
 
-# Every tree level is a Spark job, so tiny partitions cost more to schedule than to process.
 _MIN_PARTITION_ROWS = 25_000
 _MAX_PARTITION_ROWS = 2_000_000
-_PREFERRED_PARTITIONS = 32
+_QUEUED_TASKS_PER_CORE = 16
 
 _NODE_LINE = re.compile(r"If \(feature (\d+) <= (\S+)\)|Predict: (\S+)")
 
 
+class TooFewRowsError(ValueError):
+    """There aren't enough usable rows to learn from."""
+
+
 class DepthScore(NamedTuple):
     """The weighted F1 on each held-out fold, for one depth."""
 
@@ -70,7 +73,7 @@ class TrainingSet:
         summary = rows.agg(F.count("*"), F.count_if(is_damaged), feature_deviations()).first()
         self.row_count, self.damaged_count, deviations = summary
         if not self.row_count:
-            raise ValueError("there are no usable rows to learn from")
+            raise TooFewRowsError("there are no usable rows to learn from")
         mostly_healthy = 2 * self.damaged_count < self.row_count
         self.label_names = (HEALTHY, DAMAGED) if mostly_healthy else (DAMAGED, HEALTHY)
         self.scaler = FeatureScaler(tuple(deviation or 1.0 for deviation in deviations))
@@ -98,9 +101,11 @@ class TrainingSet:
     def cross_validate(self, depths: Sequence[int] = CANDIDATE_DEPTHS) -> list[DepthScore]:
         """Score each depth on each fold, with trees that were fitted to the other rows.
 
-        All fits run at once. Spark's ``CrossValidator`` would take the folds in turn, and reports
-        only their mean.
+        Spark's ``CrossValidator`` would take the folds in turn, and reports only their mean. Here
+        as many fits run at once as keep the cores busy, and no more, since each caches its rows.
         """
+        if any(self.examples.where(f"fold_no = {fold}").isEmpty() for fold in range(FOLD_COUNT)):
+            raise TooFewRowsError(f"{self.row_count} usable rows leave a fold empty")
 
         def held_out_f1(trial: tuple[int, int]) -> float:
             max_depth, fold = trial
@@ -108,8 +113,12 @@ class TrainingSet:
             forecasts = fitted.transform(self.examples.where(f"fold_no = {fold}"))
             return MulticlassClassificationEvaluator(metricName="f1").evaluate(forecasts)
 
-        trials = list(product(depths, range(FOLD_COUNT)))
-        results = run_concurrently(self.examples.sparkSession, held_out_f1, trials)
+        # The deepest fits take longest, so they start first.
+        trials = list(product(sorted(depths, reverse=True), range(FOLD_COUNT)))
+        spark = self.examples.sparkSession
+        task_slots = _QUEUED_TASKS_PER_CORE * spark.sparkContext.defaultParallelism
+        at_once = max(FOLD_COUNT, task_slots // _partition_count(self.row_count))
+        results = run_concurrently(spark, held_out_f1, trials, at_once)
         f1 = dict(zip(trials, results, strict=True))
         return [
             DepthScore(depth, tuple(f1[depth, fold] for fold in range(FOLD_COUNT)))
@@ -118,9 +127,9 @@ class TrainingSet:
 
 
 def _partition_count(row_count: int) -> int:
-    fewest = math.ceil(row_count / _MAX_PARTITION_ROWS)
-    most = math.ceil(row_count / _MIN_PARTITION_ROWS)
-    return max(fewest, min(most, _PREFERRED_PARTITIONS))
+    """Partitions grow along with their number, since every tree level pays for each of them."""
+    balanced = math.sqrt(row_count / _MIN_PARTITION_ROWS)
+    return math.ceil(max(balanced, row_count / _MAX_PARTITION_ROWS))
 
 
 def _nodes_of(tree: DecisionTreeRegressionModel) -> tuple[Node, ...]:

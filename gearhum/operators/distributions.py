@@ -47,7 +47,8 @@ class FeatureBins:
         if name not in self.ranges:
             return "int(NULL)"
         low, high = self.ranges[name]
-        share = f"({name} - {double_sql(low)}) / {double_sql(high - low)}" if high > low else "0D"
+        offset = f"({name} - {double_sql(low)})"
+        share = f"{offset} / {double_sql(high - low)}" if high > low else f"sign{offset}"
         position = f"least(greatest({share} * {self.bin_count}, 0D), {self.bin_count - 1}D)"
         return f"IF({is_finite_sql(name)}, int(floor({position})), NULL)"
 

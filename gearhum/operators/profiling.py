@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, NumericType, StringType, TimestampType
 
+from gearhum.functions.names import quoted
 from gearhum.functions.numbers import all_finite, finite
 from gearhum.operators.quantiles import SKETCH_ACCURACY, describe_values
 from gearhum.sources.literals import literal_rows, no_rows
@@ -35,8 +36,8 @@ def profile_table(table: DataFrame) -> DataFrame:
         (_count_values(table, names, kind) for kind, names in names_by_type.items()),
     )
     if numeric := _numeric_columns(table):
-        numbers = table.selectExpr(*(f"double({name}) AS {name}" for name in numeric))
-        values = numbers.unpivot([], numeric, "column_name", "value").where(all_finite(["value"]))
+        numbers = table.selectExpr(*(f"double({name}) AS {name}" for name in map(quoted, numeric)))
+        values = numbers.unpivot([], None, "column_name", "value").where(all_finite(["value"]))
         described = describe_values(values, ["column_name"], {"median_value": 0.5})
         # One row per column.
         profile = profile.join(F.broadcast(described.drop("value_count")), "column_name", "left")
@@ -50,19 +51,24 @@ def sketch_numeric_columns(table: DataFrame) -> DataFrame:
     One scan is enough, and only fixed-size sketches are shuffled.
     """
     names = _numeric_columns(table)
-    numbers = table.select(*(finite(name).cast("double").alias(name) for name in names))
+    values = [f"value_{position}" for position in range(len(names))]
+    numbers = table.select(*(finite(quoted(name)).cast("double") for name in names)).toDF(*values)
     sketches = (
-        f"""struct('{name}' AS column_name, count({name}) AS value_count,
-                   min({name}) AS min_value, max({name}) AS max_value,
-                   hll_sketch_agg(nvl2({name}, xxhash64({name}), NULL), {DISTINCT_SKETCH_BITS})
+        f"""struct({position} AS position, count({value}) AS value_count,
+                   min({value}) AS min_value, max({value}) AS max_value,
+                   hll_sketch_agg(nvl2({value}, xxhash64({value}), NULL), {DISTINCT_SKETCH_BITS})
                        AS seen,
-                   percentile_approx({name}, array(0.01, 0.5, 0.99), {SKETCH_ACCURACY})
+                   percentile_approx({value}, array(0.01, 0.5, 0.99), {SKETCH_ACCURACY})
                        AS quantiles)"""
-        for name in names
+        for position, value in enumerate(values)
     )
     columns = numbers.agg(F.expr(f"array({', '.join(sketches)}) AS columns"))
-    return columns.select(F.inline("columns")).selectExpr(
-        "* EXCEPT (seen, quantiles)",
+    named = columns.select(F.inline("columns"), F.lit(names).alias("names"))
+    return named.selectExpr(
+        "names[position] AS column_name",
+        "value_count",
+        "min_value",
+        "max_value",
         "hll_sketch_estimate(seen) AS approx_distinct",
         "quantiles[0] AS p01",
         "quantiles[1] AS p50",
@@ -76,7 +82,7 @@ def _numeric_columns(table: DataFrame) -> list[str]:
 
 def _count_values(table: DataFrame, names: Sequence[str], kind: DataType) -> DataFrame:
     """The figures that follow from how often each value occurs, for columns of one type."""
-    cells = table.unpivot([], list(names), "column_name", "value")
+    cells = table.unpivot([], list(map(quoted, names)), "column_name", "value")
     if isinstance(kind, NumericType):
         cells = cells.withColumn("value", finite("value"))
     counts = cells.groupBy("column_name", "value").agg(F.count("*").alias("copies"))

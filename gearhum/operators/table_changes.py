@@ -144,6 +144,7 @@ def replace_matching(
     replacement: DataFrame | Callable[[DataFrame], DataFrame],
     *,
     within: Column | str = ALL_ROWS,
+    regroup_by: Column | None = None,
     batch: StreamBatch | None = None,
     add_columns: bool = False,
 ) -> Version:
@@ -152,17 +153,24 @@ def replace_matching(
     ``on`` is a SQL condition over ``target`` and ``source``. The replacement may be a function of
     the rows taken out. ``within`` is a filter that every matching row is known to meet, and lets
     the search skip files. The source is read several times and should be stored.
+
+    The other rows of the affected files are written back, apart by ``regroup_by`` if that is given.
+    Grouped by day, rows that have settled drop out of the files that later changes keep hitting.
     """
     base = table.version()
     hits = _count_per_file(matching(table.read_with_files(base).where(within), source, on))
     stored = table.read_paths(base, hits)
     if not isinstance(replacement, DataFrame):
         replacement = replacement(matching(stored, source, on))
+    kept = not_matching(stored, source, on) if hits else None
+    if kept is not None and regroup_by is not None:
+        # Unlike repartition, rebalance splits a large group over several tasks.
+        kept = kept.withColumn("_group", regroup_by).hint("rebalance", "_group").drop("_group")
     change = Change(
         "MERGE",
         f"replace on {on}",
         replaced_files=hits,
-        kept=not_matching(stored, source, on) if hits else None,
+        kept=kept,
         inserted=replacement,
         rows_deleted=sum(hits.values()),
         add_columns=add_columns,

@@ -4,7 +4,7 @@ The table itself is the stream's state. That takes readings however late they co
 store would need either a watermark that drops them or memory without bound.
 """
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame
@@ -16,8 +16,8 @@ from gearhum.operators.table_changes import replace_matching
 from gearhum.storage.scratch import staged
 from gearhum.storage.versioned import StreamBatch, VersionedTable
 
-# A table that grows with time has this date column, which follows from its key, and is sorted
-# by it. A batch then searches only the days that it has rows for.
+# A table that grows with time has this date column, which follows from its key, and is kept
+# apart by it. A batch then reads and rewrites only the days that it has rows for.
 KEY_DATE = "key_date"
 _MAX_LISTED_DATES = 1000
 
@@ -54,7 +54,7 @@ def improvements(
 def upsert(table: VersionedTable, rows: DataFrame, keys: Sequence[str], batch: StreamBatch) -> None:
     """Put the staged rows in place of those with the same keys."""
     if table.version().row_count:
-        replace_matching(table, rows, same_keys(keys), rows, within=dates_of(rows), batch=batch)
+        _replace(table, rows, keys, rows, batch)
     else:
         table.append(rows, batch)
 
@@ -82,11 +82,26 @@ def accumulate(
         table.append(totals, batch)
         return
     with staged(totals) as new:
-        replace_matching(
-            table,
-            new,
-            same_keys(keys),
-            lambda stored: stored.unionByName(new).groupBy(*keys).agg(*combine),
-            within=dates_of(new),
-            batch=batch,
-        )
+
+        def added_up(stored: DataFrame) -> DataFrame:
+            return stored.unionByName(new).groupBy(*keys).agg(*combine)
+
+        _replace(table, new, keys, added_up, batch)
+
+
+def _replace(
+    table: VersionedTable,
+    rows: DataFrame,
+    keys: Sequence[str],
+    replacement: DataFrame | Callable[[DataFrame], DataFrame],
+    batch: StreamBatch,
+) -> None:
+    replace_matching(
+        table,
+        rows,
+        same_keys(keys),
+        replacement,
+        within=dates_of(rows),
+        regroup_by=F.col(KEY_DATE) if KEY_DATE in rows.columns else None,
+        batch=batch,
+    )

@@ -1,5 +1,6 @@
 """What the plans share: their default parameters, and the way to their inputs."""
 
+import logging
 from collections.abc import Callable, Sequence
 from datetime import UTC, datetime
 from functools import wraps
@@ -10,6 +11,7 @@ from pyspark.sql import functions as F
 from gearhum.functions.payload import MEASURE_KEYS
 from gearhum.learning.model import TreeEnsemble
 from gearhum.learning.registry import ModelCatalog, NoModelError
+from gearhum.learning.training import TooFewRowsError
 from gearhum.operators.cleansing import parse_readings
 from gearhum.operators.enrichment import label_readings
 from gearhum.schemas import LABELLED_COLUMNS
@@ -31,6 +33,8 @@ _MIN_LABELLED_TASK_BYTES = 4 * 1024**2
 
 type Plan = Callable[..., DataFrame]
 
+logger = logging.getLogger(__name__)
+
 
 def record_batch(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_records(input_path(spark, data_dir, "stream_records"))
@@ -96,13 +100,22 @@ def production_model(spark: SparkSession, data_dir: str) -> TreeEnsemble:
 
 def empty_without_model(schema: str) -> Callable[[Plan], Plan]:
     """Let a plan return no rows, with this schema, while no model is in production."""
+    return _empty_on(NoModelError, schema)
+
+
+def empty_without_examples(schema: str) -> Callable[[Plan], Plan]:
+    """Let a plan return no rows, with this schema, while there is too little to learn from."""
+    return _empty_on(TooFewRowsError, schema)
+
 
+def _empty_on(lack: type[Exception], schema: str) -> Callable[[Plan], Plan]:
     def decorate(plan: Plan) -> Plan:
         @wraps(plan)
         def run(spark: SparkSession, data_dir: str, *args: object, **kwargs: object) -> DataFrame:
             try:
                 return plan(spark, data_dir, *args, **kwargs)
-            except NoModelError:
+            except lack as reason:
+                logger.warning("%s gives no rows: %s", plan.__name__, reason)
                 return no_rows(spark, schema)
 
         return run

@@ -2,13 +2,12 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from gearhum.jobs.monitoring import run_rollup
 from gearhum.operators import timeseries
 from gearhum.operators.enrichment import label_as_of
 from gearhum.plans.common import read_readings, record_stream
 from gearhum.sources.inputs import read_input
-from gearhum.storage.scratch import scratch_folder
-from gearhum.streaming import rollups
-from gearhum.streaming.control import drain
+from gearhum.workspace import Workspace
 
 
 def turbine_daily_vibration(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -35,25 +34,23 @@ def label_readings_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dedupe_reading_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the records into a table with one reading per turbine and time, and return it."""
-    return _rolled_up(rollups.DistinctReadings, spark, data_dir)
+    return _rolled_up("distinct_readings", spark, data_dir)
 
 
 def latest_reading_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the records into a table of each turbine's most recent reading, and return it."""
-    return _rolled_up(rollups.LatestReadings, spark, data_dir)
+    return _rolled_up("latest_readings", spark, data_dir)
 
 
 def vibration_windows_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the records into vibration levels per turbine and ten minutes, and return these."""
-    return _rolled_up(rollups.VibrationWindows, spark, data_dir)
+    return _rolled_up("vibration_windows", spark, data_dir)
 
 
 def active_turbines_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the records into rough counts of reporting turbines per hour and day."""
-    return _rolled_up(rollups.ActiveTurbines, spark, data_dir)
+    return _rolled_up("active_turbines", spark, data_dir)
 
 
-def _rolled_up(kind: type[rollups.Rollup], spark: SparkSession, data_dir: str) -> DataFrame:
-    rollup = kind(scratch_folder(spark))
-    drain(rollup.start(record_stream(spark, data_dir)))
-    return rollup.read()
+def _rolled_up(name: str, spark: SparkSession, data_dir: str) -> DataFrame:
+    return run_rollup(Workspace.scratch(spark), name, record_stream(spark, data_dir))

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from gearhum.learning.forecasts import rank_for_maintenance, refresh_forecasts, with_forecast
 from gearhum.learning.scoring import register_sql_function, score
-from gearhum.operators.corrections import apply_corrections
+from gearhum.operators.corrections import IS_VALID_CHANGE, apply_corrections
 from gearhum.operators.episodes import EPISODE_SCHEMA
 from gearhum.plans.common import (
     CUTOVER,
@@ -77,12 +77,12 @@ def rescore_corrected_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store gold's forecasts, correct gold, and score again only what the corrections changed."""
     model = production_model(spark, data_dir)
     gold = store_gold(spark, data_dir)
-    scored = gold.version()
     forecasts = gold.side_table("forecasts")
-    forecasts.overwrite(with_forecast(gold.read(scored), model))
+    forecasts.overwrite(with_forecast(gold.read(), model))
 
-    apply_corrections(gold, read_input(spark, data_dir, "reading_corrections"))
-    refresh_forecasts(forecasts, gold, scored.version_no, model)
+    corrections = read_input(spark, data_dir, "reading_corrections")
+    apply_corrections(gold, corrections)
+    refresh_forecasts(forecasts, gold.read(), corrections.where(IS_VALID_CHANGE), model)
     return forecasts.read()
 
 

@@ -6,13 +6,16 @@ WITH live AS (
     WHERE isfinite(value)
 ), counts AS (
     SELECT arrival_date, feature, bin_no, h.value_count AS baseline, count(*) AS value_count,
-           count(*) FILTER (bin_no = IF(min_value = max_value, 0, greatest(0, least(19,
-               floor((value - min_value) / (max_value - min_value) * 20))))) AS in_bin
+           count(*) FILTER (bin_no = CASE
+               WHEN value <= min_value THEN 0 WHEN value >= max_value THEN 19
+               ELSE least(19, floor((value - min_value) / (max_value - min_value) * 20))
+           END) AS in_bin
     FROM live JOIN histograms h USING (feature)
     GROUP BY ALL
 ), shares AS (
     SELECT *, (in_bin + 1) / (value_count + 20) AS live_share,
-           (baseline + 1) / sum(baseline + 1) OVER (PARTITION BY arrival_date, feature) AS base_share
+           (baseline + 1) / sum(baseline + 1) OVER (PARTITION BY arrival_date, feature)
+               AS base_share
     FROM counts
 )
 SELECT arrival_date, feature, value_count,

@@ -1,3 +1,6 @@
 -- The production model's area under the ROC curve.
--- with: auroc_per_version
-SELECT positive_count, negative_count, auroc FROM auroc_per_version WHERE is_production
+-- with: registered_models, auroc_per_version
+SELECT coalesce(positive_count, 0) AS positive_count,
+       coalesce(negative_count, 0) AS negative_count, auroc
+FROM registered_models LEFT JOIN auroc_per_version USING (model_version, is_production)
+WHERE is_production

@@ -13,6 +13,7 @@ from gearhum.learning.tracking import describe_versions, promote_best_run
 from gearhum.operators.corrections import apply_corrections
 from gearhum.plans.common import (
     derive_gold,
+    empty_without_examples,
     empty_without_model,
     production_model,
     read_labelled,
@@ -22,13 +23,23 @@ from gearhum.plans.common import (
 from gearhum.schemas import DAMAGED, HEALTHY, READING_KEY
 from gearhum.session import run_concurrently
 from gearhum.sources.inputs import read_input
-from gearhum.sources.literals import literal_rows
+from gearhum.sources.literals import as_struct, literal_rows
 from gearhum.workspace import Workspace
 
 # A challenger learns from the readings before this instant and is judged on the later ones.
 CHALLENGE_TEST_FROM = datetime(2024, 3, 2, tzinfo=UTC)
 
+_RUN_REPORT_SCHEMA = (
+    "max_depth int, run_id string, model_tag string, run_status string, usable_rows bigint, "
+    "test_rows bigint, tp bigint, fp bigint, fn bigint, tn bigint, precision_score double, "
+    "recall_score double, f1_score double, auroc double"
+)
+
 
+@empty_without_examples(
+    "turbine_id bigint, reading_ts timestamp, status string, split_name string, label double, "
+    "probability double, prediction double, max_depth int"
+)
 def train_damage_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train boosted trees with a depth search, and return each usable row's side and scores."""
     runs = Workspace.scratch(spark).runs
@@ -44,28 +55,32 @@ def train_damage_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+@empty_without_examples(experiments.DEPTH_SCORE_SCHEMA)
 def depth_grid_search(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare seven tree depths by two-fold cross-validation."""
     return experiments.search_depths(read_labelled(spark, data_dir))
 
 
+@empty_without_examples(experiments.LOSS_CURVE_SCHEMA)
 def boosting_loss_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     """The train and test loss after each of twenty trees, to see how many are worth having."""
     return experiments.trace_boosting_loss(read_labelled(spark, data_dir))
 
 
+@empty_without_examples(_RUN_REPORT_SCHEMA)
 def log_training_runs(
     spark: SparkSession, data_dir: str, depths: Sequence[int] = (3, 4, 5)
 ) -> DataFrame:
     """Make one tracked run per depth, and read their metrics back from the run log."""
     runs = Workspace.scratch(spark).runs
     experiments.train_each_depth(read_labelled(spark, data_dir), runs, depths)
-    return runs.read().select(
-        *("max_depth", "run_id", "model_tag", "run_status", "usable_rows", "test_rows"),
-        *("tp", "fp", "fn", "tn", "precision_score", "recall_score", "f1_score", "auroc"),
-    )
+    return runs.read().select(*as_struct(_RUN_REPORT_SCHEMA).names)
 
 
+@empty_without_examples(
+    "turbine_id double, reading_ts timestamp, status string, split_name string, "
+    "damage_probability double, status_forecast string"
+)
 def train_on_gold(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train on nine tenths of gold's turbines, and return each usable row's side and forecast."""
     runs = Workspace.scratch(spark).runs
@@ -80,6 +95,7 @@ def train_on_gold(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+@empty_without_examples(experiments.REPRODUCTION_SCHEMA)
 def retrain_at_version(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train on gold, correct it, and train again on both the old version and the new."""
     runs = Workspace.scratch(spark).runs

@@ -32,13 +32,16 @@ def build_session(
 
 
 def run_concurrently[Item, Result](
-    spark: SparkSession, job: Callable[[Item], Result], items: Iterable[Item]
+    spark: SparkSession,
+    job: Callable[[Item], Result],
+    items: Iterable[Item],
+    at_once: int = MAX_CONCURRENT_JOBS,
 ) -> list[Result]:
-    """Run ``job`` for each item at once, so that one job's idle cores serve the others.
+    """Run ``job`` for several items at once, so that one job's idle cores serve the others.
 
     The jobs inherit the caller's job group and tags, and are cancelled along with it.
     """
-    with ThreadPoolExecutor(MAX_CONCURRENT_JOBS) as pool:
+    with ThreadPoolExecutor(at_once) as pool:
         futures = [pool.submit(inheritable_thread_target(spark)(job), item) for item in items]
         return [future.result() for future in futures]
 

@@ -8,8 +8,17 @@ from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, NullType, StructField, StructType
+from pyspark.sql.types import (
+    DataType,
+    NullType,
+    StructField,
+    StructType,
+    TimestampNTZType,
+    TimestampType,
+)
 
+from gearhum.functions.clock import as_utc_sql
+from gearhum.functions.names import quoted
 from gearhum.functions.payload import column_name
 from gearhum.storage.paths import SharedPath, escape_glob
 
@@ -20,6 +29,7 @@ _WIDENINGS = (
     ("tinyint", "smallint", "int", "bigint"),
     ("tinyint", "smallint", "int", "double"),
     ("float", "double"),
+    ("timestamp_ntz", "timestamp"),
 )
 # Failures that lie in the files themselves. Any other may pass, and must fail the batch.
 _FILE_FAULTS = ("CANNOT_MERGE_SCHEMAS", "is not a Parquet file")
@@ -74,20 +84,20 @@ def fitting_columns(found: StructType, wanted: StructType) -> dict[str, str]:
 def conform(found: StructType, wanted: StructType) -> list[Column]:
     """The wanted columns, from files with the schema ``found``; null where these lack one."""
     sources = fitting_columns(found, wanted)
+
+    def value_sql(field: StructField) -> str:
+        if field.name not in sources:
+            return "NULL"
+        source = found[sources[field.name]]
+        needs_zone = (source.dataType, field.dataType) == (TimestampNTZType(), TimestampType())
+        return as_utc_sql(quoted(source.name)) if needs_zone else quoted(source.name)
+
     return [
-        F.expr(
-            f"CAST({quoted(sources[field.name]) if field.name in sources else 'NULL'} "
-            f"AS {field.dataType.simpleString()}) AS {quoted(field.name)}"
-        )
+        F.expr(f"CAST({value_sql(field)} AS {field.dataType.simpleString()}) {quoted(field.name)}")
         for field in wanted
     ]
 
 
-def quoted(name: str) -> str:
-    """A column name as SQL, whatever characters it holds."""
-    return f"`{name.replace('`', '``')}`"
-
-
 class StoredSchema:
     """The schema that a folder's files are read with. It is settled once and kept in ``path``."""
 
@@ -118,8 +128,9 @@ def _infer_schema(inbox: SharedPath, sample_files: int) -> StructType:
     for group in open_files(inbox.spark, sample):
         for field in group.rows.schema if group.rows is not None else ():
             name = column_name(field.name)
-            if name not in kinds or _fits(kinds[name], field.dataType):
-                kinds[name] = field.dataType
+            kind = TimestampType() if field.dataType == TimestampNTZType() else field.dataType
+            if name not in kinds or _fits(kinds[name], kind):
+                kinds[name] = kind
     if not kinds:
         raise LookupError(f"there is no Parquet file in {inbox} to infer a schema from")
     return StructType([StructField(name, kind) for name, kind in kinds.items()])

@@ -12,6 +12,8 @@ from gearhum.storage.versioned import FILE, Change, ConcurrentChangeError, Versi
 
 TARGET_FILE_BYTES = 256 * 1024**2
 MAX_SMALL_FILES = 128
+# Between batches only files up to this size are merged, so that a bulk load isn't written twice.
+TINY_FILE_BYTES = 16 * 1024**2
 
 
 class Compaction(NamedTuple):
@@ -22,40 +24,31 @@ class Compaction(NamedTuple):
 def compact(table: VersionedTable, target_bytes: int = TARGET_FILE_BYTES) -> Compaction:
     """Rewrite the small files as files of about ``target_bytes``, in one commit.
 
-    Large files are left alone, so the cost follows what was appended since the last compaction
-    and not the size of the table. No row changes.
+    Those are the files of at most half the target, or else the two smallest if they fit together.
+    So the cost follows what was appended since the last compaction, and not the size of the table.
     """
     base = table.version()
-    sizes = _files_worth_merging(table, base, target_bytes)
-    if len(sizes) < 2:
-        return Compaction(base.file_count, base.file_count)
-    file_count = math.ceil(sum(sizes.values()) / target_bytes)
-    change = Change(
-        "COMPACT",
-        f"{len(sizes)} files into {file_count}",
-        replaced_files=sizes,
-        kept=_partitioned(table.read_paths(base, sizes), file_count, table.sort_by),
-    )
-    return Compaction(base.file_count, table.commit(base, change).file_count)
+    sizes = _files_up_to(table, base, target_bytes // 2)
+    if len(sizes) == 1:
+        two_smallest = dict(table.files(base).orderBy("size_bytes").take(2))
+        sizes = two_smallest if sum(two_smallest.values()) <= target_bytes else sizes
+    return _merge_files(table, base, sizes, target_bytes)
 
 
-def compact_if_due(
-    table: VersionedTable,
-    max_small_files: int = MAX_SMALL_FILES,
-    target_bytes: int = TARGET_FILE_BYTES,
-) -> None:
-    """Compact once the small files pile up. The check reads only the latest history entry.
+def compact_if_due(table: VersionedTable, max_small_files: int = MAX_SMALL_FILES) -> None:
+    """Merge the tiny files once they pile up. The check reads only the latest history entry.
 
     If a correction commits in the meantime, the compaction yields; it is still due next time.
     """
-    small_files = sum(
+    base = table.version()
+    tiny_files = sum(
         part.live_file_count
-        for part in table.version().parts.values()
-        if part.size_bytes / part.file_count <= target_bytes / 2
+        for part in base.parts.values()
+        if part.size_bytes <= part.file_count * TINY_FILE_BYTES
     )
-    if small_files > max_small_files:
+    if tiny_files > max_small_files:
         with suppress(ConcurrentChangeError):
-            compact(table, target_bytes)
+            _merge_files(table, base, _files_up_to(table, base, TINY_FILE_BYTES), TARGET_FILE_BYTES)
 
 
 def file_report(table: VersionedTable, target_bytes: int = TARGET_FILE_BYTES) -> DataFrame:
@@ -74,14 +67,23 @@ def file_report(table: VersionedTable, target_bytes: int = TARGET_FILE_BYTES) ->
     )
 
 
-def _files_worth_merging(table: VersionedTable, base: Version, target_bytes: int) -> dict[str, int]:
-    """The files of at most half the target, or else the two smallest if they fit together."""
-    candidates = table.files(base).where(F.col("size_bytes") < target_bytes)
-    by_size = sorted(candidates.collect(), key=lambda file: file.size_bytes)
-    small = [file for file in by_size if file.size_bytes <= target_bytes / 2]
-    if len(small) < 2 and sum(file.size_bytes for file in by_size[:2]) <= target_bytes:
-        small = by_size[:2]
-    return dict(small)
+def _files_up_to(table: VersionedTable, base: Version, max_bytes: int) -> dict[str, int]:
+    return dict(table.files(base).where(F.col("size_bytes") <= max_bytes).collect())
+
+
+def _merge_files(
+    table: VersionedTable, base: Version, sizes: dict[str, int], target_bytes: int
+) -> Compaction:
+    if len(sizes) < 2:
+        return Compaction(base.file_count, base.file_count)
+    file_count = math.ceil(sum(sizes.values()) / target_bytes)
+    change = Change(
+        "COMPACT",
+        f"{len(sizes)} files into {file_count}",
+        replaced_files=sizes,
+        kept=_partitioned(table.read_paths(base, sizes), file_count, table.sort_by),
+    )
+    return Compaction(base.file_count, table.commit(base, change).file_count)
 
 
 def _partitioned(rows: DataFrame, file_count: int, sort_by: tuple[str, ...]) -> DataFrame:

@@ -104,11 +104,16 @@ class SharedPath:
 
 
 class TemporaryFolder(SharedPath):
-    """A new, uniquely named folder that is removed at the end of a ``with`` block."""
+    """A new, uniquely named folder that lasts for a ``with`` block or for the application."""
 
     def __init__(self, parent: SharedPath):
         super().__init__(parent.spark, parent / f"gearhum-{uuid.uuid4().hex}")
 
+    def keep_until_exit(self) -> None:
+        """Make the folder now, and have it removed when the application ends."""
+        self.make_folder()
+        self._fs.deleteOnExit(self._path)
+
     def __enter__(self) -> "TemporaryFolder":
         return self
 

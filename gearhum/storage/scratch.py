@@ -1,7 +1,6 @@
 """Intermediate results on shared storage, where they outlive any executor."""
 
 import tempfile
-import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 
@@ -27,8 +26,10 @@ def scratch_root(spark: SparkSession) -> SharedPath:
 
 
 def scratch_folder(spark: SparkSession) -> SharedPath:
-    """A path in the shared folder that nothing else uses."""
-    return scratch_root(spark) / f"gearhum-{uuid.uuid4().hex}"
+    """A new folder inside the shared one, which is removed when the application ends."""
+    folder = TemporaryFolder(scratch_root(spark))
+    folder.keep_until_exit()
+    return folder
 
 
 def checkpointed(rows: DataFrame) -> DataFrame:
@@ -55,5 +56,6 @@ def staged(rows: DataFrame) -> Iterator[DataFrame]:
 
 
 def _write_and_read(rows: DataFrame, folder: SharedPath) -> DataFrame:
-    rows.write.parquet(str(folder))
-    return rows.sparkSession.read.schema(rows.schema).parquet(str(folder))
+    location = str(folder / "rows")
+    rows.write.parquet(location)
+    return rows.sparkSession.read.schema(rows.schema).parquet(location)

@@ -65,7 +65,7 @@ def stopped_at_exit(query: StreamingQuery) -> Iterator[StreamingQuery]:
 
 
 def drain(query: StreamingQuery) -> None:
-    """Wait for a stream that doesn't follow to end, and raise what it failed with, if anything."""
+    """Wait for a stream to end, and raise what it failed with, if anything."""
     with stopped_at_exit(query):
         query.awaitTermination()
 

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import FractionalType, StructField, StructType
 
+from gearhum.functions.names import quoted
 from gearhum.schemas import LABELLED_COLUMNS, READING_KEY, STATUS_SCHEMA
 from gearhum.session import run_concurrently, side_by_side
 from gearhum.sources.literals import as_struct, literal_rows
@@ -23,7 +24,6 @@ from gearhum.sources.parquet_files import (
     conform,
     fitting_columns,
     open_files,
-    quoted,
     source_file,
 )
 from gearhum.sources.streams import stream_file_paths

@@ -98,7 +98,8 @@ class DamageAlerts:
     def _extend_episodes(self, new_times: DataFrame, batch: StreamBatch) -> None:
         """Join the new times with the stored episodes that lie within reach of them."""
         pause = f"INTERVAL {self._max_pause} SECONDS"
-        reaches = new_times.groupBy("turbine_id").agg(
+        # Per day, or one wrong clock would put a turbine's whole past within reach.
+        reaches = new_times.groupBy("turbine_id", KEY_DATE).agg(
             F.expr(f"min(reading_ts) - {pause} AS earliest"),
             F.expr(f"max(reading_ts) + {pause} AS latest"),
         )
@@ -114,5 +115,6 @@ class DamageAlerts:
                 # Each table is committed before those that it was worked out from, so that a
                 # batch repeated after a crash gives the missing commits the same content.
                 alerts = episodes.where(F.col("damaged_count") >= self._min_readings)
-                replace_matching(self.table, reach, in_reach, alerts, batch=batch)
-                replace_matching(self._episodes, reach, in_reach, episodes, batch=batch)
+                last_day = utc_date("episode_end")
+                for table, rows in ((self.table, alerts), (self._episodes, episodes)):
+                    replace_matching(table, reach, in_reach, rows, regroup_by=last_day, batch=batch)

@@ -55,8 +55,8 @@ class Workspace:
     def set_up(cls, root: SharedPath, user: str, reset: bool = False) -> "Workspace":
         """Open the user's workspace under ``root``, and create its database if that is missing.
 
-        With ``reset`` the four layers start from nothing. Their old files are no longer read, and
-        are left to the retention rules of the storage.
+        With ``reset`` the four layers start from nothing; stop their streams first. Their old files
+        are no longer read, and are left to the retention rules of the storage.
         """
         database = database_name(user)
         folder = root.qualified() / database

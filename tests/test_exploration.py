@@ -1,21 +1,24 @@
+import random
 from collections import Counter
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from gearhum.functions.clock import DAY
 from gearhum.learning.anomalies import HealthyBaseline, flag_anomalies
 from gearhum.learning.features import FeatureScaler, index_labels
 from gearhum.operators import distributions, sampling
 from gearhum.operators.profiling import profile_table, sketch_numeric_columns
-from gearhum.operators.timeseries import find_gaps
+from gearhum.operators.timeseries import estimate_arrival_lag, find_gaps
 from gearhum.schemas import FEATURES, HEALTHY
 from gearhum.storage.versioned import VersionedTable
 from tests.building import INFINITY, NAN, at, frame, labelled, usable_examples
+from tests.by_hand import is_near_quantile
 from tests.comparing import assert_same_rows, rows_of
 
 FEATURE_SCHEMA = ", ".join(f"{name} double" for name in FEATURES)
-MIXED_SCHEMA = "number double, nothing double, time timestamp, text string"
+MIXED_SCHEMA = "`a.number` double, nothing double, time timestamp, text string"
 
 
 @pytest.fixture
@@ -36,7 +39,7 @@ def test_profile_of_odd_columns(spark):
     assert_same_rows(
         profile_table(frame(spark, MIXED_SCHEMA, rows)),
         [
-            ("number", 5, 1, 3, 2, 0.0, 6.0, 2.0, 8**0.5, 1.0, *[None] * 4),
+            ("a.number", 5, 1, 3, 2, 0.0, 6.0, 2.0, 8**0.5, 1.0, *[None] * 4),
             ("nothing", 5, 5, 0, 0, *[None] * 9),
             ("time", 5, 2, 2, *[None] * 6, at(1), at(2), None, None),
             ("text", 5, 1, 2, *[None] * 8, "", 2),
@@ -48,10 +51,29 @@ def test_an_empty_table_still_has_a_row_per_column(spark):
     empty = frame(spark, MIXED_SCHEMA, [])
     assert rows_of(profile_table(empty).select("row_count", "distinct_count")) == [(0, 0)] * 4
     assert rows_of(sketch_numeric_columns(empty)) == [
-        (name, 0, None, None, 0, None, None, None) for name in ("nothing", "number")
+        (name, 0, None, None, 0, None, None, None) for name in ("a.number", "nothing")
     ]
 
 
+def test_sketches_stay_close_when_they_are_merged_from_many_tasks(spark):
+    chance = random.Random(4)
+    values = [chance.gauss(0, 1) for _ in range(60_000)] + [7.0] * 30_000
+    rows = frame(spark, "value double", zip([*values, None, NAN, INFINITY])).repartition(16)
+    _, count, least, greatest, distinct, *quantiles = sketch_numeric_columns(rows).first()
+    assert (count, least, greatest) == (len(values), min(values), max(values))
+    assert distinct == pytest.approx(60_001, rel=0.05)
+    assert all(map(is_near_quantile, quantiles, [values] * 3, (0.01, 0.5, 0.99)))
+
+
+def test_lags_are_rounded_down_and_wrong_clocks_count(spark):
+    lags = [n * n for n in range(500)] + [-365 * DAY * 1000, -1, 8000 * DAY * 1000]
+    rows = [(at(0), "s", at(-(lag + 0.5) / 1000)) for lag in lags] + [(at(0), "s", None)]
+    readings = frame(spark, "arrived_at timestamp, shard string, reading_ts timestamp", rows)
+    day, _, count, greatest, *percentiles = estimate_arrival_lag(readings).first()
+    assert (day, count, greatest) == (at(0).date(), len(lags), max(lags))
+    assert all(map(is_near_quantile, percentiles, [lags] * 3, (0.5, 0.95, 0.99)))
+
+
 def test_histograms_of_degenerate_features(degenerate):
     bins = rows_of(distributions.histograms(degenerate).select("feature", "bin_no", "value_count"))
     counts = {name: [count for feature, _, count in bins if feature == name] for name in FEATURES}
@@ -60,6 +82,12 @@ def test_histograms_of_degenerate_features(degenerate):
     assert counts["an7"] == counts["an8"] == counts["an9"] == []
 
 
+def test_drift_shows_when_a_constant_feature_rises(degenerate):
+    live = degenerate.withColumns({"arrived_at": F.lit(at(0)), "an5": F.col("an5") + 1})
+    psi = dict(rows_of(distributions.daily_drift(live, degenerate).select("feature", "psi")))
+    assert psi == {"an3": 0, "an4": 0, "an5": pytest.approx(42 / 41 * np.log(22)), "an6": 0}
+
+
 def test_correlation_is_null_where_it_is_undefined(degenerate):
     found = {(x, y): rest for x, y, *rest in rows_of(distributions.correlations(degenerate))}
     assert len(found) == 28

@@ -85,6 +85,15 @@ def test_new_columns_and_changed_types_are_rescued(labelled, inbox):
     ]
 
 
+def test_times_without_a_zone_are_utc(labelled, inbox):
+    zoneless = at(1.5).replace(tzinfo=None)
+    deliver(inbox, "ID bigint, TIMESTAMP timestamp_ntz, SPEED float", [(1, zoneless, 1.0)])
+    drain(labelled.start())
+    assert rows_of(labelled.table.read().selectExpr("unix_millis(reading_ts)")) == [
+        (at(1.5).timestamp() * 1000,)
+    ]
+
+
 def test_the_load_log_names_each_file_whatever_it_is_called(labelled, inbox):
     sizes = {"a b+c%20.parquet": 2, "b[1]{x}.parquet": 1, "c-größe.parquet": 3, "d.parquet": 0}
     for name, size in sizes.items():

@@ -1,9 +1,14 @@
+import time
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
+from gearhum.jobs.ingestion import follow_ingestion
 from gearhum.operators.corrections import remove_turbine
 from gearhum.schemas import RECORD_SCHEMA, STATUS_SCHEMA
 from gearhum.sources.records import read_records, stream_records
-from gearhum.streaming.control import catch_up, drain
+from gearhum.storage.paths import SharedPath
+from gearhum.streaming.control import catch_up, drain, stop_all
 from gearhum.streaming.handover import Handover
 from gearhum.streaming.layers import LayerStreams, start_compacted_bronze, start_silver_from_appends
 from gearhum.workspace import Workspace
@@ -49,6 +54,25 @@ def test_running_streams_see_corrections_and_status_changes(spark, workspace, in
     assert_same_rows(in_short(workspace.gold.read()), expected)
 
 
+def test_following_ends_with_all_streams_once_one_of_them_ends(spark, folder, inbox, tmp_path):
+    workspace, status_files = Workspace(folder / "followed"), SharedPath(spark, tmp_path / "status")
+    status_files.make_folder()
+    deliver(status_files, STATUS_SCHEMA, [(1, "damaged")])
+    deliver(inbox, RECORD_SCHEMA, [record(0, payload(1, 0))])
+    with ThreadPoolExecutor() as pool:
+        job = pool.submit(follow_ingestion, workspace, stream_records(inbox), status_files)
+        try:
+            deadline = time.monotonic() + 120
+            while not workspace.gold.version().row_count and time.monotonic() < deadline:
+                time.sleep(0.2)
+            spark.streams.active[0].stop()
+            job.result(timeout=120)
+            assert not spark.streams.active
+        finally:
+            stop_all(spark)
+    assert_same_rows(in_short(workspace.gold.read()), [(1, 0, 1, "damaged")])
+
+
 def test_compaction_bounds_the_files_and_delivers_no_row_again(workspace, inbox):
     bronze, silver = workspace.table("small_bronze"), workspace.table("its_silver")
     for turbines in (range(4), range(4, 8)):

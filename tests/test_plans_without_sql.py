@@ -7,13 +7,20 @@ import pytest
 from pyspark.sql import functions as F
 
 from gearhum.learning.scoring import score
-from gearhum.plans import audits, corrections, evaluation, exploration, monitoring, training
+from gearhum.plans import (
+    audits,
+    corrections,
+    evaluation,
+    exploration,
+    monitoring,
+    scoring,
+    training,
+)
 from gearhum.plans.catalog import all_plans
 from gearhum.plans.common import production_model, read_labelled
 from gearhum.plans.sql import load_sql
-from gearhum.schemas import MODEL_VERSION_SCHEMA
 from gearhum.sources.inputs import INPUT_SCHEMAS
-from tests.building import at, deliver
+from tests.building import deliver
 from tests.by_hand import auroc_of, is_near_quantile
 from tests.comparing import assert_same_rows, rows_of, run_duckdb
 
@@ -22,6 +29,19 @@ def select(columns, name, data_dir, rest=""):
     return rows_of(run_duckdb(f"SELECT {columns} FROM ({load_sql(name)}) {rest}", data_dir))
 
 
+@pytest.fixture
+def data_with_empty(small_data, inbox):
+    """Makes a data folder in which one of the tables has no rows."""
+
+    def make(emptied):
+        for table in INPUT_SCHEMAS.keys() - {emptied}:
+            Path(str(inbox), f"{table}.parquet").symlink_to(Path(small_data, f"{table}.parquet"))
+        deliver(inbox, INPUT_SCHEMAS[emptied], [], f"{emptied}.parquet")
+        return str(inbox)
+
+    return make
+
+
 def test_history_accounts_for_every_row(spark, small_data):
     history = sorted(corrections.gold_history(spark, small_data).collect())
     assert [entry.operation for entry in history] == ["WRITE", "DELETE", "MERGE", "UPDATE"]
@@ -114,14 +134,23 @@ def test_measures_of_the_production_model_cover_all_usable_rows(spark, small_dat
     assert_same_rows(effects.select("baseline_accuracy"), [(accuracy,)] * 8)
 
 
-def test_plans_that_need_a_model_give_no_rows_without_one(spark, small_data, inbox):
-    for table in INPUT_SCHEMAS.keys() - {"model_versions"}:
-        Path(str(inbox), f"{table}.parquet").symlink_to(Path(small_data, f"{table}.parquet"))
-    unsaved = (1, "lost", "Production", at(0))
-    deliver(inbox, MODEL_VERSION_SCHEMA, [unsaved], "model_versions.parquet")
-    plans = [plan for plan in all_plans().values() if hasattr(plan, "__wrapped__")]
-    assert evaluation.roc_curve in plans
-    assert all(plan(spark, str(inbox)).isEmpty() for plan in plans)
+def test_plans_that_need_a_model_give_no_rows_without_one(spark, data_with_empty):
+    data_dir = data_with_empty("saved_models")
+    modules = (evaluation.__name__, scoring.__name__)
+    plans = [
+        *(plan for plan in all_plans().values() if plan.__module__ in modules),
+        training.challenge_production_model,
+        training.refit_model_leaves,
+        training.calibrate_model_probability,
+    ]
+    assert all(plan(spark, data_dir).isEmpty() for plan in plans)
+
+
+def test_plans_that_learn_give_no_rows_without_examples(spark, data_with_empty, caplog):
+    data_dir = data_with_empty("labelled_readings")
+    for plan in (training.train_damage_classifier, training.log_training_runs):
+        assert plan(spark, data_dir).isEmpty()
+        assert f"{plan.__name__} gives no rows" in caplog.text
 
 
 def test_the_classifier_tells_damage_on_held_out_rows(spark, medium_data):

@@ -4,7 +4,8 @@ from gearhum.learning.forecasts import refresh_forecasts, with_forecast
 from gearhum.learning.registry import PRODUCTION, STAGING, NoModelError
 from gearhum.learning.tracking import best_run, promote_best_run
 from gearhum.operators import table_changes
-from gearhum.schemas import RECORD_SCHEMA
+from gearhum.operators.versions import changed_keys
+from gearhum.schemas import READING_KEY, RECORD_SCHEMA
 from gearhum.session import run_concurrently
 from gearhum.sources.records import stream_records
 from gearhum.streaming.control import drain
@@ -80,7 +81,7 @@ def test_a_refresh_scores_the_changed_readings_and_no_others(spark, workspace):
     table_changes.delete(gold, "turbine_id = 2 OR turbine_id IS NULL")
     table_changes.update(gold, {"an4": 0.0}, "turbine_id = 3")
 
-    refresh_forecasts(forecasts, gold, 0, always)
+    refresh_forecasts(forecasts, gold.read(), changed_keys(gold, 0, 2, READING_KEY), always)
     assert_same_rows(forecasts.read().drop("status_forecast"), gold.read())
     rescored = forecasts.read().where("status_forecast = 'damaged'")
     assert rows_of(rescored.select("turbine_id")) == [(3,), (3,)]

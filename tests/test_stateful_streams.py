@@ -94,6 +94,19 @@ def test_late_readings_count_once_in_their_own_window(roll_up):
     )
 
 
+@pytest.mark.usefixtures("as_if_large")
+def test_days_that_have_settled_are_no_longer_rewritten(folder, inbox):
+    windows = rollups.VibrationWindows(folder / "windows")
+    history = [record(0, payload(n, day * DAY)) for n in range(40) for day in (0, 1)]
+    today = [record(1, payload(n, DAY)) for n in range(40)]
+    for batch in (history, today, today):
+        deliver(inbox, RECORD_SCHEMA, batch)
+    drain(windows.start(stream_records(inbox, 1)))
+    latest = windows.table.version()
+    assert latest.row_count == 80
+    assert windows.table.read_paths(latest, [latest.new_part]).count() == 40
+
+
 def test_a_turbine_counts_once_in_its_day(roll_up):
     active = roll_up(
         rollups.ActiveTurbines,

@@ -1,3 +1,6 @@
+import math
+from statistics import fmean
+
 import pytest
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import functions as F
@@ -7,6 +10,8 @@ from gearhum.learning.features import usable_rows
 from gearhum.learning.registry import PRODUCTION
 from gearhum.learning.scoring import score
 from gearhum.learning.training import DepthScore, TrainingSet, best_depth, classifier
+from gearhum.operators import table_changes
+from gearhum.operators.sampling import split_rows
 from gearhum.schemas import DAMAGED, HEALTHY
 from gearhum.workspace import Workspace
 from tests.building import at, labelled, stump
@@ -72,6 +77,49 @@ def test_a_run_logs_what_its_saved_model_does_on_the_test_rows(rows, runs):
     assert saved.scales[0] == pytest.approx(train_deviation)
 
 
+def test_folds_reward_a_signal_and_not_memorised_noise(rows):
+    noise = rows.withColumn("status", F.expr("IF(hash(reading_ts) > 0, 'healthy', 'damaged')"))
+    assert experiments.search_depths(rows, depths=[2]).first().mean_f1 > 0.85
+    assert experiments.search_depths(noise, depths=[8]).first().mean_f1 < 0.6
+
+
+def test_runs_of_several_depths_share_one_split(rows, runs):
+    experiments.train_each_depth(rows, runs, depths=(1, 2))
+    shallow, deep = runs.read().orderBy("max_depth").collect()
+    assert (shallow.test_rows, shallow.tp + shallow.fn) == (deep.test_rows, deep.tp + deep.fn)
+    assert min(shallow.auroc, deep.auroc) > 0.85
+
+
+def test_the_loss_curve_ends_at_the_loss_of_the_whole_model(rows):
+    first, last = experiments.trace_boosting_loss(rows, tree_count=2).collect()
+    split = split_rows(usable_rows(rows).drop("speed"))
+    scored = score(split, TrainingSet(split.where(experiments.IS_TRAIN)).fit(tree_count=2))
+    chances = [
+        row.damage_probability if row.status == DAMAGED else 1 - row.damage_probability
+        for row in scored.where(experiments.IS_TEST).collect()
+    ]
+    assert last.test_loss == pytest.approx(-fmean(map(math.log, chances)))
+    assert last.train_loss < first.train_loss
+
+
+def test_turbines_stay_whole_when_they_are_held_out(rows, runs):
+    run, split = experiments.train_across_turbines(rows, runs)
+    assert split.select("turbine_id", "split_name").distinct().count() == 40
+    assert run.facts["auroc"] > 0.85
+
+
+def test_an_old_version_gives_its_old_model_after_the_labels_changed(rows, runs, folder):
+    table = Workspace(folder).labelled
+    table.overwrite(rows)
+    trained = {"original": experiments.train_at_version(table, 0, runs)}
+    table_changes.update(table, {"status": DAMAGED}, "an7 > 0")
+    trained["reproduced"] = experiments.train_at_version(table, 0, runs)
+    trained["latest"] = experiments.train_at_version(table, 1, runs)
+    original, reproduced, latest = experiments.compare_reproductions(table, trained).collect()
+    assert original[1:] == reproduced[1:] and reproduced.changed_forecasts == 0
+    assert latest.changed_forecasts > 100 and latest.damaged_rows > original.damaged_rows
+
+
 @pytest.mark.parametrize(
     ("test_from", "new_version"),
     [(400, 2), (9000, None), (-1, None)],

@@ -84,12 +84,14 @@ def test_ingesting_and_correcting_from_the_command_line(run, inputs):
     assert run("compact", "gold").endswith("1 after")
     assert run("restore", "gold", 1).endswith("4 rows")
     assert "RESTORE" in run("history", "gold", "--rows", 1)
+    assert "|day " in run("rollup", inputs["records"], "active_turbines")
     run("reset")
     assert run("ingest", inputs["records"], inputs["status"]) == "gold has 4 rows at version 1"
 
 
 def test_learning_from_the_command_line(spark, run, inputs, tmp_path):
-    assert run("learn", inputs["labelled"], "--depths", 1).startswith("model version 1,")
+    learned = run("learn", inputs["labelled"], "--depths", 1, "--trial-rows", 150)
+    assert learned.startswith("model version 1,")
     statement = """
         SELECT DISTINCT status_forecast, predict(struct(an3, an4, an5, an6, an7, an8, an9, an10)) p
         FROM labelled_forecasts"""
@@ -97,6 +99,13 @@ def test_learning_from_the_command_line(spark, run, inputs, tmp_path):
     found = rows_of(spark.read.parquet(str(tmp_path / "result")))
     assert found == [(None, None), ("damaged", 1), ("healthy", 0)]
     assert "|12 " in run("sql", "SELECT count(*) FROM labelled_profile")
+    assert "episode_start" in run("alerts", inputs["records"])
+
+
+def test_a_mistake_ends_with_a_message_and_a_failure_code(run, capsys):
+    with pytest.raises(SystemExit, match="1"):
+        run("show", "gold", "--version", 99)
+    assert "there is no version 99" in capsys.readouterr().err
 
 
 def test_plans_can_be_listed_and_run_by_name(run, small_data, capsys):
