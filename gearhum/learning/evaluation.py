@@ -6,12 +6,12 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gearhum.functions.numbers import double_sql, ratio_or_zero
+from gearhum.functions.numbers import ratio_or_zero
 from gearhum.learning.features import usable_rows
 from gearhum.learning.model import TreeEnsemble
 from gearhum.learning.scoring import margin
 from gearhum.operators.ordering import running
-from gearhum.operators.quantiles import SKETCH_ACCURACY
+from gearhum.operators.sketches import sketch_values
 from gearhum.sources.literals import literal_rows
 
 CURVE_POINTS = 1000
@@ -93,10 +93,10 @@ def estimate_auroc(rows: DataFrame, model: TreeEnsemble, points: int = CURVE_POI
     Each class is stood in for by ``points`` evenly spaced quantiles of its margins. That moves the
     area by at most ``1 / points`` plus twice the error of the quantile sketch.
     """
-    fractions = F.expr(f"array({', '.join(double_sql((n + 0.5) / points) for n in range(points))})")
-    sketches = outcomes(rows, model).groupBy("is_positive").agg(
-        F.count("*").alias("size"),
-        F.percentile_approx("margin", fractions, SKETCH_ACCURACY).alias("margins"),
+    fractions = [(n + 0.5) / points for n in range(points)]
+    margins = outcomes(rows, model).withColumnRenamed("margin", "value")
+    sketches = sketch_values(margins, ["is_positive"], fractions).selectExpr(
+        "is_positive", "value_count AS size", "quantiles AS margins"
     )
     classes = {row.is_positive: row for row in sketches.collect()}
     result = {

@@ -44,7 +44,7 @@ def running(
     # The partition id splits rows that tie. The checkpoint fixes the sampled range bounds.
     ranged = rows.repartitionByRange(*partition_by, *order_by, F.spark_partition_id())
     sliced = checkpointed(ranged.withColumn(_SLICE, F.spark_partition_id()))
-    if sliced.rdd.getNumPartitions() > 1:
+    if (slice_count := sliced.rdd.getNumPartitions()) > 1:
         # As a struct, groups with null in them compare equal.
         sliced = sliced.withColumn(_GROUP, F.struct(*partition_by) if partition_by else F.lit(0))
         per_slice = sliced.groupBy(_GROUP, _SLICE).agg(
@@ -52,7 +52,8 @@ def running(
         )
         # At most one group continues into a range, so there is at most one row per partition.
         carried = F.broadcast(_carried_over(per_slice, sums, maxima))
-        sliced = sliced.join(carried, [_SLICE, _GROUP], "left")
+        # The window's own shuffle would hash several ranges into one task and none into others.
+        sliced = sliced.repartitionById(slice_count, _SLICE).join(carried, [_SLICE, _GROUP], "left")
         for name in sums:
             results[name] += F.coalesce(f"_carried.{name}", F.lit(0))
         for name in maxima:

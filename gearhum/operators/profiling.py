@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, NumericType, StringType, TimestampType
 
 from gearhum.functions.names import quoted
-from gearhum.functions.numbers import all_finite, finite
-from gearhum.operators.quantiles import SKETCH_ACCURACY, describe_values
+from gearhum.functions.numbers import finite
+from gearhum.operators.quantiles import describe_values
+from gearhum.operators.sketches import sketch_values
 from gearhum.sources.literals import literal_rows, no_rows
 
 PROFILE_SCHEMA = (
@@ -19,8 +20,6 @@ PROFILE_SCHEMA = (
     "stddev_value double, median_value double, first_ts timestamp, last_ts timestamp, "
     "top_value string, top_count bigint"
 )
-# 2^14 registers: a standard error under 1% in about 16 kB.
-DISTINCT_SKETCH_BITS = 14
 
 
 def profile_table(table: DataFrame) -> DataFrame:
@@ -35,9 +34,8 @@ def profile_table(table: DataFrame) -> DataFrame:
         lambda left, right: left.unionByName(right, allowMissingColumns=True),
         (_count_values(table, names, kind) for kind, names in names_by_type.items()),
     )
-    if numeric := _numeric_columns(table):
-        numbers = table.selectExpr(*(f"double({name}) AS {name}" for name in map(quoted, numeric)))
-        values = numbers.unpivot([], None, "column_name", "value").where(all_finite(["value"]))
+    if _numeric_columns(table):
+        values = _numeric_cells(table).where("value IS NOT NULL")
         described = describe_values(values, ["column_name"], {"median_value": 0.5})
         # One row per column.
         profile = profile.join(F.broadcast(described.drop("value_count")), "column_name", "left")
@@ -50,32 +48,27 @@ def sketch_numeric_columns(table: DataFrame) -> DataFrame:
 
     One scan is enough, and only fixed-size sketches are shuffled.
     """
-    names = _numeric_columns(table)
-    values = [f"value_{position}" for position in range(len(names))]
-    numbers = table.select(*(finite(quoted(name)).cast("double") for name in names)).toDF(*values)
-    sketches = (
-        f"""struct({position} AS position, count({value}) AS value_count,
-                   min({value}) AS min_value, max({value}) AS max_value,
-                   hll_sketch_agg(nvl2({value}, xxhash64({value}), NULL), {DISTINCT_SKETCH_BITS})
-                       AS seen,
-                   percentile_approx({value}, array(0.01, 0.5, 0.99), {SKETCH_ACCURACY})
-                       AS quantiles)"""
-        for position, value in enumerate(values)
+    # Gives each column its row even if the table has none.
+    nothing = literal_rows(
+        table.sparkSession,
+        ({"column_name": name} for name in _numeric_columns(table)),
+        "column_name string, value double",
     )
-    columns = numbers.agg(F.expr(f"array({', '.join(sketches)}) AS columns"))
-    named = columns.select(F.inline("columns"), F.lit(names).alias("names"))
-    return named.selectExpr(
-        "names[position] AS column_name",
-        "value_count",
-        "min_value",
-        "max_value",
-        "hll_sketch_estimate(seen) AS approx_distinct",
+    cells = _numeric_cells(table).union(nothing)
+    return sketch_values(cells, ["column_name"], (0.01, 0.5, 0.99)).selectExpr(
+        "* EXCEPT (mean_value, stddev_value, quantiles)",
         "quantiles[0] AS p01",
         "quantiles[1] AS p50",
         "quantiles[2] AS p99",
     )
 
 
+def _numeric_cells(table: DataFrame) -> DataFrame:
+    """Each numeric cell as its ``column_name`` and its ``value``, which is null unless finite."""
+    numbers = (finite(quoted(name)).cast("double").alias(name) for name in _numeric_columns(table))
+    return table.select(*numbers).unpivot([], None, "column_name", "value")
+
+
 def _numeric_columns(table: DataFrame) -> list[str]:
     return [field.name for field in table.schema if isinstance(field.dataType, NumericType)]
 

@@ -13,13 +13,11 @@ from pyspark.sql import functions as F
 from gearhum.functions.numbers import double_sql
 from gearhum.operators.matching import joined, same_keys
 from gearhum.operators.ordering import running
+from gearhum.operators.sketches import MAX_RANK_ERROR, sketch_values
 from gearhum.storage.scratch import materialized
 
-# A sketched quantile is off by at most one part in this many of the rows.
-SKETCH_ACCURACY = 10_000
-_BRACKET_HALF_WIDTH = 10 / SKETCH_ACCURACY
 # In smaller groups a bracket may miss the neighbour that a quantile is interpolated with.
-_MIN_BRACKETED_VALUES = int(4 / _BRACKET_HALF_WIDTH)
+_MIN_BRACKETED_VALUES = int(4 / MAX_RANK_ERROR)
 
 _MOMENTS = ("value_count", "min_value", "max_value", "mean_value", "stddev_value")
 
@@ -33,19 +31,12 @@ def describe_values(
     interpolated linearly.
     """
     edges = [
-        min(max(fraction + side * _BRACKET_HALF_WIDTH, 0.0), 1.0)
+        min(max(fraction + side * MAX_RANK_ERROR, 0.0), 1.0)
         for fraction in sorted(quantiles.values())
         for side in (-1, 1)
     ]
     sketches = materialized(
-        values.groupBy(*by).agg(
-            F.count("*").alias("value_count"),
-            F.min("value").alias("min_value"),
-            F.max("value").alias("max_value"),
-            F.avg("value").alias("mean_value"),
-            F.stddev_samp("value").alias("stddev_value"),
-            F.percentile_approx("value", edges, SKETCH_ACCURACY).alias("edges"),
-        )
+        sketch_values(values, by, edges).selectExpr(*by, *_MOMENTS, "quantiles AS edges")
     )
     group = [f"target.{name}" for name in by]
     moved = _moved_into_brackets(len(quantiles)).alias("value")

@@ -18,11 +18,14 @@ SAMPLE_ROWS = 1000
 DRAW = "draw"
 _COPIES_PER_TASK_ROW = 100_000
 _DRAW_STEPS = 1 << 30
+# One task picks the sample from the candidates of all others, so their number needs a bound.
+_MAX_SAMPLING_TASKS = 10_000
 
 
 def repeatable_sample(rows: DataFrame, size: int = SAMPLE_ROWS, seed: int = SEED) -> DataFrame:
     """The ``size`` rows with the lowest hash. Each task passes on no more than that many."""
-    return rows.orderBy(_hash(rows.columns, seed), *rows.columns).limit(size)
+    bounded = rows.coalesce(_MAX_SAMPLING_TASKS)
+    return bounded.orderBy(_hash(rows.columns, seed), *rows.columns).limit(size)
 
 
 def with_draw(rows: DataFrame, seed: int = SEED) -> DataFrame:

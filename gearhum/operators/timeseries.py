@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from gearhum.functions.clock import DAY, MICROS_PER_SECOND, micros_between, period_start, utc_date
 from gearhum.functions.numbers import finite
-from gearhum.operators.quantiles import SKETCH_ACCURACY
+from gearhum.operators.sketches import sketch_values
 from gearhum.schemas import FEATURES
 
 _LAG_PERCENTILES = (50, 95, 99)
@@ -51,16 +51,15 @@ def find_gaps(readings: DataFrame, longer_than_seconds: int = DAY) -> DataFrame:
 def estimate_arrival_lag(readings: DataFrame) -> DataFrame:
     """Per arrival date and shard, percentiles of the time from measuring to ``arrived_at``."""
     micros = micros_between("reading_ts", "arrived_at")
-    lags = readings.where("reading_ts IS NOT NULL").withColumn("micros", micros)
+    timed = readings.where("reading_ts IS NOT NULL").withColumn("micros", micros)
     # Whole-number division, because the lag of a wrong clock is too long for a double.
     lag_ms = F.expr("(micros - pmod(micros, 1000)) div 1000")
+    lags = timed.withColumns({"arrival_date": utc_date("arrived_at"), "value": lag_ms})
     fractions = [percent / 100 for percent in _LAG_PERCENTILES]
-    sketched = lags.groupBy(utc_date("arrived_at").alias("arrival_date"), "shard").agg(
-        F.count("*").alias("reading_count"),
-        F.max(lag_ms).alias("max_lag_ms"),
-        F.percentile_approx(lag_ms, fractions, SKETCH_ACCURACY).alias("percentiles"),
-    )
-    return sketched.selectExpr(
-        "* EXCEPT (percentiles)",
-        *(f"percentiles[{i}] AS p{percent}_lag_ms" for i, percent in enumerate(_LAG_PERCENTILES)),
+    return sketch_values(lags, ["arrival_date", "shard"], fractions).selectExpr(
+        "arrival_date",
+        "shard",
+        "value_count AS reading_count",
+        "max_value AS max_lag_ms",
+        *(f"quantiles[{i}] AS p{percent}_lag_ms" for i, percent in enumerate(_LAG_PERCENTILES)),
     )

@@ -10,7 +10,7 @@ from contextlib import contextmanager
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gearhum.operators.matching import matching, not_matching, same_keys
+from gearhum.operators.matching import joined, matching, same_keys
 from gearhum.operators.ordering import best_per_key
 from gearhum.operators.table_changes import replace_matching
 from gearhum.storage.scratch import staged
@@ -20,6 +20,8 @@ from gearhum.storage.versioned import StreamBatch, VersionedTable
 # apart by it. A batch then reads and rewrites only the days that it has rows for.
 KEY_DATE = "key_date"
 _MAX_LISTED_DATES = 1000
+# The column in which ``improvements`` says whether the table has a row with that key.
+IS_KNOWN = "_is_known"
 
 
 def dates_of(rows: DataFrame) -> Column:
@@ -39,22 +41,26 @@ def improvements(
     """Stage each key's best row, unless the table holds one that ranks at least as high."""
     with staged(best_per_key(rows, keys, rank)) as best:
         if not table.version().row_count:
-            yield best
+            yield best.withColumn(IS_KNOWN, F.lit(False))
             return
-        stored = table.read().where(dates_of(best))
-        unbeaten = matching(
-            stored.selectExpr(*keys, f"{rank} AS _rank"),
-            best.selectExpr(*keys, f"{rank} AS _rank"),
-            f"{same_keys(keys)} AND target._rank >= source._rank",
+        on = same_keys(keys)
+        stored = table.read().where(dates_of(best)).selectExpr(*keys, f"{rank} AS _stored_rank")
+        # The semi join can broadcast a small batch, which the outer join couldn't.
+        compared = joined(best, matching(stored, best, on), on, "left").selectExpr(
+            "target.*", "_stored_rank", f"_stored_rank IS NOT NULL AS {IS_KNOWN}"
         )
-        with staged(not_matching(best, unbeaten, same_keys(keys))) as better:
+        winners = compared.where(f"NOT {IS_KNOWN} OR {rank} > _stored_rank").drop("_stored_rank")
+        with staged(winners) as better:
             yield better
 
 
-def upsert(table: VersionedTable, rows: DataFrame, keys: Sequence[str], batch: StreamBatch) -> None:
-    """Put the staged rows in place of those with the same keys."""
+def upsert(
+    table: VersionedTable, better: DataFrame, keys: Sequence[str], batch: StreamBatch
+) -> None:
+    """Commit the result of :func:`improvements`. The table is searched only for known keys."""
+    rows = better.drop(IS_KNOWN)
     if table.version().row_count:
-        _replace(table, rows, keys, rows, batch)
+        _replace(table, better.where(IS_KNOWN), keys, rows, batch)
     else:
         table.append(rows, batch)
 

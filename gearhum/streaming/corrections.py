@@ -8,12 +8,12 @@ from gearhum.functions.clock import utc_date
 from gearhum.operators.corrections import IS_VALID_CHANGE
 from gearhum.operators.matching import same_keys
 from gearhum.operators.table_changes import replace_matching
-from gearhum.operators.upserts import KEY_DATE, improvements, upsert
+from gearhum.operators.upserts import IS_KNOWN, KEY_DATE, improvements, upsert
 from gearhum.schemas import LABELLED_COLUMNS, READING_KEY
 from gearhum.storage.versioned import StreamBatch, VersionedTable
 from gearhum.streaming.control import start_batches
 
-_LEDGER_COLUMNS = (*READING_KEY, "change_id", KEY_DATE)
+_LEDGER_COLUMNS = (*READING_KEY, "change_id", KEY_DATE, IS_KNOWN)
 
 
 def start_correcting(

@@ -9,7 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 from gearhum.functions.clock import DAY, HOUR, MINUTE, period_start, utc_date
 from gearhum.functions.numbers import finite
 from gearhum.operators.cleansing import parse_readings
-from gearhum.operators.profiling import DISTINCT_SKETCH_BITS
+from gearhum.operators.sketches import DISTINCT_SKETCH_BITS
 from gearhum.operators.upserts import KEY_DATE, accumulate, keep_best
 from gearhum.schemas import FEATURES, MEASURES, READING_COLUMNS, READING_KEY
 from gearhum.storage.paths import SharedPath

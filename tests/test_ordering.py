@@ -1,9 +1,11 @@
 import numpy as np
+import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from gearhum.operators.ordering import best_per_key, numbered, running
 from gearhum.operators.quantiles import describe_values
+from gearhum.operators.sketches import sketch_values
 from tests.building import frame
 from tests.comparing import assert_same_rows, rows_of
 
@@ -47,3 +49,16 @@ def test_quantiles_are_exact_in_large_tied_and_tiny_groups(spark, as_if_large):
     ]
     described = describe_values(values, ["name"], fractions)
     assert_same_rows(described.select("name", *fractions), expected)
+
+
+def test_merging_sketches_in_two_steps_keeps_the_moments_exact(spark):
+    offset, size = 10**12, 100_000
+    values = spark.range(-20_000, size, numPartitions=24).selectExpr(
+        "'all' AS name", f"IF(id < 0, NULL, id + {offset}) AS value"
+    )
+    found = sketch_values(values, ["name"], [0.5], sketches_per_merge=4).first()
+    assert (found.value_count, found.min_value) == (size, offset)
+    assert found.mean_value - offset == pytest.approx((size - 1) / 2)
+    assert found.stddev_value == pytest.approx(np.arange(size).std(ddof=1))
+    assert found.quantiles[0] - offset == pytest.approx(size / 2, abs=size / 1000)
+    assert found.approx_distinct == pytest.approx(size, rel=0.05)

@@ -88,6 +88,12 @@ def test_filters_get_no_copy_of_the_parse(spark, small_data, plan_of):
     assert conditions and not any("from_json" in line for line in conditions)
 
 
+def test_only_the_sketches_in_use_are_made(spark, small_data, plan_of):
+    text = plan_of(monitoring.arrival_lag_approx(spark, small_data))
+    assert "kll_sketch_agg" in text and "hll_sketch_agg" not in text
+    assert "ReadSchema: struct<shard:string,payload:binary,arrived_at:timestamp>" in text
+
+
 def test_the_sample_is_taken_without_sorting_the_table(spark, small_data, plan_of):
     assert "TakeOrderedAndProject" in plan_of(exploration.training_sample(spark, small_data))
 
