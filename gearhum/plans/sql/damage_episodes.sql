@@ -4,7 +4,8 @@ WITH times AS (
     SELECT DISTINCT turbine_id, reading_ts FROM reading_forecasts
     WHERE status_forecast = 'damaged' AND reading_ts IS NOT NULL
 ), pauses AS (
-    SELECT *, reading_ts - lag(reading_ts) OVER (PARTITION BY turbine_id ORDER BY reading_ts) AS pause
+    SELECT *,
+           reading_ts - lag(reading_ts) OVER (PARTITION BY turbine_id ORDER BY reading_ts) AS pause
     FROM times
 ), numbered AS (
     SELECT *, count(*) FILTER (pause > INTERVAL 60 SECOND)

@@ -3,7 +3,8 @@
 WITH reported AS (
     SELECT turbine_id, status FROM complete_reports
     WHERE reported_at < TIMESTAMP '2024-03-08'
-    QUALIFY row_number() OVER (PARTITION BY turbine_id ORDER BY reported_at DESC, update_id DESC) = 1
+    QUALIFY row_number() OVER (
+        PARTITION BY turbine_id ORDER BY reported_at DESC, update_id DESC) = 1
 ), in_force AS (
     SELECT true AS is_early, turbine_id, status FROM turbine_status
     UNION ALL

@@ -30,7 +30,9 @@ def _select_list(version: Version, stored_columns: int) -> str:
 
 
 def _files(data: SharedPath, parts: dict[str, Part]) -> str:
-    return f"parquet.`{data}/{{{','.join(parts)}}}` WHERE {live_files_sql(parts)}"
+    listed = ",".join(parts)
+    folders = listed if len(parts) == 1 else f"{{{listed}}}"
+    return f"parquet.`{data / folders}` WHERE {live_files_sql(parts)}"
 
 
 def live_files_sql(parts: dict[str, Part]) -> str:

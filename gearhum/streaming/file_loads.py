@@ -6,7 +6,7 @@ opens its files with the columns that they really have, so nothing is dropped un
 
 import logging
 from collections import defaultdict
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -134,12 +134,11 @@ class LabelledLoader:
         wanted = _pick(known, self._columns)
         loaded = [rows.select(*conform(rows.schema, wanted)) for rows in scans]
         rescued = [_rescue(rows, known) for rows in scans if _unknown_fields(rows, known)]
-        entries = _log_entries(opened, batch)
         side_by_side(
             spark,
             lambda: _append_all(self.table, loaded, batch),
             lambda: _append_all(self.rescued, rescued, batch),
-            lambda: self.load_log.append(literal_rows(spark, entries, LOAD_LOG_SCHEMA), batch),
+            lambda: _record_loads(self.load_log, opened, batch),
         )
 
 
@@ -168,15 +167,17 @@ def _record_refusals(table: VersionedTable, reasons: Mapping[str, str], batch: S
         table.append(literal_rows(table.spark, entries, REFUSAL_SCHEMA), batch)
 
 
-def _log_entries(groups: Sequence[FileGroup], batch: StreamBatch) -> Iterator[dict[str, object]]:
-    """The load log's row for each of a batch's files, empty ones included."""
+def _record_loads(table: VersionedTable, groups: Sequence[FileGroup], batch: StreamBatch) -> None:
+    """Log how many rows each of a batch's files has, empty ones included."""
+    counts = {path.rpartition("/")[2]: 0 for group in groups for path in group.paths}
     for group in groups:
         found = group.rows.groupBy("_metadata.file_name").count()
-        counts = dict(found.select(source_file("file_name"), "count").collect())
-        for path in group.paths:
-            name = path.rpartition("/")[2]
-            row_count = counts.get(name, 0)
-            yield {"source_file": name, "row_count": row_count, "batch_no": batch.batch_no}
+        counts.update(found.select(source_file("file_name"), "count").collect())
+    entries = (
+        {"source_file": name, "row_count": count, "batch_no": batch.batch_no}
+        for name, count in counts.items()
+    )
+    table.append(literal_rows(table.spark, entries, LOAD_LOG_SCHEMA), batch)
 
 
 def _unknown_fields(rows: DataFrame, known: StructType) -> list[StructField]:

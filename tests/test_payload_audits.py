@@ -8,7 +8,7 @@ from tests.by_hand import json_object
 from tests.comparing import assert_same_rows, rows_of
 
 # Made up for the test, damage included.
-LOG = 'a "quoted" \\ [line]\nÖl ' + "z" * 60_000
+LOG = 'a "quoted" \\ [line]\nÖl ' * 5000 + "z" * 60_000
 DIAGNOSIS = {"ID": "NaN", "levels": [1.5, NAN, None, "s"], "": {}}
 TEXTS = [
     payload(),

@@ -9,9 +9,12 @@ from gearhum.operators.ordering import running
 from gearhum.plans import audits, exploration, monitoring, scoring
 from gearhum.schemas import RECORD_SCHEMA, STATUS_UPDATE_SCHEMA
 from gearhum.sources.spreading import spread
+from gearhum.sources.streams import stream_rows
 from gearhum.storage.compaction import file_report
 from gearhum.storage.paths import SharedPath
 from gearhum.storage.scratch import scratch_root, staged
+from gearhum.streaming.control import drain
+from gearhum.streaming.layers import start_labelling
 from gearhum.workspace import Workspace
 from tests.building import at, deliver, frame, gold_rows, payload, record
 
@@ -64,6 +67,15 @@ def test_labelling_and_merging_split_the_hot_turbine(spark, folder, skewed):
     assert largest_file(gold) < ROWS / 6 and gold.read().count() == ROWS
 
 
+def test_the_gold_stream_splits_the_hot_turbine(spark, folder, skewed):
+    gold = Workspace(folder / "workspace").gold
+    skewed.write.parquet(str(folder / "silver"))
+    readings = stream_rows(folder / "silver", skewed.schema.toDDL())
+    status = spark.range(2000).selectExpr("id AS turbine_id", "'healthy' AS status")
+    drain(start_labelling(readings, status, gold))
+    assert largest_file(gold) < ROWS / 6 and gold.read().count() == ROWS
+
+
 def test_running_totals_split_the_hot_turbine(skewed):
     counted = running(skewed, ["speed"], ["turbine_id"], sums={"position": F.lit(1)})
     assert largest_partition(counted.where("position > 0")) < ROWS / 6
