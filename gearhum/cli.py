@@ -11,13 +11,15 @@ from pyspark.sql import functions as F
 from gearhum.jobs.ingestion import follow_ingestion, run_ingestion
 from gearhum.jobs.learning import run_learning
 from gearhum.jobs.monitoring import ROLLUPS, run_alerts, run_rollup
+from gearhum.learning.registry import STAGES
+from gearhum.learning.tracking import describe_versions
 from gearhum.learning.training import CANDIDATE_DEPTHS
 from gearhum.operators import corrections, table_changes
 from gearhum.plans.catalog import all_plans
 from gearhum.schemas import CORRECTION_SCHEMA
 from gearhum.session import build_session
 from gearhum.sources.records import stream_records
-from gearhum.storage.compaction import TARGET_FILE_BYTES, compact
+from gearhum.storage.compaction import TARGET_FILE_BYTES, compact, file_report
 from gearhum.storage.history import Version
 from gearhum.storage.paths import SharedPath
 from gearhum.storage.versioned import VersionedTable
@@ -66,12 +68,18 @@ def _parser() -> ArgumentParser:
     learn.add_argument("labelled_files", help="a folder of labelled Parquet files")
     learn.add_argument("--depths", type=int, nargs="+", default=CANDIDATE_DEPTHS)
     learn.add_argument("--trial-rows", type=int, help="learn from a sample of this size")
+    command("runs", _runs, workspace, result)
+    command("models", _models, workspace, result)
+    stage = command("stage", _stage, workspace)
+    stage.add_argument("version", type=int)
+    stage.add_argument("stage", choices=STAGES)
     command("rollup", _rollup, stream, result).add_argument("name", choices=ROLLUPS)
     command("alerts", _alerts, stream, result)
 
     command("sql", _sql, workspace, result).add_argument("statement")
     command("show", _show, table, where, result).add_argument("--version", type=int)
     command("history", _history, table, result)
+    command("files", _files, table, result)
     command("delete", _delete, table, where)
     command("update", _update, table, where).add_argument(
         "--set", nargs=2, action="append", required=True, metavar=("COLUMN", "SQL_VALUE")
@@ -113,6 +121,24 @@ def _learn(options: Namespace) -> None:
     print(f"model version {production.version}, of run {production.run_id}, is in production")
 
 
+def _runs(options: Namespace) -> None:
+    """List the training runs with their held-out metrics, the newest first."""
+    _deliver(_workspace(options).runs.read().orderBy(F.desc("started_at")), options)
+
+
+def _models(options: Namespace) -> None:
+    """List the registered model versions and their stages."""
+    workspace = _workspace(options)
+    versions = describe_versions(workspace.registry.catalog().versions, workspace.runs.read())
+    _deliver(versions.orderBy(F.desc("model_version")), options)
+
+
+def _stage(options: Namespace) -> None:
+    """Move a model version to another stage. The highest version in Production is the one used."""
+    _workspace(options).registry.move(options.version, options.stage)
+    print(f"model version {options.version} is in stage {options.stage}")
+
+
 def _rollup(options: Namespace) -> None:
     """Bring a summary of the readings up to date with new records, and show it."""
     rows = run_rollup(_workspace(options), options.name, _records(options), options.follow)
@@ -141,6 +167,11 @@ def _history(options: Namespace) -> None:
     _deliver(_table(options).history().orderBy(F.desc("version_no")), options)
 
 
+def _files(options: Namespace) -> None:
+    """List a table's data files with their sizes and rows."""
+    _deliver(file_report(_table(options)), options)
+
+
 def _delete(options: Namespace) -> None:
     """Delete the rows that meet a condition, or all rows."""
     _report(table_changes.delete(_table(options), options.where))

@@ -16,6 +16,7 @@ from gearhum.storage.versioned import Change, VersionedTable
 
 PRODUCTION = "Production"
 STAGING = "Staging"
+STAGES = (STAGING, PRODUCTION, "Archived")
 
 
 class NoModelError(LookupError):
@@ -108,7 +109,10 @@ class ModelRegistry:
 
     def move(self, version: int, stage: str | None) -> None:
         """Put a version in another stage."""
-        update(self.versions, {"model_stage": stage}, f"model_version = {int(version)}")
+        is_version = f"model_version = {int(version)}"
+        if self.catalog().versions.where(is_version).isEmpty():
+            raise NoModelError(f"there is no model version {version}")
+        update(self.versions, {"model_stage": stage}, is_version)
 
     def release_staged(self) -> int | None:
         """Move the highest version in Staging, if there is one, to Production."""

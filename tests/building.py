@@ -37,6 +37,24 @@ def payload(turbine: object = 1, seconds: float | None = 0, **fields: object) ->
     return json.dumps({**usual, "ID": turbine, "TIMESTAMP": time, **fields}, separators=(",", ":"))
 
 
+def garbled_payloads(count: int, seed: int = 0) -> list[str]:
+    """Payloads with odd values, of which half also have characters dropped, added or cut off."""
+    chance = random.Random(seed)
+    odd_values = [None, True, NAN, -3, 2.5e-7, "4", "", 'a"b', [], [1, {"ID": "x"}], {"AN3": None}]
+    keys = ["ID", "AN3", "AN10", "SPEED", "TIMESTAMP", "id", "DIAG"]
+
+    def garble() -> str:
+        changed = chance.sample(keys, chance.randrange(4))
+        fields = {key: chance.choice(odd_values) for key in changed}
+        text = payload(chance.randrange(100), chance.randrange(1000), **fields)
+        start = chance.randrange(len(text) + 1)
+        end = start + chance.choice([0, 1, 1, 7, len(text)])
+        spoiled = text[:start] + chance.choice(["", "", *'{}[]",: 1']) + text[end:]
+        return chance.choice([text, spoiled])
+
+    return [garble() for _ in range(count)]
+
+
 def record(sequence_no: int, text: str | None, arrived: float = 100_000, key: str = "1") -> tuple:
     return sequence_no, "shard-0", key, None if text is None else text.encode(), at(arrived)
 

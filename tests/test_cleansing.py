@@ -2,7 +2,8 @@ import pytest
 
 from gearhum.operators.cleansing import parse_readings, recover_readings, to_bronze, triage_records
 from gearhum.schemas import RECORD_SCHEMA
-from tests.building import NAN, START, at, frame, payload, record, records
+from tests.building import NAN, START, at, frame, garbled_payloads, payload, record, records
+from tests.by_hand import json_object
 from tests.comparing import assert_same_rows, rows_of
 
 EPOCH_SECONDS = int(START.timestamp())
@@ -108,6 +109,20 @@ def test_text_that_looks_like_a_field_is_left_alone(spark, spoiled):
     assert rows_of(parse_readings(records(spark, [text])).select("turbine_id", "an3")) == [(3, 2)]
 
 
+def test_garbled_payloads_are_read_as_a_strict_parser_reads_them(spark):
+    def numbers(text):
+        values = ((json_object(text) or {}).get(key) for key in ("ID", "AN3", "AN10", "SPEED"))
+        return [float(value) if type(value) in (int, float) else None for value in values]
+
+    texts = garbled_payloads(20_000)
+    expected = [(position, *numbers(text)) for position, text in enumerate(texts)]
+    readings = parse_readings(records(spark, texts), keep=["sequence_no"])
+    assert_same_rows(
+        readings.select("sequence_no", "turbine_id", "an3", "an10", "speed"),
+        [row for row in expected if row[1] is not None],
+    )
+
+
 def test_badly_packed_records_are_recovered_if_their_key_confirms_the_id(spark):
     rejected = [
         ("7", payload("7", 1, AN3=0.5)),

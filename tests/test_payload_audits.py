@@ -3,7 +3,7 @@ from collections import Counter
 
 from gearhum.functions.payload import DECLARED_KEYS
 from gearhum.operators.payload_audits import count_field_quality, rescue_fields, take_field_census
-from tests.building import NAN, payload, records
+from tests.building import NAN, garbled_payloads, payload, records
 from tests.by_hand import json_object
 from tests.comparing import assert_same_rows, rows_of
 
@@ -29,9 +29,10 @@ JSON_TYPES = {
 
 
 def test_census_counts_each_top_level_key_and_type(spark):
-    fields = (field for text in TEXTS for field in (json_object(text) or {}).items())
+    texts = TEXTS + garbled_payloads(20_000)
+    fields = (field for text in texts for field in (json_object(text) or {}).items())
     counts = Counter((key, JSON_TYPES[type(value)]) for key, value in fields)
-    census = take_field_census(records(spark, TEXTS)).drop("first_seen", "last_seen")
+    census = take_field_census(records(spark, texts)).drop("first_seen", "last_seen")
     expected = ((key, kind, count, key in DECLARED_KEYS) for (key, kind), count in counts.items())
     assert_same_rows(census, expected)
 

@@ -100,12 +100,19 @@ def test_learning_from_the_command_line(spark, run, inputs, tmp_path):
     assert found == [(None, None), ("damaged", 1), ("healthy", 0)]
     assert "|12 " in run("sql", "SELECT count(*) FROM labelled_profile")
     assert "episode_start" in run("alerts", inputs["records"])
+    assert "|200 " in run("files", "labelled")
+    assert "FINISHED" in run("runs")
+    run("stage", 1, "Archived")
+    assert "Archived" in run("models")
 
 
 def test_a_mistake_ends_with_a_message_and_a_failure_code(run, capsys):
     with pytest.raises(SystemExit, match="1"):
         run("show", "gold", "--version", 99)
     assert "there is no version 99" in capsys.readouterr().err
+    with pytest.raises(SystemExit, match="1"):
+        run("stage", 7, "Production")
+    assert "there is no model version 7" in capsys.readouterr().err
 
 
 def test_plans_can_be_listed_and_run_by_name(run, small_data, capsys):
