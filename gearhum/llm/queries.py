@@ -3,17 +3,25 @@
 Texts, ids and spans are reported by their digests, so that two runs can be compared cheaply.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gearhum.llm.bpe import BpeCodec, encode_documents, tokenizer_path
 from gearhum.llm.documents import identified_texts, read_documents
 from gearhum.llm.exact_dedup import find_exact_duplicates, normalized
+from gearhum.llm.licences import scan_licences, train_licence_model
 from gearhum.llm.packing import pack_documents
+from gearhum.llm.pii import DISCOVERED, SEED_FORMS, find_personal_data
+from gearhum.llm.ppm import score_documents
+from gearhum.llm.quality import judge_quality
+from gearhum.llm.repeats import remove_repeats
+from gearhum.llm.sharding import assign_shards, document_size
 from gearhum.llm.simhash import find_near_duplicates
 
 TOKENIZER = "word_bpe_49k.json"
 END_ID = 1
+FOLDS, HELD_OUT_FOLD = 7, 2
+SHARDS = 8
 
 
 def pack_by_retrieval(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -30,6 +38,57 @@ def packing_report(docs: DataFrame) -> DataFrame:
     )
 
 
+def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's emails, addresses, card and phone numbers, and identifiers used like them."""
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter("spans", lambda span: span["kind"] == kind)).cast("long")
+
+    def listed(spans: Column | str) -> Column:
+        parts = F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"]))
+        return F.array_join(parts, ",")
+
+    seeds = F.filter("spans", lambda span: span["kind"] != DISCOVERED)
+    return find_personal_data(read_documents(spark, data_dir)).select(
+        "doc_id",
+        *(count(kind).alias(f"n_{kind}") for kind in SEED_FORMS),
+        F.sha2(listed(seeds), 256).alias("base_sha256"),
+        listed("spans").alias("spans"),
+    )
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of each document once all copies of repeated 400-byte strings are removed."""
+    return remove_repeats(read_documents(spark, data_dir), keep_first=False).select(
+        "doc_id",
+        "n_bytes",
+        (F.col("n_bytes") - F.length("kept")).alias("n_removed"),
+        F.size("spans").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
+
+
+def ppm_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score all documents by PPM and by word unigrams, both learned from six of seven folds."""
+    fold = F.crc32(F.col("doc_id").cast("string")) % FOLDS
+    return score_documents(read_documents(spark, data_dir), training=fold != HELD_OUT_FOLD)
+
+
+def hilbert_shards(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Eight shards of near equal bytes, cut from a curve through language, source and size."""
+    dimensions, law = ["lang", "source", document_size()], "bytes"
+    return assign_shards(read_documents(spark, data_dir), dimensions, SHARDS, law).select(
+        "doc_id",
+        "size",
+        "text_crc32",
+        F.lit(law).alias("law"),
+        "shard",
+        "slot",
+        F.lit(None).cast("int").alias("grown_shard"),
+        "curve_index",
+    )
+
+
 def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's SimHash of three-word shingles, and its group at up to two differing bits."""
     groups = find_near_duplicates(read_documents(spark, data_dir))
@@ -47,9 +106,20 @@ def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def licence_families(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The licences that each document's paragraphs are found, and confirmed, to state."""
+    found = scan_licences(read_documents(spark, data_dir), train_licence_model(spark))
+    return found.withColumn("families", F.array_join("families", ","))
+
+
 def exact_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every document, the first one with the same text apart from the kind of white space."""
     docs = read_documents(spark, data_dir)
     digest = F.sha2(normalized("text"), 256).alias("text_sha256")
     digests = identified_texts(docs).select("doc_id", digest)
     return find_exact_duplicates(docs).join(digests, "doc_id")
+
+
+def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's measures, its distances from ordinary text, and whether it is kept."""
+    return judge_quality(read_documents(spark, data_dir))
