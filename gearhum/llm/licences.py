@@ -9,8 +9,10 @@ The scan joins n-grams to the model's bounded vocabulary by broadcast, and shuff
 
 import json
 import math
+from collections import Counter
 from dataclasses import dataclass
 from itertools import product
+from typing import NamedTuple
 
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import CountVectorizerModel
@@ -31,18 +33,26 @@ _MAX_VOCABULARY = 50_000
 _STOP_WORDS = "a an and are as at be by for from in is it of on or that the this to was with".split()
 # An empty line, or a line break after the end of a sentence. Wrapped lines stay together.
 _PARAGRAPH_BREAK = r"\n(?:(?<=[.!?]\n|[.!?]\r\n)|[\t\r ]*+\n)"
+_TEMPLATES_TYPE = "array<array<array<string>>>"
 _TEMPERATURES = (0.4, 0.5, 0.7, 1.0, 1.4, 2.0, 3.0)
 _UNKNOWN_BIASES = (-2.0, -1.0, -0.5, 0.0, 0.5, 1.0, 2.0)
 
 
+class Template(NamedTuple):
+    """The n-grams of a known wording. The telling ones are those that most families lack."""
+
+    grams: list[str]
+    telling: list[str]
+
+
 @dataclass(frozen=True)
 class LicenceModel:
-    """A calibrated classifier: each n-gram's weight per family, and the templates' n-grams."""
+    """A calibrated classifier: each n-gram's weight per family, and each family's templates."""
 
     families: list[str]
     intercepts: list[float]
     weights: dict[str, list[float]]
-    templates: dict[str, list[list[str]]]
+    templates: dict[str, list[Template]]
 
 
 def train_licence_model(
@@ -85,7 +95,7 @@ def train_licence_model(
         families,
         (fitted.interceptVector.toArray() / temperature + biases).tolist(),
         dict(zip(vocabulary, (fitted.coefficientMatrix.toArray().T / temperature).tolist())),
-        wordings,
+        _as_templates(wordings),
     )
 
 
@@ -97,15 +107,16 @@ def classify_paragraphs(
 ) -> DataFrame:
     """Each ``paragraph``, by its number, that the model gives a ``family`` other than unknown.
 
-    ``similarity`` is the greatest share of a template's n-grams that it has. It is ``confirmed``
-    if that and its ``probability`` reach their minimum. A tie goes to the family that sorts first.
+    ``similarity`` is the share that it has of its best template's n-grams, or of the telling ones
+    among them if that is less. It is ``confirmed`` if that and its ``probability`` reach their
+    minimum. A tie goes to the family that sorts first.
     """
     paragraphs = identified_texts(docs).select(
         "doc_id", F.posexplode(F.split("text", _PARAGRAPH_BREAK)).alias("paragraph", "text")
     )
     spark, keys = docs.sparkSession, ["doc_id", "paragraph"]
     weights = F.broadcast(_inline(spark, model.weights.items(), gram="string", w="array<double>"))
-    wordings = _inline(spark, model.templates.items(), family="string", t="array<array<string>>")
+    wordings = _inline(spark, model.templates.items(), family="string", templates=_TEMPLATES_TYPE)
 
     # Words are letters and digits only, so they need no escaping.
     first_words = ", ".join(sorted({f"'{gram.partition(' ')[0]}'" for gram in model.weights}))
@@ -120,7 +131,7 @@ def classify_paragraphs(
     odds = F.aggregate("logits", F.lit(0.0), lambda total, logit: total + F.exp(logit - top))
     predicted = scored.withColumns({"family": family, "probability": 1 / odds})
     compared = predicted.where(F.col("family") != UNKNOWN).join(F.broadcast(wordings), "family")
-    shares = F.transform("t", lambda own: F.size(F.array_intersect(own, "grams")) / F.size(own))
+    shares = F.transform("templates", lambda own: F.array_min(F.transform(own, _share_present)))
     compared = compared.withColumn("similarity", F.coalesce(F.array_max(shares), F.lit(0.0)))
     confirmed = (F.col("probability") >= min_probability) & (F.col("similarity") >= min_similarity)
     return compared.select(*keys, "family", "probability", "similarity", confirmed.alias("confirmed"))
@@ -162,6 +173,19 @@ def scan_licences(
     )
 
 
+def _share_present(grams: Column) -> Column:
+    return F.try_divide(F.size(F.array_intersect(grams, "grams")), F.size(grams))
+
+
+def _as_templates(wordings: dict[str, list[list[str]]]) -> dict[str, list[Template]]:
+    users = Counter(gram for own in wordings.values() for gram in set().union(*own))
+    telling = {gram for gram, count in users.items() if 2 * count < len(wordings)}
+    return {
+        family: [Template(grams, sorted(telling.intersection(grams))) for grams in own]
+        for family, own in wordings.items()
+    }
+
+
 def _grams(paragraphs: DataFrame, keys: list[str], may_start: Column) -> DataFrame:
     """Each ``gram`` of each ``text`` that begins with a ``word`` for which ``may_start`` holds."""
     spelled_alike = F.replace(F.lower("text"), F.lit("licence"), F.lit("license"))
