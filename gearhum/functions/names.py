@@ -4,3 +4,8 @@
 def quoted(name: str) -> str:
     """A column name as SQL, whatever characters it holds."""
     return f"`{name.replace('`', '``')}`"
+
+
+def string_sql(text: object) -> str:
+    """The text as a SQL string literal."""
+    return "'{}'".format(str(text).replace("\\", "\\\\").replace("'", "\\'"))

@@ -42,52 +42,37 @@ def is_regular(text: Column | str) -> Column:
     return F.isnotnull(time.try_cast("timestamp"))
 
 
-def parse_whole(text: Column | str, body_type: str) -> Column:
-    """Parse the text inside an array of an enclosing object, so that all of it must be read.
+def parse_enclosed(text: Column | str, body_type: str, ending: str = "") -> Column:
+    """Parse the text, and then ``ending``, as the ``bodies`` of an enclosing object.
 
-    Take the result out with :func:`parsed_body`.
+    Unlike a plain parse this must read all of the text. ``fault`` is set if anything was amiss.
     """
-    enclosed = F.concat(F.lit('{"bodies":['), text, F.lit('],"is_whole":true}'))
+    enclosed = F.concat(F.lit('{"bodies":['), text, F.lit(f"{ending}]}}"))
     options = {"allowSingleQuotes": "false", "columnNameOfCorruptRecord": "fault"}
-    schema = f"bodies array<{body_type}>, is_whole boolean, fault string"
-    return F.from_json(enclosed, schema, options)
-
-
-def parsed_body(parsed: str) -> Column:
-    """The payload in the named result of :func:`parse_whole`; null unless it was one object."""
-    is_one_object = f"{parsed}.is_whole AND {parsed}.fault IS NULL AND size({parsed}.bodies) = 1"
-    return F.expr(f"IF({is_one_object}, {parsed}.bodies[0], NULL)")
+    return F.from_json(enclosed, f"bodies array<{body_type}>, fault string", options)
 
 
 def parse_quickly(text: Column | str, keys: Sequence[str]) -> Column:
     """Parse the ID, the time and the given numeric keys of a payload, trusting their types."""
-    numbers = [f"`{key}`: double" for key in (ID_KEY, *keys)]
-    texts = [f"`{key}`: string" for key in (TIME_KEY, no_number(TIME_KEY), no_number(ID_KEY))]
-    return parse_whole(text, f"struct<{', '.join(numbers + texts)}>")
+    numbers = ", ".join(f"`{key}`: double" for key in (ID_KEY, *keys))
+    return parse_enclosed(text, f"struct<{numbers}, `{TIME_KEY}`: string>")
 
 
-def parse_again_if_in_doubt(quick: str, text: Column | str, keys: Sequence[str]) -> Column:
-    """The named result of :func:`parse_quickly`, or a careful parse where it may be wrong.
+def is_in_doubt(quick: str, text: str, keys: Sequence[str]) -> Column:
+    """Whether the named result of :func:`parse_quickly` may be wrong for the named text.
 
-    It may be wrong if a value had another type, or if a NaN, an infinity or epoch seconds may have
-    stood in quotes. The careful parse first moves each value that is no JSON number to the field
-    :func:`no_number`, and leaves null behind; so the last of a repeated key wins as well.
+    It may be if a value had another type, if a NaN, an infinity or epoch seconds may have stood in
+    quotes, or if the text has a bracket with which it could close the enclosing array.
     """
     body = f"get({quick}.bodies, 0)"
     sizes = ", ".join(f"abs({body}.`{key}`)" for key in (ID_KEY, *keys))
-    in_doubt = F.expr(
-        f"""{quick}.fault IS NOT NULL
-            OR greatest(0D, {sizes}) >= double('inf')
-            OR NOT contains({body}.`{TIME_KEY}`, ':')"""
+    return F.expr(
+        f"""({quick}.fault IS NOT NULL
+             OR size({quick}.bodies) != 1
+             OR contains({text}, ']')
+             OR greatest(0D, {sizes}) >= double('inf')
+             OR NOT contains({body}.`{TIME_KEY}`, ':')) IS TRUE"""
     )
-    other_value = rf'"({"|".join((ID_KEY, TIME_KEY, *keys))})"\s*:\s*(?=["tfn\[{{])'
-    sorted_out = F.regexp_replace(text, other_value, f'"$1":null,"{no_number("$1")}":')
-    return F.when(in_doubt, parse_quickly(sorted_out, keys)).otherwise(F.expr(quick))
-
-
-def no_number(key: str) -> str:
-    """The field in which a careful parse puts a value of ``key`` that is no number."""
-    return f"{key} (no number)"
 
 
 def instant_sql(text: str, number: str) -> str:

@@ -1,10 +1,12 @@
-"""Taking a payload apart without a schema, for audits of what senders really write.
+"""Taking a payload apart without a schema, for audits and for payloads that are out of order.
 
 ``from_json`` can return every value as text, but then ``"4"`` and ``4`` look alike. So each JSON
 string is given a mark as its first character before parsing. Keys and values in that form are
 called tokens here; the functions below take the name of a token column.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -12,12 +14,27 @@ from gearhum.functions import payload
 
 _STRING_BODY = r'[^"\\]*+(?:\\.[^"\\]*+)*+'
 _MARK = "s"
+# This key ends the enclosing array. It has no mark, so no payload can supply it.
+_SEAL = "end"
 
 
 def parse_tokens(text: Column | str) -> Column:
-    """Parse a payload into a map of tokens; take it out with ``payload.parsed_body``."""
+    """Parse a payload into a map of tokens; take it out with :func:`parsed_body`."""
     marked = F.regexp_replace(text, f'"({_STRING_BODY})"', f'"{_MARK}$1"')
-    return payload.parse_whole(marked, "map<string, string>")
+    return payload.parse_enclosed(marked, "map<string, string>", f',{{"{_SEAL}":0}}')
+
+
+def parsed_body(parsed: str) -> Column:
+    """The payload in the named result of :func:`parse_tokens`; null unless it was one object."""
+    is_sealed = f"size({parsed}.bodies) = 2 AND map_contains_key(get({parsed}.bodies, 1), '{_SEAL}')"
+    return F.expr(f"IF({parsed}.fault IS NULL AND {is_sealed}, {parsed}.bodies[0], NULL)")
+
+
+def last_values(tokens: str, keys: Sequence[str]) -> Column:
+    """For each key, its last value in the named map of tokens."""
+    marked = ", ".join(f"'{_MARK}{key}'" for key in keys)
+    found = f"filter(map_entries({tokens}), entry -> entry.key = key)"
+    return F.expr(f"transform(array({marked}), key -> try_element_at({found}, -1).value)")
 
 
 def last_entries(tokens: str) -> Column:
@@ -49,6 +66,11 @@ def string_content(token: str) -> Column:
     return F.expr(f"IF(startswith({token}, '{_MARK}'), substring({token}, 2), NULL)")
 
 
+def number_sql(token: str) -> str:
+    """The value of a number; null for any other value, as a marked string is no number."""
+    return f"""try_cast(btrim({token}, '"') AS double)"""
+
+
 def is_nan(token: str) -> Column:
     """Whether the value was a bare NaN, which the parser may hand back in quotes."""
     return F.expr(f"""{token} IN ('NaN', '"NaN"')""")

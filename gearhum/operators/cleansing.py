@@ -5,8 +5,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gearhum.functions import payload
+from gearhum.functions import payload, tokens
 from gearhum.functions.payload import ID_KEY, MEASURE_KEYS, TIME_KEY
+from gearhum.schemas import RECORD_ORIGIN
 
 # A cast alone would also take "NaN", "1f" and "0x1p3" for numbers.
 _DECIMAL_NUMBER = r"^\s*[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\s*\z"
@@ -23,9 +24,9 @@ def decode_records(records: DataFrame) -> DataFrame:
     )
 
 
-def to_bronze(records: DataFrame) -> DataFrame:
-    """One bronze row per record, however broken it is."""
-    return decode_records(records).select("record_key", "record_value")
+def to_bronze(records: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """One bronze row per record, however broken it is, with the record's ``keep`` columns."""
+    return decode_records(records).select("record_key", "record_value", *keep)
 
 
 def to_silver(
@@ -52,13 +53,13 @@ def identify_turbines(records: DataFrame, keep: Sequence[str]) -> DataFrame:
     return _parse(decode_records(records), keep, keys=()).select(*keep, "turbine_id")
 
 
-def triage_records(records: DataFrame) -> DataFrame:
+def triage(bronze: DataFrame) -> DataFrame:
     """Every record with its reading, or with the ``reason`` why it gives none.
 
     Only rejected records keep their ``record_value``, so the result is small enough to hold
     while it is written to two places.
     """
-    keep = ("sequence_no", "partition_key", "arrived_at", "record_value")
+    keep = (*RECORD_ORIGIN, "record_value")
     text = F.col("record_value")
     reason = (
         F.when(F.col("turbine_id").isNotNull(), F.lit(None))
@@ -67,7 +68,7 @@ def triage_records(records: DataFrame) -> DataFrame:
         .when(F.col("_other_id").isNull(), "missing_id")
         .otherwise("bad_id")
     )
-    parsed = _parse(decode_records(records), keep, MEASURE_KEYS)
+    parsed = _parse(bronze, keep, MEASURE_KEYS)
     return parsed.withColumns(
         {"reason": reason, "record_value": F.when(F.col("turbine_id").isNull(), text)}
     ).drop("_is_object", "_other_id")
@@ -96,19 +97,32 @@ def _as_number(text: Column) -> Column:
 
 def _parse(bronze: DataFrame, keep: Sequence[str], keys: Sequence[str]) -> DataFrame:
     """Every row's reading columns, and whether it ``_is_object`` or has an ``_other_id``."""
+    in_doubt = payload.is_in_doubt("_quick", "record_value", keys)
+    values = tokens.last_values("_fields", [TIME_KEY, ID_KEY, *keys])
+    body = F.struct(
+        F.expr("IF(_in_doubt, NULL, get(_quick.bodies, 0)) AS quick"),
+        F.when(F.isnotnull("_fields"), values).alias("tokens"),
+    )
     bodies = (
         bronze.withColumn("_quick", payload.parse_quickly("record_value", keys))
-        .withColumn("_parsed", payload.parse_again_if_in_doubt("_quick", "record_value", keys))
+        .withColumn("_in_doubt", in_doubt)
+        .withColumn("_careful", F.when(F.col("_in_doubt"), tokens.parse_tokens("record_value")))
+        .withColumn("_fields", tokens.parsed_body("_careful"))
         # No filter is pushed below a generator. Without one, a filter on the ID would get its own
         # copy of the parse, and every payload would be read twice.
-        .select(*keep, F.explode(F.array(payload.parsed_body("_parsed"))).alias("body"))
+        .select(*keep, F.explode(F.array(body)).alias("body"))
     )
-    time, time_text = f"body.`{TIME_KEY}`", f"body.`{payload.no_number(TIME_KEY)}`"
+
+    def number_sql(key: str, position: int) -> str:
+        careful = tokens.number_sql(f"body.tokens[{position}]")
+        return f"coalesce(body.quick.`{key}`, {careful}) AS `{payload.column_name(key)}`"
+
+    time_text = f"coalesce(body.quick.`{TIME_KEY}`, substring(body.tokens[0], 2))"
     return bodies.selectExpr(
         *keep,
-        f"body.{ID_KEY} AS turbine_id",
-        f"{payload.instant_sql(f'coalesce({time}, {time_text})', time)} AS reading_ts",
-        *(f"body.`{key}` AS `{payload.column_name(key)}`" for key in keys),
-        "body IS NOT NULL AS _is_object",
-        f"body.`{payload.no_number(ID_KEY)}` AS _other_id",
+        number_sql(ID_KEY, 1),
+        f"{payload.instant_sql(time_text, 'body.tokens[0]')} AS reading_ts",
+        *(number_sql(key, position) for position, key in enumerate(keys, 2)),
+        "body.quick IS NOT NULL OR body.tokens IS NOT NULL AS _is_object",
+        "body.tokens[1] AS _other_id",
     )

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from gearhum.functions import tokens
 from gearhum.functions.clock import utc_date
-from gearhum.functions.payload import DECLARED_KEYS, TIME_KEY, is_regular, parsed_body
+from gearhum.functions.payload import DECLARED_KEYS, TIME_KEY, is_regular
 
 QUALITY_KEY = ("arrival_date", "field_name")
 _VERDICTS = ("null", "nan", "bad", "ok")
@@ -87,7 +87,7 @@ def _fields(records: DataFrame, keep: Sequence[str]) -> DataFrame:
     )
     keep = (*keep, "is_regular")
     # The generator keeps the filter from getting a copy of the parse.
-    objects = parsed.select(*keep, F.explode(F.array(parsed_body("parsed"))).alias("body"))
+    objects = parsed.select(*keep, F.explode(F.array(tokens.parsed_body("parsed"))).alias("body"))
     entries = objects.where("is_regular OR body IS NOT NULL").select(
         *keep, F.posexplode_outer(tokens.last_entries("body")).alias("position", "entry")
     )

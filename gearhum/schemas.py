@@ -17,7 +17,11 @@ _MEASURE_FIELDS = ", ".join(f"{name} double" for name in MEASURES)
 RECORD_SCHEMA = (
     "sequence_no bigint, shard string, partition_key string, payload binary, arrived_at timestamp"
 )
-BRONZE_SCHEMA = "record_key double, record_value string"
+# What bronze keeps of a record besides its content, so that a rejected one can be traced.
+RECORD_ORIGIN = ("sequence_no", "partition_key", "arrived_at")
+_ORIGIN_FIELDS = "sequence_no bigint, partition_key string, arrived_at timestamp"
+BRONZE_SCHEMA = f"record_key double, record_value string, {_ORIGIN_FIELDS}"
+QUARANTINE_SCHEMA = f"{_ORIGIN_FIELDS}, record_value string, reason string"
 SILVER_SCHEMA = f"turbine_id double, reading_ts timestamp, {_MEASURE_FIELDS}"
 GOLD_SCHEMA = f"{SILVER_SCHEMA}, status string"
 STATUS_SCHEMA = "turbine_id bigint, status string"

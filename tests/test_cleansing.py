@@ -1,15 +1,25 @@
 import pytest
 
-from gearhum.operators.cleansing import parse_readings, recover_readings, to_bronze, triage_records
-from gearhum.schemas import RECORD_SCHEMA
+from gearhum.operators.cleansing import parse_readings, recover_readings, to_bronze, triage
+from gearhum.schemas import RECORD_ORIGIN, RECORD_SCHEMA
 from tests.building import NAN, START, at, frame, garbled_payloads, payload, record, records
 from tests.by_hand import json_object
 from tests.comparing import assert_same_rows, rows_of
 
 EPOCH_SECONDS = int(START.timestamp())
 
+
+def triage_records(raw):
+    return triage(to_bronze(raw, RECORD_ORIGIN))
+
+
 # The payloads in this file, and the damage done to them, are made up for the test.
 REJECTED = {
+    '{"ID":2}],"bodies":[{"ID":9}': "malformed",
+    '{"ID":1}],"x":[{"a":1}': "malformed",
+    '{"ID":1},{"end":0}]}': "malformed",
+    '{"ID":1}]}': "malformed",
+    '{"ID (no number)":"4"}': "missing_id",
     None: "empty",
     "": "empty",
     " \t\r\n": "empty",
@@ -109,6 +119,16 @@ def test_text_that_looks_like_a_field_is_left_alone(spark, spoiled):
     assert rows_of(parse_readings(records(spark, [text])).select("turbine_id", "an3")) == [(3, 2)]
 
 
+def test_keys_are_decoded_and_no_unknown_key_has_an_effect(spark):
+    texts = [
+        r'{"ID":5,"\u0041N3":"x","AN4":2}',
+        r'{"\u0049D":6,"AN3":1,"AN4":true,"WAVEFORM":[1]}',
+        '{"ID":7,"AN3":"x","TIMESTAMP (no number)":"2024-03-04T00:00:00Z"}',
+    ]
+    readings = parse_readings(records(spark, texts)).select("turbine_id", "reading_ts", "an3", "an4")
+    assert rows_of(readings) == [(5, None, None, 2), (6, None, 1, None), (7, None, None, None)]
+
+
 def test_garbled_payloads_are_read_as_a_strict_parser_reads_them(spark):
     def numbers(text):
         values = ((json_object(text) or {}).get(key) for key in ("ID", "AN3", "AN10", "SPEED"))
