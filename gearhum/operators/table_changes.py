@@ -1,7 +1,7 @@
 """Delete, update and merge on a versioned table, each as one commit.
 
 A change runs in two passes. The first reads only the columns that decide which rows are affected,
-and yields a count per file. The second rewrites just those files.
+and yields a count per part. The second rewrites just those parts.
 """
 
 from collections.abc import Callable, Mapping, Sequence
@@ -16,7 +16,7 @@ from gearhum.operators.ordering import best_per_key
 from gearhum.storage.history import Version
 from gearhum.storage.scratch import staged
 from gearhum.storage.versioned import (
-    FILE,
+    PART,
     Change,
     ConcurrentChangeError,
     SchemaMismatchError,
@@ -63,13 +63,13 @@ def update(
     base = table.version()
     if unknown := values.keys() - base.columns.keys():
         raise SchemaMismatchError(f"the table has no column {', '.join(sorted(unknown))}")
-    hits = _count_per_file(table.read_with_files(base).where(condition))
+    hits = _count_per_part(table.read_with_parts(base).where(condition))
     is_hit = F.expr(condition)
     assignments = {
         name: F.when(is_hit, F.lit(value).cast(base.columns[name])).otherwise(F.col(name))
         for name, value in values.items()
     }
-    kept = table.read_paths(base, hits).withColumns(assignments) if hits else None
+    kept = table.read_parts(base, hits).withColumns(assignments) if hits else None
     change = Change("UPDATE", condition, hits, kept, rows_updated=sum(hits.values()))
     return table.commit(base, change)
 
@@ -120,20 +120,22 @@ def merge(
     with staged(typed) as source:
         if newest_by is None:
             _require_unique(source, keys)
-        hits = table.read_with_files(base).join(source.select(*keys, "_deletes"), keys)
-        counts = hits.groupBy(FILE, "_deletes").count().collect()
-        files = {row[FILE] for row in counts}
-        stored = table.read_paths(base, files)
-        change = Change(
-            "MERGE",
-            detail or f"on {', '.join(keys)}",
-            replaced_files=files,
-            kept=_with_changes(stored, source, keys, update_columns) if files else None,
-            inserted=_unmatched(source, stored, keys) if insert else None,
-            rows_deleted=sum(row["count"] for row in counts if row["_deletes"]),
-            rows_updated=sum(row["count"] for row in counts if not row["_deletes"]),
-        )
-        return table.commit(base, change)
+        hits = table.read_with_parts(base).join(source.select(*keys, "_deletes"), keys)
+        with staged(hits.groupBy(PART, *keys, "_deletes").count()) as matched:
+            counts = matched.groupBy(PART, "_deletes").sum("count").collect()
+            parts = {part for part, _, _ in counts}
+            stored = table.read_parts(base, parts)
+            unmatched = source.where("NOT _deletes").join(matched, keys, "left_anti")
+            change = Change(
+                "MERGE",
+                detail or f"on {', '.join(keys)}",
+                replaced_parts=parts,
+                kept=_with_changes(stored, source, keys, update_columns) if parts else None,
+                inserted=unmatched.drop("_deletes") if insert else None,
+                rows_deleted=sum(count for _, deletes, count in counts if deletes),
+                rows_updated=sum(count for _, deletes, count in counts if not deletes),
+            )
+            return table.commit(base, change)
 
 
 @retried_on_conflict
@@ -154,12 +156,12 @@ def replace_matching(
     the rows taken out. ``within`` is a filter that every matching row is known to meet, and lets
     the search skip files. The source is read several times and should be stored.
 
-    The other rows of the affected files are written back, apart by ``regroup_by`` if that is given.
-    Grouped by day, rows that have settled drop out of the files that later changes keep hitting.
+    The other rows of the affected parts are written back, apart by ``regroup_by`` if that is given.
+    Grouped by day, rows that have settled drop out of the parts that later changes keep hitting.
     """
     base = table.version()
-    hits = _count_per_file(matching(table.read_with_files(base).where(within), source, on))
-    stored = table.read_paths(base, hits)
+    hits = _count_per_part(matching(table.read_with_parts(base).where(within), source, on))
+    stored = table.read_parts(base, hits)
     if not isinstance(replacement, DataFrame):
         replacement = replacement(matching(stored, source, on))
     kept = not_matching(stored, source, on) if hits else None
@@ -169,7 +171,7 @@ def replace_matching(
     change = Change(
         "MERGE",
         f"replace on {on}",
-        replaced_files=hits,
+        replaced_parts=hits,
         kept=kept,
         inserted=replacement,
         rows_deleted=sum(hits.values()),
@@ -183,14 +185,14 @@ def _replace_where(
     table: VersionedTable, operation: str, condition: str, rows: DataFrame | None
 ) -> Version:
     base = table.version()
-    hits = _count_per_file(table.read_with_files(base).where(condition))
-    kept = table.read_paths(base, hits).where(f"({condition}) IS NOT TRUE") if hits else None
+    hits = _count_per_part(table.read_with_parts(base).where(condition))
+    kept = table.read_parts(base, hits).where(f"({condition}) IS NOT TRUE") if hits else None
     change = Change(operation, condition, hits, kept, rows, rows_deleted=sum(hits.values()))
     return table.commit(base, change)
 
 
-def _count_per_file(rows: DataFrame) -> dict[str, int]:
-    return dict(rows.groupBy(FILE).count().collect())
+def _count_per_part(rows: DataFrame) -> dict[str, int]:
+    return dict(rows.groupBy(PART).count().collect())
 
 
 def _require_unique(source: DataFrame, keys: list[str]) -> None:
@@ -211,13 +213,3 @@ def _with_changes(
             for name in stored.columns
         )
     )
-
-
-def _unmatched(source: DataFrame, stored: DataFrame, keys: list[str]) -> DataFrame:
-    """The changes to insert.
-
-    Spark can split a hot key on the left of a semi join, but not on the right of an anti join. So
-    the stored rows are first reduced to the distinct keys that have a change.
-    """
-    matched = matching(stored.select(*keys), source, same_keys(keys)).distinct()
-    return source.where("NOT _deletes").drop("_deletes").join(matched, keys, "left_anti")

@@ -1,6 +1,7 @@
 """Looking back at the stored versions of a table, and comparing them."""
 
-from collections.abc import Sequence
+from collections import defaultdict
+from collections.abc import Collection, Iterable, Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame
@@ -8,7 +9,7 @@ from pyspark.sql import functions as F
 
 from gearhum.operators.matching import joined, matching, same_keys
 from gearhum.storage.scratch import materialized
-from gearhum.storage.versioned import FILE, VersionedTable
+from gearhum.storage.versioned import VersionedTable
 
 
 def version_before(table: VersionedTable, operation: str) -> int:
@@ -23,26 +24,50 @@ def version_before(table: VersionedTable, operation: str) -> int:
     return version_no - 1
 
 
-def read_all_versions(table: VersionedTable) -> DataFrame:
-    """The rows of every version, each with its ``version_no``."""
-    versions = (
-        table.read(number).withColumn("version_no", F.lit(number).cast("bigint"))
-        for number in range(table.version().version_no + 1)
+def read_versions(table: VersionedTable, version_nos: Iterable[int] | None = None) -> DataFrame:
+    """The rows of some versions, by default all, each with its ``version_no``.
+
+    A part is read once, however many of the versions share it.
+    """
+    if version_nos is None:
+        version_nos = range(table.version().version_no + 1)
+    versions, holders = {number: table.version(number) for number in version_nos}, defaultdict(list)
+    for number, version in versions.items():
+        for part_id in version.parts:
+            holders[part_id].append(number)
+    shared = defaultdict(list, {(number,): [] for number in sorted(versions)[-1:]})
+    for part_id, numbers in holders.items():
+        shared[tuple(numbers)].append(part_id)
+    scans = (
+        table.read_parts(versions[max(numbers)], parts).withColumn(
+            "version_no", F.expr(f"explode(array({', '.join(f'{n}L' for n in numbers)}))")
+        )
+        for numbers, parts in shared.items()
     )
-    return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), versions)
+    return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), scans)
+
+
+def expose_to_sql(table: VersionedTable, name: str, version_nos: Collection[int] = ()) -> None:
+    """Give this session the temporary views ``name_history`` and, as in ``gold_v3``, ``name_vN``.
+
+    ``name_versions`` holds the rows of all the given versions, each with its ``version_no``.
+    """
+    table.history().createOrReplaceTempView(f"{name}_history")
+    for number in version_nos:
+        table.read(number).createOrReplaceTempView(f"{name}_v{number}")
+    if version_nos:
+        read_versions(table, version_nos).createOrReplaceTempView(f"{name}_versions")
 
 
 def changed_keys(table: VersionedTable, old_no: int, new_no: int, keys: Sequence[str]) -> DataFrame:
     """The distinct keys whose rows differ between two versions.
 
-    Files that both versions share can't hold a difference and aren't read.
+    Parts that both versions share can't hold a difference and aren't read.
     """
     old, new = table.version(old_no), table.version(new_no)
-    listed = _count_copies(table.files(old).select(FILE), table.files(new).select(FILE))
-    files = listed.where("copies_before != copies_after").collect()
     copies = _count_copies(
-        table.read_paths(old, [file[FILE] for file in files if file.copies_before]),
-        table.read_paths(new, [file[FILE] for file in files if file.copies_after]),
+        table.read_parts(old, old.parts.keys() - new.parts),
+        table.read_parts(new, new.parts.keys() - old.parts),
     )
     return copies.where("copies_before != copies_after").select(*keys).distinct()
 

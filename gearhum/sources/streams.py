@@ -8,7 +8,7 @@ from gearhum.storage.paths import SharedPath, escape_glob
 # A backlog is worked off in batches of this size, so a failure repeats only a bounded amount.
 BATCH_BYTES = 256 * 1024**3
 # By default Spark passes over a file that is a week older than the newest one it has seen.
-_ANY_FILE_AGE = "36500d"
+ANY_FILE_AGE = "36500d"
 _LISTING_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 
 
@@ -27,7 +27,7 @@ def stream_file_paths(source: SharedPath, files_per_batch: int | None = None) ->
 
 
 def _reader(source: SharedPath, files_per_batch: int | None) -> DataStreamReader:
-    reader = source.spark.readStream.option("maxFileAge", _ANY_FILE_AGE)
+    reader = source.spark.readStream.option("maxFileAge", ANY_FILE_AGE)
     if files_per_batch is None:
         return reader.option("maxBytesPerTrigger", BATCH_BYTES)
     return reader.option("maxFilesPerTrigger", files_per_batch)

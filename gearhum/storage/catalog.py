@@ -1,41 +1,70 @@
 """Making a versioned table readable by name, from SQL and ``spark.table``."""
 
-from collections import defaultdict
+import zlib
+from collections.abc import Collection
 
-from gearhum.storage.history import Part, Version
+from gearhum.functions.names import quoted, string_sql
+from gearhum.storage.history import Version
 from gearhum.storage.paths import SharedPath
 
 
-def publish_view(name: str, data: SharedPath, version: Version) -> None:
-    """Point the catalog view ``name`` at the files of one version.
+class CatalogEntry:
+    """The view ``name``, over an external table that has the table's parts as its partitions.
 
-    Parts that were written before a column was added are read by a branch of their own, which
-    spares every query from merging the schemas of all files.
+    A commit adds its own partitions and redefines the view, so no stored file is listed. Dropping
+    an external table or partition leaves the files alone.
     """
-    parts_by_width = defaultdict(dict)
-    for part_id, part in version.parts.items():
-        parts_by_width[part.column_count][part_id] = part
-    branches = [
-        f"SELECT {_select_list(version, width)} FROM {_files(data, parts)}"
-        for width, parts in parts_by_width.items()
-    ] or [f"SELECT {_select_list(version, 0)} WHERE false"]
-    data.spark.sql(f"CREATE OR REPLACE VIEW {name} AS {' UNION ALL '.join(branches)}")
 
+    def __init__(self, name: str, data: SharedPath):
+        self._spark, self._data = data.spark, data
+        self._view, self._table = name, f"{name}__parts"
+        self._shown = Version()
 
-def _select_list(version: Version, stored_columns: int) -> str:
-    return ", ".join(
-        f"`{name}`" if position < stored_columns else f"CAST(NULL AS {kind}) AS `{name}`"
-        for position, (name, kind) in enumerate(version.columns.items())
-    )
+    def show(self, version: Version) -> None:
+        """Let the name stand for this version."""
+        if version.columns != self._shown.columns:
+            self._declare(version)
+            self._shown = Version()
+        if added := version.parts.keys() - self._shown.parts:
+            places = (f"{_partition(p)} LOCATION {string_sql(self._data / p)}" for p in added)
+            self._spark.sql(f"ALTER TABLE {self._table} ADD IF NOT EXISTS {' '.join(places)}")
+        self._spark.sql(
+            f"CREATE OR REPLACE VIEW {self._view} AS SELECT {', '.join(map(quoted, version.columns))}"
+            f" FROM {self._table} WHERE {_is_among(version.parts)}"
+        )
+        if replaced := self._shown.parts.keys() - version.parts:
+            partitions = ", ".join(map(_partition, replaced))
+            self._spark.sql(f"ALTER TABLE {self._table} DROP IF EXISTS {partitions}")
+        self._shown = version
 
+    def withdraw(self) -> None:
+        """Take the name out of the catalog."""
+        self._drop("VIEW", self._view, "VIEW")
+        self._drop("TABLE", self._table, "EXTERNAL")
+        self._shown = Version()
 
-def _files(data: SharedPath, parts: dict[str, Part]) -> str:
-    listed = ",".join(parts)
-    folders = listed if len(parts) == 1 else f"{{{listed}}}"
-    return f"parquet.`{data / folders}` WHERE {live_files_sql(parts)}"
+    def _declare(self, version: Version) -> None:
+        """Create the external table, unless it is there with this folder and these columns."""
+        catalog = self._spark.catalog
+        layout = f"layout {zlib.crc32(f'{self._data} {version.schema}'.encode()):08x}"
+        if catalog.tableExists(self._table) and catalog.getTable(self._table).description == layout:
+            return
+        self._drop("TABLE", self._table, "EXTERNAL")
+        self._spark.sql(
+            f"CREATE TABLE {self._table} ({version.schema}, _part string) USING parquet "
+            f"PARTITIONED BY (_part) LOCATION {string_sql(self._data)} COMMENT '{layout}'"
+        )
 
+    def _drop(self, keyword: str, name: str, own_type: str) -> None:
+        if self._spark.catalog.tableExists(name):
+            if self._spark.catalog.getTable(name).tableType != own_type:
+                raise ValueError(f"the name {name} is taken by another table")
+            self._spark.sql(f"DROP {keyword} {name}")
 
-def live_files_sql(parts: dict[str, Part]) -> str:
-    """The filter that leaves out replaced files. Spark applies it before it opens any file."""
-    names = ", ".join(f"'{name}'" for part in parts.values() for name in part.replaced_files)
-    return f"_metadata.file_name NOT IN ({names})" if names else "true"
+
+def _partition(part_id: str) -> str:
+    return f"PARTITION (_part = '{part_id}')"
+
+
+def _is_among(parts: Collection[str]) -> str:
+    return f"_part IN ({', '.join(map(string_sql, parts))})" if parts else "false"

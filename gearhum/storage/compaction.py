@@ -7,8 +7,14 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gearhum.storage.history import Version
-from gearhum.storage.versioned import FILE, Change, ConcurrentChangeError, VersionedTable
+from gearhum.storage.history import Part, Version
+from gearhum.storage.versioned import (
+    COMPACT,
+    Change,
+    ConcurrentChangeError,
+    VersionedTable,
+    file_name,
+)
 
 TARGET_FILE_BYTES = 256 * 1024**2
 MAX_SMALL_FILES = 128
@@ -28,11 +34,11 @@ def compact(table: VersionedTable, target_bytes: int = TARGET_FILE_BYTES) -> Com
     So the cost follows what was appended since the last compaction, and not the size of the table.
     """
     base = table.version()
-    sizes = _files_up_to(table, base, target_bytes // 2)
-    if len(sizes) == 1:
-        two_smallest = dict(table.files(base).orderBy("size_bytes").take(2))
-        sizes = two_smallest if sum(two_smallest.values()) <= target_bytes else sizes
-    return _merge_files(table, base, sizes, target_bytes)
+    small = _parts_of_small_files(base, target_bytes // 2)
+    if _file_count(small) == 1:
+        two_smallest = dict(sorted(base.parts.items(), key=lambda item: item[1].size_bytes)[:2])
+        small = two_smallest if _size(two_smallest) <= target_bytes else small
+    return _merge(table, base, small, target_bytes)
 
 
 def compact_if_due(table: VersionedTable, max_small_files: int = MAX_SMALL_FILES) -> None:
@@ -41,25 +47,22 @@ def compact_if_due(table: VersionedTable, max_small_files: int = MAX_SMALL_FILES
     If a correction commits in the meantime, the compaction yields; it is still due next time.
     """
     base = table.version()
-    tiny_files = sum(
-        part.live_file_count
-        for part in base.parts.values()
-        if part.size_bytes <= part.file_count * TINY_FILE_BYTES
-    )
-    if tiny_files > max_small_files:
+    tiny = _parts_of_small_files(base, TINY_FILE_BYTES)
+    if _file_count(tiny) > max_small_files:
         with suppress(ConcurrentChangeError):
-            _merge_files(table, base, _files_up_to(table, base, TINY_FILE_BYTES), TARGET_FILE_BYTES)
+            _merge(table, base, tiny, TARGET_FILE_BYTES)
 
 
 def file_report(table: VersionedTable, target_bytes: int = TARGET_FILE_BYTES) -> DataFrame:
     """One row per data file: its size, its rows, and whether compaction would take it."""
     version = table.version()
-    counts = table.read_with_files(version).groupBy(FILE).count()
+    path = F.col("_metadata.file_path") if version.parts else F.lit("")
+    counts = table.read(version).groupBy(file_name(path)).count()
     return (
         table.files(version)
-        .join(counts, FILE, "left")
+        .join(counts, "file_name", "left")
         .select(
-            F.col(FILE).alias("file_name"),
+            "file_name",
             "size_bytes",
             F.coalesce("count", F.lit(0)).alias("row_count"),
             (F.col("size_bytes") <= target_bytes / 2).alias("is_small"),
@@ -67,21 +70,33 @@ def file_report(table: VersionedTable, target_bytes: int = TARGET_FILE_BYTES) ->
     )
 
 
-def _files_up_to(table: VersionedTable, base: Version, max_bytes: int) -> dict[str, int]:
-    return dict(table.files(base).where(F.col("size_bytes") <= max_bytes).collect())
+def _parts_of_small_files(base: Version, max_mean_bytes: int) -> dict[str, Part]:
+    return {
+        part_id: part
+        for part_id, part in base.parts.items()
+        if part.size_bytes <= part.file_count * max_mean_bytes
+    }
+
+
+def _file_count(parts: dict[str, Part]) -> int:
+    return sum(part.file_count for part in parts.values())
+
+
+def _size(parts: dict[str, Part]) -> int:
+    return sum(part.size_bytes for part in parts.values())
 
 
-def _merge_files(
-    table: VersionedTable, base: Version, sizes: dict[str, int], target_bytes: int
+def _merge(
+    table: VersionedTable, base: Version, parts: dict[str, Part], target_bytes: int
 ) -> Compaction:
-    if len(sizes) < 2:
+    if _file_count(parts) < 2:
         return Compaction(base.file_count, base.file_count)
-    file_count = math.ceil(sum(sizes.values()) / target_bytes)
+    file_count = math.ceil(_size(parts) / target_bytes)
     change = Change(
-        "COMPACT",
-        f"{len(sizes)} files into {file_count}",
-        replaced_files=sizes,
-        kept=_partitioned(table.read_paths(base, sizes), file_count, table.sort_by),
+        COMPACT,
+        f"{_file_count(parts)} files into {file_count}",
+        replaced_parts=parts,
+        kept=_partitioned(table.read_parts(base, parts), file_count, table.sort_by),
     )
     return Compaction(base.file_count, table.commit(base, change).file_count)
 

@@ -1,9 +1,7 @@
 """The history of a table: one small JSON entry per version, naming its Parquet folders."""
 
 import json
-from collections import defaultdict
-from collections.abc import Iterable
-from dataclasses import asdict, dataclass, field, replace
+from dataclasses import asdict, dataclass, field
 
 from gearhum.storage.paths import SharedPath
 
@@ -18,16 +16,10 @@ _ENTRY_FILE = "{:012d}.json"
 
 @dataclass(frozen=True)
 class Part:
-    """A folder that one Spark write produced, less the files that later commits have replaced."""
+    """One of the few folders that a Spark write produces. It is only ever replaced as a whole."""
 
     file_count: int
     size_bytes: int
-    column_count: int
-    replaced_files: list[str] = field(default_factory=list)
-
-    @property
-    def live_file_count(self) -> int:
-        return self.file_count - len(self.replaced_files)
 
 
 @dataclass(frozen=True)
@@ -45,7 +37,7 @@ class Version:
     committed_by: str = ""
     columns: dict[str, str] = field(default_factory=dict)
     parts: dict[str, Part] = field(default_factory=dict)
-    new_part: str | None = None
+    new_parts: list[str] = field(default_factory=list)
     last_batches: dict[str, int] = field(default_factory=dict)
     last_change_no: int = -1
     created_no: int = 0
@@ -56,19 +48,7 @@ class Version:
 
     @property
     def file_count(self) -> int:
-        return sum(part.live_file_count for part in self.parts.values())
-
-    def parts_without(self, files: Iterable[str]) -> dict[str, Part]:
-        """The parts that remain once the given files, each ``part/name``, are replaced."""
-        names = defaultdict(list)
-        for file in files:
-            part_id, name = file.split("/")
-            names[part_id].append(name)
-        parts = {
-            part_id: replace(part, replaced_files=part.replaced_files + names[part_id])
-            for part_id, part in self.parts.items()
-        }
-        return {part_id: part for part_id, part in parts.items() if part.live_file_count}
+        return sum(part.file_count for part in self.parts.values())
 
 
 class History:

@@ -61,6 +61,11 @@ class SharedPath:
         """How many entries of this folder match the pattern."""
         return len(self._fs.globStatus((self / pattern)._path) or ())
 
+    def children(self, pattern: str) -> list["SharedPath"]:
+        """The entries of this folder that match the pattern."""
+        found = self._fs.globStatus((self / pattern)._path) or ()
+        return [self / status.getPath().getName() for status in found]
+
     def total_bytes(self) -> int:
         return self._fs.getContentSummary(self._path).getLength()
 

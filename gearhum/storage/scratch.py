@@ -1,6 +1,5 @@
 """Intermediate results on shared storage, where they outlive any executor."""
 
-import tempfile
 from collections.abc import Iterator
 from contextlib import contextmanager
 
@@ -12,16 +11,14 @@ SCRATCH_SETTING = "spark.checkpoint.dir"
 
 
 def scratch_root(spark: SparkSession) -> SharedPath:
-    """The shared folder that the cluster names. Only a local session can do without one."""
+    """The shared folder that the cluster names, or else one in the session's warehouse."""
     context = spark.sparkContext
-    in_use = context.getCheckpointDir()
-    location = spark.conf.get(SCRATCH_SETTING, None) or in_use
+    location = spark.conf.get(SCRATCH_SETTING, None) or context.getCheckpointDir()
     if location is None:
-        if not context.master.startswith("local"):
-            raise RuntimeError(f"set {SCRATCH_SETTING} to a folder that all executors share")
-        location = tempfile.mkdtemp(prefix="gearhum-")
-    if in_use is None:
-        context.setCheckpointDir(location)
+        location = TemporaryFolder(SharedPath(spark, spark.conf.get("spark.sql.warehouse.dir")))
+        location.keep_until_exit()
+    if context.getCheckpointDir() is None:
+        context.setCheckpointDir(str(location))
     return SharedPath(spark, location).qualified()
 
 

@@ -1,8 +1,8 @@
 """A Parquet table that can be corrected, and whose earlier versions stay readable.
 
-Every commit is an ordinary Spark write to a new folder, followed by one history entry that names
-the folders of the new version. Readers go by the history, so they never see half a write. No
-file is ever changed or removed, and a commit writes only the files whose rows it affects.
+Every commit is an ordinary partitioned Spark write, followed by one history entry that names the
+partitions, or parts, of the new version. Readers go by the history, so they never see half a
+write. No file is ever changed or removed, and a commit rewrites only the parts that it affects.
 """
 
 import threading
@@ -13,19 +13,24 @@ from datetime import UTC, datetime
 from functools import reduce
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from gearhum.sources.literals import as_struct, no_rows
-from gearhum.storage.catalog import live_files_sql, publish_view
+from gearhum.sources.streams import ANY_FILE_AGE
+from gearhum.storage.catalog import CatalogEntry
 from gearhum.storage.history import ENTRY_SCHEMA, History, Part, Version
 from gearhum.storage.paths import SharedPath
 
 APPEND = "APPEND"
+COMPACT = "COMPACT"
 CREATE = "CREATE"
-# The column in which ``read_with_files`` names each row's file.
-FILE = "_file"
+# However many tasks write, their files are dealt into at most this many parts.
+PARTS_PER_WRITE = 128
+# The column in which ``read_with_parts`` names each row's part.
+PART = "_part"
+_SLICE = "_slice"
 _IS_INSERTED = "_is_inserted"
 _PUBLISH_LOCK = threading.Lock()
 
@@ -47,11 +52,11 @@ class StreamBatch(NamedTuple):
 
 @dataclass(frozen=True)
 class Change:
-    """One commit: ``replaced_files`` give way to their ``kept`` rows and the ``inserted`` ones."""
+    """One commit: ``replaced_parts`` give way to their ``kept`` rows and the ``inserted`` ones."""
 
     operation: str
     detail: str = ""
-    replaced_files: Collection[str] = ()
+    replaced_parts: Collection[str] = ()
     kept: DataFrame | None = None
     inserted: DataFrame | None = None
     rows_deleted: int = 0
@@ -64,21 +69,32 @@ class VersionedTable:
     """The table in ``folder``.
 
     With a ``name``, a catalog view of that name follows the latest version. With ``sort_by``,
-    each file is sorted by those columns, so that a filter on them skips most of its pages. Writes
-    never shuffle; it is compaction that brings equal values into the same few files.
+    each file is sorted by those columns, so that a filter on them skips most of its pages. If the
+    table is ``clustered``, new rows are also shuffled by them. Equal values then share a few parts,
+    which are all that a change to those rows rewrites.
     """
 
-    def __init__(self, folder: SharedPath, name: str | None = None, sort_by: Sequence[str] = ()):
+    def __init__(
+        self,
+        folder: SharedPath,
+        name: str | None = None,
+        sort_by: Sequence[str] = (),
+        clustered: bool = False,
+    ):
         self.spark = folder.spark
         self.folder = folder
         self.name = name
         self.sort_by = tuple(sort_by)
+        self.clustered = clustered
         self._data = folder / "data"
         self._history = History(folder / "history")
+        self._catalog = CatalogEntry(name, self._data) if name else None
 
-    def side_table(self, name: str, sort_by: Sequence[str] = ()) -> "VersionedTable":
+    def side_table(
+        self, name: str, sort_by: Sequence[str] = (), clustered: bool = False
+    ) -> "VersionedTable":
         """A table in this table's folder, which is kept and discarded together with it."""
-        return VersionedTable(self.folder / name, sort_by=sort_by)
+        return VersionedTable(self.folder / name, sort_by=sort_by, clustered=clustered)
 
     def exists(self) -> bool:
         return self.version().version_no >= 0
@@ -94,40 +110,42 @@ class VersionedTable:
     def read(self, version: Version | int | None = None) -> DataFrame:
         """The rows of a version, by default the latest. Later commits don't affect the result."""
         version = self._resolve(version)
-        return self.read_paths(version, version.parts).where(live_files_sql(version.parts))
+        return self.read_parts(version, version.parts)
 
     def read_if_exists(self, schema: StructType | str) -> DataFrame:
         """The latest rows, or no rows of this schema if nothing has been committed yet."""
         return self.read() if self.exists() else no_rows(self.spark, schema)
 
-    def read_with_files(self, version: Version) -> DataFrame:
-        """Like :meth:`read`, with each row's file, as ``part/name``, in the column ``FILE``."""
+    def read_with_parts(self, version: Version) -> DataFrame:
+        """Like :meth:`read`, with each row's part in the column ``PART``."""
         path = F.col("_metadata.file_path") if version.parts else F.lit("")
-        return self.read(version).withColumn(FILE, F.substring_index(path, "/", -2))
+        return self.read(version).withColumn(PART, F.substring_index(file_name(path), "/", 2))
 
-    def read_paths(self, version: Version, paths: Collection[str]) -> DataFrame:
-        """The rows of some parts or files, with the columns of ``version``."""
-        if not paths:
+    def read_parts(self, version: Version, parts: Collection[str]) -> DataFrame:
+        """The rows of some parts, with the columns of ``version``."""
+        if not parts:
             return no_rows(self.spark, version.schema)
-        locations = [str(self._data / path) for path in paths]
-        return self.spark.read.schema(version.schema).parquet(*locations)
+        return self.spark.read.schema(version.schema).parquet(*self._locations(parts))
 
     def files(self, version: Version | int | None = None) -> DataFrame:
-        """The data files of a version, as ``FILE`` and ``size_bytes``, without opening them."""
+        """The ``file_name`` and ``size_bytes`` of a version's data files, without opening them."""
         version = self._resolve(version)
         if not version.parts:
-            return no_rows(self.spark, f"{FILE} string, size_bytes bigint")
-        folders = [str(self._data / part_id) for part_id in version.parts]
-        listing = self.spark.read.format("binaryFile").load(folders)
-        return listing.where(live_files_sql(version.parts)).select(
-            F.substring_index("path", "/", -2).alias(FILE), F.col("length").alias("size_bytes")
-        )
-
-    def stream_appended_parts(self) -> DataFrame:
-        """Stream the ``new_part`` of each append. Corrections and compactions don't show."""
-        entries = self.spark.readStream.schema("operation string, new_part string")
+            return no_rows(self.spark, "file_name string, size_bytes bigint")
+        listing = self.spark.read.format("binaryFile").load(self._locations(version.parts))
+        return listing.select(file_name("path"), F.col("length").alias("size_bytes"))
+
+    def stream_appends(self, commits_per_batch: int) -> DataFrame:
+        """Stream the ``new_parts`` of each append. Corrections and compactions don't show."""
+        entries = self.spark.readStream.schema("operation string, new_parts array<string>")
+        entries = entries.options(maxFilesPerTrigger=commits_per_batch, maxFileAge=ANY_FILE_AGE)
         appends = entries.json(str(self._history.folder)).where(F.col("operation") == APPEND)
-        return appends.select("new_part").dropna()
+        return appends.select("new_parts")
+
+    def read_appends(self, appends: DataFrame) -> DataFrame | None:
+        """The rows that one batch of :meth:`stream_appends` stands for, if there are any."""
+        parts = [part for (new_parts,) in appends.collect() for part in new_parts]
+        return self.read_parts(self.version(), parts) if parts else None
 
     def create(self, schema: StructType | str) -> Version:
         """Start afresh with no rows and this schema. Earlier versions stay readable.
@@ -163,7 +181,8 @@ class VersionedTable:
         """Write a change that was worked out from ``base`` and make it the next version.
 
         Appends never conflict: a correction counts as having come before the appends that
-        overtook it. Of two other changes from the same base, the later one is refused.
+        overtook it. A compaction gives way to any change of the same parts. Of two other changes
+        from the same base, the later one is refused.
         """
         if _includes(base, change.batch):
             return base
@@ -173,8 +192,7 @@ class VersionedTable:
         def apply_to(latest: Version) -> Version | None:
             if _includes(latest, change.batch):
                 return None
-            overtaken = change.operation != APPEND and latest.last_change_no > base.version_no
-            if overtaken or latest.columns not in (base.columns, columns):
+            if _is_overtaken(change, base, latest) or latest.columns not in (base.columns, columns):
                 raise ConcurrentChangeError(f"{self.folder} changed during {change.operation}")
             return replace(
                 latest,
@@ -185,8 +203,8 @@ class VersionedTable:
                 rows_updated=change.rows_updated,
                 row_count=latest.row_count + rows_inserted - change.rows_deleted,
                 columns=columns,
-                parts=latest.parts_without(change.replaced_files) | new_parts,
-                new_part=next(iter(new_parts), None),
+                parts=self._remaining_parts(base, latest, set(change.replaced_parts)) | new_parts,
+                new_parts=list(new_parts),
                 last_batches=latest.last_batches | dict([change.batch] if change.batch else []),
             )
 
@@ -194,13 +212,26 @@ class VersionedTable:
 
     def publish(self) -> None:
         """Bring the catalog in line with the table, if it has a name."""
-        if self.name is None:
+        if self._catalog is None:
             return
         with _PUBLISH_LOCK:
             if self.exists():
-                publish_view(self.name, self._data, self.version())
+                self._catalog.show(self.version())
             else:
-                self.spark.sql(f"DROP VIEW IF EXISTS {self.name}")
+                self._catalog.withdraw()
+
+    def _locations(self, parts: Collection[str]) -> list[str]:
+        return [str(self._data / part_id) for part_id in parts]
+
+    def _remaining_parts(self, base: Version, latest: Version, replaced: set) -> dict[str, Part]:
+        """The latest parts but the replaced ones. Compactions that took any of those are undone."""
+        parts = latest.parts
+        if not replaced <= parts.keys():
+            parts = dict(base.parts)
+            for entry in map(self.version, range(base.version_no + 1, latest.version_no + 1)):
+                if entry.operation == APPEND:
+                    parts |= {part_id: entry.parts[part_id] for part_id in entry.new_parts}
+        return {part_id: part for part_id, part in parts.items() if part_id not in replaced}
 
     def _resolve(self, version: Version | int | None) -> Version:
         version = version if isinstance(version, Version) else self.version(version)
@@ -209,30 +240,32 @@ class VersionedTable:
         return version
 
     def _write(self, change: Change, columns: dict[str, str]) -> tuple[dict[str, Part], int]:
-        """Write the change's rows as a new part; returns it and the number of inserted rows."""
+        """Write the change's rows as new parts; returns them and the number of inserted rows."""
+        inserted = change.inserted
+        if inserted is not None and self.clustered:
+            # Unlike repartition, rebalance splits a hot value over several tasks.
+            inserted = _aligned(inserted, columns).hint("rebalance", *self.sort_by)
         sides = [
             _aligned(rows, columns).withColumn(_IS_INSERTED, F.lit(is_inserted))
-            for rows, is_inserted in ((change.kept, False), (change.inserted, True))
+            for rows, is_inserted in ((change.kept, False), (inserted, True))
             if rows is not None
         ]
         if not sides:
             return {}, 0
         rows = reduce(DataFrame.union, sides)
-        if self.sort_by:
-            rows = rows.sortWithinPartitions(*self.sort_by)
+        rows = rows.withColumn(_SLICE, F.spark_partition_id() % PARTS_PER_WRITE)
+        rows = rows.sortWithinPartitions(_SLICE, *self.sort_by)
 
         # Observed in the writing stage, where a retried task counts only once.
         counts = Observation()
-        rows = rows.observe(
-            counts, F.count("*").alias("written"), F.count_if(_IS_INSERTED).alias("inserted")
-        )
+        rows = rows.observe(counts, F.count_if(_IS_INSERTED).alias("inserted"))
         folder = self._data / uuid.uuid4().hex
-        rows.drop(_IS_INSERTED).write.parquet(str(folder))
-        observed = counts.get
-        if not observed["written"]:
-            return {}, 0
-        part = Part(folder.count_files("part-*"), folder.total_bytes(), len(columns))
-        return {folder.name: part}, observed["inserted"]
+        rows.drop(_IS_INSERTED).write.partitionBy(_SLICE).parquet(str(folder))
+        parts = {
+            f"{folder.name}/{part.name}": Part(part.count_files("part-*"), part.total_bytes())
+            for part in folder.children(f"{_SLICE}=*")
+        }
+        return parts, counts.get["inserted"] if parts else 0
 
     def _switch_to(self, content: Version, operation: str, detail: str = "") -> Version:
         """Replace all rows of the table by those of ``content``."""
@@ -244,7 +277,7 @@ class VersionedTable:
                 rows_inserted=content.row_count,
                 rows_deleted=latest.row_count,
                 rows_updated=0,
-                new_part=None,
+                new_parts=[],
                 last_batches=latest.last_batches,
             )
         )
@@ -258,12 +291,13 @@ class VersionedTable:
                 return latest
             version_no = latest.version_no + 1
             now = datetime.now(UTC).isoformat(timespec="microseconds")
+            keeps_rows = entry.operation in (APPEND, COMPACT)
             entry = replace(
                 entry,
                 version_no=version_no,
                 committed_at=max(now, latest.committed_at),
                 committed_by=self.spark.sparkContext.sparkUser(),
-                last_change_no=latest.last_change_no if entry.operation == APPEND else version_no,
+                last_change_no=latest.last_change_no if keeps_rows else version_no,
                 created_no=version_no if entry.operation == CREATE else latest.created_no,
             )
             if self._history.add(entry):
@@ -271,6 +305,17 @@ class VersionedTable:
                 return entry
 
 
+def file_name(path: Column | str) -> Column:
+    """A data file's path within its table: its part, and its own name."""
+    return F.substring_index(path, "/", -3).alias("file_name")
+
+
+def _is_overtaken(change: Change, base: Version, latest: Version) -> bool:
+    if change.operation == COMPACT:
+        return not latest.parts.keys() >= set(change.replaced_parts)
+    return change.operation != APPEND and latest.last_change_no > base.version_no
+
+
 def _includes(version: Version, batch: StreamBatch | None) -> bool:
     return batch is not None and version.last_batches.get(batch.stream, -1) >= batch.batch_no
 

@@ -5,7 +5,7 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from gearhum.operators import table_changes
-from gearhum.operators.versions import diff_versions, version_before
+from gearhum.operators.versions import diff_versions, read_versions, version_before
 from gearhum.session import run_concurrently
 from gearhum.storage.compaction import compact, compact_if_due, file_report
 from gearhum.storage.versioned import (
@@ -116,8 +116,7 @@ def test_appends_at_the_same_time_all_arrive(spark, table):
 
 def test_a_change_survives_an_append_but_not_another_change(spark, table):
     base = table.version()
-    first_file = table.files(0).first()[0]
-    removal = Change("DELETE", replaced_files=[first_file], rows_deleted=2)
+    removal = Change("DELETE", replaced_parts=table.version(0).parts, rows_deleted=2)
     table.append(frame(spark, SCHEMA, [(5, "e")]))
     table.commit(base, removal)
     assert_same_rows(table.read(), [*ROWS[2:], (5, "e")])
@@ -125,6 +124,55 @@ def test_a_change_survives_an_append_but_not_another_change(spark, table):
         table.commit(base, removal)
 
 
+@pytest.mark.parametrize("max_small_files", [1, 100])
+def test_a_delete_wins_over_appends_and_compactions_that_overtake_it(
+    spark, table, monkeypatch, max_small_files
+):
+    def commit_late(base, change):
+        stream = VersionedTable(table.folder)
+        for key in (5, 6):
+            stream.append(frame(spark, SCHEMA, [(key, "new")]))
+            compact_if_due(stream, max_small_files)
+        return VersionedTable.commit(table, base, change)
+
+    monkeypatch.setattr(table, "commit", commit_late)
+    assert counts(table_changes.delete(table, "key = 1")) == (0, 2, 0, 5)
+    assert_same_rows(table.read(), [*ROWS[2:], (5, "new"), (6, "new")])
+
+
+def test_a_compaction_gives_way_to_a_change_of_its_parts(table, monkeypatch):
+    def commit_late(base, change):
+        table_changes.delete(VersionedTable(table.folder), "key = 1")
+        return VersionedTable.commit(table, base, change)
+
+    monkeypatch.setattr(table, "commit", commit_late)
+    compact_if_due(table, max_small_files=1)
+    assert table.version().operation == "DELETE"
+    assert_same_rows(table.read(), ROWS[2:])
+
+
+def test_no_entry_or_view_names_a_file_and_an_append_lists_none(spark, table):
+    named = VersionedTable(table.folder, "default.unlisted")
+    named.append(spark.range(0, 300, 1, 150).selectExpr("int(id) AS key", "'x' AS value"))
+    version = table_changes.delete(named, "key = 7")
+    assert len(version.parts) < version.file_count and "part-" not in repr(version)
+    assert "part-" not in spark.sql("SHOW CREATE TABLE default.unlisted").first()[0]
+
+    metrics = spark._jvm.org.apache.spark.metrics.source.HiveCatalogMetrics
+    listed = metrics.METRIC_FILES_DISCOVERED().getCount()
+    named.append(frame(spark, SCHEMA, [(5, "e")]))
+    assert metrics.METRIC_FILES_DISCOVERED().getCount() == listed
+    assert spark.table("default.unlisted").count() == 305
+
+
+def test_versions_that_share_a_part_read_it_once(table):
+    table_changes.delete(table, "key = 2")
+    versions = read_versions(table)
+    assert rows_of(versions.groupBy("version_no").count()) == [(0, 2), (1, 5), (2, 4)]
+    assert versions._jdf.queryExecution().optimizedPlan().collectLeaves().size() == 3
+    assert rows_of(read_versions(table, [0]).select("key", "version_no")) == [(1, 0)] * 2
+
+
 def test_columns_are_added_only_on_request_and_the_view_follows(spark, table):
     named = VersionedTable(table.folder, "default.widened")
     wider = frame(spark, "extra double, key int", [(0.5, 7)])
