@@ -14,7 +14,13 @@ from gearhum.learning.model import TreeEnsemble
 from gearhum.learning.registry import PRODUCTION, RegisteredModel
 from gearhum.learning.scoring import forecast, predicts_positive, tree_outputs
 from gearhum.learning.tracking import Run, RunLog
-from gearhum.learning.training import CANDIDATE_DEPTHS, DEFAULT_DEPTH, TrainingSet, best_depth
+from gearhum.learning.training import (
+    CANDIDATE_DEPTHS,
+    DEFAULT_DEPTH,
+    MAX_FIT_ROWS,
+    TrainingSet,
+    best_depth,
+)
 from gearhum.operators.sampling import split_groups, split_rows
 from gearhum.schemas import DAMAGED, FEATURES, READING_KEY
 from gearhum.session import run_concurrently, side_by_side
@@ -60,13 +66,19 @@ class Challenge(NamedTuple):
 
 
 def train_with_depth_search(
-    labelled: DataFrame, runs: RunLog, depths: Sequence[int] = CANDIDATE_DEPTHS
+    labelled: DataFrame,
+    runs: RunLog,
+    depths: Sequence[int] = CANDIDATE_DEPTHS,
+    max_fit_rows: int | None = MAX_FIT_ROWS,
 ) -> Experiment:
-    """Hold out a tenth of the rows, choose the depth and fit on the rest, and test the result."""
+    """Hold out a tenth of the rows, choose the depth and fit on the rest, and test the result.
+
+    Trees are fitted to at most ``max_fit_rows`` of the training rows, or with None to all.
+    """
     rows = _split(labelled)
     with runs.track() as run:
-        train = TrainingSet(rows.where(IS_TRAIN))
-        _fit_and_test(run, train, best_depth(train.cross_validate(depths)), rows.where(IS_TEST))
+        train = TrainingSet(rows.where(IS_TRAIN), max_fit_rows)
+        _fit_and_test(run, train, train.choose_depth(depths), rows.where(IS_TEST))
     return Experiment(run, rows)
 
 
@@ -154,9 +166,13 @@ def challenge(
     )
 
 
-def search_depths(labelled: DataFrame, depths: Sequence[int] = CANDIDATE_DEPTHS) -> DataFrame:
-    """The two-fold cross-validation score of each depth, on all usable rows."""
-    train = TrainingSet(usable_rows(labelled))
+def search_depths(
+    labelled: DataFrame,
+    depths: Sequence[int] = CANDIDATE_DEPTHS,
+    max_fit_rows: int | None = MAX_FIT_ROWS,
+) -> DataFrame:
+    """The two-fold cross-validation score of each depth, on up to ``max_fit_rows`` usable rows."""
+    train = TrainingSet(usable_rows(labelled), max_fit_rows)
     scores = train.cross_validate(depths)
     return literal_rows(
         labelled.sparkSession,
@@ -205,7 +221,9 @@ def _examples(labelled: DataFrame) -> DataFrame:
 
 
 def _split(labelled: DataFrame) -> DataFrame:
-    return checkpointed(split_rows(_examples(labelled)))
+    """The usable rows with their side. If so few that none would train, they all do."""
+    rows = split_rows(_examples(labelled))
+    return rows.withColumn("split_name", F.lit("train")) if rows.where(IS_TRAIN).isEmpty() else rows
 
 
 def _train(runs: RunLog, train_rows: DataFrame, test_rows: DataFrame) -> Run:

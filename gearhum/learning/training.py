@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from gearhum.learning.features import FeatureScaler, feature_deviations
 from gearhum.learning.model import Node, Tree, TreeEnsemble
-from gearhum.operators.sampling import DRAW, FOLD_COUNT, SEED, fold_no, with_draw
+from gearhum.operators.sampling import DRAW, FOLD_COUNT, SEED, lowest_draws, with_draw
 from gearhum.schemas import DAMAGED, FEATURES, HEALTHY
 from gearhum.session import run_concurrently
 from gearhum.storage.scratch import checkpointed
@@ -24,12 +24,11 @@ from gearhum.storage.scratch import checkpointed
 TREE_COUNT = 5
 DEFAULT_DEPTH = 5
 CANDIDATE_DEPTHS = (3, 4, 5, 10, 15, 25, 30)
-# A leaf holds at least this share of the rows. That keeps a tree to a thousand leaves on any
-# amount of data, where depth 30 alone would let it grow with the table.
-MIN_LEAF_SHARE = 0.001
+# An unrestricted deep tree grows with the rows that it is fitted to. So the depth search fits on
+# at most this many, drawn at random; everything else covers all rows.
+MAX_FIT_ROWS = 10_000
 
-_MIN_PARTITION_ROWS = 25_000
-_MAX_PARTITION_ROWS = 2_000_000
+_PARTITION_ROWS = 25_000
 _QUEUED_TASKS_PER_CORE = 16
 
 _NODE_LINE = re.compile(r"If \(feature (\d+) <= (\S+)\)|Predict: (\S+)")
@@ -56,19 +55,18 @@ def best_depth(scores: Sequence[DepthScore]) -> int:
 
 
 def classifier(max_depth: int, tree_count: int = TREE_COUNT) -> GBTClassifier:
-    return GBTClassifier(
-        maxDepth=max_depth, maxIter=tree_count, minWeightFractionPerNode=MIN_LEAF_SHARE, seed=SEED
-    )
+    return GBTClassifier(maxDepth=max_depth, maxIter=tree_count, seed=SEED)
 
 
 class TrainingSet:
     """Usable rows, scaled, labelled and kept on shared storage for any number of fits.
 
-    Label 0 is the commoner status. Partitions and their order follow from each row's draw, so the
-    same rows give the same model whatever files they come from, and on whatever cluster.
+    Label 0 is the commoner status. Counts, labels and scales come from all rows, and the examples
+    to fit are all rows too, or the ``max_fit_rows`` with the lowest draw. Partitions and their
+    order follow from the draw, so the same input gives the same model on any cluster.
     """
 
-    def __init__(self, rows: DataFrame):
+    def __init__(self, rows: DataFrame, max_fit_rows: int | None = None):
         is_damaged = F.col("status") == DAMAGED
         summary = rows.agg(F.count("*"), F.count_if(is_damaged), feature_deviations()).first()
         self.row_count, self.damaged_count, deviations = summary
@@ -79,33 +77,43 @@ class TrainingSet:
         self.scaler = FeatureScaler(tuple(deviation or 1.0 for deviation in deviations))
 
         drawn = rows if DRAW in rows.columns else with_draw(rows.select(*FEATURES, "status"))
+        self.fit_count = min(self.row_count, max_fit_rows or self.row_count)
+        if self.fit_count < self.row_count:
+            drawn = lowest_draws(drawn, F.col(DRAW), self.fit_count, self.row_count)
+        self._partition_count = math.ceil(self.fit_count / _PARTITION_ROWS)
         label = (F.col("status") == self.label_names[1]).cast("double").alias("label")
         arranged = (
             self.scaler.transform(drawn.select(*FEATURES, label, DRAW))
-            .repartition(_partition_count(self.row_count), DRAW)
+            .repartition(self._partition_count, DRAW)
             .sortWithinPartitions(DRAW)
         )
         assembled = VectorAssembler(inputCols=FEATURES, outputCol="features").transform(arranged)
+        # The rows take turns in their random order, so no fold stays empty.
+        fold_no = (F.monotonically_increasing_id() % FOLD_COUNT).alias("fold_no")
         # Without the checkpoint, every task of every tree level would carry the plan up to here.
-        self.examples = checkpointed(
-            assembled.select("features", "label", fold_no().alias("fold_no"))
-        )
+        self.examples = checkpointed(assembled.select("features", "label", fold_no))
 
     def fit(self, max_depth: int = DEFAULT_DEPTH, tree_count: int = TREE_COUNT) -> TreeEnsemble:
-        """Fit trees to all rows."""
+        """Fit trees to all examples."""
         fitted = classifier(max_depth, tree_count).fit(self.examples)
         pairs = zip(fitted.treeWeights, fitted.trees, strict=True)
         trees = tuple(Tree(weight, _nodes_of(tree)) for weight, tree in pairs)
         return TreeEnsemble(self.label_names, self.scaler.divisors, trees)
 
+    def choose_depth(self, depths: Sequence[int] = CANDIDATE_DEPTHS) -> int:
+        """The depth that does best in cross-validation; for a single row, the smallest."""
+        if len(depths) == 1 or self.fit_count < FOLD_COUNT:
+            return min(depths)
+        return best_depth(self.cross_validate(depths))
+
     def cross_validate(self, depths: Sequence[int] = CANDIDATE_DEPTHS) -> list[DepthScore]:
         """Score each depth on each fold, with trees that were fitted to the other rows.
 
         Spark's ``CrossValidator`` would take the folds in turn, and reports only their mean. Here
         as many fits run at once as keep the cores busy, and no more, since each caches its rows.
         """
-        if any(self.examples.where(f"fold_no = {fold}").isEmpty() for fold in range(FOLD_COUNT)):
-            raise TooFewRowsError(f"{self.row_count} usable rows leave a fold empty")
+        if self.fit_count < FOLD_COUNT:
+            raise TooFewRowsError("a single row can't be cross-validated")
 
         def held_out_f1(trial: tuple[int, int]) -> float:
             max_depth, fold = trial
@@ -117,7 +125,7 @@ class TrainingSet:
         trials = list(product(sorted(depths, reverse=True), range(FOLD_COUNT)))
         spark = self.examples.sparkSession
         task_slots = _QUEUED_TASKS_PER_CORE * spark.sparkContext.defaultParallelism
-        at_once = max(FOLD_COUNT, task_slots // _partition_count(self.row_count))
+        at_once = max(FOLD_COUNT, task_slots // self._partition_count)
         results = run_concurrently(spark, held_out_f1, trials, at_once)
         f1 = dict(zip(trials, results, strict=True))
         return [
@@ -126,12 +134,6 @@ class TrainingSet:
         ]
 
 
-def _partition_count(row_count: int) -> int:
-    """Partitions grow along with their number, since every tree level pays for each of them."""
-    balanced = math.sqrt(row_count / _MIN_PARTITION_ROWS)
-    return math.ceil(max(balanced, row_count / _MAX_PARTITION_ROWS))
-
-
 def _nodes_of(tree: DecisionTreeRegressionModel) -> tuple[Node, ...]:
     """Read a fitted tree from its description, which lists each node before its subtrees."""
     lines = iter(_NODE_LINE.findall(tree.toDebugString))

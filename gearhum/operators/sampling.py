@@ -1,11 +1,12 @@
-"""Random samples and splits that depend on the rows alone.
+"""Random samples and splits that come out the same in every run.
 
 Spark's ``rand`` and ``randomSplit`` depend on how rows are spread over partitions, which changes
-when a table is compacted or a lost stage is run again. A seeded hash of the row doesn't.
+with the cluster or when a lost stage is run again. A seeded hash of the row doesn't.
 """
 
 from collections.abc import Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -18,23 +19,40 @@ SAMPLE_ROWS = 1000
 DRAW = "draw"
 _COPIES_PER_TASK_ROW = 100_000
 _DRAW_STEPS = 1 << 30
-# One task picks the sample from the candidates of all others, so their number needs a bound.
-_MAX_SAMPLING_TASKS = 10_000
 
 
 def repeatable_sample(rows: DataFrame, size: int = SAMPLE_ROWS, seed: int = SEED) -> DataFrame:
-    """The ``size`` rows with the lowest hash. Each task passes on no more than that many."""
-    bounded = rows.coalesce(_MAX_SAMPLING_TASKS)
-    return bounded.orderBy(_hash(rows.columns, seed), *rows.columns).limit(size)
+    """The ``size`` rows with the lowest hash, whatever their order or files."""
+    return lowest_draws(rows, _hash(rows.columns, seed), size, rows.count())
+
+
+def lowest_draws(rows: DataFrame, draw: Column, size: int, row_count: int) -> DataFrame:
+    """The ``size`` rows with the lowest 64-bit ``draw``.
+
+    Only those under a threshold are sorted. It lets about twice as many pass as are wanted, and is
+    raised if that turns out too few.
+    """
+    share = (2 * size + 100) / max(row_count, 1)
+    while share < 1:
+        candidates = rows.where(draw <= int((share - 0.5) * 2**64))
+        if candidates.count() >= size:
+            return candidates.orderBy(draw, *rows.columns).limit(size)
+        share *= 4
+    return rows.orderBy(draw, *rows.columns).limit(size)
 
 
 def with_draw(rows: DataFrame, seed: int = SEED) -> DataFrame:
     """Give each row a random number in ``DRAW``. Copies of a row draw independently.
 
-    Otherwise a row that was sent a million times would land on one side of every split.
+    Otherwise a row that was sent a million times would land on one side of every split. Copies
+    are told apart by their place in their Parquet file. Only rows that have none need a shuffle.
     """
-    numbered = _with_copy_numbers(rows)
-    return numbered.select(*rows.columns, _hash(numbered.columns, seed).alias(DRAW))
+    try:
+        place = rows.metadataColumn("_metadata")["row_index"]
+    except AnalysisException:
+        numbered = _with_copy_numbers(rows)
+        return numbered.select(*rows.columns, _hash(numbered.columns, seed).alias(DRAW))
+    return rows.select("*", _hash([*rows.columns, place], seed).alias(DRAW))
 
 
 def split_name(draw: Column | str = DRAW, test_share: float = TEST_SHARE) -> Column:
@@ -60,7 +78,7 @@ def split_groups(
     return rows.withColumn("split_name", split_name(_hash(by, seed), test_share))
 
 
-def _hash(columns: Sequence[str], seed: int) -> Column:
+def _hash(columns: Sequence[Column | str], seed: int) -> Column:
     return F.xxhash64(F.lit(seed), *columns)
 
 

@@ -8,13 +8,13 @@ from pyspark.sql import functions as F
 from gearhum.learning import experiments
 from gearhum.learning.features import usable_rows
 from gearhum.learning.registry import PRODUCTION
-from gearhum.learning.scoring import score
+from gearhum.learning.scoring import register_sql_function, score
 from gearhum.learning.training import DepthScore, TrainingSet, best_depth, classifier
 from gearhum.operators import table_changes
 from gearhum.operators.sampling import split_rows
-from gearhum.schemas import DAMAGED, HEALTHY
+from gearhum.schemas import DAMAGED, HEALTHY, LABELLED_SCHEMA
 from gearhum.workspace import Workspace
-from tests.building import at, labelled, stump
+from tests.building import at, frame, labelled, stump
 from tests.by_hand import auroc_of
 from tests.comparing import assert_same_rows, rows_of
 
@@ -77,6 +77,30 @@ def test_a_run_logs_what_its_saved_model_does_on_the_test_rows(rows, runs):
     assert saved.scales[0] == pytest.approx(train_deviation)
 
 
+def test_deep_trees_may_give_every_row_a_leaf_and_still_score_from_sql(spark):
+    status = F.expr("IF(hash(an3, an4) > 0, 'healthy', 'damaged')")
+    noise = usable_rows(labelled(spark, 2500)).withColumn("status", status)
+    register_sql_function(spark, TrainingSet(noise).fit(30, 1), "memorised")
+    scored = noise.selectExpr("status", "memorised_row(to_variant_object(struct(*))) AS label")
+    counts = sorted(row["count"] for row in scored.groupBy("status", "label").count().collect())
+    assert sum(counts[:-2]) < 0.02 * 2500
+
+
+def test_only_the_fit_is_bounded_and_counts_and_scales_cover_all_rows(rows):
+    whole, bounded = TrainingSet(usable_rows(rows)), TrainingSet(usable_rows(rows), max_fit_rows=50)
+    assert rows_of(bounded.examples.groupBy("fold_no").count()) == [(0, 25), (1, 25)]
+    assert (bounded.row_count, bounded.scaler) == (603, whole.scaler)
+
+
+def test_two_usable_rows_are_enough_for_a_search_and_a_run(spark, runs):
+    pair = [(1, at(0), *[n] * 9, status) for n, status in enumerate((HEALTHY, DAMAGED))]
+    rows = frame(spark, LABELLED_SCHEMA, pair)
+    assert experiments.search_depths(rows, depths=(1, 2)).count() == 2
+    run, split = experiments.train_with_depth_search(rows, runs, depths=(1, 2))
+    assert score(split, run.model).where("prediction IS NOT NULL").count() == 2
+    assert TrainingSet(rows.limit(1)).choose_depth((4, 3)) == 3
+
+
 def test_folds_reward_a_signal_and_not_memorised_noise(rows):
     noise = rows.withColumn("status", F.expr("IF(hash(reading_ts) > 0, 'healthy', 'damaged')"))
     assert experiments.search_depths(rows, depths=[2]).first().mean_f1 > 0.85
