@@ -6,13 +6,15 @@ from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, NumericType, StringType, TimestampType
+from pyspark.sql.types import DataType, DoubleType, NumericType, StringType, TimestampType
 
 from gearhum.functions.names import quoted
 from gearhum.functions.numbers import finite
-from gearhum.operators.quantiles import describe_values
+from gearhum.operators.ordering import running
+from gearhum.operators.quantiles import interpolated
 from gearhum.operators.sketches import sketch_values
 from gearhum.sources.literals import literal_rows, no_rows
+from gearhum.storage.scratch import materialized
 
 PROFILE_SCHEMA = (
     "column_name string, row_count bigint, missing_count bigint, distinct_count bigint, "
@@ -25,22 +27,23 @@ PROFILE_SCHEMA = (
 def profile_table(table: DataFrame) -> DataFrame:
     """Exact statistics of every column. Null, NaN and infinite values count as missing.
 
-    Figures that don't apply to a column's type are null.
+    Figures that don't apply to a column's type are null. Each column is read once, and all its
+    figures follow from how often each value occurs.
     """
     names_by_type = defaultdict(list)
     for field in table.schema:
         names_by_type[field.dataType].append(field.name)
-    profile = reduce(
+    counts = {kind: _count_values(table, names, kind) for kind, names in names_by_type.items()}
+    numeric = [kind for kind in counts if isinstance(kind, NumericType)]
+    if numeric:
+        as_double = F.col("value").cast("double")
+        numbers = (counts.pop(kind).withColumn("value", as_double) for kind in numeric)
+        counts[DoubleType()] = _ranked(materialized(reduce(DataFrame.union, numbers)))
+    return reduce(
         lambda left, right: left.unionByName(right, allowMissingColumns=True),
-        (_count_values(table, names, kind) for kind, names in names_by_type.items()),
+        (_figures(values, kind) for kind, values in counts.items()),
+        no_rows(table.sparkSession, PROFILE_SCHEMA),
     )
-    if _numeric_columns(table):
-        values = _numeric_cells(table).where("value IS NOT NULL")
-        described = describe_values(values, ["column_name"], {"median_value": 0.5})
-        # One row per column.
-        profile = profile.join(F.broadcast(described.drop("value_count")), "column_name", "left")
-    layout = no_rows(table.sparkSession, PROFILE_SCHEMA)
-    return layout.unionByName(profile, allowMissingColumns=True)
 
 
 def sketch_numeric_columns(table: DataFrame) -> DataFrame:
@@ -74,7 +77,7 @@ def _numeric_columns(table: DataFrame) -> list[str]:
 
 
 def _count_values(table: DataFrame, names: Sequence[str], kind: DataType) -> DataFrame:
-    """The figures that follow from how often each value occurs, for columns of one type."""
+    """The ``copies`` of each ``value`` in some columns of one type."""
     cells = table.unpivot([], list(map(quoted, names)), "column_name", "value")
     if isinstance(kind, NumericType):
         cells = cells.withColumn("value", finite("value"))
@@ -85,21 +88,40 @@ def _count_values(table: DataFrame, names: Sequence[str], kind: DataType) -> Dat
         ({"column_name": name, "copies": 0} for name in names),
         "column_name string, copies bigint",
     )
-    return (
-        counts.unionByName(nothing, allowMissingColumns=True)
-        .groupBy("column_name")
-        .agg(
-            F.expr("sum(copies) AS row_count"),
-            F.expr("sum(IF(value IS NULL, copies, 0)) AS missing_count"),
-            F.expr("count(value) AS distinct_count"),
-            *_figures_for(kind),
-        )
+    return counts.unionByName(nothing, allowMissingColumns=True)
+
+
+def _ranked(counts: DataFrame) -> DataFrame:
+    """Add to each counted number its rank, and the count and mean of its column."""
+    present = F.expr("IF(value IS NULL, 0, copies)")
+    one_per_column = counts.groupBy("column_name").agg(
+        F.sum(present).alias("value_count"),
+        F.try_divide(F.expr("sum(value * copies)"), F.sum(present)).alias("mean"),
+    )
+    ranked = running(counts, ["value"], ["column_name"], sums={"values_so_far": present})
+    return ranked.join(F.broadcast(one_per_column), "column_name")
+
+
+def _figures(counts: DataFrame, kind: DataType) -> DataFrame:
+    return counts.groupBy("column_name").agg(
+        F.expr("sum(copies) AS row_count"),
+        F.expr("sum(IF(value IS NULL, copies, 0)) AS missing_count"),
+        F.expr("count(value) AS distinct_count"),
+        *_figures_for(kind),
     )
 
 
 def _figures_for(kind: DataType) -> list[Column]:
     if isinstance(kind, NumericType):
-        return [F.expr("sum(IF(value = 0, copies, 0)) AS zero_count")]
+        squares = "sum(pow(value - mean, 2) * copies)"
+        return [
+            F.expr("sum(IF(value = 0, copies, 0)) AS zero_count"),
+            F.min("value").alias("min_value"),
+            F.max("value").alias("max_value"),
+            F.max("mean").alias("mean_value"),
+            F.expr(f"sqrt(try_divide({squares}, max(value_count) - 1)) AS stddev_value"),
+            interpolated(0.5).alias("median_value"),
+        ]
     if isinstance(kind, TimestampType):
         return [F.min("value").alias("first_ts"), F.max("value").alias("last_ts")]
     if isinstance(kind, StringType):

@@ -2,7 +2,8 @@
 
 Spark's ``percentile`` gathers all distinct values of a group in one place. Here a sketch first
 brackets each quantile. Values outside the brackets are then moved onto the bracket edges, which
-keeps the order and leaves few distinct values to count, shuffle and rank.
+keeps the order and leaves few distinct values to count, shuffle and rank. Should a quantile fall on
+a moved value, the sketch has missed it, and the brackets are widened.
 """
 
 from collections.abc import Mapping, Sequence
@@ -23,15 +24,28 @@ _MOMENTS = ("value_count", "min_value", "max_value", "mean_value", "stddev_value
 
 
 def describe_values(
-    values: DataFrame, by: Sequence[str], quantiles: Mapping[str, float]
+    values: DataFrame,
+    by: Sequence[str],
+    quantiles: Mapping[str, float],
+    rank_margin: float = MAX_RANK_ERROR,
 ) -> DataFrame:
     """Count, range, mean, sample deviation and exact quantiles of the finite column ``value``.
 
     ``quantiles`` maps column names to fractions. A quantile that falls between two values is
-    interpolated linearly.
+    interpolated linearly. The first brackets reach ``rank_margin`` to either side.
     """
+    while True:
+        described = materialized(_describe(values, by, quantiles, rank_margin))
+        if described.where("is_missed").isEmpty():
+            return described.drop("is_missed")
+        rank_margin *= 8
+
+
+def _describe(
+    values: DataFrame, by: Sequence[str], quantiles: Mapping[str, float], rank_margin: float
+) -> DataFrame:
     edges = [
-        min(max(fraction + side * MAX_RANK_ERROR, 0.0), 1.0)
+        min(max(fraction + side * rank_margin, 0.0), 1.0)
         for fraction in sorted(quantiles.values())
         for side in (-1, 1)
     ]
@@ -39,14 +53,18 @@ def describe_values(
         sketch_values(values, by, edges).selectExpr(*by, *_MOMENTS, "quantiles AS edges")
     )
     group = [f"target.{name}" for name in by]
-    moved = _moved_into_brackets(len(quantiles)).alias("value")
-    counted = joined(values, sketches, same_keys(by)).groupBy(*group, moved).count()
-    ranked = running(counted, ["value"], partition_by=by, sums={"values_so_far": "count"})
-    return (
-        joined(ranked, sketches, same_keys(by))
-        .groupBy(*group, *_MOMENTS)
-        .agg(*(_interpolated(fraction).alias(name) for name, fraction in quantiles.items()))
+    moved = _moved_into_brackets(len(quantiles)) if rank_margin < 1 else F.col("value")
+    side = F.signum(F.col("value") - moved).alias("side")
+    cells = joined(values, sketches, same_keys(by)).groupBy(*group, moved.alias("value"), side)
+    ranked = running(cells.count(), ["value", "side"], by, sums={"values_so_far": "count"})
+    figures = [interpolated(fraction).alias(name) for name, fraction in quantiles.items()]
+    is_needed = " OR ".join(
+        f"(values_so_far > floor({at}) AND values_so_far - count <= ceil({at}))"
+        for at in map(_position_sql, quantiles.values())
     )
+    is_missed = F.expr(f"any(side != 0 AND ({is_needed})) AS is_missed")
+    groups = joined(ranked, sketches, same_keys(by)).groupBy(*group, *_MOMENTS)
+    return groups.agg(*figures, is_missed)
 
 
 def _moved_into_brackets(bracket_count: int) -> Column:
@@ -60,8 +78,13 @@ def _moved_into_brackets(bracket_count: int) -> Column:
     )
 
 
-def _interpolated(fraction: float) -> Column:
-    position = f"({double_sql(fraction)} * (value_count - 1))"
+def _position_sql(fraction: float) -> str:
+    return f"({double_sql(fraction)} * (value_count - 1))"
+
+
+def interpolated(fraction: float) -> Column:
+    """A quantile, as an aggregate of rows with ``value``, ``values_so_far`` and ``value_count``."""
+    position = _position_sql(fraction)
     below = f"min(IF(values_so_far > floor({position}), value, NULL))"
     above = f"min(IF(values_so_far > ceil({position}), value, NULL))"
-    return F.expr(f"{below} + ({above} - {below}) * ({position} - floor({position}))")
+    return F.expr(f"{below} + ({above} - {below}) * max({position} - floor({position}))")

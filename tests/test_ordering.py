@@ -49,6 +49,8 @@ def test_quantiles_are_exact_in_large_tied_and_tiny_groups(spark, as_if_large):
     ]
     described = describe_values(values, ["name"], fractions)
     assert_same_rows(described.select("name", *fractions), expected)
+    too_narrow_at_first = describe_values(values, ["name"], fractions, rank_margin=1e-5)
+    assert_same_rows(too_narrow_at_first.select("name", *fractions), expected)
 
 
 def test_merging_sketches_in_two_steps_keeps_the_moments_exact(spark):
