@@ -8,24 +8,27 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gearhum.jobs.ingestion import follow_ingestion, run_ingestion
-from gearhum.jobs.learning import run_learning
-from gearhum.jobs.monitoring import ROLLUPS, run_alerts, run_rollup
-from gearhum.learning.registry import STAGES
+from gearhum.jobs.ingestion import Upkeep, follow_ingestion, run_ingestion
+from gearhum.jobs.learning import checking_loader, run_learning
+from gearhum.jobs.monitoring import ROLLUPS, run_alerts, run_periods, run_rollup
+from gearhum.learning.registry import DEFAULT_MODEL, STAGES
 from gearhum.learning.tracking import describe_versions
-from gearhum.learning.training import CANDIDATE_DEPTHS
+from gearhum.learning.training import CANDIDATE_DEPTHS, MAX_FIT_ROWS
 from gearhum.operators import corrections, table_changes
 from gearhum.plans.catalog import all_plans
-from gearhum.schemas import CORRECTION_SCHEMA
+from gearhum.schemas import CORRECTION_SCHEMA, STATUS_UPDATE_SCHEMA
 from gearhum.session import build_session
 from gearhum.sources.records import stream_records
-from gearhum.storage.compaction import TARGET_FILE_BYTES, compact, file_report
+from gearhum.sources.streams import stream_rows
+from gearhum.storage.compaction import MAX_SMALL_FILES, TARGET_FILE_BYTES, compact, file_report
 from gearhum.storage.history import Version
 from gearhum.storage.paths import SharedPath
 from gearhum.storage.versioned import VersionedTable
+from gearhum.streaming.control import drain
+from gearhum.streaming.file_loads import LABELLED_INTERVAL
 from gearhum.workspace import Workspace
 
-_VERSIONED_TABLES = ("gold", "labelled", "status")
+_VERSIONED_TABLES = ("bronze", "silver", "gold", "labelled", "status", "quarantine", "rescued")
 _MEGABYTE = 1024**2
 
 
@@ -54,9 +57,13 @@ def _parser() -> ArgumentParser:
     table.add_argument("table", choices=_VERSIONED_TABLES)
     where = ArgumentParser(add_help=False)
     where.add_argument("--where", default=table_changes.ALL_ROWS, help="a SQL condition")
-    stream = ArgumentParser(add_help=False, parents=[workspace])
+    following = ArgumentParser(add_help=False, parents=[workspace])
+    following.add_argument("--follow", action="store_true", help="keep watching for new files")
+    stream = ArgumentParser(add_help=False, parents=[following])
     stream.add_argument("records", help="a Parquet file of raw records, or a folder of them")
-    stream.add_argument("--follow", action="store_true", help="keep watching for new files")
+    stream.add_argument("--files-per-batch", type=int, help="by default, batches go by size")
+    model = ArgumentParser(add_help=False)
+    model.add_argument("--model", default=DEFAULT_MODEL, help="the name in the model registry")
     result = ArgumentParser(add_help=False)
     result.add_argument("--rows", type=int, default=20, help="how many rows to print")
     result.add_argument("--output", help="write all rows to this new folder instead, as Parquet")
@@ -64,19 +71,27 @@ def _parser() -> ArgumentParser:
     command("reset", _reset, workspace)
     ingest = command("ingest", _ingest, stream)
     ingest.add_argument("status_files", help="a Parquet file of statuses, or a folder of them")
-    learn = command("learn", _learn, workspace)
+    ingest.add_argument("--reports", help="inspection reports to merge into the status table")
+    ingest.add_argument("--corrections", help="corrections to merge into gold")
+    ingest.add_argument("--max-small-files", type=int, default=MAX_SMALL_FILES)
+    load = command("load", _load, following, model, result)
+    load.add_argument("labelled_files", help="a folder of labelled Parquet files")
+    load.add_argument("--interval", default=LABELLED_INTERVAL, help="how often --follow looks")
+    learn = command("learn", _learn, workspace, model)
     learn.add_argument("labelled_files", help="a folder of labelled Parquet files")
     learn.add_argument("--depths", type=int, nargs="+", default=CANDIDATE_DEPTHS)
     learn.add_argument("--trial-rows", type=int, help="learn from a sample of this size")
+    learn.add_argument("--max-fit-rows", type=int, default=MAX_FIT_ROWS, help="0 fits all rows")
     command("runs", _runs, workspace, result)
-    command("models", _models, workspace, result)
-    stage = command("stage", _stage, workspace)
+    command("models", _models, workspace, model, result)
+    stage = command("stage", _stage, workspace, model)
     stage.add_argument("version", type=int)
     stage.add_argument("stage", choices=STAGES)
     command("rollup", _rollup, stream, result).add_argument("name", choices=ROLLUPS)
     command("alerts", _alerts, stream, result)
+    command("periods", _periods, following, result).add_argument("reports")
 
-    command("sql", _sql, workspace, result).add_argument("statement")
+    command("sql", _sql, workspace, model, result).add_argument("statement")
     command("show", _show, table, where, result).add_argument("--version", type=int)
     command("history", _history, table, result)
     command("files", _files, table, result)
@@ -100,24 +115,44 @@ def _parser() -> ArgumentParser:
 
 def _reset(options: Namespace) -> None:
     """Let the four layers start from nothing at their next load."""
-    print(f"the layers of {_workspace(options, reset=True).database} are empty")
+    workspace = _workspace(options, reset=True)
+    print(f"the layers of {workspace.database} are empty")
+    for folder, size in workspace.discarded().items():
+        print(f"no longer used, and safe to delete: {size} bytes in {folder}")
 
 
 def _ingest(options: Namespace) -> None:
-    """Load new records and status files into bronze, silver and gold."""
+    """Load new records and status files into bronze, silver, gold and the quarantine."""
     workspace = _workspace(options)
     job = follow_ingestion if options.follow else run_ingestion
-    job(workspace, _records(options), SharedPath(workspace.spark, options.status_files))
+    upkeep = Upkeep(
+        reports=_stream(options.reports, STATUS_UPDATE_SCHEMA),
+        corrections=_stream(options.corrections, CORRECTION_SCHEMA),
+        max_small_files=options.max_small_files,
+    )
+    status_files = SharedPath(workspace.spark, options.status_files)
+    job(workspace, _records(options), status_files, upkeep=upkeep)
     gold = workspace.gold.version()
     print(f"gold has {gold.row_count} rows at version {gold.version_no}")
 
 
+def _load(options: Namespace) -> None:
+    """Load new labelled files, and show how well the production model forecasts each."""
+    workspace = _workspace(options)
+    files = SharedPath(workspace.spark, options.labelled_files)
+    loader = checking_loader(workspace, files, options.model)
+    drain(loader.start(follow=options.follow, interval=options.interval))
+    _deliver(loader.checks.read().orderBy(F.desc("source_file")), options)
+
+
 def _learn(options: Namespace) -> None:
     """Load new labelled files, train a model, promote the best one and score with it."""
     workspace = _workspace(options)
     files = SharedPath(workspace.spark, options.labelled_files)
-    run_learning(workspace, files, options.depths, options.trial_rows)
-    production = workspace.registry.catalog().in_stage()
+    run_learning(
+        workspace, files, options.depths, options.trial_rows, options.max_fit_rows, options.model
+    )
+    production = workspace.registry.catalog(options.model).in_stage()
     print(f"model version {production.version}, of run {production.run_id}, is in production")
 
 
@@ -129,13 +164,14 @@ def _runs(options: Namespace) -> None:
 def _models(options: Namespace) -> None:
     """List the registered model versions and their stages."""
     workspace = _workspace(options)
-    versions = describe_versions(workspace.registry.catalog().versions, workspace.runs.read())
+    catalog = workspace.registry.catalog(options.model)
+    versions = describe_versions(catalog.versions, workspace.runs.read())
     _deliver(versions.orderBy(F.desc("model_version")), options)
 
 
 def _stage(options: Namespace) -> None:
     """Move a model version to another stage. The highest version in Production is the one used."""
-    _workspace(options).registry.move(options.version, options.stage)
+    _workspace(options).registry.move(options.version, options.stage, options.model)
     print(f"model version {options.version} is in stage {options.stage}")
 
 
@@ -150,11 +186,15 @@ def _alerts(options: Namespace) -> None:
     _deliver(run_alerts(_workspace(options), _records(options), options.follow), options)
 
 
+def _periods(options: Namespace) -> None:
+    """Work new inspection reports into each turbine's periods of one status, and show these."""
+    reports = _stream(options.reports, STATUS_UPDATE_SCHEMA)
+    _deliver(run_periods(_workspace(options), reports, options.follow), options)
+
+
 def _sql(options: Namespace) -> None:
-    """Query the workspace's tables by name, with the production model as predict()."""
-    workspace = _workspace(options)
-    workspace.use()
-    _deliver(workspace.spark.sql(options.statement), options)
+    """Query the tables, their past as in gold_v1 or gold_history, and the model as predict()."""
+    _deliver(_workspace(options).sql(options.statement, options.model), options)
 
 
 def _show(options: Namespace) -> None:
@@ -223,7 +263,11 @@ def _workspace(options: Namespace, reset: bool = False) -> Workspace:
 
 
 def _records(options: Namespace) -> DataFrame:
-    return stream_records(SharedPath(build_session(), options.records))
+    return stream_records(SharedPath(build_session(), options.records), options.files_per_batch)
+
+
+def _stream(location: str | None, schema: str) -> DataFrame | None:
+    return stream_rows(SharedPath(build_session(), location), schema) if location else None
 
 
 def _table(options: Namespace) -> VersionedTable:

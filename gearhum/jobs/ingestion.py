@@ -1,16 +1,22 @@
 """The ingestion job: from a stream of raw records and status files to a corrected gold table."""
 
+from contextlib import ExitStack
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from gearhum.functions.numbers import finite
 from gearhum.operators.corrections import merge_back_deleted, remove_turbine, set_turbine_status
 from gearhum.schemas import DAMAGED
+from gearhum.storage.compaction import MAX_SMALL_FILES
 from gearhum.storage.paths import SharedPath
 from gearhum.storage.versioned import VersionedTable
-from gearhum.streaming.control import drain, stopped_at_exit
+from gearhum.streaming.control import drain
+from gearhum.streaming.corrections import start_correcting, start_status_reports
 from gearhum.streaming.file_loads import StatusLoader
-from gearhum.streaming.layers import LayerStreams
+from gearhum.streaming.layers import COMMITS_PER_BATCH, LayerStreams
 from gearhum.workspace import Workspace
 
 
@@ -31,27 +37,80 @@ class GoldRepairs:
             set_turbine_status(gold, self.mark_damaged, DAMAGED)
 
 
+@dataclass(frozen=True)
+class Upkeep:
+    """What ingestion does besides loading the layers.
+
+    Streams of inspection ``reports`` and of ``corrections`` are merged into the status table and
+    into gold. The other fields are those of :class:`~gearhum.streaming.layers.LayerStreams`.
+    """
+
+    reports: DataFrame | None = None
+    corrections: DataFrame | None = None
+    keep_rejected: bool = True
+    max_small_files: int = MAX_SMALL_FILES
+    commits_per_batch: int = COMMITS_PER_BATCH
+
+    def layers(self, workspace: Workspace, records: DataFrame) -> LayerStreams:
+        return LayerStreams(
+            workspace,
+            records,
+            keep_rejected=self.keep_rejected,
+            max_small_files=self.max_small_files,
+            commits_per_batch=self.commits_per_batch,
+        )
+
+
 def run_ingestion(
     workspace: Workspace,
     records: DataFrame,
     status_files: SharedPath,
-    repairs: GoldRepairs | None = None,
+    repairs: GoldRepairs = GoldRepairs(),
+    upkeep: Upkeep = Upkeep(),
 ) -> None:
-    """Load what has arrived since the last run, apply the repairs, and leave no stream running."""
-    layers = LayerStreams(workspace, records)
-    with stopped_at_exit(StatusLoader(status_files, workspace.status).start()) as status:
-        layers.drain_to_silver()
-        drain(status)
-    drain(layers.start_gold())
-    if repairs is not None:
-        repairs.apply(workspace.gold)
+    """Load what has arrived since the last run, correct gold, and leave no stream running."""
+    _update_status(workspace, status_files, upkeep)
+    upkeep.layers(workspace, records).drain_together()
+    if upkeep.corrections is not None:
+        drain(start_correcting(upkeep.corrections, workspace.gold))
+    repairs.apply(workspace.gold)
 
 
-def follow_ingestion(workspace: Workspace, records: DataFrame, status_files: SharedPath) -> None:
+def follow_ingestion(
+    workspace: Workspace, records: DataFrame, status_files: SharedPath, upkeep: Upkeep = Upkeep()
+) -> None:
     """Keep loading until interrupted, or until one of the streams ends; then stop them all."""
-    status = StatusLoader(status_files, workspace.status)
-    # The first readings must not be labelled from a status table that is still empty.
-    drain(status.start())
+    layers = upkeep.layers(workspace, records)
+    # A backlog of readings needs its status first, and one of corrections its readings.
+    _update_status(workspace, status_files, upkeep)
+    if upkeep.corrections is not None:
+        layers.drain_together()
     workspace.spark.streams.resetTerminated()
-    with stopped_at_exit(status.start(follow=True)), LayerStreams(workspace, records).running():
+    with ExitStack() as streams:
+        streams.callback(StatusLoader(status_files, workspace.status).start(follow=True).stop)
+        streams.enter_context(layers.running())
+        if upkeep.reports is not None:
+            streams.callback(start_status_reports(upkeep.reports, workspace.status, True).stop)
+        if upkeep.corrections is not None:
+            streams.callback(start_correcting(upkeep.corrections, workspace.gold, True).stop)
         workspace.spark.streams.awaitAnyTermination()
+
+
+def ingestion_report(workspace: Workspace) -> DataFrame:
+    """The rows and mean speed in each table that ingestion keeps, by status or by reason."""
+
+    def summarize(name: str) -> DataFrame:
+        rows = workspace.tables[name].read()
+        category = next((c for c in ("reason", "status") if c in rows.columns), "string(NULL)")
+        speed = finite("speed") if "speed" in rows.columns else F.lit(None).cast("double")
+        groups = rows.groupBy(F.lit(name).alias("table_name"), F.expr(f"{category} AS category"))
+        return groups.agg(F.count("*").alias("row_count"), F.avg(speed).alias("mean_speed"))
+
+    names = ("bronze", "silver", "quarantine", "rescued", "status", "gold")
+    return reduce(DataFrame.union, map(summarize, names))
+
+
+def _update_status(workspace: Workspace, status_files: SharedPath, upkeep: Upkeep) -> None:
+    drain(StatusLoader(status_files, workspace.status).start())
+    if upkeep.reports is not None:
+        drain(start_status_reports(upkeep.reports, workspace.status))

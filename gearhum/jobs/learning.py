@@ -6,9 +6,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gearhum.learning.experiments import train_with_depth_search
+from gearhum.learning.registry import DEFAULT_MODEL, NoModelError
 from gearhum.learning.scoring import score
 from gearhum.learning.tracking import promote_best_run
-from gearhum.learning.training import CANDIDATE_DEPTHS
+from gearhum.learning.training import CANDIDATE_DEPTHS, MAX_FIT_ROWS
 from gearhum.operators.profiling import profile_table
 from gearhum.operators.sampling import repeatable_sample
 from gearhum.session import side_by_side
@@ -19,17 +20,31 @@ from gearhum.streaming.file_loads import LabelledLoader
 from gearhum.workspace import Workspace
 
 
+def checking_loader(
+    workspace: Workspace, labelled_files: SharedPath, model_name: str = DEFAULT_MODEL
+) -> LabelledLoader:
+    """The labelled load, which checks each file with the current production model, if any."""
+    try:
+        model = workspace.registry.catalog(model_name).in_stage().model
+    except NoModelError:
+        model = None
+    return LabelledLoader(labelled_files, workspace.labelled, model=model)
+
+
 def run_learning(
     workspace: Workspace,
     labelled_files: SharedPath,
     depths: Sequence[int] = CANDIDATE_DEPTHS,
     trial_rows: int | None = None,
+    max_fit_rows: int | None = MAX_FIT_ROWS,
+    model_name: str = DEFAULT_MODEL,
 ) -> DataFrame:
     """Load, compact and profile the labelled table, train on it, and promote the best run so far.
 
     Stores and returns the table with the forecasts of the model that is then in production. These
     include the rows it was trained on; its honest metrics are those in the run log.
-    With ``trial_rows`` it learns from a repeatable sample of that size, for a quick trial.
+    With ``trial_rows`` it learns from a repeatable sample of that size, for a quick trial. Trees
+    are fitted to at most ``max_fit_rows``, and the best run is registered under ``model_name``.
     """
     drain(LabelledLoader(labelled_files, workspace.labelled).start())
     compact(workspace.labelled)
@@ -39,11 +54,11 @@ def run_learning(
     side_by_side(
         workspace.spark,
         lambda: workspace.labelled_profile.overwrite(profile_table(labelled)),
-        lambda: train_with_depth_search(examples, workspace.runs, depths),
+        lambda: train_with_depth_search(examples, workspace.runs, depths, max_fit_rows),
     )
-    promote_best_run(workspace.registry, workspace.runs.read())
+    promote_best_run(workspace.registry, workspace.runs.read(), name=model_name)
 
-    production = workspace.registry.catalog().in_stage()
+    production = workspace.registry.catalog(model_name).in_stage()
     forecasts = score(labelled, production.model).select(
         *labelled.columns,
         F.lit(production.version).cast("bigint").alias("model_version"),

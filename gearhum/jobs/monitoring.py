@@ -1,10 +1,11 @@
-"""The monitoring jobs: tables that follow the stream of records, and damage alerts."""
+"""The monitoring jobs: tables that follow the streams of records and reports, and alerts."""
 
 from pyspark.sql import DataFrame
 
 from gearhum.streaming import rollups
 from gearhum.streaming.control import drain
 from gearhum.streaming.forecasting import DamageAlerts, forecast_records
+from gearhum.streaming.periods import StatusPeriods
 from gearhum.workspace import Workspace
 
 ROLLUPS = {
@@ -30,3 +31,10 @@ def run_alerts(workspace: Workspace, records: DataFrame, follow: bool = False) -
     alerts = DamageAlerts(workspace.generation / "alerts")
     drain(alerts.start(forecasts, follow))
     return alerts.read()
+
+
+def run_periods(workspace: Workspace, reports: DataFrame, follow: bool = False) -> DataFrame:
+    """Fold new inspection reports into each turbine's status periods, and return all of these."""
+    periods = StatusPeriods(workspace.generation / "status_periods")
+    drain(periods.start(reports, follow))
+    return periods.read()

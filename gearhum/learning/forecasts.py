@@ -9,7 +9,7 @@ from gearhum.learning.scoring import score
 from gearhum.operators.matching import matching, same_keys
 from gearhum.operators.ordering import numbered
 from gearhum.operators.table_changes import replace_matching
-from gearhum.schemas import DAMAGED, READING_KEY
+from gearhum.schemas import DAMAGED, READING_KEY, STATUSES
 from gearhum.storage.history import Version
 from gearhum.storage.scratch import staged
 from gearhum.storage.versioned import VersionedTable
@@ -54,3 +54,14 @@ def rank_for_maintenance(readings: DataFrame, status: DataFrame, model: TreeEnse
     )
     urgency = [F.desc("damaged_share"), F.desc("scored_count"), "turbine_id"]
     return numbered(described, urgency, "rank_no")
+
+
+def check_per_file(labelled: DataFrame, model: TreeEnsemble) -> DataFrame:
+    """Per ``source_file``: its rows, its usable rows, and the share of those forecast rightly."""
+    is_right = F.when(F.col("status").isin(*STATUSES), F.expr("status = status_forecast"))
+    files = with_forecast(labelled, model).groupBy("source_file")
+    return files.agg(
+        F.count("*").alias("row_count"),
+        F.count(is_right).alias("usable_rows"),
+        F.avg(is_right.cast("double")).alias("accuracy"),
+    )

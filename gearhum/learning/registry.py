@@ -1,4 +1,4 @@
-"""Saved models, and the numbered versions and stages under which they are put to use."""
+"""Saved models, and the names, numbered versions and stages under which they are put to use."""
 
 from datetime import UTC, datetime
 from typing import NamedTuple
@@ -6,6 +6,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
+from gearhum.functions.names import string_sql
 from gearhum.learning.model import TreeEnsemble
 from gearhum.operators.table_changes import retried_on_conflict, update
 from gearhum.schemas import MODEL_VERSION_SCHEMA, SAVED_MODEL_SCHEMA
@@ -14,10 +15,13 @@ from gearhum.sources.literals import literal_rows
 from gearhum.storage.paths import SharedPath
 from gearhum.storage.versioned import Change, VersionedTable
 
+DEFAULT_MODEL = "iot-model"
 PRODUCTION = "Production"
 STAGING = "Staging"
 STAGES = (STAGING, PRODUCTION, "Archived")
 
+_VERSION_SCHEMA = f"{MODEL_VERSION_SCHEMA}, model_name string"
+
 
 class NoModelError(LookupError):
     """The registry holds no saved model that answers the request."""
@@ -35,7 +39,7 @@ class RegisteredModel(NamedTuple):
 
 
 class ModelCatalog(NamedTuple):
-    """A registry's two tables, for reading. Versions without a saved model are passed over."""
+    """The versions of one model name, for reading. Those without a saved model are passed over."""
 
     versions: DataFrame
     saved_models: DataFrame
@@ -57,25 +61,28 @@ class ModelCatalog(NamedTuple):
 
 
 class ModelRegistry:
-    """The registry in ``folder``. Its history shows who changed which stage, and when."""
+    """The registry in ``folder``. Its history shows who changed which stage, and when.
+
+    Each model name has its own versions, counted from 1, and its own stages.
+    """
 
     def __init__(self, folder: SharedPath):
         self.spark = folder.spark
         self.versions = VersionedTable(folder / "model_versions")
         self.saved_models = VersionedTable(folder / "saved_models")
 
-    def catalog(self) -> ModelCatalog:
-        """The registry as it is now."""
+    def catalog(self, name: str = DEFAULT_MODEL) -> ModelCatalog:
+        """The versions of a name as they are now."""
         return ModelCatalog(
-            self.versions.read_if_exists(MODEL_VERSION_SCHEMA),
+            self.versions.read_if_exists(_VERSION_SCHEMA).where(_is_named(name)).drop("model_name"),
             self.saved_models.read_if_exists(SAVED_MODEL_SCHEMA),
         )
 
-    def copy_from(self, catalog: ModelCatalog) -> None:
-        """Take over the content of another registry, which stays as it is."""
+    def copy_from(self, catalog: ModelCatalog, name: str = DEFAULT_MODEL) -> None:
+        """Replace all content by that of a catalog, which stays as it is, under one name."""
         side_by_side(
             self.spark,
-            lambda: self.versions.overwrite(catalog.versions),
+            lambda: self.versions.overwrite(catalog.versions.withColumn("model_name", F.lit(name))),
             lambda: self.saved_models.overwrite(catalog.saved_models),
         )
 
@@ -90,34 +97,40 @@ class ModelRegistry:
         return TreeEnsemble.from_row(row)
 
     @retried_on_conflict
-    def register(self, run_id: str, stage: str | None = None) -> int:
-        """Make a run's model the next version. Older versions keep their stages."""
-        self.versions.create_if_missing(MODEL_VERSION_SCHEMA)
+    def register(self, run_id: str, stage: str | None = None, name: str = DEFAULT_MODEL) -> int:
+        """Make a run's model the next version of a name. Older versions keep their stages."""
+        self.versions.create_if_missing(_VERSION_SCHEMA)
         base = self.versions.version()
-        highest = self.versions.read(base).agg(F.max("model_version")).first()[0]
+        own = self.versions.read(base).where(_is_named(name))
+        highest = own.agg(F.max("model_version")).first()[0]
         version = 1 if highest is None else highest + 1
         entry = {
             "model_version": version,
             "run_id": run_id,
             "model_stage": stage,
             "registered_at": datetime.now(UTC),
+            "model_name": name,
         }
-        rows = literal_rows(self.spark, [entry], MODEL_VERSION_SCHEMA)
+        rows = literal_rows(self.spark, [entry], _VERSION_SCHEMA)
         # Not a plain append: two writers must not both take this number.
-        self.versions.commit(base, Change("INSERT", f"model_version {version}", inserted=rows))
+        self.versions.commit(base, Change("INSERT", f"{name} version {version}", inserted=rows))
         return version
 
-    def move(self, version: int, stage: str | None) -> None:
+    def move(self, version: int, stage: str | None, name: str = DEFAULT_MODEL) -> None:
         """Put a version in another stage."""
         is_version = f"model_version = {int(version)}"
-        if self.catalog().versions.where(is_version).isEmpty():
-            raise NoModelError(f"there is no model version {version}")
-        update(self.versions, {"model_stage": stage}, is_version)
+        if self.catalog(name).versions.where(is_version).isEmpty():
+            raise NoModelError(f"there is no model version {version} of {name}")
+        update(self.versions, {"model_stage": stage}, f"{_is_named(name)} AND {is_version}")
 
-    def release_staged(self) -> int | None:
+    def release_staged(self, name: str = DEFAULT_MODEL) -> int | None:
         """Move the highest version in Staging, if there is one, to Production."""
-        staged = self.catalog().versions.where(F.col("model_stage") == STAGING)
+        staged = self.catalog(name).versions.where(F.col("model_stage") == STAGING)
         version = staged.agg(F.max("model_version")).first()[0]
         if version is not None:
-            self.move(version, PRODUCTION)
+            self.move(version, PRODUCTION, name)
         return version
+
+
+def _is_named(name: str) -> str:
+    return f"model_name = {string_sql(name)}"

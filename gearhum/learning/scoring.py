@@ -68,14 +68,29 @@ def forecast(model: TreeEnsemble, is_positive: Column) -> Column:
     return F.get(F.lit(list(model.label_names)), is_positive.cast("int"))
 
 
+def prediction(model: TreeEnsemble, row: str) -> Column:
+    """The predicted label, 0.0 or 1.0, for the named struct column. Features are found by name."""
+    return predicts_positive(model, [f"{row}.{feature}" for feature in FEATURES]).cast("double")
+
+
 def register_sql_function(spark: SparkSession, model: TreeEnsemble, name: str = "predict") -> None:
-    """Let SQL call ``name(struct(an3, ..., an10))`` for the prediction, in this session."""
+    """Give this session two SQL functions for the prediction.
+
+    ``name(struct(an3, ..., an10))`` needs exactly these fields in this order, because Spark passes
+    a struct to a SQL function by position. ``name_row(to_variant_object(struct(*)))`` finds them
+    by their lower-case names, among any other fields.
+    """
     fields = ", ".join(f"{feature}: double" for feature in FEATURES)
     total = _sum_sql(model, [f"features.{feature}" for feature in FEATURES])
     spark.sql(
         f"CREATE OR REPLACE TEMPORARY FUNCTION `{name}`(features struct<{fields}>) "
         f"RETURNS double RETURN double({total} >= {_LEAST_POSITIVE_SUM})"
     )
+    by_name = ", ".join(f"variant_get(fields, '$.{feature}', 'double')" for feature in FEATURES)
+    spark.sql(
+        f"CREATE OR REPLACE TEMPORARY FUNCTION `{name}_row`(fields variant) "
+        f"RETURNS double RETURN `{name}`(struct({by_name}))"
+    )
 
 
 def _sum_sql(model: TreeEnsemble, features: Sequence[str]) -> str:

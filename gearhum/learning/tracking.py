@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gearhum.learning.model import TreeEnsemble
-from gearhum.learning.registry import PRODUCTION, ModelRegistry
+from gearhum.learning.registry import DEFAULT_MODEL, PRODUCTION, ModelRegistry
 from gearhum.operators.ordering import best_per_key
 from gearhum.schemas import RUN_SCHEMA
 from gearhum.sources.literals import literal_rows
@@ -78,11 +78,11 @@ def best_run(runs: DataFrame, model_tag: str = MODEL_TAG) -> DataFrame:
 
 
 def promote_best_run(
-    registry: ModelRegistry, runs: DataFrame, model_tag: str = MODEL_TAG
+    registry: ModelRegistry, runs: DataFrame, model_tag: str = MODEL_TAG, name: str = DEFAULT_MODEL
 ) -> int | None:
     """Register the best run's model in stage Production, and return its version."""
     best = best_run(runs, model_tag).first()
-    return None if best is None else registry.register(best.run_id, PRODUCTION)
+    return None if best is None else registry.register(best.run_id, PRODUCTION, name)
 
 
 def describe_versions(versions: DataFrame, runs: DataFrame) -> DataFrame:

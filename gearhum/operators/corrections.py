@@ -85,13 +85,17 @@ def apply_correction_batches(gold: VersionedTable, corrections: DataFrame) -> li
 def apply_status_reports(status: VersionedTable, updates: DataFrame) -> Version:
     """Replace each inspected turbine's status rows by one row from its newest report.
 
-    A report that is older than the one already stored has come late and changes nothing.
+    The table keeps that report's ``reported_at`` and ``update_id``. A report that is no newer by
+    these two has come late or again, and changes nothing.
     """
     reports = newest_reports(updates)
     same_turbine = same_keys(["turbine_id"])
-    if "reported_at" in status.version().columns:
+    if "update_id" in status.version().columns:
         stored = status.read().where("reported_at IS NOT NULL")
-        is_outdated = f"{same_turbine} AND target.reported_at < source.reported_at"
+        is_outdated = (
+            f"{same_turbine} AND (target.reported_at, target.update_id)"
+            " <= (source.reported_at, source.update_id)"
+        )
         reports = not_matching(reports, stored, is_outdated)
     with staged(reports) as newest:
         return table_changes.replace_matching(

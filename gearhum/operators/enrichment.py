@@ -1,13 +1,16 @@
 """Labelling readings with the condition of their turbine."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from gearhum.functions.clock import DAY, period_start
+from gearhum.operators.matching import joined, same_keys
 from gearhum.operators.ordering import best_per_key, running
-from gearhum.storage.scratch import checkpointed
+from gearhum.storage.scratch import materialized
 
 # Of two reports for the same time, the one received last counts.
 REPORT_ORDER = "struct(reported_at, update_id)"
+READINGS_PER_WINDOW = 1_000_000
 
 
 def label_readings(readings: DataFrame, status: DataFrame) -> DataFrame:
@@ -30,30 +33,39 @@ def complete_reports(updates: DataFrame) -> DataFrame:
 
 def newest_reports(updates: DataFrame) -> DataFrame:
     """Each turbine's latest complete report."""
-    return best_per_key(complete_reports(updates), ["turbine_id"], REPORT_ORDER).drop("update_id")
+    return best_per_key(complete_reports(updates), ["turbine_id"], REPORT_ORDER)
 
 
-def label_as_of(readings: DataFrame, updates: DataFrame) -> DataFrame:
+def label_as_of(
+    readings: DataFrame, updates: DataFrame, readings_per_window: int = READINGS_PER_WINDOW
+) -> DataFrame:
     """Add the ``status`` and ``reported_at`` of the last report at or before each reading.
 
-    Reports and readings form one timeline per turbine, along which the newest report is carried
-    forward. The work is a sort, however many reports and readings one turbine has.
+    A window over each turbine's day carries the newest report forward. It begins with the last
+    report of the days before, which is worked out from the reports and one row per day. A day with
+    more than ``readings_per_window`` readings has several windows, each with all its reports.
     """
+    day, keys = period_start("reading_ts", DAY).alias("day"), ["turbine_id", "day"]
+    place = F.xxhash64("_metadata.file_name", "_metadata.row_index")
+    stored = materialized(readings).select("*", day, place.alias("draw"))
+    days = stored.groupBy(*keys).agg(F.ceil(F.count("*") / readings_per_window).alias("windows"))
+    days = materialized(days)
     reports = complete_reports(updates).selectExpr(
         "double(turbine_id) AS turbine_id",
         "reported_at AS reading_ts",
-        "false AS is_reading",
         "struct(reported_at, update_id, status) AS report",
     )
-    timeline = readings.withColumn("is_reading", F.lit(True)).unionByName(
-        reports, allowMissingColumns=True
-    )
-    carried = running(
-        # The sort samples its input first, and readings are costly to parse twice.
-        checkpointed(timeline),
-        order_by=["reading_ts", "is_reading"],
-        partition_by=["turbine_id"],
-        maxima={"newest": "report"},
+    mornings = days.withColumn("reading_ts", F.col("day")).unionByName(reports, True)
+    carried_in = running(mornings, ["reading_ts"], ["turbine_id"], maxima={"newest": "report"})
+    carried_in = carried_in.where("windows IS NOT NULL").withColumn("report", F.col("newest"))
+    known = reports.select("*", day).join(days, keys).unionByName(carried_in.drop("newest"))
+    known = known.withColumn("window_no", F.expr("explode(sequence(0, windows - 1))"))
+
+    crowded = materialized(days.where("windows > 1"))
+    dealt = joined(stored, crowded, same_keys(keys), "left").selectExpr(
+        "target.*", "coalesce(pmod(draw, windows), 0) AS window_no", "true AS is_reading"
     )
-    labelled = carried.where("is_reading")
+    so_far = Window.partitionBy(*keys, "window_no").orderBy("reading_ts")
+    timeline = dealt.unionByName(known, True).withColumn("newest", F.max("report").over(so_far))
+    labelled = timeline.where("is_reading")
     return labelled.select(*readings.columns, "newest.status", "newest.reported_at")

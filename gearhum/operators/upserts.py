@@ -6,6 +6,7 @@ store would need either a watermark that drops them or memory without bound.
 
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
+from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -19,19 +20,28 @@ from gearhum.storage.versioned import StreamBatch, VersionedTable
 # A table that grows with time has this date column, which follows from its key, and is kept
 # apart by it. A batch then reads and rewrites only the days that it has rows for.
 KEY_DATE = "key_date"
-_MAX_LISTED_DATES = 1000
+_MAX_DAY_RANGES = 32
 # The column in which ``improvements`` says whether the table has a row with that key.
 IS_KNOWN = "_is_known"
 
 
+def day_ranges(rows: DataFrame) -> list[tuple[int, int]]:
+    """A few ranges of epoch days that cover the rows' dates, leaving out the widest gaps."""
+    days = sorted(day for (day,) in rows.select(F.unix_date(KEY_DATE)).distinct().collect())
+    gaps = sorted(range(1, len(days)), key=lambda at: days[at - 1] - days[at])
+    cuts = sorted(at for at in gaps[: _MAX_DAY_RANGES - 1] if days[at] > days[at - 1] + 1)
+    return [(days[a], days[b - 1]) for a, b in pairwise([0, *cuts, len(days)])] if days else []
+
+
 def dates_of(rows: DataFrame) -> Column:
     """A filter for the stored rows that can share a key with ``rows``."""
     if KEY_DATE not in rows.columns:
         return F.lit(True)
-    days = rows.select(F.unix_date(KEY_DATE)).distinct().take(_MAX_LISTED_DATES + 1)
-    if not 0 < len(days) <= _MAX_LISTED_DATES:
-        return F.lit(bool(days))
-    return F.expr(f"{KEY_DATE} IN ({', '.join(f'date_from_unix_date({day})' for (day,) in days)})")
+    ranges = (
+        f"{KEY_DATE} BETWEEN date_from_unix_date({first}) AND date_from_unix_date({last})"
+        for first, last in day_ranges(rows)
+    )
+    return F.expr(" OR ".join(ranges) or "false")
 
 
 @contextmanager

@@ -14,7 +14,8 @@ from gearhum.plans.common import (
     record_stream,
 )
 from gearhum.streaming.control import drain
-from gearhum.streaming.quality import start_field_rescue, start_quality_counts, start_triage
+from gearhum.streaming.layers import LayerStreams
+from gearhum.streaming.quality import start_quality_counts
 from gearhum.workspace import Workspace
 
 
@@ -53,17 +54,12 @@ def infer_payload_schema(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rescue_payload_fields(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the unknown and unreadable payload values into a side table, and return it."""
-    rescued = Workspace.scratch(spark).table("rescued_fields")
-    drain(start_field_rescue(record_stream(spark, data_dir), rescued))
-    return rescued.read()
+    return _cleansed(spark, data_dir).rescued.read()
 
 
 def quarantine_rejected_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream each record into silver or the quarantine, and return the quarantine."""
-    workspace = Workspace.scratch(spark)
-    silver, quarantine = workspace.table("triaged_silver"), workspace.table("quarantine")
-    drain(start_triage(record_stream(spark, data_dir), silver, quarantine))
-    return quarantine.read()
+    return _cleansed(spark, data_dir).quarantine.read()
 
 
 def recover_quarantined_readings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -81,3 +77,9 @@ def payload_field_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     quality = Workspace.scratch(spark).table("field_quality")
     drain(start_quality_counts(record_stream(spark, data_dir), quality))
     return quality.read()
+
+
+def _cleansed(spark: SparkSession, data_dir: str) -> Workspace:
+    workspace = Workspace.scratch(spark)
+    LayerStreams(workspace, record_stream(spark, data_dir), keep_rejected=True).drain_to_silver()
+    return workspace

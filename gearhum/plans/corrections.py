@@ -1,5 +1,6 @@
 """Correcting the gold and status tables, and looking back at their versions."""
 
+from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,7 +11,7 @@ from gearhum.operators import corrections
 from gearhum.operators.cleansing import parse_readings
 from gearhum.operators.enrichment import label_readings
 from gearhum.operators.layer_audits import summarize_by_status
-from gearhum.operators.versions import diff_versions, read_all_versions
+from gearhum.operators.versions import diff_versions, expose_to_sql, read_versions
 from gearhum.plans.common import (
     CUTOVER,
     DAMAGED_TURBINE,
@@ -20,14 +21,33 @@ from gearhum.plans.common import (
     record_batch,
     store_gold,
 )
-from gearhum.schemas import CORRECTION_SCHEMA, DAMAGED, READING_KEY
-from gearhum.sources.inputs import input_path, read_input
-from gearhum.sources.streams import stream_rows
+from gearhum.schemas import DAMAGED, READING_KEY
+from gearhum.sources.inputs import read_input, stream_input
 from gearhum.storage.scratch import scratch_folder
 from gearhum.streaming.control import drain
 from gearhum.streaming.corrections import start_correcting
 from gearhum.workspace import Workspace
 
+# Each version's counts appear twice: as its own "after", and as the next version's "before".
+TOUCHED_TURBINES_SQL = """
+    WITH counts AS (
+        SELECT version_no, turbine_id, count(*) AS total, count_if(status = 'damaged') AS damaged
+        FROM gold_versions
+        GROUP BY ALL
+    ), steps AS (
+        SELECT version_no + is_before AS version_no, turbine_id,
+               sum(total * is_before) AS rows_before,
+               sum(total * (1 - is_before)) AS rows_after,
+               sum(damaged * is_before) AS damaged_before,
+               sum(damaged * (1 - is_before)) AS damaged_after
+        FROM counts LATERAL VIEW explode(array(0, 1)) AS is_before
+        GROUP BY ALL
+    )
+    SELECT version_no, turbine_id, operation, rows_before, rows_after, damaged_before, damaged_after
+    FROM steps JOIN gold_history USING (version_no)
+    WHERE version_no > 0 AND (rows_before != rows_after OR damaged_before != damaged_after)
+"""
+
 
 def lookup_turbine_readings(
     spark: SparkSession, data_dir: str, turbine_id: float = DAMAGED_TURBINE
@@ -71,7 +91,7 @@ def delete_and_restore_turbine(
         F.count_if(F.col("version_no") == version.version_no).alias(name)
         for name, version in versions.items()
     )
-    return read_all_versions(gold).groupBy("turbine_id").agg(*counts)
+    return read_versions(gold).groupBy("turbine_id").agg(*counts)
 
 
 def gold_history(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -81,6 +101,17 @@ def gold_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return gold.history()
 
 
+def audit_gold_by_sql(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show by SQL which turbines a delete, a merge back and an update of gold each touched.
+
+    The session keeps the views ``gold_history``, ``gold_versions`` and ``gold_v0`` to ``gold_v3``.
+    """
+    gold = store_gold(spark, data_dir)
+    GoldRepairs(SUSPECT_TURBINE, merge_back=True, mark_damaged=DAMAGED_TURBINE).apply(gold)
+    expose_to_sql(gold, "gold", range(gold.version().version_no + 1))
+    return spark.sql(TOUCHED_TURBINES_SQL)
+
+
 def merge_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge all updates, insertions and deletions into gold in one commit, and return gold."""
     gold = store_gold(spark, data_dir)
@@ -91,8 +122,7 @@ def merge_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
 def merge_corrections_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Apply the corrections to gold as a stream, and return gold."""
     gold = store_gold(spark, data_dir)
-    changes = stream_rows(input_path(spark, data_dir, "reading_corrections"), CORRECTION_SCHEMA)
-    drain(start_correcting(changes, gold))
+    drain(start_correcting(stream_input(spark, data_dir, "reading_corrections"), gold))
     return gold.read()
 
 
@@ -107,11 +137,13 @@ def merge_replayed_records(
     return gold.read()
 
 
-def time_travel_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Merge the corrections batch by batch, then report on each status in every version."""
+def time_travel_report(
+    spark: SparkSession, data_dir: str, version_nos: Sequence[int] | None = None
+) -> DataFrame:
+    """Merge the corrections batch by batch, then report on each status in all or some versions."""
     gold = store_gold(spark, data_dir)
     corrections.apply_correction_batches(gold, read_input(spark, data_dir, "reading_corrections"))
-    report = summarize_by_status(read_all_versions(gold), by=["version_no"])
+    report = summarize_by_status(read_versions(gold, version_nos), by=["version_no"])
     return report.select("version_no", "status", "row_count", "turbine_count", "mean_speed")
 
 
@@ -136,7 +168,7 @@ def upsert_turbine_status(spark: SparkSession, data_dir: str) -> DataFrame:
     status = Workspace.scratch(spark).status
     status.overwrite(read_status(spark, data_dir))
     corrections.apply_status_reports(status, read_input(spark, data_dir, "status_updates"))
-    return status.read()
+    return status.read().drop("update_id")
 
 
 def relabel_gold(spark: SparkSession, data_dir: str) -> DataFrame:

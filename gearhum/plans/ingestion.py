@@ -1,13 +1,12 @@
 """Streaming the raw records into bronze, silver and gold, through restarts and changes."""
 
-import math
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gearhum.functions.payload import MEASURE_KEYS
-from gearhum.jobs.ingestion import GoldRepairs, run_ingestion
+from gearhum.jobs.ingestion import GoldRepairs, Upkeep, ingestion_report, run_ingestion
 from gearhum.operators.cleansing import parse_readings
 from gearhum.operators.corrections import apply_status_reports
 from gearhum.plans.common import (
@@ -20,16 +19,12 @@ from gearhum.plans.common import (
     record_stream,
     records_around,
 )
-from gearhum.sources.inputs import input_path, read_input
+from gearhum.sources.inputs import input_path, read_input, stream_input
 from gearhum.sources.records import replay, stream_records
+from gearhum.storage.paths import SharedPath
 from gearhum.streaming.control import AT_ONCE, catch_up, drain, stopped_at_exit
 from gearhum.streaming.handover import Handover
-from gearhum.streaming.layers import (
-    LayerStreams,
-    start_compacted_bronze,
-    start_labelling,
-    start_silver_from_appends,
-)
+from gearhum.streaming.layers import LayerStreams, start_labelling
 from gearhum.workspace import Workspace
 
 
@@ -41,15 +36,35 @@ def ingest_and_correct_gold(spark: SparkSession, data_dir: str) -> DataFrame:
         record_stream(spark, data_dir),
         input_path(spark, data_dir, "turbine_status"),
         GoldRepairs(delete_turbine=SUSPECT_TURBINE, merge_back=True, mark_damaged=DAMAGED_TURBINE),
+        Upkeep(keep_rejected=False),
     )
     return workspace.gold.read()
 
 
+def ingest_with_upkeep(
+    spark: SparkSession, data_dir: str, batches: int = 4, max_small_files: int = 2
+) -> DataFrame:
+    """Ingest with compaction, quarantine, reports and corrections, and count the tables' rows.
+
+    The records come in at least ``batches`` batches.
+    """
+    workspace = Workspace.scratch(spark)
+    upkeep = Upkeep(
+        reports=stream_input(spark, data_dir, "status_updates"),
+        corrections=stream_input(spark, data_dir, "reading_corrections"),
+        max_small_files=max_small_files,
+        commits_per_batch=1,
+    )
+    records = _in_batches(record_batch(spark, data_dir), empty_inbox(workspace), batches)
+    run_ingestion(workspace, records, input_path(spark, data_dir, "turbine_status"), upkeep=upkeep)
+    return ingestion_report(workspace)
+
+
 def ingest_bronze_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream every record into bronze as a numeric key and a text, and return bronze."""
     workspace = Workspace.scratch(spark)
     drain(_layer_streams(workspace, data_dir).start_bronze())
-    return workspace.bronze.read()
+    return workspace.bronze.read().select("record_key", "record_value")
 
 
 def cleanse_silver_stream(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -144,23 +159,19 @@ def auto_compact_stream(spark: SparkSession, data_dir: str, max_small_files: int
     """
     workspace = Workspace.scratch(spark)
     inbox = empty_inbox(workspace)
-    bronze, silver = workspace.table("compacted_bronze"), workspace.table("compacted_silver")
 
-    def land(records: DataFrame) -> None:
-        files_before = inbox.count_files("part-*")
-        replay(records, inbox, rows_per_file=math.ceil(records.count() / 2))
-        files_per_batch = max((inbox.count_files("part-*") - files_before) // 2, 1)
-        batches = stream_records(inbox, files_per_batch)
-        drain(start_compacted_bronze(batches, bronze, max_small_files))
+    def streams_with(records: DataFrame) -> LayerStreams:
+        batches = _in_batches(records, inbox, 2)
+        return LayerStreams(workspace, batches, max_small_files=max_small_files)
 
     early, late = _halves(spark, data_dir)
-    land(early)
-    silver_stream = start_silver_from_appends(bronze, silver, follow=True, interval=AT_ONCE)
-    with stopped_at_exit(silver_stream):
+    streams = streams_with(early)
+    drain(streams.start_bronze())
+    with stopped_at_exit(streams.start_silver(follow=True, interval=AT_ONCE)) as silver_stream:
         catch_up(silver_stream)
-        land(late)
+        drain(streams_with(late).start_bronze())
         catch_up(silver_stream)
-    return silver.read()
+    return workspace.silver.read()
 
 
 def backfill_then_stream(
@@ -180,6 +191,13 @@ def _layer_streams(workspace: Workspace, data_dir: str) -> LayerStreams:
     return LayerStreams(workspace, record_stream(spark, data_dir), read_status(spark, data_dir))
 
 
+def _in_batches(records: DataFrame, inbox: SharedPath, batches: int) -> DataFrame:
+    """Replay the records, and stream them in that many batches or more if they are enough."""
+    files_before = inbox.count_files("part-*")
+    replay(records, inbox, rows_per_file=max(records.count() // batches, 1))
+    return stream_records(inbox, max((inbox.count_files("part-*") - files_before) // batches, 1))
+
+
 def _halves(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     """The records up to about the middle of the stream, and those after it."""
     positions = read_input(spark, data_dir, "stream_records")

@@ -2,11 +2,11 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from gearhum.jobs.monitoring import run_rollup
+from gearhum.jobs.monitoring import run_periods, run_rollup
 from gearhum.operators import timeseries
 from gearhum.operators.enrichment import label_as_of
 from gearhum.plans.common import read_readings, record_stream
-from gearhum.sources.inputs import read_input
+from gearhum.sources.inputs import read_input, stream_input
 from gearhum.workspace import Workspace
 
 
@@ -32,6 +32,11 @@ def label_readings_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
     return label_as_of(readings, read_input(spark, data_dir, "status_updates"))
 
 
+def status_periods_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream the inspection reports into a table of when each turbine had which status."""
+    return run_periods(Workspace.scratch(spark), stream_input(spark, data_dir, "status_updates"))
+
+
 def dedupe_reading_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the records into a table with one reading per turbine and time, and return it."""
     return _rolled_up("distinct_readings", spark, data_dir)

@@ -1,13 +1,18 @@
 """Applying the production model to tables and streams, from Python and from SQL."""
 
+from contextlib import suppress
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from gearhum.learning.forecasts import rank_for_maintenance, refresh_forecasts, with_forecast
-from gearhum.learning.scoring import register_sql_function, score
+from gearhum.learning.registry import DEFAULT_MODEL, PRODUCTION, NoModelError
+from gearhum.learning.scoring import forecast, prediction, register_sql_function, score
+from gearhum.learning.tracking import best_run
 from gearhum.operators.corrections import IS_VALID_CHANGE, apply_corrections
 from gearhum.operators.episodes import EPISODE_SCHEMA
+from gearhum.operators.periods import LEAD_TIME_SCHEMA, warning_lead_times
 from gearhum.plans.common import (
     CUTOVER,
     empty_inbox,
@@ -17,24 +22,31 @@ from gearhum.plans.common import (
     read_models,
     read_readings,
     read_status,
+    record_batch,
     record_stream,
     records_around,
     store_gold,
 )
 from gearhum.schemas import GOLD_SCHEMA, LABELLED_COLUMNS, LABELLED_SCHEMA
 from gearhum.sources.inputs import read_input
+from gearhum.sources.literals import no_rows
 from gearhum.sources.records import replay, stream_records
 from gearhum.storage.scratch import scratch_folder
 from gearhum.streaming.control import drain
 from gearhum.streaming.forecasting import (
     FORECAST_SCHEMA,
     DamageAlerts,
+    find_alerts,
     forecast_records,
     start_forecasting,
 )
 from gearhum.workspace import Workspace
 
 _RECORD_READING = "sequence_no bigint, turbine_id double, reading_ts timestamp"
+_NAMED_FORECAST_SCHEMA = (
+    "model_name string, model_version bigint, run_id string, turbine_id bigint, "
+    "reading_ts timestamp, status string, prediction double, status_forecast string"
+)
 
 
 @empty_without_model(f"{LABELLED_SCHEMA}, margin double, prediction double")
@@ -62,6 +74,35 @@ def score_by_sql(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def deploy_named_models(
+    spark: SparkSession, data_dir: str, trial_name: str = "trial-model"
+) -> DataFrame:
+    """Put the best saved run in production under a second name, and score with both names."""
+    registry = Workspace.scratch(spark).registry
+    registry.copy_from(read_models(spark, data_dir), DEFAULT_MODEL)
+    runs = read_input(spark, data_dir, "training_runs")
+    best = best_run(runs.join(registry.saved_models.read(), "run_id", "left_semi")).first()
+    if best is not None:
+        registry.move(registry.register(best.run_id, name=trial_name), PRODUCTION, trial_name)
+
+    labelled = read_input(spark, data_dir, "labelled_readings")
+    rows = labelled.select(F.struct(*sorted(labelled.columns)).alias("reading"))
+    result = no_rows(spark, _NAMED_FORECAST_SCHEMA)
+    for name in (DEFAULT_MODEL, trial_name):
+        with suppress(NoModelError):
+            version, _, run_id, model = registry.catalog(name).in_stage(PRODUCTION)
+            scored = rows.withColumn("prediction", prediction(model, "reading")).select(
+                *map(F.lit, (name, version, run_id)),
+                "reading.turbine_id",
+                "reading.reading_ts",
+                "reading.status",
+                "prediction",
+                forecast(model, F.col("prediction") == 1),
+            )
+            result = result.union(scored)
+    return result
+
+
 @empty_without_model(
     "turbine_id double, scored_count bigint, damaged_count bigint, damaged_share double, "
     "listed_damaged boolean, rank_no bigint"
@@ -121,3 +162,10 @@ def damage_episodes_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     alerts = DamageAlerts(scratch_folder(spark))
     drain(alerts.start(forecasts))
     return alerts.read()
+
+
+@empty_without_model(LEAD_TIME_SCHEMA)
+def damage_warning_lead_times(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each damage that an inspection found, whether and how early the model had warned."""
+    forecasts = forecast_records(record_batch(spark, data_dir), read_models(spark, data_dir))
+    return warning_lead_times(read_input(spark, data_dir, "status_updates"), find_alerts(forecasts))

@@ -114,10 +114,10 @@ def retrain_at_version(spark: SparkSession, data_dir: str) -> DataFrame:
 def promote_best_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Register the best finished run for production in a copy of the registry, and list that."""
     registry = Workspace.scratch(spark).registry
-    registry.versions.overwrite(read_input(spark, data_dir, "model_versions"))
+    registry.copy_from(read_models(spark, data_dir))
     runs = read_input(spark, data_dir, "training_runs")
     new_version = promote_best_run(registry, runs)
-    versions = describe_versions(registry.versions.read(), runs)
+    versions = describe_versions(registry.catalog().versions, runs)
     return versions.withColumn("is_new", F.col("model_version").eqNullSafe(new_version))
 
 

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from gearhum import schemas
+from gearhum.sources.streams import stream_rows
 from gearhum.storage.paths import SharedPath, escape_glob
 
 INPUT_SCHEMAS = {
@@ -29,3 +30,8 @@ def read_input(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     """Read an input table with its declared schema."""
     path = input_path(spark, data_dir, table)
     return spark.read.schema(INPUT_SCHEMAS[table]).parquet(escape_glob(str(path)))
+
+
+def stream_input(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
+    """Read an input table as a stream, from its earliest file on."""
+    return stream_rows(input_path(spark, data_dir, table), INPUT_SCHEMAS[table])

@@ -68,29 +68,30 @@ def source_file(encoded: str = "_metadata.file_name") -> Column:
     return F.expr(f"url_decode(replace({encoded}, '+', '%2B'))")
 
 
-def fitting_columns(found: StructType, wanted: StructType) -> dict[str, str]:
-    """For each wanted column that the files can fill, the name that it has in them.
+def fitting_columns(found: StructType, wanted: StructType) -> dict[str, list[str]]:
+    """For each wanted column that the files can fill, the names that it has in them, its own first.
 
-    Files may spell their columns as the sensors do, such as ID for turbine_id.
+    Files may spell their columns as the sensors do, such as ID for turbine_id, and the files of
+    one scan need not agree in that.
     """
-    kinds = {field.name: field.dataType for field in wanted}
-    return {
-        name: field.name
-        for field in found
-        if (name := column_name(field.name)) in kinds and _fits(field.dataType, kinds[name])
-    }
+    kinds, spellings = {field.name: field.dataType for field in wanted}, {}
+    for field in sorted(found, key=lambda field: (field.name not in kinds, field.name)):
+        if (name := column_name(field.name)) in kinds and _fits(field.dataType, kinds[name]):
+            spellings.setdefault(name, []).append(field.name)
+    return spellings
 
 
 def conform(found: StructType, wanted: StructType) -> list[Column]:
     """The wanted columns, from files with the schema ``found``; null where these lack one."""
-    sources = fitting_columns(found, wanted)
+    spellings = fitting_columns(found, wanted)
+
+    def source_sql(name: str, kind: DataType) -> str:
+        needs_zone = (found[name].dataType, kind) == (TimestampNTZType(), TimestampType())
+        return as_utc_sql(quoted(name)) if needs_zone else quoted(name)
 
     def value_sql(field: StructField) -> str:
-        if field.name not in sources:
-            return "NULL"
-        source = found[sources[field.name]]
-        needs_zone = (source.dataType, field.dataType) == (TimestampNTZType(), TimestampType())
-        return as_utc_sql(quoted(source.name)) if needs_zone else quoted(source.name)
+        sources = [source_sql(name, field.dataType) for name in spellings.get(field.name, ())]
+        return f"coalesce({', '.join(sources)})" if sources else "NULL"
 
     return [
         F.expr(f"CAST({value_sql(field)} AS {field.dataType.simpleString()}) {quoted(field.name)}")

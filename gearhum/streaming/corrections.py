@@ -1,11 +1,11 @@
-"""Applying a stream of corrections to gold, although they come repeated and out of order."""
+"""Applying streams of corrections and reports, although they come repeated and out of order."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from gearhum.functions.clock import utc_date
-from gearhum.operators.corrections import IS_VALID_CHANGE
+from gearhum.operators.corrections import IS_VALID_CHANGE, apply_status_reports
 from gearhum.operators.matching import same_keys
 from gearhum.operators.table_changes import replace_matching
 from gearhum.operators.upserts import IS_KNOWN, KEY_DATE, improvements, upsert
@@ -37,3 +37,12 @@ def start_correcting(
         {"turbine_id": F.col("turbine_id").cast("double"), KEY_DATE: utc_date("reading_ts")}
     )
     return start_batches(valid, "corrections", [gold, ledger], apply, follow)
+
+
+def start_status_reports(
+    reports: DataFrame, status: VersionedTable, follow: bool = False
+) -> StreamingQuery:
+    """Keep the status table at each turbine's newest report. A repeated batch changes no row."""
+    return start_batches(
+        reports, "reports", [status], lambda rows, _: apply_status_reports(status, rows), follow
+    )

@@ -15,6 +15,8 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import FractionalType, StructField, StructType
 
 from gearhum.functions.names import quoted
+from gearhum.learning.forecasts import check_per_file
+from gearhum.learning.model import TreeEnsemble
 from gearhum.schemas import LABELLED_COLUMNS, READING_KEY, STATUS_SCHEMA
 from gearhum.session import run_concurrently, side_by_side
 from gearhum.sources.literals import as_struct, literal_rows
@@ -35,6 +37,7 @@ LABELLED_INTERVAL = "10 seconds"
 FILES_PER_BATCH = 1000
 REFUSAL_SCHEMA = "path string, reason string, batch_no bigint"
 LOAD_LOG_SCHEMA = "source_file string, row_count bigint, batch_no bigint"
+CHECK_SCHEMA = "source_file string, row_count bigint, usable_rows bigint, accuracy double"
 
 _NOT_PARQUET = "not a Parquet file"
 _JSON_OPTIONS = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "timeZone": "UTC"}
@@ -91,21 +94,33 @@ class LabelledLoader:
     """Loads ``columns`` of the labelled files in ``inbox``, with a schema that it infers once.
 
     Values that the stored schema has no place for, in a new column or of another type, go to the
-    side table ``rescued``. ``load_log`` tells which batch took which file.
+    side table ``rescued``. ``load_log`` tells which batch took which file. With a ``model``,
+    ``checks`` tells how well that forecasts each file, and so when retraining is due.
     """
 
     def __init__(
-        self, inbox: SharedPath, table: VersionedTable, columns: Sequence[str] = LABELLED_COLUMNS
+        self,
+        inbox: SharedPath,
+        table: VersionedTable,
+        columns: Sequence[str] = LABELLED_COLUMNS,
+        model: TreeEnsemble | None = None,
     ):
         self.table = table
         self.rescued = table.side_table("rescued")
         self.refused = table.side_table("refused")
         self.load_log = table.side_table("load_log")
+        self.checks = table.side_table("checks")
         self.stored_schema = StoredSchema(table.folder / "file_schema.json")
         self._inbox = inbox
         self._columns = columns
-
-    def start(self, files_per_batch: int = FILES_PER_BATCH, follow: bool = False) -> StreamingQuery:
+        self._model = model
+
+    def start(
+        self,
+        files_per_batch: int = FILES_PER_BATCH,
+        follow: bool = False,
+        interval: str = LABELLED_INTERVAL,
+    ) -> StreamingQuery:
         known = self.stored_schema.load_or_infer(self._inbox)
         origin = f"source_file string, {_pick(known, READING_KEY).toDDL()}"
         tables = {
@@ -113,6 +128,7 @@ class LabelledLoader:
             self.rescued: f"{origin}, rescued_columns string, rescued string",
             self.refused: REFUSAL_SCHEMA,
             self.load_log: LOAD_LOG_SCHEMA,
+            self.checks: CHECK_SCHEMA,
         }
         for table, schema in tables.items():
             table.create_if_missing(schema)
@@ -121,7 +137,7 @@ class LabelledLoader:
             self._load(_paths(files), known, batch)
 
         files = stream_file_paths(self._inbox, files_per_batch)
-        return start_batches(files, "labelled_files", list(tables), load, follow, LABELLED_INTERVAL)
+        return start_batches(files, "labelled_files", list(tables), load, follow, interval)
 
     def _load(self, paths: Sequence[str], known: StructType, batch: StreamBatch) -> None:
         spark = self.table.spark
@@ -134,8 +150,14 @@ class LabelledLoader:
         wanted = _pick(known, self._columns)
         loaded = [rows.select(*conform(rows.schema, wanted)) for rows in scans]
         rescued = [_rescue(rows, known) for rows in scans if _unknown_fields(rows, known)]
+        named = (
+            rows.select(source_file().alias("source_file"), *conform(rows.schema, wanted))
+            for rows in scans
+        )
+        checks = [check_per_file(rows, self._model) for rows in named] if self._model else []
         side_by_side(
             spark,
+            lambda: _append_all(self.checks, checks, batch),
             lambda: _append_all(self.table, loaded, batch),
             lambda: _append_all(self.rescued, rescued, batch),
             lambda: _record_loads(self.load_log, opened, batch),
@@ -181,7 +203,7 @@ def _record_loads(table: VersionedTable, groups: Sequence[FileGroup], batch: Str
 
 
 def _unknown_fields(rows: DataFrame, known: StructType) -> list[StructField]:
-    placed = set(fitting_columns(rows.schema, known).values())
+    placed = set().union(*fitting_columns(rows.schema, known).values())
     unknown = (field for field in rows.schema if field.name not in placed)
     return sorted(unknown, key=lambda field: field.name)
 

@@ -4,14 +4,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from gearhum.functions.clock import MINUTE, utc_date
+from gearhum.functions.clock import DAY, MINUTE, utc_date
 from gearhum.learning.registry import PRODUCTION, ModelCatalog
 from gearhum.learning.scoring import score
 from gearhum.operators.cleansing import parse_readings
 from gearhum.operators.episodes import EPISODE_SCHEMA, condense_times, join_pieces
 from gearhum.operators.matching import matching, not_matching, same_keys
 from gearhum.operators.table_changes import replace_matching
-from gearhum.operators.upserts import KEY_DATE, dates_of
+from gearhum.operators.upserts import KEY_DATE, dates_of, day_ranges
 from gearhum.schemas import DAMAGED, READING_KEY
 from gearhum.storage.append_only import AppendOnlyTable
 from gearhum.storage.paths import SharedPath
@@ -52,6 +52,16 @@ def start_forecasting(
     return start_append(forecast_records(records, models), "forecasts", forecasts, follow)
 
 
+def find_alerts(
+    forecasts: DataFrame,
+    max_pause_seconds: int = MAX_PAUSE_SECONDS,
+    min_readings: int = MIN_ALERT_READINGS,
+) -> DataFrame:
+    """The alerts that :class:`DamageAlerts` would keep, from a batch of all forecasts."""
+    pieces = condense_times(_damage_times(forecasts).distinct(), max_pause_seconds)
+    return join_pieces(pieces, max_pause_seconds).where(F.col("damaged_count") >= min_readings)
+
+
 class DamageAlerts:
     """One alert per stretch in which a turbine keeps being forecast as damaged.
 
@@ -65,8 +75,8 @@ class DamageAlerts:
         max_pause_seconds: int = MAX_PAUSE_SECONDS,
         min_readings: int = MIN_ALERT_READINGS,
     ):
-        self.table = VersionedTable(folder)
-        self._episodes = self.table.side_table("episodes")
+        self.table = VersionedTable(folder, sort_by=["episode_end"])
+        self._episodes = self.table.side_table("episodes", sort_by=["episode_end"])
         self._counted_times = self.table.side_table("counted_times", sort_by=[KEY_DATE])
         self._max_pause = max_pause_seconds
         self._min_readings = min_readings
@@ -76,11 +86,7 @@ class DamageAlerts:
 
     def start(self, forecasts: DataFrame, follow: bool = False) -> StreamingQuery:
         """Keep the alerts up to date with a stream of forecasts."""
-        # Null-safe, because the null check that a plain comparison implies would score rows twice.
-        damaged = forecasts.where(F.col("status_forecast").eqNullSafe(DAMAGED))
-        times = damaged.where("reading_ts IS NOT NULL").select(
-            *READING_KEY, utc_date("reading_ts").alias(KEY_DATE)
-        )
+        times = _damage_times(forecasts)
         self.table.create_if_missing(EPISODE_SCHEMA)
         self._episodes.create_if_missing(EPISODE_SCHEMA)
         self._counted_times.create_if_missing(times.schema)
@@ -96,7 +102,7 @@ class DamageAlerts:
                 self._counted_times.append(new, batch)
 
     def _extend_episodes(self, new_times: DataFrame, batch: StreamBatch) -> None:
-        """Join the new times with the stored episodes that lie within reach of them."""
+        """Join the new times with the stored episodes within their reach. Other days aren't read."""
         pause = f"INTERVAL {self._max_pause} SECONDS"
         # Per day, or one wrong clock would put a turbine's whole past within reach.
         reaches = new_times.groupBy("turbine_id", KEY_DATE).agg(
@@ -107,9 +113,16 @@ class DamageAlerts:
             "target.turbine_id = source.turbine_id"
             " AND target.episode_end >= source.earliest AND target.episode_start <= source.latest"
         )
+        near = " OR ".join(
+            f"(episode_end >= timestamp_seconds({first * DAY - self._max_pause})"
+            f" AND episode_start <= timestamp_seconds({(last + 1) * DAY + self._max_pause}))"
+            for first, last in day_ranges(new_times)
+        )
+        if not near:
+            return
         with staged(reaches) as reach:
             pieces = condense_times(new_times, self._max_pause).unionByName(
-                matching(self._episodes.read(), reach, in_reach)
+                matching(self._episodes.read().where(near), reach, in_reach)
             )
             with staged(join_pieces(pieces, self._max_pause)) as episodes:
                 # Each table is committed before those that it was worked out from, so that a
@@ -117,4 +130,13 @@ class DamageAlerts:
                 alerts = episodes.where(F.col("damaged_count") >= self._min_readings)
                 last_day = utc_date("episode_end")
                 for table, rows in ((self.table, alerts), (self._episodes, episodes)):
-                    replace_matching(table, reach, in_reach, rows, regroup_by=last_day, batch=batch)
+                    replace_matching(
+                        table, reach, in_reach, rows, within=near, regroup_by=last_day, batch=batch
+                    )
+
+
+def _damage_times(forecasts: DataFrame) -> DataFrame:
+    # Null-safe, because the null check that a plain comparison implies would score rows twice.
+    damaged = forecasts.where(F.col("status_forecast").eqNullSafe(DAMAGED))
+    timed = damaged.where("reading_ts IS NOT NULL")
+    return timed.select(*READING_KEY, utc_date("reading_ts").alias(KEY_DATE))

@@ -1,57 +1,100 @@
 """The streams from raw records to bronze, silver and gold. They hand over through tables."""
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import ExitStack, contextmanager
+from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from gearhum.operators.cleansing import to_bronze, to_silver
+from gearhum.operators.cleansing import to_bronze, to_silver, triage
 from gearhum.operators.enrichment import label_readings
-from gearhum.schemas import BRONZE_SCHEMA, GOLD_SCHEMA, SILVER_SCHEMA
+from gearhum.operators.payload_audits import rescue_fields
+from gearhum.schemas import (
+    BRONZE_SCHEMA,
+    GOLD_SCHEMA,
+    QUARANTINE_SCHEMA,
+    READING_COLUMNS,
+    RECORD_ORIGIN,
+    SILVER_SCHEMA,
+)
+from gearhum.sources.literals import no_rows
 from gearhum.storage.compaction import MAX_SMALL_FILES
 from gearhum.storage.versioned import StreamBatch, VersionedTable
-from gearhum.streaming.control import drain, start_append, start_batches, stopped_at_exit
+from gearhum.streaming.control import AT_ONCE, catch_up, drain, start_batches, stopped_at_exit
 from gearhum.workspace import Workspace
 
 SILVER_INTERVAL = "2 seconds"
+COMMITS_PER_BATCH = 64
 
 
+@dataclass(frozen=True)
 class LayerStreams:
     """The three chained streams that carry a stream of ``records`` into a workspace.
 
     The records may come from any source; they only need a ``partition_key`` and a ``payload``.
-    Readings are labelled from ``status``, by default the workspace's status table.
+    Readings are labelled from ``status``, by default the workspace's status table. With
+    ``keep_rejected``, the records and fields that cleansing drops go to two side tables.
+
+    Each table is compacted between batches once it has more than ``max_small_files``. The next
+    stream follows the table's history and not its files, so that delivers nothing again.
     """
 
-    def __init__(self, workspace: Workspace, records: DataFrame, status: DataFrame | None = None):
-        self._workspace = workspace
-        self._records = records
-        self._status = workspace.status if status is None else status
+    workspace: Workspace
+    records: DataFrame
+    status: DataFrame | None = None
+    keep_rejected: bool = False
+    max_small_files: int = MAX_SMALL_FILES
+    commits_per_batch: int = COMMITS_PER_BATCH
 
     def start_bronze(self, follow: bool = False) -> StreamingQuery:
-        """Land every record as key and text."""
-        return start_append(to_bronze(self._records), "bronze", self._workspace.bronze, follow)
-
-    def start_silver(self, follow: bool = False) -> StreamingQuery:
+        """Land every record as key and text, with its place in the stream if it has one."""
+        bronze = self.workspace.bronze
+        bronze.create_if_missing(BRONZE_SCHEMA)
+        origin = [name for name in RECORD_ORIGIN if name in self.records.columns]
+        rows = to_bronze(self.records, origin)
+        return start_batches(
+            rows, "bronze", [bronze], bronze.append, follow, max_small_files=self.max_small_files
+        )
+
+    def start_silver(self, follow: bool = False, interval: str = SILVER_INTERVAL) -> StreamingQuery:
         """Parse bronze into readings, dropping the records that name no turbine."""
-        rows = to_silver(self._workspace.bronze.read_stream())
-        return start_append(rows, "silver", self._workspace.silver, follow, SILVER_INTERVAL)
+        bronze, schemas = self.workspace.bronze, {self.workspace.silver: SILVER_SCHEMA}
+        if self.keep_rejected:
+            schemas[self.workspace.quarantine] = QUARANTINE_SCHEMA
+            schemas[self.workspace.rescued] = _rescued(no_rows(bronze.spark, BRONZE_SCHEMA)).schema
+        for table, schema in {bronze: BRONZE_SCHEMA, **schemas}.items():
+            table.create_if_missing(schema)
+        return self._start_after(bronze, "silver", list(schemas), self._cleanse, follow, interval)
 
     def start_gold(self, follow: bool = False) -> StreamingQuery:
         """Label silver with each turbine's status."""
-        readings = self._workspace.silver.read_stream()
-        return start_labelling(readings, self._status, self._workspace.gold, follow=follow)
+        silver, gold = self.workspace.silver, self.workspace.gold
+        status = self.workspace.status if self.status is None else self.status
+        silver.create_if_missing(SILVER_SCHEMA)
+        gold.create_if_missing(GOLD_SCHEMA)
+        label = partial(_append_labelled, status, gold)
+        return self._start_after(silver, "gold", [gold], label, follow, AT_ONCE)
 
     def drain_to_silver(self) -> None:
         drain(self.start_bronze())
         drain(self.start_silver())
 
     def drain(self) -> None:
-        """Bring everything that has arrived into gold, and stop."""
+        """Bring everything that has arrived into gold, one layer after the other, and stop."""
         self.drain_to_silver()
         drain(self.start_gold())
 
+    def drain_together(self) -> None:
+        """Like :meth:`drain`, but each batch of a backlog moves on as soon as it has landed."""
+        with (
+            stopped_at_exit(self.start_silver(follow=True, interval=AT_ONCE)) as silver,
+            stopped_at_exit(self.start_gold(follow=True)) as gold,
+        ):
+            drain(self.start_bronze())
+            catch_up(silver, gold)
+
     @contextmanager
     def running(self) -> Iterator[list[StreamingQuery]]:
         """Keep all three streams up for a ``with`` block; yields them upstream first."""
@@ -59,6 +102,37 @@ class LayerStreams:
             starts = (self.start_bronze, self.start_silver, self.start_gold)
             yield [streams.enter_context(stopped_at_exit(start(follow=True))) for start in starts]
 
+    def _start_after(
+        self,
+        upstream: VersionedTable,
+        name: str,
+        tables: list[VersionedTable],
+        apply: Callable[[DataFrame, StreamBatch], None],
+        follow: bool,
+        interval: str,
+    ) -> StreamingQuery:
+        def take_over(appends: DataFrame, batch: StreamBatch) -> None:
+            if (rows := upstream.read_appends(appends)) is not None:
+                apply(rows, batch)
+
+        stream = upstream.stream_appends(self.commits_per_batch)
+        return start_batches(
+            stream, name, tables, take_over, follow, interval, self.max_small_files
+        )
+
+    def _cleanse(self, landed: DataFrame, batch: StreamBatch) -> None:
+        tables = self.workspace
+        if not self.keep_rejected:
+            tables.silver.append(to_silver(landed), batch)
+            return
+        rows = triage(landed).persist()
+        try:
+            tables.silver.append(rows.where("reason IS NULL").select(*READING_COLUMNS), batch)
+            tables.quarantine.append(rows.where("reason IS NOT NULL").drop(*READING_COLUMNS), batch)
+        finally:
+            rows.unpersist()
+        tables.rescued.append(_rescued(landed), batch)
+
 
 def start_labelling(
     readings: DataFrame,
@@ -71,44 +145,16 @@ def start_labelling(
 
     A versioned status table is read anew for each batch, so changes to it need no restart.
     """
-
-    def append(rows: DataFrame, batch: StreamBatch) -> None:
-        current = status.read() if isinstance(status, VersionedTable) else status
-        gold.append(label_readings(rows, current), batch, add_columns=True)
-
     gold.create_if_missing(GOLD_SCHEMA)
-    return start_batches(readings, name, [gold], append, follow)
-
+    return start_batches(readings, name, [gold], partial(_append_labelled, status, gold), follow)
 
-def start_compacted_bronze(
-    records: DataFrame,
-    bronze: VersionedTable,
-    max_small_files: int = MAX_SMALL_FILES,
-    follow: bool = False,
-) -> StreamingQuery:
-    """Land records in a versioned bronze table, whose small files are merged between batches."""
-    bronze.create_if_missing(BRONZE_SCHEMA)
-    rows = to_bronze(records)
-    return start_batches(
-        rows, "bronze", [bronze], bronze.append, follow, max_small_files=max_small_files
-    )
 
+def _append_labelled(
+    status: DataFrame | VersionedTable, gold: VersionedTable, rows: DataFrame, batch: StreamBatch
+) -> None:
+    current = status.read() if isinstance(status, VersionedTable) else status
+    gold.append(label_readings(rows, current), batch, add_columns=True)
 
-def start_silver_from_appends(
-    bronze: VersionedTable,
-    silver: VersionedTable,
-    follow: bool = False,
-    interval: str = SILVER_INTERVAL,
-) -> StreamingQuery:
-    """Feed silver from a versioned bronze table.
-
-    The stream follows bronze's history and not its files, so a compaction delivers nothing again.
-    """
-
-    def append(parts: DataFrame, batch: StreamBatch) -> None:
-        appended = bronze.read_paths(bronze.version(), [part for (part,) in parts.collect()])
-        silver.append(to_silver(appended), batch)
 
-    silver.create_if_missing(SILVER_SCHEMA)
-    parts = bronze.stream_appended_parts()
-    return start_batches(parts, "silver", [silver], append, follow, interval)
+def _rescued(bronze: DataFrame) -> DataFrame:
+    return rescue_fields(bronze.withColumnRenamed("record_value", "payload"))

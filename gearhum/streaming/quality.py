@@ -1,51 +1,14 @@
-"""Streams that keep or count what cleansing would silently drop."""
+"""A stream that counts the values which cleansing can't use."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from gearhum.operators.cleansing import triage_records
-from gearhum.operators.payload_audits import (
-    QUALITY_COUNTS,
-    QUALITY_KEY,
-    count_field_quality,
-    rescue_fields,
-)
+from gearhum.operators.payload_audits import QUALITY_COUNTS, QUALITY_KEY, count_field_quality
 from gearhum.operators.upserts import accumulate
-from gearhum.schemas import READING_COLUMNS
 from gearhum.storage.versioned import StreamBatch, VersionedTable
 from gearhum.streaming.control import start_batches
 
-QUARANTINE_COLUMNS = ("sequence_no", "partition_key", "arrived_at", "record_value", "reason")
-
-
-def start_triage(
-    records: DataFrame, silver: VersionedTable, quarantine: VersionedTable, follow: bool = False
-) -> StreamingQuery:
-    """Append each record either to silver, as a reading, or to the quarantine, with the reason."""
-
-    def distribute(rows: DataFrame, batch: StreamBatch) -> None:
-        rows.persist()
-        try:
-            silver.append(rows.where("reason IS NULL").select(*READING_COLUMNS), batch)
-            quarantine.append(rows.where("reason IS NOT NULL").select(*QUARANTINE_COLUMNS), batch)
-        finally:
-            rows.unpersist()
-
-    triaged = triage_records(records)
-    silver.create_if_missing(triaged.select(*READING_COLUMNS).schema)
-    quarantine.create_if_missing(triaged.select(*QUARANTINE_COLUMNS).schema)
-    return start_batches(triaged, "triage", [silver, quarantine], distribute, follow)
-
-
-def start_field_rescue(
-    records: DataFrame, rescued: VersionedTable, follow: bool = False
-) -> StreamingQuery:
-    """Append the unknown and the unreadable payload fields to a side table."""
-    fields = rescue_fields(records)
-    rescued.create_if_missing(fields.schema)
-    return start_batches(fields, "field_rescue", [rescued], rescued.append, follow)
-
 
 def start_quality_counts(
     records: DataFrame, quality: VersionedTable, follow: bool = False

@@ -23,9 +23,10 @@ class Rollup(ABC):
     """A table in ``folder`` that each micro-batch of raw records is folded into."""
 
     sort_by: tuple[str, ...] = (KEY_DATE,)
+    clustered = False
 
     def __init__(self, folder: SharedPath):
-        self.table = VersionedTable(folder, sort_by=self.sort_by)
+        self.table = VersionedTable(folder, sort_by=self.sort_by, clustered=self.clustered)
 
     def start(self, records: DataFrame, follow: bool = False) -> StreamingQuery:
         rows = self._prepare(records)
@@ -79,6 +80,7 @@ class LatestReadings(Rollup):
     """Each turbine's most recent reading. Those from a clock that runs ahead are ignored."""
 
     sort_by = ("turbine_id",)
+    clustered = True
 
     def read(self) -> DataFrame:
         return self.table.read()

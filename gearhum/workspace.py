@@ -4,17 +4,19 @@ import re
 from contextlib import suppress
 from datetime import UTC, datetime
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
-from gearhum.learning.registry import ModelRegistry, NoModelError
+from gearhum.functions.names import string_sql
+from gearhum.learning.registry import DEFAULT_MODEL, ModelRegistry, NoModelError
 from gearhum.learning.scoring import register_sql_function
 from gearhum.learning.tracking import RunLog
-from gearhum.schemas import BRONZE_SCHEMA, SILVER_SCHEMA
+from gearhum.operators.versions import expose_to_sql
 from gearhum.storage.append_only import AppendOnlyTable
 from gearhum.storage.paths import SharedPath
 from gearhum.storage.scratch import scratch_folder
 from gearhum.storage.versioned import VersionedTable
 
+_GENERATION = "generation-{:06d}"
 _RESET_MARKER = "reset-{:06d}.txt"
 
 
@@ -38,11 +40,13 @@ class Workspace:
         self.spark = folder.spark
         self.folder = folder
         self.database = database
-        self.generation = folder / f"generation-{_reset_count(folder):06d}"
+        self.generation = folder / _GENERATION.format(_reset_count(folder))
 
-        self.bronze = self.append_only_table("bronze", BRONZE_SCHEMA)
-        self.silver = self.append_only_table("silver", SILVER_SCHEMA)
-        self.gold = self.table("gold", sort_by=("turbine_id",))
+        self.bronze = self.table("bronze")
+        self.silver = self.table("silver")
+        self.quarantine = self.table("quarantine")
+        self.rescued = self.table("rescued")
+        self.gold = self.table("gold", cluster_by=("turbine_id",))
         self.labelled = self.table("labelled")
         self.labelled_profile = self.table("labelled_profile")
         self.labelled_forecasts = self.table("labelled_forecasts")
@@ -56,18 +60,17 @@ class Workspace:
         """Open the user's workspace under ``root``, and create its database if that is missing.
 
         With ``reset`` the four layers start from nothing; stop their streams first. Their old files
-        are no longer read, and are left to the retention rules of the storage.
+        are no longer read, but never deleted here; :meth:`discarded` says where they lie.
         """
         database = database_name(user)
         folder = root.qualified() / database
-        location = str(folder / "database").replace("\\", "\\\\").replace("'", "\\'")
-        root.spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}` LOCATION '{location}'")
+        location = string_sql(folder / "database")
+        root.spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}` LOCATION {location}")
         if reset:
             marker = folder / _RESET_MARKER.format(_reset_count(folder))
             marker.create(f"reset by {user} at {datetime.now(UTC).isoformat()}\n")
         workspace = cls(folder, database)
-        derived = (workspace.labelled_profile, workspace.labelled_forecasts)
-        for table in (*workspace.layers.values(), workspace.status, *derived):
+        for table in workspace.tables.values():
             table.publish()
         return workspace
 
@@ -77,7 +80,7 @@ class Workspace:
         return cls(scratch_folder(spark))
 
     @property
-    def layers(self) -> dict[str, AppendOnlyTable | VersionedTable]:
+    def layers(self) -> dict[str, VersionedTable]:
         """The four tables that are loaded from the inputs."""
         return {
             "bronze": self.bronze,
@@ -86,21 +89,53 @@ class Workspace:
             "labelled": self.labelled,
         }
 
-    def table(self, name: str, sort_by: tuple[str, ...] = ()) -> VersionedTable:
+    @property
+    def tables(self) -> dict[str, VersionedTable]:
+        """All tables that can be read by name."""
+        return self.layers | {
+            "status": self.status,
+            "quarantine": self.quarantine,
+            "rescued": self.rescued,
+            "labelled_profile": self.labelled_profile,
+            "labelled_forecasts": self.labelled_forecasts,
+        }
+
+    def table(self, name: str, cluster_by: tuple[str, ...] = ()) -> VersionedTable:
         """A further versioned table of the current generation."""
-        return VersionedTable(self.generation / name, self._name(name), sort_by)
+        folder = self.generation / name
+        return VersionedTable(folder, self._name(name), cluster_by, clustered=bool(cluster_by))
 
     def append_only_table(self, name: str, schema: str) -> AppendOnlyTable:
         """A further table of the current generation, for one stream to append to."""
         return AppendOnlyTable(self.generation / name, schema, self._name(name))
 
-    def use(self) -> None:
+    def use(self, model_name: str = DEFAULT_MODEL) -> None:
         """Let the session's SQL name the tables plainly, and call the model as ``predict``."""
         if self.database is None:
             raise ValueError("this workspace has no database")
         self.spark.catalog.setCurrentDatabase(f"`{self.database}`")
         with suppress(NoModelError):
-            register_sql_function(self.spark, self.registry.catalog().in_stage().model)
+            register_sql_function(self.spark, self.registry.catalog(model_name).in_stage().model)
+
+    def sql(self, statement: str, model_name: str = DEFAULT_MODEL) -> DataFrame:
+        """Run a statement as after :meth:`use`. It may also name the past of a table.
+
+        For example ``gold_v3`` is one version, ``gold_versions`` all, ``gold_history`` the commits.
+        """
+        self.use(model_name)
+        for name, table in self.tables.items():
+            wanted = set(re.findall(rf"\b{name}_(history|versions|v\d+)\b", statement.lower()))
+            numbers = {int(suffix[1:]) for suffix in wanted - {"history", "versions"}}
+            if "versions" in wanted:
+                numbers.update(range(table.version().version_no + 1))
+            if wanted:
+                expose_to_sql(table, name, sorted(numbers))
+        return self.spark.sql(statement)
+
+    def discarded(self) -> dict[str, int]:
+        """The folders that resets have left behind, with their bytes. They are safe to delete."""
+        folders = (self.folder / _GENERATION.format(n) for n in range(_reset_count(self.folder)))
+        return {str(folder): folder.total_bytes() for folder in folders if folder.exists()}
 
     def row_counts(self) -> dict[str, int]:
         """The rows of each layer; 0 for one that doesn't exist."""

@@ -92,8 +92,11 @@ def deliver(inbox: SharedPath, schema: str, rows: Iterable[tuple], name: str | N
     number = len(list(folder.iterdir()))
     path = folder / (name or f"file-{number}.parquet")
     named = [dict(zip(struct.names, row, strict=True)) for row in rows]
-    pq.write_table(pa.Table.from_pylist(named, to_arrow_schema(struct)), path)
-    os.utime(path, (START.timestamp() + number,) * 2)
+    # Hidden until it is whole, as a stream may be watching.
+    draft = folder / ".draft"
+    pq.write_table(pa.Table.from_pylist(named, to_arrow_schema(struct)), draft)
+    os.utime(draft, (START.timestamp() + number,) * 2)
+    draft.rename(path)
 
 
 def labelled_tuples(count: int, seed: int = 0) -> list[tuple]:

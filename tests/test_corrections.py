@@ -69,10 +69,21 @@ def test_a_late_report_does_not_replace_a_newer_status(spark, folder):
     for updates in (newer, late, newer):
         corrections.apply_status_reports(status, frame(spark, STATUS_UPDATE_SCHEMA, updates))
     assert_same_rows(
-        status.read(), [(1, "new", at(9)), (2, "c", None), (None, "d", None), (3, "first", at(2))]
+        status.read().drop("update_id"),
+        [(1, "new", at(9)), (2, "c", None), (None, "d", None), (3, "first", at(2))],
     )
 
 
+@pytest.mark.parametrize("batches", [[[1, 2], [1]], [[2], [1]], [[1], [2], [2]]])
+def test_of_reports_that_tie_in_time_the_later_one_wins_for_any_batches(spark, folder, batches):
+    status = VersionedTable(folder)
+    status.create(STATUS_SCHEMA)
+    for numbers in batches:
+        reports = [(number, 1, f"report {number}", at(0), None) for number in numbers]
+        corrections.apply_status_reports(status, frame(spark, STATUS_UPDATE_SCHEMA, reports))
+    assert rows_of(status.read()) == [(1, "report 2", at(0), 2)]
+
+
 def test_exactly_a_quarter_of_incomplete_rows_is_not_faulty(spark, folder):
     sound = [(1, 1.0)] * 3 + [(1, None)]
     rows = frame(spark, "turbine_id double, value double", [*sound, (2, 1.0), (2, 1.0), (2, NAN)])

@@ -24,7 +24,7 @@ def test_newest_report_goes_by_time_and_then_by_receipt(spark):
         (5, 2, "untimed", None, None),
     ]
     newest = newest_reports(frame(spark, STATUS_UPDATE_SCHEMA, updates))
-    assert_same_rows(newest, [(1, "tied, last", at(5))])
+    assert_same_rows(newest.drop("update_id"), [(1, "tied, last", at(5))])
 
 
 def test_as_of_labels_match_a_search_when_one_turbine_spans_many_tasks(spark, as_if_large):

@@ -3,12 +3,12 @@ from pathlib import Path
 
 import pytest
 
-from gearhum.schemas import STATUS_SCHEMA
+from gearhum.schemas import LABELLED_SCHEMA, STATUS_SCHEMA
 from gearhum.sources.parquet_files import StoredSchema
 from gearhum.storage.versioned import VersionedTable
-from gearhum.streaming.control import drain
+from gearhum.streaming.control import catch_up, drain, stopped_at_exit
 from gearhum.streaming.file_loads import LabelledLoader, StatusLoader
-from tests.building import NAN, at, deliver
+from tests.building import NAN, at, deliver, stump
 from tests.comparing import assert_same_rows, rows_of
 
 NARROW = "turbine_id bigint, reading_ts timestamp, speed double"
@@ -102,3 +102,27 @@ def test_the_load_log_names_each_file_whatever_it_is_called(labelled, inbox):
     expected = [(name, size, n // 2) for n, (name, size) in enumerate(sizes.items())]
     assert rows_of(labelled.load_log.read()) == expected
     assert labelled.table.read().count() == 6
+
+
+@pytest.mark.parametrize("files_per_batch", [1, 2])
+def test_files_of_one_batch_may_spell_their_columns_differently(labelled, inbox, files_per_batch):
+    deliver(inbox, NARROW, [(1, at(1), 1.0)])
+    deliver(inbox, "ID int, TIMESTAMP timestamp, SPEED double", [(2, at(2), 2.0)])
+    drain(labelled.start(files_per_batch))
+    assert rows_of(labelled.table.read()) == [(1, at(1), 1.0), (2, at(2), 2.0)]
+    assert labelled.rescued.read().isEmpty()
+
+
+def test_a_load_that_is_left_running_checks_each_new_file(folder, inbox):
+    def rows(*pairs):
+        return [(1, at(0), an3, *[0.0] * 8, status) for an3, status in pairs]
+
+    deliver(inbox, LABELLED_SCHEMA, rows((2, "damaged"), (2, "healthy"), (2, "Damaged")), "first")
+    loader = LabelledLoader(inbox, VersionedTable(folder / "labelled"), model=stump())
+    with stopped_at_exit(loader.start(follow=True, interval="100 milliseconds")) as load:
+        catch_up(load)
+        assert loader.checks.read().count() == 1
+        deliver(inbox, LABELLED_SCHEMA, rows((NAN, "healthy")), "second")
+        catch_up(load)
+    assert rows_of(loader.checks.read()) == [("first", 3, 2, 0.5), ("second", 1, 0, None)]
+    assert loader.table.read().count() == 4

@@ -10,7 +10,7 @@ from gearhum.sources.records import read_records, stream_records
 from gearhum.storage.paths import SharedPath
 from gearhum.streaming.control import catch_up, drain, stop_all
 from gearhum.streaming.handover import Handover
-from gearhum.streaming.layers import LayerStreams, start_compacted_bronze, start_silver_from_appends
+from gearhum.streaming.layers import LayerStreams
 from gearhum.workspace import Workspace
 from tests.building import at, deliver, frame, in_short, payload, record
 from tests.comparing import assert_same_rows, rows_of
@@ -74,15 +74,17 @@ def test_following_ends_with_all_streams_once_one_of_them_ends(spark, folder, in
 
 
 def test_compaction_bounds_the_files_and_delivers_no_row_again(workspace, inbox):
-    bronze, silver = workspace.table("small_bronze"), workspace.table("its_silver")
+    bronze, silver = workspace.bronze, workspace.silver
+    streams = LayerStreams(
+        workspace, stream_records(inbox, 1), max_small_files=2, commits_per_batch=1
+    )
     for turbines in (range(4), range(4, 8)):
         for turbine in turbines:
             deliver(inbox, RECORD_SCHEMA, [record(turbine, payload(turbine))])
-        drain(start_compacted_bronze(stream_records(inbox, 1), bronze, max_small_files=2))
-        drain(start_silver_from_appends(bronze, silver))
-        assert bronze.version().file_count <= 2
+        streams.drain_together()
+        assert bronze.version().file_count <= 2 and silver.version().file_count <= 2
     assert bronze.history().where("operation = 'COMPACT'").count() == 3
-    assert rows_of(silver.read().select("turbine_id")) == [(n,) for n in range(8)]
+    assert rows_of(workspace.gold.read().select("turbine_id")) == [(n,) for n in range(8)]
 
 
 def test_the_stream_takes_over_exactly_at_the_cutover(workspace, inbox):

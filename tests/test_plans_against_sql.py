@@ -76,6 +76,10 @@ SQL_NAMES = {
     evaluation.choose_alarm_threshold: "cheapest_thresholds",
     evaluation.live_model_accuracy: "inspection_agreement",
     training.promote_best_model: "registry_after_promotion",
+    ingestion.ingest_with_upkeep: "upkeep_counts",
+    corrections.audit_gold_by_sql: "touched_turbines",
+    monitoring.status_periods_stream: "status_periods",
+    scoring.damage_warning_lead_times: "lead_times",
 }
 
 

@@ -1,18 +1,20 @@
 """What keeps the jobs fast on large inputs: the shape of their plans, and hot keys being split."""
 
+import re
+
 import pytest
 from pyspark.sql import functions as F
 
 from gearhum.operators import corrections
-from gearhum.operators.enrichment import label_readings
+from gearhum.operators.enrichment import label_as_of, label_readings
 from gearhum.operators.ordering import running
 from gearhum.plans import audits, exploration, monitoring, scoring
-from gearhum.schemas import RECORD_SCHEMA, STATUS_UPDATE_SCHEMA
+from gearhum.schemas import LABELLED_COLUMNS, RECORD_SCHEMA, STATUS_UPDATE_SCHEMA
 from gearhum.sources.spreading import spread
 from gearhum.sources.streams import stream_rows
 from gearhum.storage.compaction import file_report
 from gearhum.storage.paths import SharedPath
-from gearhum.storage.scratch import scratch_root, staged
+from gearhum.storage.scratch import materialized, scratch_root, staged
 from gearhum.streaming.control import drain
 from gearhum.streaming.layers import start_labelling
 from gearhum.workspace import Workspace
@@ -67,6 +69,39 @@ def test_labelling_and_merging_split_the_hot_turbine(spark, folder, skewed):
     assert largest_file(gold) < ROWS / 6 and gold.read().count() == ROWS
 
 
+def test_correcting_one_turbine_rewrites_a_small_share_of_gold(folder, skewed):
+    gold = Workspace(folder).gold
+    gold.overwrite(skewed.withColumn("status", F.lit("healthy")))
+    assert gold.version().file_count > 10 and largest_file(gold) < ROWS / 6
+    update = corrections.set_turbine_status(gold, 301, "damaged")
+    assert 0 < update.rows_updated < gold.read_parts(update, update.new_parts).count() < ROWS / 10
+
+
+def test_labelling_as_of_splits_the_day_of_a_hot_turbine(spark, skewed):
+    readings = skewed.withColumn("reading_ts", F.lit(at(10)))
+    reports = [(1, 500, "old", at(-10**6), None), (2, 500, "new", at(10), None)]
+    labelled = label_as_of(readings, frame(spark, STATUS_UPDATE_SCHEMA, reports), 2000)
+    assert largest_partition(labelled.where("status = 'new'")) < ROWS / 6
+    assert labelled.where("status = 'new'").count() == readings.where("turbine_id = 500").count()
+
+
+def test_the_split_needs_no_shuffle(spark, small_data, plan_of):
+    assert "Exchange" not in plan_of(exploration.train_test_split(spark, small_data))
+
+
+def test_the_profile_reads_each_column_once(spark, monkeypatch, small_data, plan_of):
+    plans = []
+
+    def noted(rows):
+        plans.append(plan_of(rows))
+        return materialized(rows)
+
+    monkeypatch.setattr("gearhum.operators.profiling.materialized", noted)
+    result = exploration.profile_labelled_table(spark, small_data)
+    scans = re.findall(r"labelled_readings.*\nReadSchema: (.*)", "".join(plans) + plan_of(result))
+    assert sorted(re.findall(r"(\w+):", "".join(scans))) == sorted(LABELLED_COLUMNS)
+
+
 def test_the_gold_stream_splits_the_hot_turbine(spark, folder, skewed):
     gold = Workspace(folder / "workspace").gold
     skewed.write.parquet(str(folder / "silver"))

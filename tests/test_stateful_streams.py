@@ -1,19 +1,27 @@
 """Streams that fold batches into tables: across batches, restarts and crashes between commits."""
 
+from contextlib import closing
+from pathlib import Path
+from urllib.parse import urlparse
+
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from gearhum.functions.clock import DAY, HOUR
 from gearhum.operators.payload_audits import count_field_quality
-from gearhum.schemas import CORRECTION_SCHEMA, RECORD_SCHEMA
+from gearhum.schemas import CORRECTION_SCHEMA, RECORD_SCHEMA, STATUS_UPDATE_SCHEMA
 from gearhum.sources.records import read_records, stream_records
 from gearhum.sources.streams import stream_rows
+from gearhum.storage.paths import SharedPath
 from gearhum.storage.versioned import VersionedTable
 from gearhum.streaming import rollups
 from gearhum.streaming.control import drain
 from gearhum.streaming.corrections import start_correcting
 from gearhum.streaming.forecasting import DamageAlerts
-from gearhum.streaming.quality import start_quality_counts, start_triage
+from gearhum.streaming.layers import LayerStreams
+from gearhum.streaming.periods import StatusPeriods
+from gearhum.streaming.quality import start_quality_counts
+from gearhum.workspace import Workspace
 from tests.building import NAN, at, change, deliver, gold_rows, in_short, payload, record
 from tests.comparing import assert_same_rows, rows_of
 
@@ -104,7 +112,7 @@ def test_days_that_have_settled_are_no_longer_rewritten(folder, inbox):
     drain(windows.start(stream_records(inbox, 1)))
     latest = windows.table.version()
     assert latest.row_count == 80
-    assert windows.table.read_paths(latest, [latest.new_part]).count() == 40
+    assert windows.table.read_parts(latest, latest.new_parts).count() == 40
 
 
 def test_a_turbine_counts_once_in_its_day(roll_up):
@@ -131,8 +139,10 @@ def test_quality_counts_add_up_over_batches(folder, inbox, drain_with_crash):
 
 def test_each_record_lands_in_silver_or_the_quarantine(folder, inbox, drain_with_crash):
     deliver(inbox, RECORD_SCHEMA, [record(0, payload(4)), record(1, "{}"), record(1, "{}")])
-    silver, quarantine = VersionedTable(folder / "silver"), VersionedTable(folder / "quarantine")
-    drain_with_crash(lambda: start_triage(stream_records(inbox), silver, quarantine), commits=1)
+    streams = LayerStreams(Workspace(folder / "own"), stream_records(inbox), keep_rejected=True)
+    silver, quarantine = streams.workspace.silver, streams.workspace.quarantine
+    drain(streams.start_bronze())
+    drain_with_crash(streams.start_silver, commits=1)
     assert rows_of(silver.read().select("turbine_id")) == [(4,)]
     assert rows_of(quarantine.read().select("record_value", "reason")) == [("{}", "missing_id")] * 2
 
@@ -169,3 +179,44 @@ def test_late_forecasts_join_and_complete_episodes(folder, inbox, drain_with_cra
     forecasts = stream_rows(inbox, FORECAST_SCHEMA, files_per_batch=1)
     drain_with_crash(lambda: alerts.start(forecasts), commits)
     assert_same_rows(alerts.read(), [(1.0, at(0), at(128), 11), (2.0, at(-60), at(180), 5)])
+
+
+def test_a_batch_does_not_read_the_episodes_of_other_days(folder, inbox):
+    alerts, forecasts = DamageAlerts(folder / "alerts"), stream_rows(inbox, FORECAST_SCHEMA)
+
+    def add(*times):
+        deliver(inbox, FORECAST_SCHEMA, [(1, at(time), "damaged") for time in times])
+        drain(alerts.start(forecasts))
+
+    add(*range(5))
+    # The pages are spoiled on purpose, so that only the footers of these files can still be read.
+    for table in (alerts.table, alerts.table.side_table("episodes")):
+        for file in Path(urlparse(str(table.folder)).path, "data").rglob("part-*"):
+            content = file.read_bytes()
+            with closing(folder._fs.create(SharedPath(folder.spark, file)._path)) as spoiled:
+                spoiled.write(content[:4] + b"\xff" * 60 + content[64:])
+    add(*range(3 * DAY, 3 * DAY + 5), -9000 * DAY)
+    assert alerts.table.version().row_count == 2
+    with pytest.raises(StreamingQueryException):
+        add(30)
+
+
+@pytest.mark.parametrize("commits", [3, 4])
+def test_late_reports_split_and_join_periods(folder, inbox, drain_with_crash, commits):
+    def reports(*rows):
+        return [(number, turbine, status, at(time), None) for number, turbine, status, time in rows]
+
+    for batch in (
+        reports((1, 1, "a", 0), (2, 1, "a", 20), (3, 2, "a", 0), (5, 2, "b", 10), (6, 2, "a", 20)),
+        reports((7, 1, "A", 10), (8, 2, "a", 10), (9, 3, None, 0), (10, 3, "a", None)),
+        reports((4, 2, "c", 10), (7, 1, "A", 10), (11, 1, "a", 30)),
+    ):
+        deliver(inbox, STATUS_UPDATE_SCHEMA, batch)
+    periods = StatusPeriods(folder / "periods")
+    drain_with_crash(lambda: periods.start(stream_rows(inbox, STATUS_UPDATE_SCHEMA, 1)), commits)
+    assert rows_of(periods.read()) == [
+        (1, at(0), at(10), "a", 1),
+        (1, at(10), at(20), "A", 1),
+        (1, at(20), None, "a", 2),
+        (2, at(0), None, "a", 3),
+    ]

@@ -1,12 +1,21 @@
+import re
+
 import pytest
 
 from gearhum.cli import main
+from gearhum.jobs.ingestion import ingestion_report
 from gearhum.jobs.rebuild import rehearse_rebuild
-from gearhum.schemas import CORRECTION_SCHEMA, LABELLED_SCHEMA, RECORD_SCHEMA, STATUS_SCHEMA
+from gearhum.schemas import (
+    CORRECTION_SCHEMA,
+    LABELLED_SCHEMA,
+    RECORD_SCHEMA,
+    STATUS_SCHEMA,
+    STATUS_UPDATE_SCHEMA,
+)
 from gearhum.sources.records import stream_records
 from gearhum.storage.paths import SharedPath
 from gearhum.workspace import Workspace, database_name
-from tests.building import change, deliver, labelled_tuples, payload, record
+from tests.building import at, change, deliver, labelled_tuples, payload, record
 from tests.comparing import rows_of
 
 # A made-up user.
@@ -21,6 +30,7 @@ def inputs(spark, tmp_path):
         "status": (STATUS_SCHEMA, [(1, "healthy"), (2, "healthy"), (2, "damaged")]),
         "labelled": (LABELLED_SCHEMA, labelled_tuples(191)),
         "changes": (CORRECTION_SCHEMA, [change(1, "delete", 1, 0)]),
+        "reports": (STATUS_UPDATE_SCHEMA, [(1, 2, "inspected", at(0), None)]),
     }
     folders = {name: SharedPath(spark, tmp_path / name) for name in tables}
     for name, (schema, rows) in tables.items():
@@ -62,7 +72,8 @@ def test_a_reset_renews_tables_and_positions_together(spark, folder, inputs):
     database = database_name(USER)
     assert {layer: spark.table(f"{database}.{layer}").count() for layer in sizes} == sizes
     Workspace.set_up(folder, USER, reset=True)
-    assert [table.name for table in spark.catalog.listTables(database)] == ["status"]
+    stored = [table.name for table in spark.catalog.listTables(database) if not table.isTemporary]
+    assert stored == ["status", "status__parts"]
 
 
 def test_a_table_of_somebody_else_is_not_dropped(spark, folder):
@@ -85,10 +96,38 @@ def test_ingesting_and_correcting_from_the_command_line(run, inputs):
     assert run("restore", "gold", 1).endswith("4 rows")
     assert "RESTORE" in run("history", "gold", "--rows", 1)
     assert "|day " in run("rollup", inputs["records"], "active_turbines")
-    run("reset")
+    past = "SELECT (SELECT count(*) FROM Gold_V2), (SELECT max(version_no) FROM gold_versions), *"
+    found = run("sql", f"{past} FROM gold_history WHERE operation = 'DELETE'")
+    assert re.search(r"\|2\|[67]\|2\|DELETE\|", found.replace(" ", ""))
+    assert re.search(r"safe to delete: [1-9]\d+ bytes in .*generation-000000$", run("reset"))
     assert run("ingest", inputs["records"], inputs["status"]) == "gold has 4 rows at version 1"
 
 
+def test_many_batches_keep_files_few_and_fill_the_side_tables(spark, run, inputs, tmp_path):
+    for n in range(10, 15):
+        batch = [record(n, payload(3, n, OIL_TEMP=60)), record(n + 10, "cut off")]
+        deliver(inputs["records"], RECORD_SCHEMA, batch)
+    upkeep = ["--reports", inputs["reports"], "--corrections", inputs["changes"]]
+    limits = ["--files-per-batch", 1, "--max-small-files", 2]
+    said = [run("ingest", inputs["records"], inputs["status"], *upkeep, *limits) for _ in range(2)]
+    assert said[0] == said[1]
+
+    workspace = Workspace.set_up(SharedPath(spark, tmp_path / "my root"), tmp_path.name)
+    assert all(table.version().file_count <= 2 for table in workspace.tables.values())
+    assert rows_of(ingestion_report(workspace).drop("mean_speed")) == [
+        ("bronze", None, 14),
+        ("gold", None, 5),
+        ("gold", "healthy", 1),
+        ("gold", "inspected", 1),
+        ("quarantine", "malformed", 5),
+        ("quarantine", "missing_id", 1),
+        ("rescued", "unknown_field", 5),
+        ("silver", None, 8),
+        ("status", "healthy", 1),
+        ("status", "inspected", 1),
+    ]
+
+
 def test_learning_from_the_command_line(spark, run, inputs, tmp_path):
     learned = run("learn", inputs["labelled"], "--depths", 1, "--trial-rows", 150)
     assert learned.startswith("model version 1,")
@@ -102,6 +141,9 @@ def test_learning_from_the_command_line(spark, run, inputs, tmp_path):
     assert "episode_start" in run("alerts", inputs["records"])
     assert "|200 " in run("files", "labelled")
     assert "FINISHED" in run("runs")
+    deliver(inputs["labelled"], LABELLED_SCHEMA, labelled_tuples(20, seed=1), "later.parquet")
+    assert "|later.parquet|29|23|0." in run("load", inputs["labelled"]).replace(" ", "")
+    assert "Production" not in run("models", "--model", "other")
     run("stage", 1, "Archived")
     assert "Archived" in run("models")
 
