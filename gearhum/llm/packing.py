@@ -33,6 +33,8 @@ K1, B = 1.2, 0.75
 
 _SEQUENCE_BITS = 32
 _COUNTING_BYTES = 4 << 20
+# However short its documents are, a shard holds about this many at most.
+_SHARD_DOCS = 8192
 
 
 class CorpusStatistics(NamedTuple):
@@ -182,7 +184,8 @@ def _statistics(tokens: DataFrame, vocabulary: int, id_type: np.dtype) -> Corpus
 
 def _sharded(tokens: DataFrame, shard_tokens: int) -> DataFrame:
     """Give each min-hash a stretch as long as its tokens, and each document a place in that."""
-    totals = tokens.groupBy("min_hash").agg(F.sum("length").alias("total"))
+    weight = F.greatest("length", F.lit(shard_tokens // _SHARD_DOCS))
+    totals = tokens.groupBy("min_hash").agg(F.sum(weight).alias("total"))
     totals = totals.toArrow().sort_by("min_hash")
     bounds = offsets_of(totals["total"].to_numpy())
     shards = max(1, -(-int(bounds[-1]) // shard_tokens))
@@ -191,7 +194,8 @@ def _sharded(tokens: DataFrame, shard_tokens: int) -> DataFrame:
     shard = F.floor(place / (int(bounds[-1]) // shards + 1)).cast("int")
     # There is at most one stretch per token id.
     placed = tokens.join(F.broadcast(stretches), "min_hash")
-    return placed.select(shard.alias("shard"), "doc_id", "ids").repartitionById(shards, "shard")
+    tasks = min(shards, int(tokens.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    return placed.select(shard.alias("shard"), "doc_id", "ids").repartitionById(tasks, "shard")
 
 
 def _ids_of(stored: pa.Array, id_type: np.dtype) -> tuple[np.ndarray, np.ndarray]:
