@@ -35,6 +35,7 @@ _CANDIDATE_FORM = (
 )
 _OCTET = r"0*(?:25[0-5]|2[0-4][0-9]|1?[0-9]?[0-9])"
 _CONTEXT_CHARS = 48
+_BLOCK_CHARS = 1024
 
 
 @dataclass(frozen=True)
@@ -61,7 +62,8 @@ def find_personal_data(
     documents give no rows.
     """
     texts = identified_texts(docs)
-    found = texts.select("doc_id").join(_spans(texts, seeds, bootstrapping), "doc_id", "left")
+    spans = _per_document(_spans(texts, seeds, bootstrapping), "confidence")
+    found = texts.select("doc_id").join(spans, "doc_id", "left")
     return found.withColumn("spans", F.coalesce("spans", F.array()))
 
 
@@ -73,9 +75,16 @@ def redact_personal_data(
     Spans that overlap give one mark, that of the first. In a changed row ``n_chars``, if there is
     such a column, is counted anew. All other values stay as they are, null texts included.
     """
-    spans = materialized(_spans(identified_texts(docs), seeds, bootstrapping))
-    rows = identified(docs).select("doc_id", F.struct("*").alias("row")).join(spans, "doc_id", "left")
-    rows = rows.select("row", _redacted(F.col("row.text"), F.col("spans")).alias("redacted"))
+    earlier = Window.partitionBy("doc_id").orderBy(*_span_order())
+    reach = F.max("end").over(earlier.rowsBetween(Window.unboundedPreceding, -1))
+    spans = _spans(identified_texts(docs), seeds, bootstrapping).withColumn("reach", reach)
+    spans = materialized(_per_document(spans.fillna(0, ["reach"]), "reach"))
+
+    rows = identified(docs).select("doc_id", F.struct("*").alias("row"))
+    blocks = F.regexp_extract_all("row.text", F.lit(f"(?s).{{1,{_BLOCK_CHARS}}}+"), 0)
+    rows = rows.join(spans, "doc_id", "left")
+    rows = rows.withColumn("blocks", F.when(F.isnotnull("spans"), blocks))
+    rows = rows.select("row", _redacted(F.col("blocks"), F.col("spans")).alias("redacted"))
     columns = {name: F.col("row")[name] for name in docs.columns}
     columns["text"] = F.coalesce("redacted", columns["text"])
     if "n_chars" in columns:
@@ -85,17 +94,24 @@ def redact_personal_data(
 
 
 def _spans(texts: DataFrame, seeds: DataFrame | None, bootstrapping: Bootstrapping) -> DataFrame:
-    """The ``spans`` of the documents that have any."""
+    """The mentions of seeds and of trusted instances, each with its ``confidence``."""
     mentions = materialized(_mentions(texts))
     is_seed, certain = F.col("kind") != DISCOVERED, F.lit(1.0)
     known = mentions.where(is_seed).select("instance")
     if seeds is not None:
         known = known.union(seeds.select(F.xxhash64(F.col("value").cast("string"))))
-    trusted = _bootstrap(mentions, known.distinct().withColumn("confidence", certain), bootstrapping)
+    known = known.distinct().withColumn("confidence", certain)
+    trusted = _bootstrap(mentions, known, bootstrapping)
     discovered = mentions.where(~is_seed).join(trusted, "instance")
-    spans = mentions.where(is_seed).withColumn("confidence", certain).unionByName(discovered)
-    span = F.struct("kind", "start", "end", "confidence").alias("span")
-    ranked = F.struct("start", F.array_position(F.lit(list(KINDS)), F.col("kind")), span)
+    return mentions.where(is_seed).withColumn("confidence", certain).unionByName(discovered)
+
+
+def _span_order() -> list[Column]:
+    return [F.col("start"), F.array_position(F.lit(list(KINDS)), F.col("kind"))]
+
+
+def _per_document(spans: DataFrame, detail: str) -> DataFrame:
+    ranked = F.struct(*_span_order(), F.struct("kind", "start", "end", detail).alias("span"))
     return spans.groupBy("doc_id").agg(F.sort_array(F.collect_list(ranked))["span"].alias("spans"))
 
 
@@ -215,16 +231,21 @@ def _passes_luhn(value: Column) -> Column:
     return F.when(F.length(_digits(value)).between(14, 19), total % 10 == 0)
 
 
-def _redacted(text: Column, spans: Column) -> Column:
-    """The text with marks in place of its sorted spans; null without spans."""
+def _redacted(blocks: Column, spans: Column) -> Column:
+    """A text with marks in place of its spans, which know the ``reach`` of those before them.
+
+    Finding a code point takes as long as the string before it, so the text comes in blocks.
+    """
 
-    def replace(state: Column, span: Column) -> Column:
-        between = F.substring(text, state["reach"] + 1, span["start"] - state["reach"])
-        marked = F.concat(state["done"], between, F.lit("["), F.upper(span["kind"]), F.lit("]"))
-        done = F.when(span["start"] >= state["reach"], marked).otherwise(state["done"])
-        return F.struct(done.alias("done"), F.greatest(state["reach"], span["end"]).alias("reach"))
+    def between(start: Column, end: Column) -> Column:
+        first, last = ((edge / _BLOCK_CHARS).cast("int") for edge in (start, end))
+        covering = F.array_join(F.slice(blocks, first + 1, last - first + 1), "")
+        return F.substring(covering, start % _BLOCK_CHARS + 1, end - start)
 
-    def finish(state: Column) -> Column:
-        return F.concat(state["done"], F.substr(text, state["reach"] + 1))
+    def up_to(span: Column) -> Column:
+        mark = F.concat(F.lit("["), F.upper(span["kind"]), F.lit("]"))
+        is_apart = span["start"] >= span["reach"]
+        return F.when(is_apart, F.concat(between(span["reach"], span["start"]), mark))
 
-    return F.aggregate(spans, F.expr("struct('' AS done, 0L AS reach)"), replace, finish)
+    rest = between(F.array_max(spans["end"]), F.size(blocks) * _BLOCK_CHARS)
+    return F.concat(F.array_join(F.transform(spans, up_to), ""), rest)

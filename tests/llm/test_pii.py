@@ -44,8 +44,8 @@ def discovered(spark, texts, **options):
 
 
 def test_seeds_are_the_plain_patterns_matches_in_garbled_text(spark, as_if_large):
-    parts = ["4111 1111-1111 1111", "+1 (555) 010-0199", "10.0.0.255", "256", "007", "a@b.c", "_d@e.f"]
-    parts += [*"+.- @1(é😀\n"]
+    parts = ["4111 1111-1111 1111", "+1 (555) 010-0199", "10.0.0.255", "256", "007"]
+    parts += ["a@b.c", "_d@e.f", *"+.- @1(é😀\n"]
     chance = random.Random(2)
     texts = ODD_TEXTS + ["".join(chance.choices(parts, k=14)) for _ in range(400)]
     found = by_id(find_personal_data(documents(spark, texts)))
@@ -64,7 +64,8 @@ def test_very_long_runs_neither_stall_nor_overflow_the_search(spark):
 def test_patterns_discover_identifiers_which_bring_in_further_patterns(spark):
     texts = [f"Contact: user{n}@example.org" for n in range(40)]
     texts += [f"{cue} handle_{n}" for cue in ("Contact:", "My nickname") for n in range(8)]
-    texts += ["My nickname late_99", "late_99 again", "Contact: 4111111111111112", "Contact: nobody"]
+    texts += ["My nickname late_99", "late_99 again"]
+    texts += ["Contact: 4111111111111112", "Contact: nobody"]
     texts += [f"Order part_{n}" for n in range(20)] + [f"Order 10.0.0.{n}" for n in range(4)]
     handles = {f"handle_{n}" for n in range(8)}
     assert discovered(spark, texts, bootstrapping=Bootstrapping(iterations=1)) == handles
@@ -98,3 +99,9 @@ def test_redaction_marks_overlaps_once_and_leaves_all_else_alone(spark):
         3: (None, None, "own"),
     }
     assert find_personal_data(documents(spark, [])).isEmpty()
+
+
+def test_a_long_list_of_addresses_is_redacted_whole(spark):
+    text = "".join(f"😀{n % 10} user{n}@example.org\n" for n in range(30_000))
+    expected = "".join(f"😀{n % 10} [EMAIL]\n" for n in range(30_000))
+    assert redact_personal_data(documents(spark, [text])).first().text == expected
