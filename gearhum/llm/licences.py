@@ -30,7 +30,7 @@ MIN_SIMILARITY = 0.7
 _LONGEST_GRAM = 3
 _MAX_VOCABULARY = 50_000
 # No n-gram starts with one of these, which spares most of the work on ordinary prose.
-_STOP_WORDS = "a an and are as at be by for from in is it of on or that the this to was with".split()
+_STOP_WORDS = "a an and are as at be by for from in is it of on or that the this to was with"
 # An empty line, or a line break after the end of a sentence. Wrapped lines stay together.
 _PARAGRAPH_BREAK = r"\n(?:(?<=[.!?]\n|[.!?]\r\n)|[\t\r ]*+\n)"
 _TEMPLATES_TYPE = "array<array<array<string>>>"
@@ -68,7 +68,7 @@ def train_licence_model(
     if examples is not None:
         own = examples.select(*rows.columns).dropna()
         rows = rows.union(own.orderBy(F.xxhash64(*rows.columns)).limit(max_examples))
-    grams = _grams(rows, rows.columns, ~F.col("word").isin(_STOP_WORDS))
+    grams = _grams(rows, rows.columns, ~F.col("word").isin(_STOP_WORDS.split()))
     labelled = grams.groupBy(*rows.columns).agg(F.sort_array(F.collect_set("gram")).alias("grams"))
     labelled = materialized(labelled.coalesce(1).sortWithinPartitions(*rows.columns))
     held_out = ~F.col("is_template") & (F.pmod(F.xxhash64("text"), F.lit(4)) == 0)
@@ -134,7 +134,8 @@ def classify_paragraphs(
     shares = F.transform("templates", lambda own: F.array_min(F.transform(own, _share_present)))
     compared = compared.withColumn("similarity", F.coalesce(F.array_max(shares), F.lit(0.0)))
     confirmed = (F.col("probability") >= min_probability) & (F.col("similarity") >= min_similarity)
-    return compared.select(*keys, "family", "probability", "similarity", confirmed.alias("confirmed"))
+    notices = compared.select(*keys, "family", "probability", "similarity")
+    return notices.withColumn("confirmed", confirmed)
 
 
 def scan_licences(

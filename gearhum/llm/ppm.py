@@ -94,7 +94,8 @@ def _at_orders(counts: DataFrame, lowest: Column, max_order: int) -> DataFrame:
 def _nodes(edges: DataFrame) -> DataFrame:
     """Per context its ``total`` and ``symbols``, and their count one order lower, ``excluded``."""
     lower = edges.toDF("lower_order", "lower_gram", "lower_count")
-    is_suffix = "lower_order = `order` - 1 AND lower_gram = (gram & (shiftleft(1L, 8 * `order`) - 1))"
+    suffix = "gram & (shiftleft(1L, 8 * `order`) - 1)"
+    is_suffix = f"lower_order = `order` - 1 AND lower_gram = ({suffix})"
     linked = edges.join(lower, F.expr(is_suffix), "left")
     return linked.groupBy("order", F.shiftright("gram", 8).alias("context")).agg(
         F.sum("count").alias("total"),

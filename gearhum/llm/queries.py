@@ -23,6 +23,18 @@ END_ID = 1
 FOLDS, HELD_OUT_FOLD = 7, 2
 SHARDS = 8
 
+# What :func:`exact_duplicates` returns, stated a second time for DuckDB.
+EXACT_DUPLICATES_SQL = r"""
+    WITH normalized AS (
+        SELECT doc_id, regexp_replace(coalesce(text, ''), '[\x20\x09-\x0D]+', ' ', 'g') AS text
+        FROM documents
+    )
+    SELECT doc_id, min(doc_id) OVER copies AS keep_id, count(*) OVER copies AS group_size,
+           doc_id = min(doc_id) OVER copies AS kept, sha256(text) AS text_sha256
+    FROM normalized
+    WINDOW copies AS (PARTITION BY text)
+"""
+
 
 def pack_by_retrieval(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pack related documents into sequences of 2,048 tokens: one row per piece."""

@@ -71,11 +71,14 @@ def assign_shards(
     )
 
 
-def write_shards(docs: DataFrame, assignment: DataFrame, path: str, file_rows: int = 50_000) -> None:
+def write_shards(
+    docs: DataFrame, assignment: DataFrame, path: str, file_rows: int = 50_000
+) -> None:
     """Write the documents as Parquet in the order of the curve, into a new folder per shard.
 
     A file holds a run of up to ``file_rows`` slots, so a shard is written by many tasks, and the
-    files' own statistics let readers skip them. ``shard`` and ``slot`` replace equally named columns.
+    files' own statistics let readers skip them. ``shard`` and ``slot`` replace any columns of
+    these names.
     """
     rows = identified(docs).drop("shard", "slot")
     placed = rows.join(assignment.select("doc_id", "shard", "slot"), "doc_id")

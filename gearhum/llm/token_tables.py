@@ -31,7 +31,7 @@ class Tokenization(NamedTuple):
 
 
 def count_tokens(texts: DataFrame, tokenization: Tokenization) -> DataFrame:
-    """How often each ``token`` is ``seen`` in all texts, and ``trained`` in those for ``training``."""
+    """How often each ``token`` is ``seen`` at all, and ``trained`` in texts for ``training``."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "text", _SLICE_BYTES):
@@ -90,8 +90,8 @@ def _most_frequent(table: DataFrame, max_bytes: int) -> pa.Table:
     is_text = dict(table.dtypes)["token"] == "string"
     row_bytes = 8 * (len(table.columns) - 1) + (F.octet_length("token") if is_text else F.lit(0))
     frequency_class = F.floor(4 * F.log2("seen"))
-    fitting = []
-    for number, size in sorted(table.groupBy(frequency_class).agg(F.sum(row_bytes)).collect())[::-1]:
+    sizes, fitting = table.groupBy(frequency_class).agg(F.sum(row_bytes)).collect(), []
+    for number, size in sorted(sizes, reverse=True):
         if (max_bytes := max_bytes - size) >= 0:
             fitting.append(number)
     return table.where(frequency_class.isin(fitting)).drop("seen").toArrow().combine_chunks()

@@ -42,7 +42,8 @@ def test_every_character_of_the_plain_path_has_the_librarys_class_and_case(coder
 
 def test_long_words_and_tied_ranks_merge_from_the_left(coders):
     lengths = (2, 3, 47, 48, 49, 95, 96, 97, 2000)
-    assert_coded_alike(coders, [part * n for part in ("a", "ab", "!", "é", "thein") for n in lengths])
+    parts = ("a", "ab", "!", "é", "thein")
+    assert_coded_alike(coders, [part * n for part in parts for n in lengths])
 
 
 def test_a_lossless_vocabulary_gives_every_text_back(spark):

@@ -1,7 +1,11 @@
 import re
 from itertools import product
 
+import duckdb
+
 from gearhum.llm.exact_dedup import MIN_COMMON_ROWS, drop_exact_duplicates, find_exact_duplicates
+from gearhum.llm.queries import EXACT_DUPLICATES_SQL, exact_duplicates
+from tests.comparing import assert_same_table
 from tests.llm.corpora import by_id, documents, untidy_documents
 
 
@@ -31,3 +35,10 @@ def test_untidy_rows_keep_their_columns_and_no_rows_give_none(spark):
         3: (None, "own"),
     }
     assert find_exact_duplicates(documents(spark, [])).isEmpty()
+
+
+def test_the_report_gives_the_rows_of_its_sql(spark, small_data):
+    with duckdb.connect() as connection:
+        connection.read_parquet(f"{small_data}/documents.parquet").create_view("documents")
+        expected = connection.sql(EXACT_DUPLICATES_SQL).to_arrow_table()
+    assert_same_table(exact_duplicates(spark, small_data), expected)

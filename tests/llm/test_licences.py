@@ -64,11 +64,11 @@ def test_a_prediction_without_a_similar_template_is_only_doubtful(spark, model):
 
 def test_own_examples_add_a_family(spark):
     notice = "Shared on the Friendly Neighbour Covenant."
-    rows = [{"family": "FNC", "text": notice, "is_template": True}]
-    rows += [{"family": "FNC", "text": f"{prose(n, 5)} {notice}", "is_template": False} for n in range(9)]
+    texts = [notice, *(f"{prose(n, 5)} {notice}" for n in range(9))]
+    rows = ({"family": "FNC", "text": text, "is_template": text == notice} for text in texts)
     examples = literal_rows(spark, rows, "family string, text string, is_template boolean")
-    found = scan_licences(documents(spark, [f"A poem. {notice}"]), train_licence_model(spark, examples))
-    assert found.first().family == "FNC"
+    model = train_licence_model(spark, examples)
+    assert scan_licences(documents(spark, [f"A poem. {notice}"]), model).first().family == "FNC"
 
 
 def test_untidy_rows_are_scanned_once_per_id_and_no_rows_give_none(spark, model):

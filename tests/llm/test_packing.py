@@ -27,7 +27,8 @@ def sequence_lengths(pieces, expected):
     """Check that the pieces tile both the documents and the sequences."""
     covered, filled = Counter(), Counter()
     for piece in sorted(pieces, key=lambda piece: piece.start):
-        assert (piece.start, piece.doc_tokens) == (covered[piece.doc_id], len(expected[piece.doc_id]))
+        assert piece.start == covered[piece.doc_id]
+        assert piece.doc_tokens == len(expected[piece.doc_id])
         covered[piece.doc_id] += piece.length
     for piece in sorted(pieces, key=lambda piece: piece.offset):
         assert piece.offset == filled[piece.sequence_id]
@@ -77,8 +78,8 @@ def test_a_mass_of_copies_spreads_over_shards_and_odd_texts_are_packed_whole(spa
         shards[piece.sequence_id >> 32] += piece.length
         contents[piece.sequence_id] += expected[piece.doc_id][piece.start :][: piece.length]
     assert len(shards) > 5 and max(shards.values()) < 4000
-    sequences = assemble_sequences(packed).collect()
-    assert {row.sequence_id: np.frombuffer(row.ids, "<u4").tolist() for row in sequences} == contents
+    sequences = assemble_sequences(packed).select("sequence_id", "ids").collect()
+    assert {number: np.frombuffer(ids, "<u4").tolist() for number, ids in sequences} == contents
 
 
 def test_untidy_rows_are_packed_once_per_id_and_no_rows_give_none(spark, codec, ids_of):

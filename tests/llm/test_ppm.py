@@ -8,7 +8,15 @@ from pyspark.sql import functions as F
 from gearhum.llm.ppm import gram_probabilities, score_documents
 from gearhum.llm.queries import ppm_scores
 from gearhum.sources.literals import literal_rows
-from tests.llm.corpora import ODD_TEXTS, ascii_lower, by_id, documents, prose, untidy_documents, words
+from tests.llm.corpora import (
+    ODD_TEXTS,
+    ascii_lower,
+    by_id,
+    documents,
+    prose,
+    untidy_documents,
+    words,
+)
 
 
 def steps(text, order):
@@ -40,7 +48,8 @@ def ppm_by_walking(training, order):
 def test_scores_are_those_of_walking_a_trie_and_counting_words(spark, order, broadcast_bytes):
     texts = [*ODD_TEXTS, "end END", *(prose(n, 40, "abcé") for n in range(12))]
     training = [text for n, text in enumerate(texts) if n % 3 != 2]
-    scores = score_documents(documents(spark, texts), F.expr("doc_id % 3 != 2"), order, broadcast_bytes)
+    docs = documents(spark, texts)
+    scores = score_documents(docs, F.expr("doc_id % 3 != 2"), order, broadcast_bytes)
     ppm = ppm_by_walking(training, order)
     counts = Counter(token for text in training for token in [*words(ascii_lower(text)), None])
     found = by_id(scores)
@@ -55,7 +64,8 @@ def test_scores_are_those_of_walking_a_trie_and_counting_words(spark, order, bro
 def test_the_symbols_after_any_context_have_a_total_probability_of_one(spark):
     trained = Counter(context + bytes([symbol]) for context, symbol in steps("abracadabra", 2))
     grams = {context + bytes([s]) for context in (b"ra", b"xa", b"xx") for s in range(256)}
-    rows = ({"token": int.from_bytes(g), "seen": 1, "trained": trained[g]} for g in {*grams, *trained})
+    grams.update(trained)
+    rows = ({"token": int.from_bytes(gram), "seen": 1, "trained": trained[gram]} for gram in grams)
     model = gram_probabilities(literal_rows(spark, rows, "token long, seen long, trained long"), 2)
     totals = Counter()
     for row in model.collect():

@@ -10,14 +10,23 @@ import pytest
 from gearhum.llm.language_references import learn_references
 from gearhum.llm.quality import drop_low_quality, jensen_shannon_distance, judge_quality
 from gearhum.llm.queries import quality_verdicts
-from tests.llm.corpora import ODD_TEXTS, by_id, documents, prose, stored_texts, untidy_documents, words
+from tests.llm.corpora import (
+    ODD_TEXTS,
+    by_id,
+    documents,
+    prose,
+    stored_texts,
+    untidy_documents,
+    words,
+)
 
 
 def base_measures(text):
     own, lines = words(text), [line for line in (text or "").split("\n") if words(line)]
     windows = [tuple(own[at : at + 3]) for at in range(len(own) - 2)]
     counts = Counter(windows)
-    repeats = len({at + n for at, window in enumerate(windows) if counts[window] > 1 for n in range(3)})
+    repeated = [at for at, window in enumerate(windows) if counts[window] > 1]
+    repeats = len({at + n for at in repeated for n in range(3)})
     return (
         len(own),
         len("".join(own)),
@@ -40,7 +49,8 @@ def test_distances_worked_out_by_hand():
 
 def test_base_measures_of_odd_and_garbled_texts(spark, references):
     chance, parts = random.Random(4), [*"ab#é", " ", " ", "\n", "\r\n", "\t", "a b c "]
-    texts = ODD_TEXTS + ["".join(chance.choices(parts, k=n)) for n in range(200)] + [prose(1, 400_000)]
+    texts = ODD_TEXTS + ["".join(chance.choices(parts, k=n)) for n in range(200)]
+    texts.append(prose(1, 400_000))
     found = by_id(judge_quality(documents(spark, texts), references))
     assert {n: row[1:7] for n, row in found.items()} == dict(enumerate(map(base_measures, texts)))
     assert found[0][7:] == (False, None, None, None)
@@ -49,7 +59,8 @@ def test_base_measures_of_odd_and_garbled_texts(spark, references):
 def test_each_histogram_catches_its_own_kind_of_junk(spark, references):
     clean = prose(99, 400)
     keywords = " ".join(word for word in clean.split() if len(word) > 4)
-    texts = [clean, clean.upper(), clean.replace(" ", " | "), keywords, " ".join(keywords.split()[:60])]
+    too_few_to_tell = " ".join(keywords.split()[:60])
+    texts = [clean, clean.upper(), clean.replace(" ", " | "), keywords, too_few_to_tell]
     for lang in ("en", None):
         found = by_id(judge_quality(documents(spark, texts, lang), references))
         assert [found[n].kept for n in range(5)] == [True, False, False, False, True]
@@ -77,5 +88,6 @@ def test_untidy_rows_are_each_judged_and_no_rows_give_none(spark):
     docs = untidy_documents(spark, prose(1), "short")
     kept = drop_low_quality(docs)
     assert kept.dtypes == docs.dtypes
-    assert Counter((row.doc_id, row.kept) for row in kept.collect()) == {(1, "own"): 2, (None, "own"): 1}
+    rows = Counter((row.doc_id, row.kept) for row in kept.collect())
+    assert rows == {(1, "own"): 2, (None, "own"): 1}
     assert judge_quality(documents(spark, [])).isEmpty()

@@ -18,7 +18,9 @@ from tests.llm.corpora import ODD_TEXTS, by_id, documents, prose, stored_texts,
 def by_counting_windows(texts, width, keep_first):
     """For each id the size, the removed spans and the kept bytes."""
     data = {n: (text or "").encode() for n, text in sorted(texts.items())}
-    windows = [(n, at, d[at : at + width]) for n, d in data.items() for at in range(len(d) - width + 1)]
+    windows = [
+        (n, at, d[at : at + width]) for n, d in data.items() for at in range(len(d) - width + 1)
+    ]
     counts, seen = Counter(window for *_, window in windows), set()
     marks = {n: bytearray(len(d)) for n, d in data.items()}
     for n, at, window in windows:
@@ -74,7 +76,8 @@ def test_passages_at_the_limit_overlaps_and_long_texts(spark, keep_first):
 def test_splitting_a_frequent_anchor_loses_no_match(spark, keep_first):
     chance = random.Random(5)
     noise = ["".join(chance.choices("abc", k=chance.randint(0, 30))) for _ in range(120)]
-    texts = [f"{noise[n]}a common line{noise[n + 60]}" for n in range(60)] + ["the same text" * 2] * 60
+    texts = [f"{noise[n]}a common line{noise[n + 60]}" for n in range(60)]
+    texts += ["the same text" * 2] * 60
     assert_as_counted(spark, texts, 16, keep_first, group_suffixes=24)
 
 

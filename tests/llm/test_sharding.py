@@ -36,8 +36,9 @@ def test_shards_are_runs_of_the_curve_with_near_equal_bytes(spark, small_data):
 
 
 def test_written_files_cover_small_boxes_in_both_dimensions(spark, tmp_path, as_if_large):
-    docs = spark.range(1024).selectExpr("id AS doc_id", "'t' AS text", "id % 32 AS x", "id DIV 32 AS y")
-    write_shards(docs, assign_shards(docs, ["x", F.exp("y")], 4), str(tmp_path / "out"), file_rows=64)
+    docs = spark.range(1024).selectExpr("id doc_id", "'t' text", "id % 32 x", "id DIV 32 y")
+    assignment = assign_shards(docs, ["x", F.exp("y")], 4)
+    write_shards(docs, assignment, str(tmp_path / "out"), file_rows=64)
     files = spark.read.parquet(str(tmp_path / "out")).groupBy("_metadata.file_path")
     boxes = files.agg(F.expr("max(x) - min(x)"), F.expr("max(y) - min(y)"), F.count("*")).collect()
     assert [box[1:] for box in boxes] == [(7, 7, 64)] * 16
@@ -45,7 +46,8 @@ def test_written_files_cover_small_boxes_in_both_dimensions(spark, tmp_path, as_
 
 def test_one_crowded_cell_is_cut_into_counts_at_most_one_apart(spark, as_if_large):
     shards = assign_shards(documents(spark, ["same"] * 101), ["lang", "source"], 8, "rows")
-    assert sorted(size for _, size in shards.groupBy("shard").count().collect()) == [12] * 3 + [13] * 5
+    sizes = [size for _, size in shards.groupBy("shard").count().collect()]
+    assert sorted(sizes) == [12] * 3 + [13] * 5
 
 
 def test_untidy_rows_are_placed_once_per_id_and_no_rows_give_none(spark):

@@ -75,7 +75,7 @@ def test_components_are_found_when_no_task_sees_all_links(spark):
     random.Random(1).shuffle(links)
     rows = literal_rows(spark, ({"left": a, "right": b} for a, b in links), "left long, right long")
     expected = smallest_reachable({node for link in links for node in link}, links)
-    assert sorted(connected_components(rows, links_at_once=25).collect()) == sorted(expected.items())
+    assert dict(connected_components(rows, links_at_once=25).collect()) == expected
 
 
 def test_untidy_rows_keep_their_columns_and_no_rows_give_none(spark):
