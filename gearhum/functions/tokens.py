@@ -26,8 +26,9 @@ def parse_tokens(text: Column | str) -> Column:
 
 def parsed_body(parsed: str) -> Column:
     """The payload in the named result of :func:`parse_tokens`; null unless it was one object."""
-    is_sealed = f"size({parsed}.bodies) = 2 AND map_contains_key(get({parsed}.bodies, 1), '{_SEAL}')"
-    return F.expr(f"IF({parsed}.fault IS NULL AND {is_sealed}, {parsed}.bodies[0], NULL)")
+    bodies = f"{parsed}.bodies"
+    is_sealed = f"size({bodies}) = 2 AND map_contains_key(get({bodies}, 1), '{_SEAL}')"
+    return F.expr(f"IF({parsed}.fault IS NULL AND {is_sealed}, {bodies}[0], NULL)")
 
 
 def last_values(tokens: str, keys: Sequence[str]) -> Column:

@@ -28,10 +28,9 @@ class CatalogEntry:
         if added := version.parts.keys() - self._shown.parts:
             places = (f"{_partition(p)} LOCATION {string_sql(self._data / p)}" for p in added)
             self._spark.sql(f"ALTER TABLE {self._table} ADD IF NOT EXISTS {' '.join(places)}")
-        self._spark.sql(
-            f"CREATE OR REPLACE VIEW {self._view} AS SELECT {', '.join(map(quoted, version.columns))}"
-            f" FROM {self._table} WHERE {_is_among(version.parts)}"
-        )
+        columns = ", ".join(map(quoted, version.columns))
+        rows = f"SELECT {columns} FROM {self._table} WHERE {_is_among(version.parts)}"
+        self._spark.sql(f"CREATE OR REPLACE VIEW {self._view} AS {rows}")
         if replaced := self._shown.parts.keys() - version.parts:
             partitions = ", ".join(map(_partition, replaced))
             self._spark.sql(f"ALTER TABLE {self._table} DROP IF EXISTS {partitions}")

@@ -102,7 +102,7 @@ class DamageAlerts:
                 self._counted_times.append(new, batch)
 
     def _extend_episodes(self, new_times: DataFrame, batch: StreamBatch) -> None:
-        """Join the new times with the stored episodes within their reach. Other days aren't read."""
+        """Join the new times with the stored episodes in reach. Other days aren't read."""
         pause = f"INTERVAL {self._max_pause} SECONDS"
         # Per day, or one wrong clock would put a turbine's whole past within reach.
         reaches = new_times.groupBy("turbine_id", KEY_DATE).agg(

@@ -125,8 +125,9 @@ def test_keys_are_decoded_and_no_unknown_key_has_an_effect(spark):
         r'{"\u0049D":6,"AN3":1,"AN4":true,"WAVEFORM":[1]}',
         '{"ID":7,"AN3":"x","TIMESTAMP (no number)":"2024-03-04T00:00:00Z"}',
     ]
-    readings = parse_readings(records(spark, texts)).select("turbine_id", "reading_ts", "an3", "an4")
-    assert rows_of(readings) == [(5, None, None, 2), (6, None, 1, None), (7, None, None, None)]
+    readings = parse_readings(records(spark, texts))
+    found = rows_of(readings.select("turbine_id", "reading_ts", "an3", "an4"))
+    assert found == [(5, None, None, 2), (6, None, 1, None), (7, None, None, None)]
 
 
 def test_garbled_payloads_are_read_as_a_strict_parser_reads_them(spark):

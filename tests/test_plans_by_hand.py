@@ -126,7 +126,8 @@ def test_each_model_name_has_its_own_versions_and_finds_features_by_name(spark,
 
 
 def test_a_warning_counts_after_the_report_before_and_up_to_the_finding(spark):
-    history = [(1, 10, DAMAGED), (1, 20, HEALTHY), (1, 30, HEALTHY), (1, 40, DAMAGED), (2, 5, DAMAGED)]
+    history = [(1, 10, DAMAGED), (1, 20, HEALTHY), (1, 30, HEALTHY), (1, 40, DAMAGED)]
+    history.append((2, 5, DAMAGED))
     reports = [(n, turbine, status, at(t), None) for n, (turbine, t, status) in enumerate(history)]
     alerts = [(1, at(start), at(99), 5) for start in (-DAY, 25, 30, 30.5, 40, 41)]
     found = warning_lead_times(
