@@ -38,15 +38,15 @@ EXACT_DUPLICATES_SQL = r"""
 
 def pack_by_retrieval(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pack related documents into sequences of 2,048 tokens: one row per piece."""
-    return packing_report(read_documents(spark, data_dir))
+    return packed_pieces(read_documents(spark, data_dir)).drop("ids")
 
 
-def packing_report(docs: DataFrame) -> DataFrame:
-    """Where each piece of the packed documents lies, with the CRC-32 of its ids."""
+def packed_pieces(docs: DataFrame) -> DataFrame:
+    """Where each piece of the packed documents lies, with its ``ids`` and their CRC-32."""
     pieces = pack_documents(docs, BpeCodec(tokenizer_path(TOKENIZER)), END_ID)
     digest = F.crc32("ids").alias("ids_crc32")
     return pieces.select(
-        "doc_id", "start", "length", digest, "doc_tokens", "sequence_id", "offset", "bm25"
+        "doc_id", "start", "length", digest, "doc_tokens", "sequence_id", "offset", "bm25", "ids"
     )
 
 
