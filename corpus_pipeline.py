@@ -8,14 +8,18 @@ Null, empty and very short texts go in the first stage. The second leaves out ro
 null or not and whatever their names, pass through up to the packing. No documents give no pieces.
 """
 
+from argparse import ArgumentParser
+
 from pyspark.sql import DataFrame, SparkSession
 
 from gearhum.llm.documents import read_documents
 from gearhum.llm.exact_dedup import drop_exact_duplicates
+from gearhum.llm.packing import assemble_sequences
 from gearhum.llm.pii import redact_personal_data
 from gearhum.llm.quality import drop_low_quality
-from gearhum.llm.queries import packing_report
+from gearhum.llm.queries import packed_pieces
 from gearhum.llm.simhash import drop_near_duplicates
+from gearhum.session import build_session
 from gearhum.storage.scratch import materialized
 
 
@@ -40,8 +44,8 @@ def redact(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Pack related documents into sequences of 2,048 tokens: one row per piece."""
-    return packing_report(docs)
+    """Pack related documents into sequences of 2,048 tokens: a row per piece, with its ids."""
+    return packed_pieces(docs)
 
 
 STAGES = [
@@ -59,3 +63,11 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = materialized(stage(spark, docs, sf_dir))
     return docs
+
+
+if __name__ == "__main__":
+    parser = ArgumentParser(description=__doc__.partition("\n")[0])
+    parser.add_argument("data_dir", help="the folder that holds documents.parquet")
+    parser.add_argument("output", help="a new folder for the sequences, as Parquet")
+    options = parser.parse_args()
+    assemble_sequences(run(build_session(), options.data_dir)).write.parquet(options.output)
