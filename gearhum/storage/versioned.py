@@ -192,7 +192,7 @@ class VersionedTable:
         def apply_to(latest: Version) -> Version | None:
             if _includes(latest, change.batch):
                 return None
-            if _is_overtaken(change, base, latest) or latest.columns not in (base.columns, columns):
+            if _is_overtaken(change, base, latest) or _clash(columns, latest.columns):
                 raise ConcurrentChangeError(f"{self.folder} changed during {change.operation}")
             return replace(
                 latest,
@@ -202,7 +202,7 @@ class VersionedTable:
                 rows_deleted=change.rows_deleted,
                 rows_updated=change.rows_updated,
                 row_count=latest.row_count + rows_inserted - change.rows_deleted,
-                columns=columns,
+                columns=latest.columns | columns,
                 parts=self._remaining_parts(base, latest, set(change.replaced_parts)) | new_parts,
                 new_parts=list(new_parts),
                 last_batches=latest.last_batches | dict([change.batch] if change.batch else []),
@@ -316,6 +316,11 @@ def _is_overtaken(change: Change, base: Version, latest: Version) -> bool:
     return change.operation != APPEND and latest.last_change_no > base.version_no
 
 
+def _clash(own: dict[str, str], latest: dict[str, str]) -> bool:
+    """Whether neither set of columns is the other with some added."""
+    return not (own.items() <= latest.items() or latest.items() <= own.items())
+
+
 def _includes(version: Version, batch: StreamBatch | None) -> bool:
     return batch is not None and version.last_batches.get(batch.stream, -1) >= batch.batch_no
 

@@ -140,6 +140,13 @@ def test_a_delete_wins_over_appends_and_compactions_that_overtake_it(
     assert_same_rows(table.read(), [*ROWS[2:], (5, "new"), (6, "new")])
 
 
+def test_an_append_survives_a_column_that_is_added_meanwhile(spark, table):
+    base = table.version()
+    table.append(frame(spark, "key int, extra int", [(5, 1)]), add_columns=True)
+    table.commit(base, Change("APPEND", inserted=frame(spark, SCHEMA, [(6, "f")])))
+    assert rows_of(table.read().where("key > 4")) == [(5, None, 1), (6, "f", None)]
+
+
 def test_a_compaction_gives_way_to_a_change_of_its_parts(table, monkeypatch):
     def commit_late(base, change):
         table_changes.delete(VersionedTable(table.folder), "key = 1")
