@@ -9,7 +9,7 @@ of the corpus would take eight times its size, so the array is built in parts th
 3. The others meet by anchor. Tasks sort their suffixes, and read each one's longest previous
    factor off the nearest smaller positions on both sides of it.
 4. An anchor with too many suffixes is split over several groups. The suffixes that come first in
-   their group then meet in another pass, in which their whole ``min_bytes`` are the anchor.
+   their group then meet in another pass with longer anchors, in the end of all ``min_bytes``.
 
 Hashes only decide where suffixes meet. Matches are found by comparing bytes.
 """
@@ -43,6 +43,8 @@ from gearhum.storage.scratch import materialized, staged
 MIN_BYTES = 400
 GROUP_SUFFIXES = 1 << 16
 
+# The share of a suffix's bytes that lie outside its anchor. The more, the longer the runs.
+_FIRST_LEEWAY, _LEEWAY_DECAY = 5 / 6, 6
 _SORTED_AT_ONCE = 1 << 13
 _SLICE_BYTES = 4 << 20
 _FINDING_SCHEMA = "doc_id long, start long, end long, data binary"
@@ -68,14 +70,14 @@ def remove_repeats(
     if min_bytes < 1 or group_suffixes < 2:
         raise ValueError("min_bytes must be at least 1, and group_suffixes at least 2")
     texts = identified_texts(docs).select("doc_id", F.col("text").cast("binary").alias("data"))
-    passages, anchor_bytes = texts.withColumn("start", F.lit(0).cast("long")), -(-min_bytes // 6)
-    found = []
+    passages, found = texts.withColumn("start", F.lit(0).cast("long")), []
     while not found or not passages.isEmpty():
+        anchor_bytes = min_bytes - int(min_bytes * _FIRST_LEEWAY / _LEEWAY_DECAY ** len(found))
         with staged(_runs(passages, min_bytes, anchor_bytes, seed=len(found))) as runs:
             segments = _shared_segments(passages, runs, min_bytes, group_suffixes)
             findings = materialized(_search(segments, min_bytes, keep_first))
         found.append(findings.where("data IS NULL"))
-        passages, anchor_bytes = findings.where("data IS NOT NULL").drop("end"), min_bytes
+        passages = findings.where("data IS NOT NULL").drop("end")
     spans = reduce(DataFrame.unionByName, found).groupBy("doc_id")
     spans = spans.agg(F.array_sort(F.collect_list(F.struct("start", "end"))).alias("spans"))
     marked = texts.join(spans, "doc_id", "left").withColumn("spans", F.coalesce("spans", F.array()))
