@@ -20,7 +20,7 @@ from functools import reduce
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gearhum.llm.arrays import (
@@ -48,7 +48,7 @@ _FIRST_LEEWAY, _LEEWAY_DECAY = 5 / 6, 6
 _SORTED_AT_ONCE = 1 << 13
 _SLICE_BYTES = 4 << 20
 _FINDING_SCHEMA = "doc_id long, start long, end long, data binary"
-_RESULT_SCHEMA = "doc_id long, n_bytes long, spans array<struct<start: long, end: long>>, kept binary"
+_RESULT_SCHEMA = "doc_id long, n_bytes long, spans array<struct<start:long,end:long>>, kept binary"
 
 
 def remove_repeats(
@@ -61,7 +61,7 @@ def remove_repeats(
 
     A byte goes if it lies in a string of ``min_bytes`` that also starts earlier, by ``doc_id`` and
     offset, in the same document or another. Without ``keep_first``, the first copy goes as well.
-    Copies may overlap but never cross documents. ``kept`` is binary, as a cut may split a character.
+    Copies may overlap but never cross documents. ``kept`` is binary: a cut may split a character.
 
     A null text is empty, and a text of any length is searched whole. Null and repeated ids are
     treated as :func:`~gearhum.llm.documents.identified` says, other columns are ignored, and no
@@ -76,6 +76,7 @@ def remove_repeats(
         with staged(_runs(passages, min_bytes, anchor_bytes, seed=len(found))) as runs:
             segments = _shared_segments(passages, runs, min_bytes, group_suffixes)
             findings = materialized(_search(segments, min_bytes, keep_first))
+        _release_shuffles(docs.sparkSession)
         found.append(findings.where("data IS NULL"))
         passages = findings.where("data IS NOT NULL").drop("end")
     spans = reduce(DataFrame.unionByName, found).groupBy("doc_id")
@@ -84,6 +85,11 @@ def remove_repeats(
     return marked.mapInArrow(_cut_out, _RESULT_SCHEMA)
 
 
+def _release_shuffles(spark: SparkSession) -> None:
+    """Spark frees finished shuffles only once they are garbage-collected, so ask for that now."""
+    spark.sparkContext._jvm.System.gc()
+
+
 def _runs(passages: DataFrame, depth: int, anchor_bytes: int, seed: int) -> DataFrame:
     def anchor(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         runs_per_byte = 2 / (depth - anchor_bytes + 2)
