@@ -42,7 +42,7 @@ def connected_components(links: DataFrame, links_at_once: int = LINKS_AT_ONCE) -
 
 
 def _leaders(links: DataFrame, seed: int, links_at_once: int) -> DataFrame:
-    def contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def find_leaders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held = []
         for batch in batches:
             for start in range(0, len(batch), links_at_once):
@@ -54,7 +54,7 @@ def _leaders(links: DataFrame, seed: int, links_at_once: int) -> DataFrame:
             yield _local_leaders(pa.Table.from_batches(held))
 
     hashes = {f"{end}_hash": F.xxhash64(F.lit(seed), end) for end in ("left", "right")}
-    found = links.withColumns(hashes).mapInArrow(contract, "node long, leader long")
+    found = links.withColumns(hashes).mapInArrow(find_leaders, "node long, leader long")
     lowest = F.min_by("leader", F.xxhash64(F.lit(seed), "leader"))
     return found.groupBy("node").agg(lowest.alias("leader"))
 

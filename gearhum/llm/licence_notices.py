@@ -92,7 +92,7 @@ MENTIONS = (
 
 # Made-up prose, much of it with words that notices also use.
 PROSE = (
-    "The driver lost a license after the accident.",
+    "The motorist lost a license after the accident.",
     "Only licensed electricians may work under this roof.",
     "The prisoner was released under supervision in May.",
     "The album was released under a different title.",
