@@ -35,6 +35,7 @@ _SEQUENCE_BITS = 32
 _COUNTING_BYTES = 4 << 20
 # However short its documents are, a shard holds about this many at most.
 _SHARD_DOCS = 8192
+_DENSE_LIST_SHARE = 1 / 12
 
 
 class CorpusStatistics(NamedTuple):
@@ -48,20 +49,19 @@ def pack_documents(
     end_id: int,
     window: int = 2048,
     shard_tokens: int = 1 << 21,
-    query_terms: int = 32,
 ) -> DataFrame:
     """Cut the documents, each followed by ``end_id``, into the pieces of sequences.
 
     A piece holds the ``length`` ids of its document from ``start`` on, as little-endian 32-bit
     numbers in ``ids``, and lies at ``offset`` in its sequence. ``bm25`` is the score with which it
-    was retrieved, or null for a seed. A seed searches its own shard, with the ``query_terms`` most
-    telling terms of its whole text. Equal scores go to the smaller ``doc_id``.
+    was retrieved, or null for a seed. A seed searches all of its own shard, with all terms of its
+    whole text. Equal scores go to the smaller ``doc_id``.
 
     A null or empty text is just ``end_id``, and a long one spans as many sequences as it needs.
     Null and repeated ids are treated as :func:`~gearhum.llm.documents.identified` says, other
     columns are ignored, and no documents give no pieces.
     """
-    if min(window, shard_tokens, query_terms) < 1 or not 0 <= end_id < codec.size:
+    if min(window, shard_tokens) < 1 or not 0 <= end_id < codec.size:
         raise ValueError("sizes must be positive, and end_id must be in the vocabulary")
     id_type = np.dtype("<u2" if codec.size <= 1 << 16 else "<u4")
     tokens = materialized(_tokenized(identified_texts(docs), codec, end_id, id_type))
@@ -70,7 +70,7 @@ def pack_documents(
     def pack(shard: pa.Table) -> pa.Table:
         shard = shard.sort_by("doc_id")
         ids, offsets = _ids_of(shard["ids"].combine_chunks(), id_type)
-        index, lengths = Bm25Index(ids, offsets, statistics, query_terms), np.diff(offsets)
+        index, lengths = Bm25Index(ids, offsets, statistics), np.diff(offsets)
         *places, scores = zip(*_fill_windows(index, lengths.tolist(), window), strict=True)
         doc, start, length = map(np.array, places)
         bounds = offsets_of(length)
@@ -105,28 +105,35 @@ def assemble_sequences(pieces: DataFrame) -> DataFrame:
 
 
 class Bm25Index:
-    """The inverted index of one shard, weighted by the statistics of the whole corpus."""
+    """The inverted index of one shard, weighted by the statistics of the whole corpus.
 
-    def __init__(
-        self, ids: np.ndarray, offsets: np.ndarray, corpus: CorpusStatistics, query_terms: int
-    ):
-        self._size, self._query_terms = len(offsets) - 1, query_terms
-        docs, self._terms, counts = _term_counts(ids, offsets)
+    The list of a term that many documents have is a dense row, which is much faster to add up.
+    """
+
+    def __init__(self, ids: np.ndarray, offsets: np.ndarray, corpus: CorpusStatistics):
+        self._size = len(offsets) - 1
+        docs, terms, counts = _term_counts(ids, offsets)
         damping = K1 * (1 - B + B * np.diff(offsets) / corpus.mean_length)
-        self._weights = corpus.idf[self._terms] * counts * (K1 + 1) / (counts + damping[docs])
-        self._doc_starts = np.searchsorted(docs, np.arange(self._size + 1))
-        by_term = np.argsort(self._terms, kind="stable")
-        self._posted_docs, self._posted_weights = docs[by_term], self._weights[by_term]
-        self._list_lengths = np.bincount(self._terms)
+        weights = corpus.idf[terms] * counts * (K1 + 1) / (counts + damping[docs])
+        self._terms, self._doc_starts = terms, np.searchsorted(docs, np.arange(self._size + 1))
+
+        holders = np.bincount(terms)
+        self._is_dense = holders > _DENSE_LIST_SHARE * self._size
+        self._row_of, dense = np.cumsum(self._is_dense) - 1, self._is_dense[terms]
+        self._rows = np.zeros((self._is_dense.sum(), self._size), np.float32)
+        self._rows[self._row_of[terms[dense]], docs[dense]] = weights[dense]
+
+        by_term = np.flatnonzero(~dense)[np.argsort(terms[~dense], kind="stable")]
+        self._posted_docs, self._posted_weights = docs[by_term], weights[by_term]
+        self._list_lengths = np.where(self._is_dense, 0, holders)
         self._list_starts = offsets_of(self._list_lengths)
 
     def scores(self, seed: int) -> np.ndarray:
-        """How well each document of the shard matches the seed's most telling terms."""
-        own = slice(self._doc_starts[seed], self._doc_starts[seed + 1])
-        strongest = np.argsort(-self._weights[own], kind="stable")[: self._query_terms]
-        query = self._terms[own][strongest]
+        """How well each document of the shard matches the seed's distinct terms."""
+        query = self._terms[self._doc_starts[seed] : self._doc_starts[seed + 1]]
         hits = ranges(self._list_starts[query], self._list_lengths[query])
-        return np.bincount(self._posted_docs[hits], self._posted_weights[hits], self._size)
+        sparse = np.bincount(self._posted_docs[hits], self._posted_weights[hits], self._size)
+        return sparse + self._rows[self._row_of[query[self._is_dense[query]]]].sum(axis=0)
 
 
 def _fill_windows(

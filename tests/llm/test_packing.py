@@ -56,7 +56,7 @@ def test_each_seed_takes_the_unused_documents_with_the_best_bm25(spark, codec, i
         idf = {t: math.log(1 + (40 - holders[t] + 0.5) / (holders[t] + 0.5)) for t in terms[seed]}
         return sum(idf[t] * terms[doc][t] * 2.2 / (terms[doc][t] + damping) for t in idf)
 
-    pieces = pack_documents(documents(spark, texts), codec, END_ID, window=64, query_terms=1000)
+    pieces = pack_documents(documents(spark, texts), codec, END_ID, window=64)
     unused = set(range(40))
     for piece in pieces.orderBy("sequence_id", "offset").collect():
         if piece.offset == 0:
