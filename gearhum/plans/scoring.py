@@ -34,7 +34,6 @@ from gearhum.sources.records import replay, stream_records
 from gearhum.storage.scratch import scratch_folder
 from gearhum.streaming.control import drain
 from gearhum.streaming.forecasting import (
-    FORECAST_SCHEMA,
     DamageAlerts,
     find_alerts,
     forecast_records,
@@ -130,7 +129,7 @@ def rescore_corrected_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 @empty_without_model(f"{_RECORD_READING}, status_forecast string, damage_probability double")
 def score_reading_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the records into a table with one forecast per reading, and return it."""
-    forecasts = Workspace.scratch(spark).append_only_table("forecasts", FORECAST_SCHEMA)
+    forecasts = Workspace.scratch(spark).table("forecasts")
     records, models = record_stream(spark, data_dir), read_models(spark, data_dir)
     drain(start_forecasting(records, models, forecasts))
     return forecasts.read().drop("model_version")
@@ -144,7 +143,7 @@ def switch_model_stream(
     workspace = Workspace.scratch(spark)
     registry, inbox = workspace.registry, empty_inbox(workspace)
     registry.copy_from(read_models(spark, data_dir))
-    forecasts = workspace.append_only_table("forecasts", FORECAST_SCHEMA)
+    forecasts = workspace.table("forecasts")
     early, late = records_around(spark, data_dir, cutover)
 
     replay(early, inbox)

@@ -11,7 +11,6 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from gearhum.storage.append_only import AppendOnlyTable
 from gearhum.storage.compaction import MAX_SMALL_FILES, compact_if_due
 from gearhum.storage.paths import SharedPath
 from gearhum.storage.versioned import StreamBatch, VersionedTable
@@ -19,17 +18,6 @@ from gearhum.storage.versioned import StreamBatch, VersionedTable
 AT_ONCE = "0 seconds"
 
 
-def start_append(
-    rows: DataFrame,
-    name: str,
-    table: AppendOnlyTable,
-    follow: bool = False,
-    interval: str = AT_ONCE,
-) -> StreamingQuery:
-    """Append a stream to a table through Spark's file sink."""
-    return table.start_appending(_writer(rows, name, table.folder, follow, interval))
-
-
 def start_batches(
     rows: DataFrame,
     name: str,

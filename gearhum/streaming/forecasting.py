@@ -13,16 +13,11 @@ from gearhum.operators.matching import matching, not_matching, same_keys
 from gearhum.operators.table_changes import replace_matching
 from gearhum.operators.upserts import KEY_DATE, dates_of, day_ranges
 from gearhum.schemas import DAMAGED, READING_KEY
-from gearhum.storage.append_only import AppendOnlyTable
 from gearhum.storage.paths import SharedPath
 from gearhum.storage.scratch import staged
 from gearhum.storage.versioned import StreamBatch, VersionedTable
-from gearhum.streaming.control import start_append, start_batches
+from gearhum.streaming.control import start_batches
 
-FORECAST_SCHEMA = (
-    "sequence_no bigint, turbine_id double, reading_ts timestamp, model_version bigint, "
-    "status_forecast string, damage_probability double"
-)
 MAX_PAUSE_SECONDS = MINUTE
 MIN_ALERT_READINGS = 5
 
@@ -42,14 +37,16 @@ def forecast_records(
 
 
 def start_forecasting(
-    records: DataFrame, models: ModelCatalog, forecasts: AppendOnlyTable, follow: bool = False
+    records: DataFrame, models: ModelCatalog, forecasts: VersionedTable, follow: bool = False
 ) -> StreamingQuery:
     """Append a forecast for every reading.
 
     The production model is looked up at each start. To switch models, change the stage and start
     again: the stream resumes where it was, and earlier forecasts stay as they were written.
     """
-    return start_append(forecast_records(records, models), "forecasts", forecasts, follow)
+    rows = forecast_records(records, models)
+    forecasts.create_if_missing(rows.schema)
+    return start_batches(rows, "forecasts", [forecasts], forecasts.append, follow)
 
 
 def find_alerts(

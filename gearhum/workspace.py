@@ -11,7 +11,6 @@ from gearhum.learning.registry import DEFAULT_MODEL, ModelRegistry, NoModelError
 from gearhum.learning.scoring import register_sql_function
 from gearhum.learning.tracking import RunLog
 from gearhum.operators.versions import expose_to_sql
-from gearhum.storage.append_only import AppendOnlyTable
 from gearhum.storage.paths import SharedPath
 from gearhum.storage.scratch import scratch_folder
 from gearhum.storage.versioned import VersionedTable
@@ -105,10 +104,6 @@ class Workspace:
         folder = self.generation / name
         return VersionedTable(folder, self._name(name), cluster_by, clustered=bool(cluster_by))
 
-    def append_only_table(self, name: str, schema: str) -> AppendOnlyTable:
-        """A further table of the current generation, for one stream to append to."""
-        return AppendOnlyTable(self.generation / name, schema, self._name(name))
-
     def use(self, model_name: str = DEFAULT_MODEL) -> None:
         """Let the session's SQL name the tables plainly, and call the model as ``predict``."""
         if self.database is None:

@@ -9,7 +9,7 @@ from gearhum.schemas import READING_KEY, RECORD_SCHEMA
 from gearhum.session import run_concurrently
 from gearhum.sources.records import stream_records
 from gearhum.streaming.control import drain
-from gearhum.streaming.forecasting import FORECAST_SCHEMA, start_forecasting
+from gearhum.streaming.forecasting import start_forecasting
 from gearhum.workspace import Workspace
 from tests.building import NAN, at, deliver, frame, labelled, payload, record, stump
 from tests.comparing import assert_same_rows, rows_of
@@ -64,7 +64,7 @@ def test_a_restarted_stream_uses_the_new_model_for_new_readings_only(workspace,
     for run_id, threshold, stage in (("lenient", 5.0, PRODUCTION), ("strict", 0.0, STAGING)):
         registry.save(run_id, stump(threshold))
         registry.register(run_id, stage)
-    forecasts = workspace.append_only_table("forecasts", FORECAST_SCHEMA)
+    forecasts = workspace.table("forecasts")
     for sequence_no in range(2):
         deliver(inbox, RECORD_SCHEMA, [record(sequence_no, payload())])
         drain(start_forecasting(stream_records(inbox), registry.catalog(), forecasts))
