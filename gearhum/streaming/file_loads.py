@@ -149,7 +149,7 @@ class LabelledLoader:
         scans = [group.rows for group in opened]
         wanted = _pick(known, self._columns)
         loaded = [rows.select(*conform(rows.schema, wanted)) for rows in scans]
-        rescued = [_rescue(rows, known) for rows in scans if _unknown_fields(rows, known)]
+        rescued = [_rescue(rows, known) for rows in scans if _unplaced_values(rows, known)]
         named = (
             rows.select(source_file().alias("source_file"), *conform(rows.schema, wanted))
             for rows in scans
@@ -202,22 +202,29 @@ def _record_loads(table: VersionedTable, groups: Sequence[FileGroup], batch: Str
     table.append(literal_rows(table.spark, entries, LOAD_LOG_SCHEMA), batch)
 
 
-def _unknown_fields(rows: DataFrame, known: StructType) -> list[StructField]:
-    placed = set().union(*fitting_columns(rows.schema, known).values())
-    unknown = (field for field in rows.schema if field.name not in placed)
-    return sorted(unknown, key=lambda field: field.name)
+def _unplaced_values(rows: DataFrame, known: StructType) -> dict[str, str]:
+    """For each column that may have a value which isn't loaded, the SQL condition that it has.
+
+    Those are the unknown columns, and second spellings where an earlier one is filled too.
+    """
+    conditions = {name: f"{quoted(name)} IS NOT NULL" for name in sorted(rows.columns)}
+    for first, *others in fitting_columns(rows.schema, known).values():
+        is_taken = conditions.pop(first)
+        for name in others:
+            is_filled = conditions[name]
+            conditions[name] = f"({is_filled} AND ({is_taken}))"
+            is_taken += f" OR {is_filled}"
+    return conditions
 
 
 def _rescue(rows: DataFrame, known: StructType) -> DataFrame:
     """For each row with values outside the known schema: their names, and them as JSON."""
-    unknown = _unknown_fields(rows, known)
+    unplaced = _unplaced_values(rows, known)
     names, members = [], []
-    for field in unknown:
-        is_filled = F.isnotnull(quoted(field.name))
-        names.append(F.when(is_filled, field.name))
-        members.append(F.when(is_filled, _json_member(field)))
-    has_any = " OR ".join(f"{quoted(field.name)} IS NOT NULL" for field in unknown)
-    return rows.where(has_any).select(
+    for name, condition in unplaced.items():
+        names.append(F.when(F.expr(condition), name))
+        members.append(F.when(F.expr(condition), _json_member(rows.schema[name])))
+    return rows.where(" OR ".join(unplaced.values())).select(
         source_file().alias("source_file"),
         *conform(rows.schema, _pick(known, READING_KEY)),
         F.concat_ws(",", *names).alias("rescued_columns"),

@@ -113,6 +113,13 @@ def test_files_of_one_batch_may_spell_their_columns_differently(labelled, inbox,
     assert labelled.rescued.read().isEmpty()
 
 
+def test_of_two_spellings_in_one_row_the_second_is_rescued(labelled, inbox):
+    deliver(inbox, f"{NARROW}, ID int", [(1, at(1), 1.0, 7), (None, at(2), 2.0, 8)])
+    drain(labelled.start())
+    assert rows_of(labelled.table.read().select("turbine_id")) == [(1,), (8,)]
+    assert rows_of(labelled.rescued.read().select("turbine_id", "rescued")) == [(1, '{"ID":7}')]
+
+
 def test_a_load_that_is_left_running_checks_each_new_file(folder, inbox):
     def rows(*pairs):
         return [(1, at(0), an3, *[0.0] * 8, status) for an3, status in pairs]
