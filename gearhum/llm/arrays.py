@@ -64,6 +64,10 @@ def bytes_of(values: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(data or b"", np.uint8)[offsets[0] : offsets[-1]], offsets - offsets[0]
 
 
+def code_points(data: np.ndarray) -> np.ndarray:
+    return np.frombuffer(str(data, "utf-8").encode("utf-32-le"), "<u4")
+
+
 def lists_of(values: np.ndarray | pa.Array, offsets: np.ndarray) -> pa.ListArray:
     return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), values)
 

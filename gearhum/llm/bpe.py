@@ -6,6 +6,7 @@ rank arrays of :mod:`gearhum.llm.merges`, and gathers the texts' ids from those.
 
 import json
 import os
+import unicodedata
 from collections.abc import Iterator
 from pathlib import Path
 
@@ -17,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from gearhum.llm.arrays import bytes_of, flat, lists_of, slices, words_of
+from gearhum.llm.arrays import binaries_of, bytes_of, code_points, flat, lists_of, slices, words_of
 from gearhum.llm.documents import whole_text
 from gearhum.llm.merges import MergeTable
 
@@ -34,9 +35,10 @@ _WORD_SPLITTERS = [
     {"type": "Split", "pattern": {"Regex": _WORD_PIECE}, "behavior": "Removed", "invert": True},
     {"type": "ByteLevel", "add_prefix_space": False, "trim_offsets": True, "use_regex": False},
 ]
-# Anything but Latin, basic Cyrillic, dashes and quotes. Those are in normal form, and every
-# Unicode version gives them the same class and the same lower case, whatever stands beside them.
-_UNUSUAL = r"[^\x{00}-\x{17F}\x{400}-\x{45F}\x{2010}-\x{2027}]"
+# Plain characters: most of Latin, basic Cyrillic, dashes and quotes, but no space or apostrophe.
+# They are in normal form, and have one class and one lower case in any context and Unicode version.
+_UNUSUAL = r"[^!-&(-~\x{A1}-\x{12F}\x{131}-\x{17F}\x{400}-\x{45F}\x{2010}-\x{2027}]"
+_PLAIN_CLASSES = np.uint8([ord(unicodedata.category(chr(point))[0]) for point in range(0x2028)])
 
 
 def tokenizer_path(name: str, folder: str | None = None) -> Path:
@@ -110,14 +112,17 @@ class BpeCodec:
         return pa.array([text.decode(errors="replace") for text in joined], pa.string())
 
     def _encode_plain(self, words: pa.Array) -> pa.ListArray:
-        """Encode words without unusual characters, which one search can split all together."""
-        lines = "\n".join([*words.to_numpy(zero_copy_only=False), ""]).lower()
-        pieces = pa.array(regex.findall(f"\n|{_WORD_PIECE}", lines), pa.string())
-        is_piece = pc.not_equal(pieces, "\n")
-        ends = np.flatnonzero(~is_piece.to_numpy(zero_copy_only=False))
-        offsets = np.concatenate(([0], ends - np.arange(len(ends))))
-        pieces = pieces.filter(is_piece).dictionary_encode()
-        return _concatenated(self._merge(pieces.dictionary), pieces.indices, offsets)
+        """Encode plain words. Pieces are runs of letters, single digits and runs of others."""
+        data, offsets = bytes_of(pc.utf8_lower(words))
+        classes = _PLAIN_CLASSES[code_points(data)]
+        is_letter, is_digit = classes == ord("L"), classes == ord("N")
+        begins = (is_letter[1:] != is_letter[:-1]) | is_digit[1:] | is_digit[:-1]
+        is_border = np.zeros(len(data) + 1, bool)
+        is_border[np.flatnonzero(data >> 6 != 0b10)[1:][begins]] = is_border[offsets] = True
+        borders = np.flatnonzero(is_border)
+        pieces = binaries_of(data, borders).dictionary_encode()
+        ids = self._merge(pieces.dictionary)
+        return _concatenated(ids, pieces.indices, np.searchsorted(borders, offsets))
 
     def _encode_any(self, texts: pa.Array) -> pa.ListArray:
         """Encode texts one by one, split as the vocabulary file says."""

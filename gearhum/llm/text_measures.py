@@ -6,7 +6,15 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from gearhum.llm.arrays import bytes_of, flat, offsets_of, owners_of, run_sums, words_of
+from gearhum.llm.arrays import (
+    bytes_of,
+    code_points,
+    flat,
+    offsets_of,
+    owners_of,
+    run_sums,
+    words_of,
+)
 
 SYMBOLS = "#*$%&|<>"
 CHARACTER_CLASSES = ("lower", "upper", "uncased", "digit", "space", "punctuation", "symbol")
@@ -66,8 +74,7 @@ class TextSlice:
 
     def class_counts(self) -> np.ndarray:
         """A row per text with its number of characters in each of the ``CHARACTER_CLASSES``."""
-        data, _ = bytes_of(self.texts)
-        points = np.frombuffer(str(data, "utf-8").encode("utf-32-le"), "<u4")
+        points = code_points(bytes_of(self.texts)[0])
         present = np.bincount(points)
         classes = np.zeros(len(present), np.uint8)
         for point in np.flatnonzero(present):

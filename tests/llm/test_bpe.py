@@ -37,7 +37,7 @@ def test_any_text_is_coded_as_the_tokenizers_library_codes_it(coders, texts):
 
 def test_every_character_of_the_plain_path_has_the_librarys_class_and_case(coders):
     points = [*range(0x500), *range(0x2000, 0x2030)]
-    assert_coded_alike(coders, [f"a{c}B{c}{c}!{c}1'{c}" for c in map(chr, points)])
+    assert_coded_alike(coders, [f"a{c}B{c}{c}!{c}1 {c} '{c}" for c in map(chr, points)])
 
 
 def test_long_words_and_tied_ranks_merge_from_the_left(coders):
