@@ -6,6 +6,9 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
+# What a row is taken to cost besides its text, which also bounds the rows of a slice.
+ROW_BYTES = 64
+
 
 def offsets_of(lengths: np.ndarray | pa.Array) -> np.ndarray:
     """Where each of the consecutive runs of these lengths begins, and where the last one ends."""
@@ -52,7 +55,7 @@ def cuts(sizes: np.ndarray, limit: int) -> Iterator[tuple[int, int]]:
 def slices(batches: Iterable[pa.RecordBatch], column: str, limit: int) -> Iterator[pa.RecordBatch]:
     """Cut batches so that each holds at most ``limit`` bytes of a column, or a single row."""
     for batch in batches:
-        for start, stop in cuts(pc.binary_length(batch[column]).to_numpy(), limit):
+        for start, stop in cuts(pc.binary_length(batch[column]).to_numpy() + ROW_BYTES, limit):
             yield batch.slice(start, stop - start)
 
 

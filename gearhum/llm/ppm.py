@@ -18,9 +18,15 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gearhum.llm.arrays import bytes_of, words_of
+from gearhum.llm.arrays import ROW_BYTES, bytes_of, owners_of, run_starts, words_of
 from gearhum.llm.documents import identified, whole_text
-from gearhum.llm.token_tables import BROADCAST_BYTES, Tokenization, count_tokens, sum_over_tokens
+from gearhum.llm.token_tables import (
+    BROADCAST_BYTES,
+    Tokenization,
+    Tokens,
+    count_tokens,
+    sum_over_tokens,
+)
 from gearhum.storage.scratch import materialized
 
 MAX_ORDER = 4
@@ -31,6 +37,9 @@ ALPHABET_SIZE = 256
 
 # Words are lower-cased, so none of them equals this one.
 _END_WORD = "END"
+_WORD_SLICE_BYTES = 12 << 20
+# A gram and the number of its text within a slice are sorted as one 64-bit number.
+_OWNER_BITS = 16
 
 
 def score_documents(
@@ -51,13 +60,13 @@ def score_documents(
     :func:`~gearhum.llm.documents.identified` says, other columns are ignored, and no documents
     give no rows.
     """
-    if not 0 <= max_order <= 6:
-        raise ValueError("max_order must be from 0 to 6")
+    if not 0 <= max_order <= 5:
+        raise ValueError("max_order must be from 0 to 5")
     training = F.coalesce(training, F.lit(False)).alias("training")
     texts = docs.select(F.col("doc_id").cast("long"), whole_text().alias("text"), training)
     texts = identified(texts)
 
-    grams = Tokenization(partial(_grams, max_order=max_order), "long")
+    grams = Tokenization(partial(_grams, max_order=max_order), "long", ROW_BYTES << _OWNER_BITS)
     model = materialized(gram_probabilities(count_tokens(texts, grams), max_order))
     scores = sum_over_tokens(texts, grams, model, broadcast_bytes).select(
         "doc_id", "score", F.expr("-score / log10(2) / n_tokens AS bits_per_byte")
@@ -129,7 +138,7 @@ def _probability(path: str) -> Column:
     return F.aggregate(path, start, visit, finish)
 
 
-def _grams(texts: pa.Array, max_order: int) -> tuple[pa.Array, np.ndarray]:
+def _grams(texts: pa.Array, max_order: int) -> Tokens:
     """Each byte of each text, and then its end, together with the ``max_order`` bytes before."""
     data, offsets = bytes_of(pc.ascii_lower(texts))
     marked = np.insert(data, np.concatenate((np.zeros(7, int), offsets[1:])), BOUNDARY)
@@ -139,14 +148,24 @@ def _grams(texts: pa.Array, max_order: int) -> tuple[pa.Array, np.ndarray]:
         early = offsets[:-1][np.diff(offsets) >= own_bytes] + own_bytes - 1
         grams[early] |= -1 << 8 * own_bytes
     grams &= (1 << 8 * (max_order + 1)) - 1
-    return pa.array(grams), offsets
+    grams <<= _OWNER_BITS
+    grams |= owners_of(offsets)
+    keys = grams.view(np.uint64)
+    keys.sort()
+    owners = keys.astype(np.uint16)
+    keys >>= _OWNER_BITS
+    firsts = run_starts(grams)
+    return Tokens(pa.array(grams[firsts]), owners_of(np.append(firsts, len(grams))), owners)
 
 
-def _unigram_scores(texts: DataFrame, broadcast_bytes: int) -> DataFrame:
-    def split(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
-        return words_of(pc.binary_join_element_wise(pc.ascii_lower(texts), _END_WORD, " "))
+def _words(texts: pa.Array) -> Tokens:
+    words, offsets = words_of(pc.binary_join_element_wise(pc.ascii_lower(texts), _END_WORD, " "))
+    words = words.dictionary_encode()
+    return Tokens(words.dictionary, words.indices.to_numpy(), owners_of(offsets))
+
 
-    words = Tokenization(split, "string")
+def _unigram_scores(texts: DataFrame, broadcast_bytes: int) -> DataFrame:
+    words = Tokenization(_words, "string", _WORD_SLICE_BYTES)
     counts = count_tokens(texts, words)
     total, distinct = counts.where("trained > 0").agg(F.sum("trained"), F.count("*")).first()
     total = total or 0

@@ -15,33 +15,37 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gearhum.llm.arrays import lists_of, run_sums, slices
+from gearhum.llm.arrays import lists_of, slices
 from gearhum.storage.scratch import materialized
 
 BROADCAST_BYTES = 8 << 20
 
-_SLICE_BYTES = 4 << 20
+
+class Tokens(NamedTuple):
+    """The tokens of some texts in any order: which ``distinct`` one each is, and of which text."""
+
+    distinct: pa.Array
+    codes: np.ndarray
+    owners: np.ndarray
 
 
 class Tokenization(NamedTuple):
-    """How to turn texts into all their tokens and each text's offset, and a token's SQL type."""
+    """How to split texts, the SQL type of a token, and how much text to split at a time."""
 
-    split: Callable[[pa.Array], tuple[pa.Array, np.ndarray]]
+    split: Callable[[pa.Array], Tokens]
     sql_type: str
+    slice_bytes: int
 
 
 def count_tokens(texts: DataFrame, tokenization: Tokenization) -> DataFrame:
     """How often each ``token`` is ``seen`` at all, and ``trained`` in texts for ``training``."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches, "text", _SLICE_BYTES):
-            tokens, offsets = tokenization.split(batch["text"])
-            tokens = tokens.dictionary_encode()
-            codes, size = tokens.indices.to_numpy(), len(tokens.dictionary)
-            held_out = np.repeat(~np.asarray(batch["training"]), np.diff(offsets))
-            seen = np.bincount(codes, minlength=size)
-            trained = seen - np.bincount(codes[held_out], minlength=size)
-            yield pa.record_batch({"token": tokens.dictionary, "seen": seen, "trained": trained})
+        for batch in slices(batches, "text", tokenization.slice_bytes):
+            distinct, codes, owners = tokenization.split(batch["text"])
+            seen, held_out = np.bincount(codes), ~np.asarray(batch["training"])
+            trained = seen - np.bincount(codes[held_out[owners]], minlength=len(seen))
+            yield pa.record_batch({"token": distinct, "seen": seen, "trained": trained})
 
     schema = f"token {tokenization.sql_type}, seen long, trained long"
     counts = texts.select("text", "training").mapInArrow(count, schema).groupBy("token")
@@ -64,16 +68,18 @@ def sum_over_tokens(
     def look_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         frequent = shared.value
         values = {name: np.append(frequent[name].to_numpy(), 0.0) for name in names}
-        for batch in slices(batches, "text", _SLICE_BYTES):
-            tokens, offsets = tokenization.split(batch["text"])
-            rows = pc.index_in(tokens, frequent["token"]).fill_null(len(frequent)).to_numpy()
-            rare = np.flatnonzero(rows == len(frequent))
+        for batch in slices(batches, "text", tokenization.slice_bytes):
+            (distinct, codes, owners), size = tokenization.split(batch["text"]), len(batch)
+            rows = pc.index_in(distinct, frequent["token"]).fill_null(len(frequent)).to_numpy()
+            rare = np.flatnonzero((rows == len(frequent))[codes])
+            rare = rare[np.argsort(owners[rare], kind="stable")]
+            rare_offsets = np.searchsorted(owners[rare], np.arange(size + 1))
             yield pa.record_batch(
                 {
                     "doc_id": batch["doc_id"],
-                    "n_tokens": np.diff(offsets),
-                    "rare": lists_of(tokens.take(rare), np.searchsorted(rare, offsets)),
-                    **{name: run_sums(values[name][rows], offsets, float) for name in names},
+                    "n_tokens": np.bincount(owners, minlength=size),
+                    "rare": lists_of(distinct.take(codes[rare]), rare_offsets),
+                    **{n: np.bincount(owners, values[n][rows][codes], size) for n in names},
                 }
             )
 

@@ -44,7 +44,7 @@ def ppm_by_walking(training, order):
     return lambda text: sum(math.log10(chance_of(*step)) for step in steps(text, order))
 
 
-@pytest.mark.parametrize("order, broadcast_bytes", [(4, 2000), (6, 0)])
+@pytest.mark.parametrize("order, broadcast_bytes", [(4, 2000), (5, 0)])
 def test_scores_are_those_of_walking_a_trie_and_counting_words(spark, order, broadcast_bytes):
     texts = [*ODD_TEXTS, "end END", *(prose(n, 40, "abcé") for n in range(12))]
     training = [text for n, text in enumerate(texts) if n % 3 != 2]
