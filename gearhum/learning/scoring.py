@@ -74,11 +74,10 @@ def prediction(model: TreeEnsemble, row: str) -> Column:
 
 
 def register_sql_function(spark: SparkSession, model: TreeEnsemble, name: str = "predict") -> None:
-    """Give this session two SQL functions for the prediction.
+    """Let SQL call ``name(struct(an3, ..., an10))`` for the prediction, in this session.
 
-    ``name(struct(an3, ..., an10))`` needs exactly these fields in this order, because Spark passes
-    a struct to a SQL function by position. ``name_row(to_variant_object(struct(*)))`` finds them
-    by their lower-case names, among any other fields.
+    It needs exactly these fields in this order, because Spark passes a struct to a SQL function by
+    position. :func:`register_row_function` adds a form that goes by name.
     """
     fields = ", ".join(f"{feature}: double" for feature in FEATURES)
     total = _sum_sql(model, [f"features.{feature}" for feature in FEATURES])
@@ -86,6 +85,13 @@ def register_sql_function(spark: SparkSession, model: TreeEnsemble, name: str =
         f"CREATE OR REPLACE TEMPORARY FUNCTION `{name}`(features struct<{fields}>) "
         f"RETURNS double RETURN double({total} >= {_LEAST_POSITIVE_SUM})"
     )
+
+
+def register_row_function(spark: SparkSession, name: str = "predict") -> None:
+    """Let SQL call the registered function ``name`` as ``name_row(to_variant_object(struct(*)))``.
+
+    That finds the features by their lower-case names, in any order and among any other fields.
+    """
     by_name = ", ".join(f"variant_get(fields, '$.{feature}', 'double')" for feature in FEATURES)
     spark.sql(
         f"CREATE OR REPLACE TEMPORARY FUNCTION `{name}_row`(fields variant) "

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from gearhum.functions.names import string_sql
 from gearhum.learning.registry import DEFAULT_MODEL, ModelRegistry, NoModelError
-from gearhum.learning.scoring import register_sql_function
+from gearhum.learning.scoring import register_row_function, register_sql_function
 from gearhum.learning.tracking import RunLog
 from gearhum.operators.versions import expose_to_sql
 from gearhum.storage.paths import SharedPath
@@ -111,6 +111,7 @@ class Workspace:
         self.spark.catalog.setCurrentDatabase(f"`{self.database}`")
         with suppress(NoModelError):
             register_sql_function(self.spark, self.registry.catalog(model_name).in_stage().model)
+            register_row_function(self.spark)
 
     def sql(self, statement: str, model_name: str = DEFAULT_MODEL) -> DataFrame:
         """Run a statement as after :meth:`use`. It may also name the past of a table.

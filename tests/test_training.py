@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from gearhum.learning import experiments
 from gearhum.learning.features import usable_rows
 from gearhum.learning.registry import PRODUCTION
-from gearhum.learning.scoring import register_sql_function, score
+from gearhum.learning.scoring import register_row_function, register_sql_function, score
 from gearhum.learning.training import DepthScore, TrainingSet, best_depth, classifier
 from gearhum.operators import table_changes
 from gearhum.operators.sampling import split_rows
@@ -81,6 +81,8 @@ def test_deep_trees_may_give_every_row_a_leaf_and_still_score_from_sql(spark):
     status = F.expr("IF(hash(an3, an4) > 0, 'healthy', 'damaged')")
     noise = usable_rows(labelled(spark, 2500)).withColumn("status", status)
     register_sql_function(spark, TrainingSet(noise).fit(30, 1), "memorised")
+    register_row_function(spark, "memorised")
+    noise = noise.select(sorted(noise.columns))
     scored = noise.selectExpr("status", "memorised_row(to_variant_object(struct(*))) AS label")
     counts = sorted(row["count"] for row in scored.groupBy("status", "label").count().collect())
     assert sum(counts[:-2]) < 0.02 * 2500
