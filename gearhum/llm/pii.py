@@ -29,8 +29,10 @@ DISCOVERED = "identifier"
 KINDS = (*SEED_FORMS, DISCOVERED)
 
 # Seven or more digits in groups, or six or more characters among which is a digit or an at sign.
+# Digits take along what is joined to them, such as an extension. Were they refused for it, a long
+# run would be searched again from each of its groups.
 _CANDIDATE_FORM = (
-    r"(?<![\w@./+-])(?:\(?[0-9](?:[\x20().-]{0,2}[0-9]){6,}+(?![\w@])"
+    r"(?<![\w@./+-])(?:\(?[0-9](?:[\x20().-]{0,2}[0-9]){6,}+(?:(?=[\w@])[\w@./+-]*\w)?"
     r"|(?=[A-Za-z_./+-]*+[0-9@])[\w@][\w@./+-]{4,}\w)"
 )
 _OCTET = r"0*(?:25[0-5]|2[0-4][0-9]|1?[0-9]?[0-9])"

@@ -56,6 +56,7 @@ def test_seeds_are_the_plain_patterns_matches_in_garbled_text(spark, as_if_large
 
 def test_very_long_runs_neither_stall_nor_overflow_the_search(spark):
     runs = [part * 100_000 for part in ("a", "1", "1 ", "a.", "-")] + ["x@" + "a." * 50_000 + "a"]
+    runs += ["1 " * 500_000 + "1x", "(1" * 500_000 + "@"]
     found = by_id(find_personal_data(documents(spark, [f"{run} é me@example.org" for run in runs])))
     for n, run in enumerate(runs):
         assert found[n].spans[-1][:3] == ("email", len(run) + 3, len(run) + 17)
@@ -72,6 +73,12 @@ def test_patterns_discover_identifiers_which_bring_in_further_patterns(spark):
     assert discovered(spark, texts) == handles | {"late_99"}
 
 
+def test_a_discovered_number_keeps_its_extension(spark):
+    texts = [f"Phone: +1 555 010 01{n:02}" for n in range(20)]
+    texts += ["Phone: 555 010 0199x12.", "Phone: 555 010 0198. Thanks"]
+    assert discovered(spark, texts) == {"555 010 0199x12", "555 010 0198"}
+
+
 def test_own_seeds_count_but_copies_of_one_seed_are_no_support(spark):
     texts = [f"Patient PT-000{n} was seen" for n in range(5)]
     texts += ["Write to me@example.org"] * 50 + ["Write to room_101"]
