@@ -7,7 +7,7 @@ pairs that reach this minimum stay, and their bit distance is verified.
 One such index would have only 2,048 lists, each growing with the corpus. So it is sharded: the
 bytes form ``d + 2`` groups, of which a close pair shares at least two, and a fingerprint is indexed
 in one shard for each choice of two groups. No close pair is lost, and the lists stay short. Where
-many near copies crowd a shard all the same, its members find each other by flipping bits.
+many near copies crowd a list all the same, its shard's members find each other by flipping bits.
 """
 
 from itertools import combinations
@@ -22,9 +22,11 @@ from gearhum.storage.scratch import materialized
 
 SHINGLE_WORDS = 3
 MAX_DISTANCE = 2
-CROWDED_SHARD = 32
+# Beyond this length, tallying a list makes more rows than flipping bits does.
+CROWDED_LIST = 32
 
 _BYTES = 8
+_SHARD = ["mask", "shard"]
 
 
 def find_near_duplicates(
@@ -83,7 +85,7 @@ def fingerprints(docs: DataFrame, shingle_words: int = SHINGLE_WORDS) -> DataFra
 
 
 def close_pairs(
-    prints: DataFrame, max_distance: int = MAX_DISTANCE, crowded: int = CROWDED_SHARD
+    prints: DataFrame, max_distance: int = MAX_DISTANCE, crowded: int = CROWDED_LIST
 ) -> DataFrame:
     """All pairs of a ``left`` and a greater ``right`` ``node`` whose ``fingerprint`` is close.
 
@@ -93,20 +95,27 @@ def close_pairs(
         raise ValueError("max_distance must be from 0 to 4")
     entries = prints.withColumn("mask", F.explode(_longs(_shard_masks(max_distance))))
     entries = entries.withColumn("shard", F.expr("fingerprint & mask"))
-    sizes = materialized(entries.groupBy("mask", "shard").count().where("count > 1"))
-    entries = materialized(entries.join(sizes, ["mask", "shard"]))
-    tallied = _by_shared_bytes(entries.where(F.col("count") <= crowded), max_distance)
-    probed = _by_flipped_bits(entries.where(F.col("count") > crowded), max_distance)
+    sizes = materialized(entries.groupBy(_SHARD).count().where("count > 1"))
+    entries = materialized(entries.join(sizes, _SHARD))
+    lists = _postings(entries.where(F.col("count") > crowded)).groupBy(*_SHARD, "position", "byte")
+    crowds = materialized(lists.count().where(F.col("count") > crowded).select(_SHARD).distinct())
+    tallied = _by_shared_bytes(entries.join(crowds, _SHARD, "left_anti"), max_distance)
+    probed = _by_flipped_bits(entries.join(crowds, _SHARD, "left_semi"), max_distance)
     return tallied.unionByName(probed).distinct()
 
 
-def _by_shared_bytes(entries: DataFrame, max_distance: int) -> DataFrame:
+def _postings(entries: DataFrame) -> DataFrame:
     """Index the bytes outside the shard's mask; those inside are shared by all its members."""
-    postings = (
+    return (
         entries.withColumn("position", F.explode(F.sequence(F.lit(0), F.lit(_BYTES - 1))))
         .where("(mask >>> 8 * position & 255) = 0")
         .withColumn("byte", F.expr("fingerprint >>> 8 * position & 255"))
     )
+
+
+def _by_shared_bytes(entries: DataFrame, max_distance: int) -> DataFrame:
+    """Tally the lists that each pair shares, and verify the pairs that share enough bytes."""
+    postings = _postings(entries)
     meetings = _meetings(postings, postings, ["position", "byte"])
     tallies = meetings.groupBy("mask", "left", "right", "difference").count()
     candidates = tallies.where(F.col("count") + F.bit_count("mask") / 8 >= _BYTES - max_distance)
@@ -128,7 +137,7 @@ def _by_flipped_bits(entries: DataFrame, max_distance: int) -> DataFrame:
 
 
 def _meetings(left: DataFrame, right: DataFrame, keys: list[str]) -> DataFrame:
-    keys = ["mask", "shard", *keys]
+    keys = [*_SHARD, *keys]
     left = left.select(*keys, F.col("node").alias("left"), "fingerprint")
     right = right.select(*keys, F.col("node").alias("right"), F.col("fingerprint").alias("other"))
     met = left.join(right, keys).where("left < right")

@@ -7,7 +7,7 @@ import xxhash
 from gearhum.llm.components import connected_components
 from gearhum.llm.queries import simhash_groups
 from gearhum.llm.simhash import close_pairs, drop_near_duplicates, find_near_duplicates
-from gearhum.sources.literals import literal_rows
+from gearhum.sources.literals import literal_rows, no_rows
 from tests.llm.corpora import (
     ODD_TEXTS,
     ascii_lower,
@@ -70,6 +70,17 @@ def test_no_close_pair_is_lost_in_sparse_or_crowded_shards(spark, as_if_large, d
     assert sorted(found.collect()) == pairs_within(prints, distance)
 
 
+def test_a_large_shard_with_short_lists_is_searched_by_tallies_alone(spark, monkeypatch):
+    chance = random.Random(5)
+    values = [chance.getrandbits(64) & 0x7FFF0000FFFF0000 for _ in range(300)]
+    prints = dict(enumerate(values + [value ^ (1 << 16 | 1 << 56) for value in values[:40]]))
+    nothing = no_rows(spark, "left long, right long")
+    monkeypatch.setattr("gearhum.llm.simhash._by_flipped_bits", lambda *_: nothing)
+    rows = ({"node": n, "fingerprint": value} for n, value in prints.items())
+    found = close_pairs(literal_rows(spark, rows, "node long, fingerprint long"))
+    assert sorted(found.collect()) == pairs_within(prints, 2) != []
+
+
 def test_components_are_found_when_no_task_sees_all_links(spark):
     links = [(n, n + 1) for n in range(100)] + [(500, n) for n in range(200, 300)] + [(-7, 900)]
     random.Random(1).shuffle(links)
