@@ -89,7 +89,7 @@ def _typical_shares(
             for lang in candidates.keys() & set(batch["lang"].unique().to_pylist()):
                 part = TextSlice(batch["text"].filter(pc.equal(batch["lang"], lang)))
                 long = part.n_words >= max(1, min_words)
-                counts = part.class_counts(), part.word_counts(part.terms(), candidates[lang])
+                counts = part.class_counts(), *part.word_counts([candidates[lang]])
                 shares = np.hstack([c[long] / c[long].sum(axis=1, keepdims=True) for c in counts])
                 steps = np.rint(shares * _SHARE_STEPS).astype(np.int32)
                 offsets = np.arange(len(steps) + 1) * steps.shape[1]

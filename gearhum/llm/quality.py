@@ -105,9 +105,9 @@ def _judge(
     # The excess is the greater of the two distances, each as a multiple of its limit.
     least_excess, closest = np.full(len(langs), np.inf), np.full(len(langs), None)
     distances = np.zeros((2, len(langs)))
-    classes, terms = part.class_counts(), part.terms()
-    for lang, reference in references.items():
-        words = part.word_counts(terms, reference.words)
+    classes = part.class_counts()
+    word_counts = part.word_counts([reference.words for reference in references.values()])
+    for (lang, reference), words in zip(references.items(), word_counts, strict=True):
         by_class = jensen_shannon_distance(classes, reference.class_shares)
         by_word = jensen_shannon_distance(words, reference.word_shares)
         class_excess = by_class / _widened(rules.max_class_distance, classes, rules.chance_factor)

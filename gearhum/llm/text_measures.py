@@ -1,6 +1,7 @@
 """The counts and histograms that quality rules judge, for a slice of texts at a time."""
 
 import unicodedata
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -80,17 +81,26 @@ class TextSlice:
         for point in np.flatnonzero(present):
             classes[point] = CHARACTER_CLASSES.index(_character_class(chr(point)))
         owners = owners_of(offsets_of(pc.utf8_length(self.texts)))
-        return self._histograms(owners, classes[points], len(CHARACTER_CLASSES))
-
-    def word_counts(self, terms: pa.Array, words: list[str]) -> np.ndarray:
-        """A row per text with how often it has each of the ``words``, and last all others."""
-        bins = pc.index_in(terms, pa.array(words, pa.string())).fill_null(len(words)).to_numpy()
-        return self._histograms(self.owners, bins[self.codes], len(words) + 1)
-
-    def _histograms(self, owners: np.ndarray, bins: np.ndarray, width: int) -> np.ndarray:
-        counts = np.bincount(owners * width + bins, minlength=len(self.texts) * width)
+        width = len(CHARACTER_CLASSES)
+        counts = np.bincount(owners * width + classes[points], minlength=len(self.texts) * width)
         return counts.reshape(-1, width)
 
+    def word_counts(self, word_lists: Sequence[list[str]]) -> Iterator[np.ndarray]:
+        """For each list, a row per text with how often it has each word, and last all others.
+
+        The texts are searched once, however many lists there are.
+        """
+        wanted = list(set().union(*word_lists))
+        numbers = pc.index_in(self.terms(), pa.array(wanted, pa.string())).fill_null(-1)
+        numbers = numbers.to_numpy()[self.codes]
+        hits = np.flatnonzero(numbers >= 0)
+        uses = np.sort(numbers[hits].astype(np.int64) << 32 | self.owners[hits])
+        borders = np.searchsorted(uses, np.arange(1, len(wanted)) << 32)
+        users = dict(zip(wanted, np.split(uses.astype(np.int32), borders)))
+        for words in word_lists:
+            counts = [np.bincount(users[word], minlength=len(self.texts)) for word in words]
+            yield np.array([*counts, self.n_words - sum(counts)]).T
+
 
 def _character_class(character: str) -> str:
     if character.isspace():
