@@ -18,9 +18,9 @@ def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return spread(spark.read.parquet(escape_glob(str(path))), path, _MIN_TASK_BYTES)
 
 
-def whole_text() -> Column:
-    """The text of a document. Null counts as empty."""
-    return F.coalesce(F.col("text"), F.lit(""))
+def whole_text(column: str = "text") -> Column:
+    """The text of a document. Null counts as empty, and bytes that are no UTF-8 as U+FFFD."""
+    return F.coalesce(F.make_valid_utf8(column), F.lit(""))
 
 
 def identified(docs: DataFrame) -> DataFrame:

@@ -14,7 +14,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from gearhum.llm.documents import identified, identified_texts
+from gearhum.llm.documents import identified, identified_texts, whole_text
 from gearhum.storage.scratch import materialized
 
 # The forms of the seeds. Look-behinds and possessive repeats change no match; they keep the search
@@ -83,7 +83,7 @@ def redact_personal_data(
     spans = materialized(_per_document(spans.fillna(0, ["reach"]), "reach"))
 
     rows = identified(docs).select("doc_id", F.struct("*").alias("row"))
-    blocks = F.regexp_extract_all("row.text", F.lit(f"(?s).{{1,{_BLOCK_CHARS}}}+"), 0)
+    blocks = F.regexp_extract_all(whole_text("row.text"), F.lit(f"(?s).{{1,{_BLOCK_CHARS}}}+"), 0)
     rows = rows.join(spans, "doc_id", "left")
     rows = rows.withColumn("blocks", F.when(F.isnotnull("spans"), blocks))
     rows = rows.select("row", _redacted(F.col("blocks"), F.col("spans")).alias("redacted"))
