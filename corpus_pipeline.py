@@ -1,7 +1,8 @@
 """From raw documents to packed training sequences.
 
 Each stage takes all that the one before kept. Its result is written as Parquet to the shared
-folder and read again, so a lost executor never makes an earlier stage run twice.
+folder and read again, so a lost executor never makes an earlier stage run twice. That copy is
+removed once the next one is written, so at most two are stored at a time.
 
 Null, empty and very short texts go in the first stage. The second leaves out rows without a
 ``doc_id``, and makes one of the rows that share it. Ties go to the smallest id. Other columns,
@@ -9,6 +10,7 @@ null or not and whatever their names, pass through up to the packing. No documen
 """
 
 from argparse import ArgumentParser
+from contextlib import ExitStack
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -20,7 +22,7 @@ from gearhum.llm.quality import drop_low_quality
 from gearhum.llm.queries import packed_pieces
 from gearhum.llm.simhash import drop_near_duplicates
 from gearhum.session import build_session
-from gearhum.storage.scratch import materialized
+from gearhum.storage.scratch import materialized, staged
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -60,9 +62,12 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the ``documents`` table of a folder."""
     docs = read_documents(spark, sf_dir)
-    for _, stage in STAGES:
-        docs = materialized(stage(spark, docs, sf_dir))
-    return docs
+    *earlier, last = (stage for _, stage in STAGES)
+    with ExitStack() as stored:
+        for stage in earlier:
+            with stored.pop_all():
+                docs = stored.enter_context(staged(stage(spark, docs, sf_dir)))
+        return materialized(last(spark, docs, sf_dir))
 
 
 if __name__ == "__main__":

@@ -1,4 +1,5 @@
 import corpus_pipeline
+from gearhum.storage.paths import SharedPath
 from gearhum.storage.scratch import materialized
 from tests.llm.corpora import by_id, documents, prose, untidy_documents
 
@@ -36,3 +37,18 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark):
 def test_an_empty_table_gives_no_pieces(spark, tmp_path):
     documents(spark, []).write.parquet(str(tmp_path / "documents.parquet"))
     assert corpus_pipeline.run(spark, str(tmp_path)).isEmpty()
+
+
+def test_a_copy_goes_once_the_next_is_stored_and_the_input_stays(spark, tmp_path, monkeypatch):
+    inputs, present = [], []
+
+    def drop_one(_, docs, __):
+        inputs.append(SharedPath(spark, docs.inputFiles()[0]))
+        present.append([path.exists() for path in inputs])
+        return docs.where(f"doc_id != {len(inputs)}")
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [("drop_one", drop_one)] * 4)
+    documents(spark, list("abcdef")).write.parquet(str(tmp_path / "documents.parquet"))
+    assert by_id(corpus_pipeline.run(spark, str(tmp_path))).keys() == {0, 5}
+    assert present[-1] == [True, False, False, True]
+    assert [path.exists() for path in inputs] == [True, False, False, False]
