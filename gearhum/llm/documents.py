@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from gearhum.sources.inputs import input_path
 from gearhum.sources.spreading import spread
 from gearhum.storage.paths import escape_glob
+from gearhum.storage.scratch import materialized
 
 WORD = r"[^\x20\x09-\x0D]+"
 
@@ -44,6 +45,10 @@ def identified_texts(docs: DataFrame) -> DataFrame:
 
 
 def without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
-    """The :func:`identified` documents, with all their columns, whose id is not in ``dropped``."""
-    docs, dropped = identified(docs).alias("docs"), dropped.select("doc_id").alias("dropped")
-    return docs.join(dropped, F.col("docs.doc_id") == F.col("dropped.doc_id"), "left_anti")
+    """The :func:`identified` documents, with all their columns, whose id is not in ``dropped``.
+
+    The ids are stored first. Spark then knows their size, and shuffles no text if they are few.
+    """
+    ids = materialized(dropped.select("doc_id")).alias("dropped")
+    is_dropped = F.col("docs.doc_id") == F.col("dropped.doc_id")
+    return identified(docs).alias("docs").join(ids, is_dropped, "left_anti")
