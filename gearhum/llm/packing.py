@@ -2,45 +2,50 @@
 
 1. The documents are tokenised once and stored. Their token ids are also their search terms.
 2. One aggregation gives the BM25 statistics of the whole corpus, at most a row per token id.
-3. Documents are dealt to index shards of about equal size by the min-hash of their terms, which
-   related documents tend to share. A min-hash with many documents spreads over several shards.
-4. Each shard builds an inverted index. The seed of a window retrieves the unused documents that
-   match it best, and they fill the window. What is cut off the last one seeds the next window.
-
-Only the last sequence of a shard is not full.
+3. A batch of seeds searches all index shards. One after the other, each seed fills its window with
+   the unused documents that match it best, and searches again if its matches are used up. What is
+   cut off the last document seeds a later window.
+4. When the unused documents run out, the cut-off rests that still wait retrieve each other. What
+   fits into one shard, be it these rests or a small corpus, is packed by a single task.
+
+Only the very last sequence is not full. Every seed is scored against every unused document, so the
+work grows with the square of the corpus, while memory doesn't grow with it.
 """
 
-from collections.abc import Iterator
-from typing import NamedTuple
+from collections.abc import Collection, Iterator
+from contextlib import ExitStack
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gearhum.llm.arrays import binaries_of, bytes_of, flat, offsets_of, owners_of, ranges, slices
+from gearhum.llm.arrays import binaries_of, flat, offsets_of, slices
 from gearhum.llm.bpe import SLICE_BYTES, BpeCodec
 from gearhum.llm.documents import identified_texts
-from gearhum.storage.scratch import materialized
-
-PIECE_SCHEMA = (
-    "doc_id long, start long, length long, doc_tokens long, sequence_id long, offset long, "
-    "bm25 double, ids binary"
+from gearhum.llm.retrieval import (
+    SCORE_UNIT,
+    SHARD_DOCS,
+    Bm25Index,
+    CorpusStatistics,
+    Ranking,
+    corpus_statistics,
+    distinct_terms,
+    ids_of,
+    search,
 )
+from gearhum.storage.scratch import materialized, scratch_folder, staged
 
-# The usual BM25 constants: how soon repeats of a term stop counting, and how much length does.
-K1, B = 1.2, 0.75
+# A piece's ``position`` counts the tokens of all pieces before it.
+_PLACE_COLUMNS = ["doc_id", "start", "length", "position", "bm25"]
+_PLACE_SCHEMA = "doc_id long, start long, length long, position long, bm25 double"
 
 _SEQUENCE_BITS = 32
-_COUNTING_BYTES = 4 << 20
-# However short its documents are, a shard holds about this many at most.
-_SHARD_DOCS = 8192
-_DENSE_LIST_SHARE = 1 / 12
-
-
-class CorpusStatistics(NamedTuple):
-    idf: np.ndarray
-    mean_length: float
+_BATCH_SEEDS = 1024
+# A batch leaves a rest per seed, so a small corpus gets small batches.
+_WINDOWS_PER_SEED = 8
+# After so many pieces they are stored, and their documents leave the stored index.
+_HELD_PIECES = 1 << 16
 
 
 def pack_documents(
@@ -54,8 +59,9 @@ def pack_documents(
 
     A piece holds the ``length`` ids of its document from ``start`` on, as little-endian 32-bit
     numbers in ``ids``, and lies at ``offset`` in its sequence. ``bm25`` is the score with which it
-    was retrieved, or null for a seed. A seed searches all of its own shard, with all terms of its
-    whole text. Equal scores go to the smaller ``doc_id``.
+    was retrieved, or null for a seed. A seed searches the unused documents of all shards, with all
+    terms of its whole text. Equal scores go to the smaller ``doc_id``. ``sequence_id`` rises in
+    the order of packing, and its upper 32 bits number runs of about ``shard_tokens`` tokens.
 
     A null or empty text is just ``end_id``, and a long one spans as many sequences as it needs.
     Null and repeated ids are treated as :func:`~gearhum.llm.documents.identified` says, other
@@ -65,31 +71,26 @@ def pack_documents(
         raise ValueError("sizes must be positive, and end_id must be in the vocabulary")
     id_type = np.dtype("<u2" if codec.size <= 1 << 16 else "<u4")
     tokens = materialized(_tokenized(identified_texts(docs), codec, end_id, id_type))
-    statistics = _statistics(tokens, codec.size, id_type)
-
-    def pack(shard: pa.Table) -> pa.Table:
-        shard = shard.sort_by("doc_id")
-        ids, offsets = _ids_of(shard["ids"].combine_chunks(), id_type)
-        index, lengths = Bm25Index(ids, offsets, statistics), np.diff(offsets)
-        *places, scores = zip(*_fill_windows(index, lengths.tolist(), window), strict=True)
-        doc, start, length = map(np.array, places)
-        bounds = offsets_of(length)
-        packed = ids[ranges(offsets[doc] + start, length)].astype("<u4")
-        first_sequence = shard["shard"][0].as_py() << _SEQUENCE_BITS
-        return pa.table(
-            {
-                "doc_id": shard["doc_id"].take(doc),
-                "start": start,
-                "length": length,
-                "doc_tokens": lengths[doc],
-                "sequence_id": first_sequence + bounds[:-1] // window,
-                "offset": bounds[:-1] % window,
-                "bm25": pa.array(scores, pa.float64()),
-                "ids": binaries_of(packed, bounds),
-            }
-        )
-
-    return _sharded(tokens, shard_tokens).groupBy("shard").applyInArrow(pack, PIECE_SCHEMA)
+    corpus = corpus_statistics(tokens, codec.size, id_type)
+    places = _Packer(tokens, corpus, window, shard_tokens).places()
+
+    @F.arrow_udf("binary")
+    def widened(stored: pa.Array) -> pa.Array:
+        ids, offsets = ids_of(stored, id_type)
+        return binaries_of(ids.astype("<u4"), offsets)
+
+    width, run = id_type.itemsize, -(-shard_tokens // window) * window
+    first_sequence = F.shiftleft(F.expr(f"position DIV {run}"), _SEQUENCE_BITS)
+    return places.join(tokens.withColumnRenamed("length", "doc_tokens"), "doc_id").select(
+        "doc_id",
+        "start",
+        "length",
+        "doc_tokens",
+        (first_sequence + F.expr(f"position % {run} DIV {window}")).alias("sequence_id"),
+        (F.col("position") % window).alias("offset"),
+        "bm25",
+        widened(F.expr(f"substring(ids, start * {width} + 1, length * {width})")).alias("ids"),
+    )
 
 
 def assemble_sequences(pieces: DataFrame) -> DataFrame:
@@ -104,36 +105,144 @@ def assemble_sequences(pieces: DataFrame) -> DataFrame:
     )
 
 
-class Bm25Index:
-    """The inverted index of one shard, weighted by the statistics of the whole corpus.
-
-    The list of a term that many documents have is a dense row, which is much faster to add up.
-    """
-
-    def __init__(self, ids: np.ndarray, offsets: np.ndarray, corpus: CorpusStatistics):
-        self._size = len(offsets) - 1
-        docs, terms, counts = _term_counts(ids, offsets)
-        damping = K1 * (1 - B + B * np.diff(offsets) / corpus.mean_length)
-        weights = corpus.idf[terms] * counts * (K1 + 1) / (counts + damping[docs])
-        self._terms, self._doc_starts = terms, np.searchsorted(docs, np.arange(self._size + 1))
-
-        holders = np.bincount(terms)
-        self._is_dense = holders > _DENSE_LIST_SHARE * self._size
-        self._row_of, dense = np.cumsum(self._is_dense) - 1, self._is_dense[terms]
-        self._rows = np.zeros((self._is_dense.sum(), self._size), np.float32)
-        self._rows[self._row_of[terms[dense]], docs[dense]] = weights[dense]
+class _Packer:
+    """Decides where each piece lies. Executors score, and only the best matches come here."""
+
+    def __init__(self, tokens: DataFrame, corpus: CorpusStatistics, window: int, shard_tokens: int):
+        self._spark, self._tokens, self._corpus = tokens.sparkSession, tokens, corpus
+        self._window, self._shard_tokens = window, shard_tokens
+        self._location = str(scratch_folder(self._spark) / "places")
+        self._position, self._pieces = 0, []
+        self._used: set[int] = set()
+        # Where the rest of each cut document starts, and the lengths of those that wait to seed.
+        self._starts: dict[int, int] = {}
+        self._waiting: dict[int, int] = {}
+
+    def places(self) -> DataFrame:
+        left, before = self._tokens, None
+        weight = F.greatest("length", F.lit(self._shard_tokens // SHARD_DOCS))
+        while self._position != before:
+            before, size = self._position, left.agg(F.sum(weight)).first()[0] or 0
+            if size > self._shard_tokens:
+                seed_count = min(_BATCH_SEEDS, 1 + size // (self._window * _WINDOWS_PER_SEED))
+                left = self._fill_across_shards(left, seed_count)
+        last = _fill_in_one_task(left, self._starts, self._position, self._corpus, self._window)
+        return last.union(self._spark.read.parquet(self._location)) if self._position else last
+
+    def _fill_across_shards(self, pool: DataFrame, seed_count: int) -> DataFrame:
+        """Fill windows while the unused documents suffice, and return those with tokens left."""
+        with ExitStack() as stored:
+            while self._fill_batch(pool, self._next_seeds(pool, seed_count)):
+                if len(self._pieces) >= _HELD_PIECES:
+                    with stored.pop_all():
+                        pool = stored.enter_context(staged(self._unused(pool)))
+                    self._store_pieces()
+            # Apart from one seed, these are too few to fill a window.
+            unused = [row.doc_id for row in self._unused(pool).select("doc_id").collect()]
+        left = _by_ids(self._tokens, [*self._waiting, *unused], "semi")
+        self._waiting.clear()
+        self._store_pieces()
+        return materialized(left)
+
+    def _next_seeds(self, pool: DataFrame, count: int) -> list[tuple[int, int]]:
+        seeds = list(self._waiting.items())
+        if len(seeds) < count:
+            unused = self._unused(pool).select("doc_id", "length")
+            seeds += unused.orderBy("doc_id").take(count - len(seeds))
+        return seeds
+
+    def _fill_batch(self, pool: DataFrame, seeds: list[tuple[int, int]]) -> bool:
+        """Fill the window of each seed in turn. False if the documents run out."""
+        if not seeds:
+            return False
+        own = _by_ids(self._tokens, [doc for doc, _ in seeds], "semi")
+        terms, at_once = distinct_terms(own, self._corpus.id_type), len(seeds)
+        tasks = min(pool.rdd.getNumPartitions(), self._spark.sparkContext.defaultParallelism) or 1
+        while seeds:
+            queries, filled = [terms[doc] for doc, _ in seeds[:at_once]], 0
+            for ranking in search(
+                self._unused(pool), queries, self._corpus, self._shard_tokens, tasks, self._window
+            ):
+                if not self._fill_window(*seeds[filled], ranking):
+                    if ranking.is_whole:
+                        return False
+                    break
+                filled += 1
+            seeds, at_once = seeds[filled:], 2 * filled
+        return True
+
+    def _fill_window(self, seed: int, length: int, ranking: Ranking) -> bool:
+        """Place a seed and its best unused matches, or nothing if those leave room."""
+        if seed in self._used and seed not in self._waiting:
+            return True
+        chosen, room = [(seed, length, None)], (self._starts.get(seed, 0) - length) % self._window
+        for rank, doc in enumerate(ranking.doc_ids.tolist()):
+            if room <= 0:
+                break
+            if doc != seed and doc not in self._used:
+                length = int(ranking.lengths[rank])
+                chosen.append((doc, length, ranking.scores[rank] * SCORE_UNIT))
+                room -= length - self._starts.get(doc, 0)
+        if room > 0:
+            return False
+        for match in chosen:
+            self._place(*match)
+        return True
+
+    def _place(self, doc: int, length: int, score: float | None) -> None:
+        start = self._starts.pop(doc, 0)
+        self._waiting.pop(doc, None)
+        self._used.add(doc)
+        while start < length:
+            offset = self._position % self._window
+            size = min(self._window - offset, length - start)
+            if score is not None and not offset and size < self._window:
+                self._starts[doc], self._waiting[doc] = start, length
+                return
+            self._pieces.append((doc, start, size, self._position, score if offset else None))
+            start, self._position = start + size, self._position + size
+
+    def _unused(self, pool: DataFrame) -> DataFrame:
+        return _by_ids(pool, self._used, "anti") if self._used else pool
+
+    def _store_pieces(self) -> None:
+        """Write the pieces and forget their documents, which must have left the pool."""
+        if self._pieces:
+            *places, scores = zip(*self._pieces, strict=True)
+            columns = [*map(pa.array, places), pa.array(scores, pa.float64())]
+            pieces = self._spark.createDataFrame(pa.table(columns, _PLACE_COLUMNS))
+            pieces.write.mode("append").parquet(self._location)
+        self._pieces, self._used = [], set()
+
+
+def _by_ids(tokens: DataFrame, doc_ids: Collection[int], how: str) -> DataFrame:
+    listed = pa.table({"doc_id": pa.array(list(doc_ids), pa.int64())})
+    return tokens.join(F.broadcast(tokens.sparkSession.createDataFrame(listed)), "doc_id", how)
+
+
+def _fill_in_one_task(
+    tokens: DataFrame, starts: dict[int, int], position: int, corpus: CorpusStatistics, window: int
+) -> DataFrame:
+    """The places, from ``position`` on, of documents that one index can hold."""
 
-        by_term = np.flatnonzero(~dense)[np.argsort(terms[~dense], kind="stable")]
-        self._posted_docs, self._posted_weights = docs[by_term], weights[by_term]
-        self._list_lengths = np.where(self._is_dense, 0, holders)
-        self._list_starts = offsets_of(self._list_lengths)
+    def fill(shard: pa.Table) -> pa.Table:
+        shard = shard.sort_by("doc_id")
+        ids, offsets = ids_of(shard["ids"].combine_chunks(), corpus.id_type)
+        placed = np.array([starts.get(doc, 0) for doc in shard["doc_id"].to_pylist()])
+        index, lengths = Bm25Index(ids, offsets, corpus), np.diff(offsets) - placed
+        *places, scores = zip(*_fill_windows(index, lengths.tolist(), window), strict=True)
+        doc, start, length = map(np.array, places)
+        return pa.table(
+            {
+                "doc_id": shard["doc_id"].take(doc),
+                "start": placed[doc] + start,
+                "length": length,
+                "position": position + offsets_of(length)[:-1],
+                "bm25": pa.array(scores, pa.float64()),
+            }
+        )
 
-    def scores(self, seed: int) -> np.ndarray:
-        """How well each document of the shard matches the seed's distinct terms."""
-        query = self._terms[self._doc_starts[seed] : self._doc_starts[seed + 1]]
-        hits = ranges(self._list_starts[query], self._list_lengths[query])
-        sparse = np.bincount(self._posted_docs[hits], self._posted_weights[hits], self._size)
-        return sparse + self._rows[self._row_of[query[self._is_dense[query]]]].sum(axis=0)
+    return tokens.withColumn("shard", F.lit(0)).groupBy("shard").applyInArrow(fill, _PLACE_SCHEMA)
 
 
 def _fill_windows(
@@ -149,14 +258,12 @@ def _fill_windows(
             yield doc, start, length, None if is_seed else scores[doc]
             start, room = start + length, room - length or window
         if is_seed:
-            scores = np.where(used, -np.inf, index.scores(doc))
+            scores = np.where(used, -np.inf, index.scores_like(doc) * SCORE_UNIT)
         scores[doc] = -np.inf
 
 
 def _tokenized(texts: DataFrame, codec: BpeCodec, end_id: int, id_type: np.dtype) -> DataFrame:
     def tokenize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        term_hashes = np.random.RandomState(0).permutation(codec.size).astype(np.int32)
-        term_hashes[end_id] = codec.size
         for batch in slices(batches, "text", SLICE_BYTES):
             ids, offsets = flat(codec.encode(batch["text"]))
             ids = np.insert(ids.to_numpy().astype(id_type), offsets[1:], end_id)
@@ -165,53 +272,8 @@ def _tokenized(texts: DataFrame, codec: BpeCodec, end_id: int, id_type: np.dtype
                 {
                     "doc_id": batch["doc_id"],
                     "length": np.diff(offsets),
-                    "min_hash": np.minimum.reduceat(term_hashes[ids], offsets[:-1]),
                     "ids": binaries_of(ids, offsets),
                 }
             )
 
-    return texts.mapInArrow(tokenize, "doc_id long, length long, min_hash int, ids binary")
-
-
-def _statistics(tokens: DataFrame, vocabulary: int, id_type: np.dtype) -> CorpusStatistics:
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        holders = np.zeros(vocabulary, np.int64)
-        for batch in slices(batches, "ids", _COUNTING_BYTES):
-            _, terms, _ = _term_counts(*_ids_of(batch["ids"], id_type))
-            holders += np.bincount(terms, minlength=vocabulary)
-        yield pa.record_batch({"term": np.flatnonzero(holders), "docs": holders[holders > 0]})
-
-    counts = tokens.select("ids").mapInArrow(count, "term long, docs long")
-    counts = counts.groupBy("term").agg(F.sum("docs").alias("docs")).toArrow()
-    holders = np.zeros(vocabulary)
-    holders[counts["term"].to_numpy()] = counts["docs"].to_numpy()
-    size, mean_length = tokens.agg(F.count("*"), F.avg("length")).first()
-    return CorpusStatistics(np.log1p((size - holders + 0.5) / (holders + 0.5)), mean_length or 1.0)
-
-
-def _sharded(tokens: DataFrame, shard_tokens: int) -> DataFrame:
-    """Give each min-hash a stretch as long as its tokens, and each document a place in that."""
-    weight = F.greatest("length", F.lit(shard_tokens // _SHARD_DOCS))
-    totals = tokens.groupBy("min_hash").agg(F.sum(weight).alias("total"))
-    totals = totals.toArrow().sort_by("min_hash")
-    bounds = offsets_of(totals["total"].to_numpy())
-    shards = max(1, -(-int(bounds[-1]) // shard_tokens))
-    stretches = tokens.sparkSession.createDataFrame(totals.append_column("first", [bounds[:-1]]))
-    place = F.col("first") + F.pmod(F.xxhash64("doc_id"), F.col("total"))
-    shard = F.floor(place / (int(bounds[-1]) // shards + 1)).cast("int")
-    # There is at most one stretch per token id.
-    placed = tokens.join(F.broadcast(stretches), "min_hash")
-    tasks = min(shards, int(tokens.sparkSession.conf.get("spark.sql.shuffle.partitions")))
-    return placed.select(shard.alias("shard"), "doc_id", "ids").repartitionById(tasks, "shard")
-
-
-def _ids_of(stored: pa.Array, id_type: np.dtype) -> tuple[np.ndarray, np.ndarray]:
-    data, offsets = bytes_of(stored)
-    return data.view(id_type), offsets // id_type.itemsize
-
-
-def _term_counts(ids: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, ...]:
-    """The distinct pairs of document and term, in that order, and how often each occurs."""
-    pairs = owners_of(offsets).astype(np.int64) << 32 | ids
-    pairs, counts = np.unique(pairs, return_counts=True)
-    return pairs >> 32, pairs.astype(ids.dtype), counts
+    return texts.mapInArrow(tokenize, "doc_id long, length long, ids binary")

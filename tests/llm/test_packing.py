@@ -6,6 +6,7 @@ import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
+from gearhum.llm import packing, retrieval
 from gearhum.llm.bpe import BpeCodec, tokenizer_path
 from gearhum.llm.packing import assemble_sequences, pack_documents
 from gearhum.llm.queries import END_ID, TOKENIZER, pack_by_retrieval
@@ -67,6 +68,37 @@ def test_each_seed_takes_the_unused_documents_with_the_best_bm25(spark, codec, i
         unused.discard(piece.doc_id)
 
 
+def test_seeds_find_their_best_matches_in_every_shard(spark, codec, ids_of, monkeypatch):
+    texts = [prose(n % 50, 5 + n % 50 % 7, "abc") for n in range(60)]
+    terms = [Counter(ids_of(text)) for text in texts]
+    holders, mean = Counter(t for own in terms for t in own), np.mean([c.total() for c in terms])
+    idf = {t: math.log(1 + (60 - count + 0.5) / (count + 0.5)) for t, count in holders.items()}
+
+    def bm25(seed, doc):
+        damping = 1.2 * (0.25 + 0.75 * terms[doc].total() / mean)
+        return sum(idf[t] * terms[doc][t] * 2.2 / (terms[doc][t] + damping) for t in terms[seed])
+
+    def packed(docs):
+        pieces = pack_documents(docs, codec, END_ID, window=96, shard_tokens=150)
+        return pieces.orderBy("sequence_id", "offset").collect()
+
+    pieces, unused = packed(documents(spark, texts)), set(range(60))
+    assert set(sequence_lengths(pieces, dict(enumerate(map(ids_of, texts))))[1:]) == {96}
+    for piece in pieces:
+        if piece.offset == 0:
+            seed = piece.doc_id
+        else:
+            assert piece.bm25 == pytest.approx(bm25(seed, piece.doc_id))
+            ranked = [(-round(bm25(seed, doc), 9), doc) for doc in unused | {piece.doc_id}]
+            assert piece.doc_id == min(ranked)[1]
+        unused.discard(piece.doc_id)
+
+    # Matches are used up at once, and the stored index shrinks on the way.
+    monkeypatch.setattr(retrieval, "_MATCHES_PER_SEARCH", 1)
+    monkeypatch.setattr(packing, "_HELD_PIECES", 20)
+    assert packed(documents(spark, texts).repartition(3)) == pieces
+
+
 def test_a_mass_of_copies_spreads_over_shards_and_odd_texts_are_packed_whole(spark, codec, ids_of):
     texts = ODD_TEXTS + [prose(1, 20)] * 300
     expected = {n: ids_of(text) for n, text in enumerate(texts)}
