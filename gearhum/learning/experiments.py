@@ -171,7 +171,10 @@ def search_depths(
     depths: Sequence[int] = CANDIDATE_DEPTHS,
     max_fit_rows: int | None = MAX_FIT_ROWS,
 ) -> DataFrame:
-    """The two-fold cross-validation score of each depth, on up to ``max_fit_rows`` usable rows."""
+    """The two-fold cross-validation score of each depth, on all usable rows.
+
+    Each model is fitted to at most ``max_fit_rows`` rows of the other fold, or with None to all.
+    """
     train = TrainingSet(usable_rows(labelled), max_fit_rows)
     scores = train.cross_validate(depths)
     return literal_rows(

@@ -7,8 +7,7 @@ from itertools import product
 from statistics import fmean
 from typing import NamedTuple
 
-from pyspark.ml.classification import GBTClassifier
-from pyspark.ml.evaluation import MulticlassClassificationEvaluator
+from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import DecisionTreeRegressionModel
 from pyspark.sql import DataFrame
@@ -16,7 +15,7 @@ from pyspark.sql import functions as F
 
 from gearhum.learning.features import FeatureScaler, feature_deviations
 from gearhum.learning.model import Node, Tree, TreeEnsemble
-from gearhum.operators.sampling import DRAW, FOLD_COUNT, SEED, lowest_draws, with_draw
+from gearhum.operators.sampling import DRAW, FOLD_COUNT, SEED, fold_no, lowest_draws, with_draw
 from gearhum.schemas import DAMAGED, FEATURES, HEALTHY
 from gearhum.session import run_concurrently
 from gearhum.storage.scratch import checkpointed
@@ -77,21 +76,10 @@ class TrainingSet:
         self.scaler = FeatureScaler(tuple(deviation or 1.0 for deviation in deviations))
 
         drawn = rows if DRAW in rows.columns else with_draw(rows.select(*FEATURES, "status"))
+        self._drawn = drawn.select(*FEATURES, "status", DRAW)
         self.fit_count = min(self.row_count, max_fit_rows or self.row_count)
-        if self.fit_count < self.row_count:
-            drawn = lowest_draws(drawn, F.col(DRAW), self.fit_count, self.row_count)
-        self._partition_count = math.ceil(self.fit_count / _PARTITION_ROWS)
-        label = (F.col("status") == self.label_names[1]).cast("double").alias("label")
-        arranged = (
-            self.scaler.transform(drawn.select(*FEATURES, label, DRAW))
-            .repartition(self._partition_count, DRAW)
-            .sortWithinPartitions(DRAW)
-        )
-        assembled = VectorAssembler(inputCols=FEATURES, outputCol="features").transform(arranged)
-        # The rows take turns in their random order, so no fold stays empty.
-        fold_no = (F.monotonically_increasing_id() % FOLD_COUNT).alias("fold_no")
         # Without the checkpoint, every task of every tree level would carry the plan up to here.
-        self.examples = checkpointed(assembled.select("features", "label", fold_no))
+        self.examples = checkpointed(self._examples_of(self._drawn, self.row_count))
 
     def fit(self, max_depth: int = DEFAULT_DEPTH, tree_count: int = TREE_COUNT) -> TreeEnsemble:
         """Fit trees to all examples."""
@@ -102,36 +90,92 @@ class TrainingSet:
 
     def choose_depth(self, depths: Sequence[int] = CANDIDATE_DEPTHS) -> int:
         """The depth that does best in cross-validation; for a single row, the smallest."""
-        if len(depths) == 1 or self.fit_count < FOLD_COUNT:
+        if len(depths) == 1 or self.row_count < FOLD_COUNT:
             return min(depths)
         return best_depth(self.cross_validate(depths))
 
     def cross_validate(self, depths: Sequence[int] = CANDIDATE_DEPTHS) -> list[DepthScore]:
-        """Score each depth on each fold, with trees that were fitted to the other rows.
+        """Score each depth on all rows of each fold, with trees that were fitted to other rows.
+
+        ``max_fit_rows`` bounds each fit, and never the rows that are scored.
 
         Spark's ``CrossValidator`` would take the folds in turn, and reports only their mean. Here
         as many fits run at once as keep the cores busy, and no more, since each caches its rows.
         """
-        if self.fit_count < FOLD_COUNT:
+        if self.row_count < FOLD_COUNT:
             raise TooFewRowsError("a single row can't be cross-validated")
+        spark, folds = self.examples.sparkSession, range(FOLD_COUNT)
+        all_rows, fit_rows = self._folds()
 
-        def held_out_f1(trial: tuple[int, int]) -> float:
+        def fit_trial(trial: tuple[int, int]) -> GBTClassificationModel:
             max_depth, fold = trial
-            fitted = classifier(max_depth).fit(self.examples.where(f"fold_no != {fold}"))
-            forecasts = fitted.transform(self.examples.where(f"fold_no = {fold}"))
-            return MulticlassClassificationEvaluator(metricName="f1").evaluate(forecasts)
+            return classifier(max_depth).fit(fit_rows[fold])
 
         # The deepest fits take longest, so they start first.
-        trials = list(product(sorted(depths, reverse=True), range(FOLD_COUNT)))
-        spark = self.examples.sparkSession
+        trials = list(product(sorted(depths, reverse=True), folds))
         task_slots = _QUEUED_TASKS_PER_CORE * spark.sparkContext.defaultParallelism
-        at_once = max(FOLD_COUNT, task_slots // self._partition_count)
-        results = run_concurrently(spark, held_out_f1, trials, at_once)
-        f1 = dict(zip(trials, results, strict=True))
-        return [
-            DepthScore(depth, tuple(f1[depth, fold] for fold in range(FOLD_COUNT)))
-            for depth in depths
-        ]
+        at_once = max(FOLD_COUNT, task_slots // math.ceil(self.fit_count / _PARTITION_ROWS))
+        fitted = dict(zip(trials, run_concurrently(spark, fit_trial, trials, at_once), strict=True))
+
+        def score_fold(fold: int) -> list[float]:
+            models = [fitted[depth, fold] for depth in depths]
+            return _weighted_f1(all_rows.where(f"fold_no = {fold}"), models)
+
+        by_depth = zip(*run_concurrently(spark, score_fold, folds), strict=True)
+        return [DepthScore(*score) for score in zip(depths, by_depth, strict=True)]
+
+    def _folds(self) -> tuple[DataFrame, list[DataFrame]]:
+        """All rows with their ``fold_no``, and for each fold the other rows to fit."""
+        folds = range(FOLD_COUNT)
+        if self.fit_count == self.row_count:
+            return self.examples, [self.examples.where(f"fold_no != {fold}") for fold in folds]
+        if self.row_count <= _PARTITION_ROWS:
+            rows = checkpointed(_arranged(self._drawn, self.row_count))
+        else:
+            # So many rows fill the folds evenly by chance, which needs no shuffle.
+            rows = self._drawn.withColumn("fold_no", fold_no())
+        sizes = dict(rows.groupBy("fold_no").count().collect())
+
+        def others(fold: int) -> DataFrame:
+            count = self.row_count - sizes.get(fold, 0)
+            return checkpointed(self._examples_of(rows.where(f"fold_no != {fold}"), count))
+
+        return self._assembled(rows), run_concurrently(rows.sparkSession, others, folds)
+
+    def _examples_of(self, rows: DataFrame, count: int) -> DataFrame:
+        if self.fit_count < count:
+            rows = lowest_draws(rows, F.col(DRAW), self.fit_count, count)
+        return self._assembled(_arranged(rows, min(count, self.fit_count)))
+
+    def _assembled(self, rows: DataFrame) -> DataFrame:
+        label = (F.col("status") == self.label_names[1]).cast("double").alias("label")
+        scaled = self.scaler.transform(rows.select(*FEATURES, label, "fold_no"))
+        assembled = VectorAssembler(inputCols=FEATURES, outputCol="features").transform(scaled)
+        return assembled.select("features", "label", "fold_no")
+
+
+def _arranged(rows: DataFrame, count: int) -> DataFrame:
+    """The rows in their random order. They take turns at ``fold_no``, so no fold stays empty."""
+    ordered = rows.repartition(math.ceil(count / _PARTITION_ROWS), DRAW).sortWithinPartitions(DRAW)
+    return ordered.withColumn("fold_no", F.monotonically_increasing_id() % FOLD_COUNT)
+
+
+def _weighted_f1(rows: DataFrame, models: Sequence[GBTClassificationModel]) -> list[float]:
+    """Each model's F1, averaged over the labels by their rows, from one scan's confusion counts."""
+    names = [f"forecast_{n}" for n in range(len(models))]
+    for name, model in zip(names, models, strict=True):
+        outputs = {model.predictionCol: name, model.rawPredictionCol: "", model.probabilityCol: ""}
+        rows = model.transform(rows, outputs)
+    hits = (F.count_if(F.col(name) == F.col("label")).alias(name) for name in names)
+    labels = sorted(rows.groupBy("label").agg(F.count("*").alias("support"), *hits).collect())
+    total = sum(label.support for label in labels)
+
+    def f1(name: str) -> float:
+        # With two labels, each error is a miss of one and a false alarm of the other.
+        errors = total - sum(label[name] for label in labels)
+        return sum(own.support * own[name] / (own[name] + errors / 2) for own in labels) / total
+
+    return [f1(name) for name in names]
 
 
 def _nodes_of(tree: DecisionTreeRegressionModel) -> tuple[Node, ...]:

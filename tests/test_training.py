@@ -2,10 +2,11 @@ import math
 from statistics import fmean
 
 import pytest
+from pyspark.ml.evaluation import MulticlassClassificationEvaluator
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import functions as F
 
-from gearhum.learning import experiments
+from gearhum.learning import experiments, training
 from gearhum.learning.features import usable_rows
 from gearhum.learning.registry import PRODUCTION
 from gearhum.learning.scoring import register_row_function, register_sql_function, score
@@ -94,6 +95,28 @@ def test_only_the_fit_is_bounded_and_counts_and_scales_cover_all_rows(rows):
     assert (bounded.row_count, bounded.scaler) == (603, whole.scaler)
 
 
+def test_one_odd_row_lowers_a_fold_score_though_few_rows_are_fitted(spark):
+    alike = [(1, at(n), *[1.0] * 9, DAMAGED if n == 0 else HEALTHY) for n in range(400)]
+    found = experiments.search_depths(frame(spark, LABELLED_SCHEMA, alike), [1], max_fit_rows=10)
+    one_miss_in_200 = 199 / 200 * 199 / 199.5
+    scores = found.select("fold0_f1", "fold1_f1").first()
+    assert sorted(scores) == pytest.approx([one_miss_in_200, 1])
+
+
+@pytest.mark.parametrize("partition_rows", [1000, 100], ids=["in turns", "by draw"])
+def test_bounded_fits_are_scored_on_every_row_of_their_fold(rows, monkeypatch, partition_rows):
+    monkeypatch.setattr(training, "_PARTITION_ROWS", partition_rows)
+    train = TrainingSet(usable_rows(rows).dropDuplicates(["an3"]), max_fit_rows=50)
+    (found,), (all_rows, fit_rows) = train.cross_validate([2]), train._folds()
+    assert all_rows.where("fold_no IN (0, 1)").count() == train.row_count > 500
+    for fold, examples in enumerate(fit_rows):
+        held_out = all_rows.where(f"fold_no = {fold}")
+        assert examples.count() == 50 and examples.join(held_out, "features").isEmpty()
+        forecasts = classifier(2).fit(examples).transform(held_out)
+        expected = MulticlassClassificationEvaluator(metricName="f1").evaluate(forecasts)
+        assert found.fold_f1[fold] == pytest.approx(expected)
+
+
 def test_two_usable_rows_are_enough_for_a_search_and_a_run(spark, runs):
     pair = [(1, at(0), *[n] * 9, status) for n, status in enumerate((HEALTHY, DAMAGED))]
     rows = frame(spark, LABELLED_SCHEMA, pair)
