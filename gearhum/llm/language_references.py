@@ -12,12 +12,14 @@ from pyspark.sql import functions as F
 from gearhum.llm.arrays import lists_of, slices
 from gearhum.llm.documents import whole_text
 from gearhum.llm.text_measures import CHARACTER_CLASSES, TextSlice
+from gearhum.storage.scratch import materialized
 
 SLICE_BYTES = 2 << 20
 
 _CANDIDATES_PER_WORD = 4
 _STRATA, _STRATUM_WORDS = 9, 16
 _SHARE_STEPS = 2000
+_REFERENCE_SCHEMA = "class_shares array<double>, words array<string>, word_shares array<double>"
 
 
 class LanguageReference(NamedTuple):
@@ -28,37 +30,68 @@ class LanguageReference(NamedTuple):
     word_shares: np.ndarray
 
 
+class LearnedReferences(dict[str, LanguageReference]):
+    """The references of the largest languages, which every task holds.
+
+    If there are more languages, ``others`` is a table of their ``lang`` and ``reference``.
+    """
+
+    others: DataFrame | None = None
+
+
 def learn_references(
     docs: DataFrame,
     common_words: int = 16,
     min_words: int = 50,
     min_docs: int = 10,
     max_languages: int = 500,
-) -> dict[str, LanguageReference]:
+) -> LearnedReferences:
     """A reference for each ``lang`` that has ``min_docs`` texts of ``min_words`` words or more.
 
     All those texts count. Class shares are medians, which junk doesn't move. The texts are also
     split into strata by length, and the median stratum counts, so a mass of copies doesn't move
-    a reference either. ``max_languages`` bounds the result, and the largest languages come first.
+    a reference either. The ``max_languages`` largest are held in memory, and the rest in a table.
     Rows without a language are passed over, and no documents give no references.
     """
     texts = docs.select(F.col("lang").cast("string"), whole_text().alias("text"))
     texts = texts.where(F.col("lang").isNotNull())
-    candidates = _frequent_words(texts, common_words * _CANDIDATES_PER_WORD, max_languages)
-    references = {}
-    for lang, shares in _typical_shares(texts, candidates, min_words, min_docs).items():
-        classes, words = np.split(shares[:-1], [len(CHARACTER_CLASSES)])
-        common = np.argsort(-words, kind="stable")[:common_words]
-        word_shares = np.append(words[common], max(0.0, 1 - words[common].sum()))
-        references[lang] = LanguageReference(
-            classes / (classes.sum() or 1),
-            [candidates[lang][at] for at in common],
-            word_shares / word_shares.sum(),
-        )
+    languages = materialized(_frequent_words(texts, common_words * _CANDIDATES_PER_WORD))
+    largest = languages.orderBy(F.desc("uses"), "lang").take(max_languages + 1)
+    candidates = {row.lang: row.words for row in largest[:max_languages]}
+    is_held, has_others = F.col("lang").isin(list(candidates)), len(largest) > max_languages
+    if has_others:
+        texts = texts.join(languages.where(~is_held).drop("uses"), "lang", "left")
+    shares = _typical_shares(texts, candidates, min_words, min_docs)
+
+    references = LearnedReferences()
+    if has_others:
+
+        @F.udf(returnType=_REFERENCE_SCHEMA, useArrow=False)
+        def stored_reference(words: list[str], typical: list[float]) -> tuple[list, ...]:
+            own = _reference(words, typical, common_words)
+            return own.class_shares.tolist(), own.words, own.word_shares.tolist()
+
+        shares = materialized(shares)
+        others = shares.where(~is_held).join(languages, "lang")
+        reference = stored_reference("words", "shares").alias("reference")
+        references.others = materialized(others.select("lang", reference))
+    for lang, typical in sorted(shares.where(is_held).collect()):
+        references[lang] = _reference(candidates[lang], typical, common_words)
     return references
 
 
-def _frequent_words(texts: DataFrame, wanted: int, max_languages: int) -> dict[str, list[str]]:
+def _reference(candidates: list[str], shares: list[float], common_words: int) -> LanguageReference:
+    classes, words = np.split(np.array(shares[:-1]), [len(CHARACTER_CLASSES)])
+    common = np.argsort(-words, kind="stable")[:common_words]
+    word_shares = np.append(words[common], max(0.0, 1 - words[common].sum()))
+    return LanguageReference(
+        classes / (classes.sum() or 1),
+        [candidates[at] for at in common],
+        word_shares / word_shares.sum(),
+    )
+
+
+def _frequent_words(texts: DataFrame, wanted: int) -> DataFrame:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "text", 4 * SLICE_BYTES):
             part, langs = TextSlice(batch["text"]), batch["lang"].dictionary_encode()
@@ -74,22 +107,28 @@ def _frequent_words(texts: DataFrame, wanted: int, max_languages: int) -> dict[s
     rank = F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("uses"), "word"))
     best = counts.withColumn("rank", rank).where(F.col("rank") <= wanted)
     words = F.array_sort(F.collect_list(F.struct("rank", "word")))["word"]
-    languages = best.groupBy("lang").agg(words.alias("words"), F.sum("uses").alias("uses"))
-    largest = languages.orderBy(F.desc("uses"), "lang").take(max_languages)
-    return {row.lang: row.words for row in largest}
+    return best.groupBy("lang").agg(words.alias("words"), F.sum("uses").alias("uses"))
 
 
 def _typical_shares(
     texts: DataFrame, candidates: dict[str, list[str]], min_words: int, min_docs: int
-) -> dict[str, np.ndarray]:
-    """Per language, the typical shares of the classes, of its candidates and of other words."""
+) -> DataFrame:
+    """Per language, the typical shares of the classes, of its candidates and of other words.
+
+    The texts of a language that is not in ``candidates`` bring theirs along in ``words``.
+    """
 
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "text", SLICE_BYTES):
-            for lang in candidates.keys() & set(batch["lang"].unique().to_pylist()):
-                part = TextSlice(batch["text"].filter(pc.equal(batch["lang"], lang)))
+            for lang in batch["lang"].unique().to_pylist():
+                own, words = batch.filter(pc.equal(batch["lang"], lang)), candidates.get(lang)
+                if words is None and "words" in own.column_names:
+                    words = own["words"][0].as_py()
+                if words is None:
+                    continue
+                part = TextSlice(own["text"])
                 long = part.n_words >= max(1, min_words)
-                counts = part.class_counts(), *part.word_counts([candidates[lang]])
+                counts = part.class_counts(), *part.word_counts([words])
                 shares = np.hstack([c[long] / c[long].sum(axis=1, keepdims=True) for c in counts])
                 steps = np.rint(shares * _SHARE_STEPS).astype(np.int32)
                 offsets = np.arange(len(steps) + 1) * steps.shape[1]
@@ -107,7 +146,7 @@ def _typical_shares(
     mean = F.sum(F.col("step") * F.col("count")) / F.sum("count")
     median = F.percentile("step", 0.5, F.col("count"))
     typical = F.when(F.col("feature") < len(CHARACTER_CLASSES), median).otherwise(mean)
-    shares = (
+    return (
         steps.groupBy("lang", "feature", "stratum", "step")
         .count()
         .groupBy("lang", "feature", "stratum")
@@ -118,4 +157,3 @@ def _typical_shares(
         .groupBy("lang")
         .agg(F.array_sort(F.collect_list(F.struct("feature", "share")))["share"].alias("shares"))
     )
-    return {row.lang: np.array(row.shares) for row in sorted(shares.collect())}

@@ -1,11 +1,11 @@
 """Quality rules: reject documents that are short, repetitive or unlike any known language.
 
 A document's character classes and common words are compared with the references of
-:mod:`gearhum.llm.language_references` by Jensen-Shannon distance. Judging is a map, so texts are
-never shuffled.
+:mod:`gearhum.llm.language_references` by Jensen-Shannon distance. Judging is a map. Only with
+more languages than a task holds are the texts joined to the other references.
 """
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
 from dataclasses import dataclass
 
 import numpy as np
@@ -16,7 +16,12 @@ from pyspark.sql import functions as F
 
 from gearhum.llm.arrays import cuts
 from gearhum.llm.documents import whole_text
-from gearhum.llm.language_references import SLICE_BYTES, LanguageReference, learn_references
+from gearhum.llm.language_references import (
+    SLICE_BYTES,
+    LanguageReference,
+    LearnedReferences,
+    learn_references,
+)
 from gearhum.llm.text_measures import TextSlice
 
 References = Mapping[str, LanguageReference]
@@ -52,22 +57,25 @@ def judge_quality(
 
     A text has ``base_failed`` with too few words, or too many in windows of three that repeat.
     Any other is kept if both its distances to the closest reference are within the limits, so a
-    wrong or null ``lang`` does no harm. So is a text in a language that has no reference. By
-    default the references are learned from ``docs``.
+    wrong or null ``lang`` does no harm. A text is compared with all references held in memory and
+    with that of its own ``lang``, so one too rare for a reference is judged by the closest. Only
+    without any to compare do the base rules alone decide. By default the references are learned
+    from ``docs``.
 
     A null or empty text has no words and fails, with null distances; a long one counts whole.
     Repeated rows and rows without an id each give a row, other columns are ignored, and no
     documents give no rows.
     """
-    verdicts = docs.select("doc_id", _verdict(docs, references, rules).alias("verdict"))
-    return verdicts.select("doc_id", "verdict.*")
+    rows, verdict = _verdict(docs, references, rules)
+    return rows.select("doc_id", verdict.alias("verdict")).select("doc_id", "verdict.*")
 
 
 def drop_low_quality(
     docs: DataFrame, references: References | None = None, rules: QualityRules = QualityRules()
 ) -> DataFrame:
     """The rows that :func:`judge_quality` keeps, with all their columns unchanged."""
-    return docs.where(_verdict(docs, references, rules)["kept"])
+    rows, verdict = _verdict(docs, references, rules)
+    return rows.where(verdict["kept"]).select("docs.*")
 
 
 def jensen_shannon_distance(counts: np.ndarray, shares: np.ndarray) -> np.ndarray:
@@ -81,44 +89,67 @@ def _entropy(shares: np.ndarray) -> np.ndarray:
     return -(shares * np.log2(np.where(shares > 0, shares, 1))).sum(axis=-1)
 
 
-def _verdict(docs: DataFrame, references: References | None, rules: QualityRules) -> Column:
+def _verdict(
+    docs: DataFrame, references: References | None, rules: QualityRules
+) -> tuple[DataFrame, Column]:
+    """The rows to judge, whose own columns go by the alias ``docs``, and their verdict."""
     if references is None:
         references = learn_references(docs, min_words=rules.min_words)
+    held, rows, joined = dict(references), docs.alias("docs"), []
+    if isinstance(references, LearnedReferences) and references.others is not None:
+        same_lang = F.col("docs.lang").cast("string") == F.col("others.lang")
+        rows = rows.join(references.others.alias("others"), same_lang, "left")
+        joined = ["others.lang", "others.reference"]
 
     @F.arrow_udf(VERDICT_SCHEMA)
-    def quality_verdict(texts: pa.Array, langs: pa.Array) -> pa.Array:
+    def quality_verdict(texts: pa.Array, *own: pa.Array) -> pa.Array:
         parts = cuts(pc.binary_length(texts).to_numpy(), SLICE_BYTES)
         return pa.concat_arrays(
-            [_judge(TextSlice(texts[a:b]), langs[a:b], references, rules) for a, b in parts]
+            [_judge(TextSlice(texts[a:b]), [c[a:b] for c in own], held, rules) for a, b in parts]
         )
 
-    return quality_verdict(whole_text(), F.col("lang").cast("string"))
+    return rows, quality_verdict(whole_text(), *joined)
+
+
+def _comparisons(
+    part: TextSlice, joined: list[pa.Array], held: References
+) -> Iterator[tuple[str, LanguageReference, np.ndarray, np.ndarray]]:
+    """Each language and its reference, with the rows to compare and their counts of its words."""
+    word_counts = part.word_counts([reference.words for reference in held.values()])
+    for (lang, reference), words in zip(held.items(), word_counts, strict=True):
+        yield lang, reference, np.arange(len(words)), words
+    if joined:
+        langs, references = joined
+        for lang in langs.drop_null().unique().to_pylist():
+            rows = np.flatnonzero(pc.equal(langs, lang).fill_null(False))
+            classes, common, shares = references[int(rows[0])].as_py().values()
+            (words,) = TextSlice(part.texts.take(rows)).word_counts([common])
+            yield lang, LanguageReference(np.array(classes), common, np.array(shares)), rows, words
 
 
 def _judge(
-    part: TextSlice, langs: pa.Array, references: References, rules: QualityRules
+    part: TextSlice, joined: list[pa.Array], held: References, rules: QualityRules
 ) -> pa.StructArray:
     n_words, n_repeat_words = part.n_words, part.n_repeat_words()
     repetitive = 100 * n_repeat_words > rules.max_repeat_percent * n_words
     base_failed = (n_words < rules.min_words) | repetitive
 
     # The excess is the greater of the two distances, each as a multiple of its limit.
-    least_excess, closest = np.full(len(langs), np.inf), np.full(len(langs), None)
-    distances = np.zeros((2, len(langs)))
-    classes = part.class_counts()
-    word_counts = part.word_counts([reference.words for reference in references.values()])
-    for (lang, reference), words in zip(references.items(), word_counts, strict=True):
+    least_excess, closest = np.full(len(n_words), np.inf), np.full(len(n_words), None)
+    distances = np.zeros((2, len(n_words)))
+    class_counts, has_enough_words = part.class_counts(), n_words >= rules.min_compared_words
+    for lang, reference, rows, words in _comparisons(part, joined, held):
+        classes = class_counts[rows]
         by_class = jensen_shannon_distance(classes, reference.class_shares)
         by_word = jensen_shannon_distance(words, reference.word_shares)
         class_excess = by_class / _widened(rules.max_class_distance, classes, rules.chance_factor)
         word_excess = by_word / _widened(rules.max_word_distance, words, rules.chance_factor)
-        excess = np.maximum(class_excess, word_excess * (n_words >= rules.min_compared_words))
-        closer = (excess < least_excess) & (n_words > 0)
-        least_excess[closer], closest[closer] = excess[closer], lang
-        distances[:, closer] = by_class[closer], by_word[closer]
+        excess = np.maximum(class_excess, word_excess * has_enough_words[rows])
+        closer = (excess < least_excess[rows]) & (n_words[rows] > 0)
+        least_excess[rows[closer]], closest[rows[closer]] = excess[closer], lang
+        distances[:, rows[closer]] = by_class[closer], by_word[closer]
 
-    comparable = pc.is_in(langs, pa.array([*references, None], pa.string()))
-    acceptable = (least_excess <= 1) | np.isinf(least_excess) | ~np.asarray(comparable)
+    acceptable = (least_excess <= 1) | np.isinf(least_excess)
     measures = {
         "n_words": n_words,
         "word_chars": part.word_chars(),

@@ -65,7 +65,21 @@ def test_each_histogram_catches_its_own_kind_of_junk(spark, references):
         found = by_id(judge_quality(documents(spark, texts, lang), references))
         assert [found[n].kept for n in range(5)] == [True, False, False, False, True]
     assert found[1].word_distance == found[0].word_distance and found[3].class_distance < 0.1
-    assert drop_low_quality(documents(spark, texts, "unlearned"), references).count() == 5
+    unlearned = drop_low_quality(documents(spark, texts, "unlearned"), references)
+    assert by_id(unlearned).keys() == {0, 4}
+
+
+def test_languages_beyond_those_held_in_memory_are_judged_by_their_own_reference(spark):
+    # A made-up second language, which differs from the first in its capitals.
+    texts = {n: prose(n, 150 + 7 * n).title() for n in range(12)} | {12: prose(0, 200).upper()}
+    larger = documents(spark, {n: prose(n, 200 + n) for n in range(20, 60)})
+    docs = documents(spark, texts, "smaller").union(larger).selectExpr("*", "'own' AS reference")
+    bounded = learn_references(docs, max_languages=1)
+    found = by_id(judge_quality(docs, bounded))
+    assert list(bounded) == ["en"] and found == by_id(judge_quality(docs))
+    assert found[0].closest_lang == "smaller"
+    kept = drop_low_quality(docs, bounded)
+    assert kept.dtypes == docs.dtypes and found.keys() - by_id(kept).keys() == {12}
 
 
 def test_a_mass_of_junk_copies_does_not_become_the_reference(spark):
