@@ -72,6 +72,9 @@ class VersionedTable:
     each file is sorted by those columns, so that a filter on them skips most of its pages. If the
     table is ``clustered``, new rows are also shuffled by them. Equal values then share a few parts,
     which are all that a change to those rows rewrites.
+
+    A Parquet row group is read by a single task. Where the readers do much work per row, small
+    ``row_group_bytes`` let them share each file, however few tasks wrote the table.
     """
 
     def __init__(
@@ -80,12 +83,14 @@ class VersionedTable:
         name: str | None = None,
         sort_by: Sequence[str] = (),
         clustered: bool = False,
+        row_group_bytes: int | None = None,
     ):
         self.spark = folder.spark
         self.folder = folder
         self.name = name
         self.sort_by = tuple(sort_by)
         self.clustered = clustered
+        self._write_options = {"parquet.block.size": row_group_bytes} if row_group_bytes else {}
         self._data = folder / "data"
         self._history = History(folder / "history")
         self._catalog = CatalogEntry(name, self._data) if name else None
@@ -260,7 +265,8 @@ class VersionedTable:
         counts = Observation()
         rows = rows.observe(counts, F.count_if(_IS_INSERTED).alias("inserted"))
         folder = self._data / uuid.uuid4().hex
-        rows.drop(_IS_INSERTED).write.partitionBy(_SLICE).parquet(str(folder))
+        writer = rows.drop(_IS_INSERTED).write.options(**self._write_options)
+        writer.partitionBy(_SLICE).parquet(str(folder))
         parts = {
             f"{folder.name}/{part.name}": Part(part.count_files("part-*"), part.total_bytes())
             for part in folder.children(f"{_SLICE}=*")

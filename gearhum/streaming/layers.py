@@ -19,8 +19,9 @@ from gearhum.schemas import (
     RECORD_ORIGIN,
     SILVER_SCHEMA,
 )
+from gearhum.session import side_by_side
 from gearhum.sources.literals import no_rows
-from gearhum.storage.compaction import MAX_SMALL_FILES
+from gearhum.storage.compaction import MAX_SMALL_FILES, compact_if_due
 from gearhum.storage.versioned import StreamBatch, VersionedTable
 from gearhum.streaming.control import AT_ONCE, catch_up, drain, start_batches, stopped_at_exit
 from gearhum.workspace import Workspace
@@ -126,12 +127,18 @@ class LayerStreams:
             tables.silver.append(to_silver(landed), batch)
             return
         rows = triage(landed).persist()
+        rejected = rows.where("reason IS NOT NULL").drop(*READING_COLUMNS)
         try:
             tables.silver.append(rows.where("reason IS NULL").select(*READING_COLUMNS), batch)
-            tables.quarantine.append(rows.where("reason IS NOT NULL").drop(*READING_COLUMNS), batch)
+            # A compaction has few tasks, and leaves the other cores to the side tables.
+            side_by_side(
+                tables.spark,
+                lambda: compact_if_due(tables.silver, self.max_small_files),
+                lambda: tables.quarantine.append(rejected, batch),
+                lambda: tables.rescued.append(_rescued(landed), batch),
+            )
         finally:
             rows.unpersist()
-        tables.rescued.append(_rescued(landed), batch)
 
 
 def start_labelling(

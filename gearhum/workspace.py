@@ -17,6 +17,8 @@ from gearhum.storage.versioned import VersionedTable
 
 _GENERATION = "generation-{:06d}"
 _RESET_MARKER = "reset-{:06d}.txt"
+# Parsing takes far longer than landing, so all cores must be able to share a batch of few files.
+_BRONZE_ROW_GROUP_BYTES = 2 * 1024**2
 
 
 def database_name(user: str) -> str:
@@ -41,7 +43,7 @@ class Workspace:
         self.database = database
         self.generation = folder / _GENERATION.format(_reset_count(folder))
 
-        self.bronze = self.table("bronze")
+        self.bronze = self.table("bronze", row_group_bytes=_BRONZE_ROW_GROUP_BYTES)
         self.silver = self.table("silver")
         self.quarantine = self.table("quarantine")
         self.rescued = self.table("rescued")
@@ -99,10 +101,12 @@ class Workspace:
             "labelled_forecasts": self.labelled_forecasts,
         }
 
-    def table(self, name: str, cluster_by: tuple[str, ...] = ()) -> VersionedTable:
+    def table(
+        self, name: str, cluster_by: tuple[str, ...] = (), row_group_bytes: int | None = None
+    ) -> VersionedTable:
         """A further versioned table of the current generation."""
-        folder = self.generation / name
-        return VersionedTable(folder, self._name(name), cluster_by, clustered=bool(cluster_by))
+        folder, clustered = self.generation / name, bool(cluster_by)
+        return VersionedTable(folder, self._name(name), cluster_by, clustered, row_group_bytes)
 
     def use(self, model_name: str = DEFAULT_MODEL) -> None:
         """Let the session's SQL name the tables plainly, and call the model as ``predict``."""

@@ -16,7 +16,7 @@ from gearhum.storage.compaction import file_report
 from gearhum.storage.paths import SharedPath
 from gearhum.storage.scratch import materialized, scratch_root, staged
 from gearhum.streaming.control import drain
-from gearhum.streaming.layers import start_labelling
+from gearhum.streaming.layers import LayerStreams, start_labelling
 from gearhum.workspace import Workspace
 from tests.building import at, deliver, frame, gold_rows, payload, record
 
@@ -167,3 +167,20 @@ def test_staged_rows_lie_in_the_shared_folder_and_are_removed_afterwards(spark):
         file = SharedPath(spark, rows.inputFiles()[0]).qualified()
         assert str(file).startswith(str(scratch_root(spark))) and file.exists()
     assert not file.exists() and scratch_root(spark).exists()
+
+
+def test_a_batch_that_lands_as_one_file_is_parsed_by_several_tasks(spark, folder, inbox, configure):
+    configure({"spark.sql.files.maxPartitionBytes": "2m"})
+    # The logs are made up: digests, which don't compress.
+    log = F.concat(*(F.sha2(F.concat("id", F.lit(f"/{n}")), 512) for n in range(8)))
+    records = spark.range(8000, numPartitions=1).select(
+        F.col("id").alias("sequence_no"),
+        F.to_json(F.struct(F.col("id").alias("ID"), log.alias("LOG"))).alias("payload"),
+    )
+    records.withColumn("payload", F.encode("payload", "UTF-8")).write.parquet(str(inbox), "append")
+    workspace = Workspace(folder / "workspace")
+    LayerStreams(workspace, stream_rows(inbox, RECORD_SCHEMA), keep_rejected=True).drain_to_silver()
+    assert workspace.bronze.version().file_count == 1
+    for table in (workspace.silver, workspace.rescued):
+        rows_per_task = [file.row_count for file in file_report(table).collect()]
+        assert sum(rows_per_task) == 8000 and max(rows_per_task) < 5000
