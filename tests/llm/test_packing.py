@@ -10,6 +10,7 @@ from gearhum.llm import packing, retrieval
 from gearhum.llm.bpe import BpeCodec, tokenizer_path
 from gearhum.llm.packing import assemble_sequences, pack_documents
 from gearhum.llm.queries import END_ID, TOKENIZER, pack_by_retrieval
+from gearhum.storage.scratch import materialized
 from tests.llm.corpora import ODD_TEXTS, documents, prose, stored_texts, untidy_documents
 
 
@@ -99,6 +100,31 @@ def test_seeds_find_their_best_matches_in_every_shard(spark, codec, ids_of, monk
     assert packed(documents(spark, texts).repartition(3)) == pieces
 
 
+def test_a_search_needs_only_term_counts_and_ranks_across_topics(spark, codec, ids_of, monkeypatch):
+    texts = [prose(n % 90, 5 + n % 90, ("abc", "rstu", "aeinr")[n % 3]) for n in range(120)]
+    ids, id_type = [np.array(ids_of(text), "<u2") for text in texts], np.dtype("<u2")
+    rows = [(n, len(own), own.tobytes()) for n, own in enumerate(ids)]
+    tokens = spark.createDataFrame(rows, "doc_id long, length long, ids binary")
+    corpus = retrieval.corpus_statistics(tokens, codec.size, id_type)
+    entries = materialized(retrieval.index_entries(tokens, corpus, 2))
+    queries = retrieval.queries_of(entries, id_type)
+    assert "ids" not in entries.columns and len({query.topic for query in queries.values()}) > 2
+    terms = [Counter(own.tolist()) for own in ids]
+
+    def bm25(seed, doc):
+        damping = 1.2 * (0.25 + 0.75 * len(ids[doc]) / corpus.mean_length)
+        shared = [(corpus.idf[t], count) for t, count in terms[doc].items() if t in terms[seed]]
+        return sum(round(idf * count * 2.2 / (count + damping) * 2**30) for idf, count in shared)
+
+    monkeypatch.setattr(retrieval, "_MATCHES_PER_SEARCH", 120 * 2 * 10)
+    rankings = retrieval.search(entries, list(queries.values()), corpus, 2000, 2, 120)
+    for n, (seed, ranking) in enumerate(zip(queries, rankings, strict=True)):
+        found = list(zip(-ranking.scores, ranking.doc_ids, ranking.lengths, strict=True))
+        expected = sorted((-bm25(seed, doc), doc, len(ids[doc])) for doc in range(120))
+        assert len(found) >= (10 if n else 120) and found == expected[: len(found)]
+        assert ranking.is_whole == (n == 0)
+
+
 def test_a_mass_of_copies_spreads_over_shards_and_odd_texts_are_packed_whole(spark, codec, ids_of):
     texts = ODD_TEXTS + [prose(1, 20)] * 300
     expected = {n: ids_of(text) for n, text in enumerate(texts)}
