@@ -3,6 +3,7 @@ import zlib
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
@@ -39,6 +40,15 @@ def sequence_lengths(pieces, expected):
     return sorted(filled.values())
 
 
+def indexed(spark, ids):
+    """The statistics and the stored index entries of documents with these token ids."""
+    lengths, stored = [*map(len, ids)], [np.array(own, "<u2").tobytes() for own in ids]
+    rows = pa.table({"doc_id": range(len(ids)), "length": lengths, "ids": stored})
+    tokens = spark.createDataFrame(rows).coalesce(1)
+    corpus = retrieval.corpus_statistics(tokens, 512, np.dtype("<u2"))
+    return corpus, materialized(retrieval.index_entries(tokens, corpus, 2))
+
+
 def test_every_id_lies_in_one_piece_and_all_but_one_sequence_are_full(spark, small_data, ids_of):
     expected = {n: ids_of(text) for n, text in stored_texts(small_data).items()}
     pieces = pack_by_retrieval(spark, small_data).collect()
@@ -125,6 +135,51 @@ def test_a_search_needs_only_term_counts_and_ranks_across_topics(spark, codec, i
         assert ranking.is_whole == (n == 0)
 
 
+def test_shards_too_light_to_hold_a_best_match_are_not_scored(spark, monkeypatch):
+    ids = [range(n, n + 200) for n in range(20)] + [[n % 200] for n in range(400)]
+    corpus, entries = indexed(spark, ids)
+
+    class HeavyIndex(retrieval.Bm25Index):
+        def __init__(self, postings, lengths, *others):
+            assert lengths.max() > 1
+            super().__init__(postings, lengths, *others)
+
+    monkeypatch.setattr(retrieval, "Bm25Index", HeavyIndex)
+    monkeypatch.setattr(retrieval, "_MATCHES_PER_SEARCH", 1)
+    query = retrieval.Query(np.arange(200, dtype="<u2"), 0)
+    (ranking,) = retrieval.search(entries, [query], corpus, 800, 1, 5)
+    assert ranking.doc_ids.tolist() == [0, 1, 2, 3, 4] and not ranking.is_whole
+
+
+def test_scores_too_close_for_single_precision_keep_their_order(spark, monkeypatch):
+    corpus, entries = indexed(spark, [[n] for n in range(100)])
+    corpus = corpus._replace(idf=1 + np.arange(512) * retrieval.SCORE_UNIT)
+    monkeypatch.setattr(retrieval, "_MATCHES_PER_SEARCH", 1)
+    query = retrieval.Query(np.arange(100, dtype="<u2"), 0)
+    (ranking,) = retrieval.search(entries, [query], corpus, 40, 1, 3)
+    assert ranking.doc_ids.tolist() == [99, 98, 97]
+    assert ranking.scores.tolist() == [2**30 + 99, 2**30 + 98, 2**30 + 97]
+
+
+def test_a_full_batch_of_seeds_collects_few_matches_and_misses_none(spark):
+    chance = np.random.default_rng(0)
+    ids = [chance.integers(0, 512, 30 + n % 40, np.uint16) for n in range(2000)]
+    ids += [ids[7]] * 1000
+    corpus, entries = indexed(spark, ids)
+    queries = retrieval.queries_of(entries, corpus.id_type)
+    asked = [queries[n] for n in range(1024)]
+    rankings = list(retrieval.search(entries, asked, corpus, 1 << 14, 2, 2048))
+    assert sum(len(ranking.doc_ids) for ranking in rankings) < 250_000
+
+    counts = np.array([np.bincount(own, minlength=512) for own in ids])
+    damping = 1.2 * (0.25 + 0.75 * counts.sum(axis=1, keepdims=True) / corpus.mean_length)
+    weights = np.rint(corpus.idf * counts * 2.2 / (counts + damping) * 2**30)
+    for scores, ranking in zip((counts[:1024] > 0) @ weights.T, rankings, strict=True):
+        best = np.argsort(-scores, kind="stable")[: max(64, len(ranking.doc_ids))]
+        assert ranking.doc_ids.tolist() == best.tolist()
+        assert ranking.scores.tolist() == scores[best].tolist()
+
+
 def test_a_mass_of_copies_spreads_over_shards_and_odd_texts_are_packed_whole(spark, codec, ids_of):
     texts = ODD_TEXTS + [prose(1, 20)] * 300
     expected = {n: ids_of(text) for n, text in enumerate(texts)}
