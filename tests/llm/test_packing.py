@@ -1,13 +1,14 @@
 import math
 import zlib
 from collections import Counter, defaultdict
+from unittest.mock import Mock, call
 
 import numpy as np
 import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
-from gearhum.llm import packing, retrieval
+from gearhum.llm import arrays, packing, retrieval
 from gearhum.llm.bpe import BpeCodec, tokenizer_path
 from gearhum.llm.packing import assemble_sequences, pack_documents
 from gearhum.llm.queries import END_ID, TOKENIZER, pack_by_retrieval
@@ -180,6 +181,17 @@ def test_a_full_batch_of_seeds_collects_few_matches_and_misses_none(spark):
         assert ranking.scores.tolist() == scores[best].tolist()
 
 
+def test_a_task_returns_its_memory_once_its_last_batch_is_out(monkeypatch):
+    pool = Mock()
+    monkeypatch.setattr(pa, "default_memory_pool", lambda: pool.arrow)
+    monkeypatch.setattr(pa, "system_memory_pool", lambda: pool.system)
+    batch = pa.record_batch({"doc_id": [1]})
+    results = arrays.releasing(iter)([batch])
+    assert next(results) is batch and not pool.mock_calls
+    assert not list(results)
+    assert pool.mock_calls == [call.arrow.release_unused(), call.system.release_unused()]
+
+
 def test_a_mass_of_copies_spreads_over_shards_and_odd_texts_are_packed_whole(spark, codec, ids_of):
     texts = ODD_TEXTS + [prose(1, 20)] * 300
     expected = {n: ids_of(text) for n, text in enumerate(texts)}
