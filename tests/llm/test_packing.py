@@ -152,6 +152,25 @@ def test_shards_too_light_to_hold_a_best_match_are_not_scored(spark, monkeypatch
     assert ranking.doc_ids.tolist() == [0, 1, 2, 3, 4] and not ranking.is_whole
 
 
+def test_queries_of_all_topics_share_a_pass_over_each_shard(spark, monkeypatch):
+    corpus, entries = indexed(spark, [range(8 * n, 8 * n + 10 + n) for n in range(40)])
+
+    class CountingIndex(retrieval.Bm25Index):
+        passes = 0
+
+        def scores(self, *asked):
+            # The first query has a longer ranking, and so a pass of its own.
+            self.passes += 1
+            assert self.passes <= 2
+            return super().scores(*asked)
+
+    queries = retrieval.queries_of(entries, corpus.id_type)
+    asked = [queries[n]._replace(topic=n % 8) for n in range(40)]
+    monkeypatch.setattr(retrieval, "Bm25Index", CountingIndex)
+    rankings = retrieval.search(entries, asked, corpus, 1 << 14, 1, 3)
+    assert [ranking.doc_ids[0] for ranking in rankings] == list(range(40))
+
+
 def test_scores_too_close_for_single_precision_keep_their_order(spark, monkeypatch):
     corpus, entries = indexed(spark, [[n] for n in range(100)])
     corpus = corpus._replace(idf=1 + np.arange(512) * retrieval.SCORE_UNIT)
