@@ -80,6 +80,19 @@ def test_each_seed_takes_the_unused_documents_with_the_best_bm25(spark, codec, i
         unused.discard(piece.doc_id)
 
 
+def test_a_term_matches_however_often_either_document_has_it():
+    ids = [[1, 2], [1] * 256 + [3], [1] * 255 + [2] * 300, [3]]
+    lengths, id_type = np.array([*map(len, ids)]), np.dtype("<u2")
+    corpus = retrieval.CorpusStatistics(np.arange(4.0), lengths.mean(), id_type, id_type)
+    terms = retrieval.count_terms(np.concatenate(ids).astype(id_type), arrays.offsets_of(lengths))
+    index = retrieval.Bm25Index(retrieval.term_lists(terms, 4), lengths, corpus)
+
+    counts = np.array([np.bincount(own, minlength=4) for own in ids])
+    damping = 1.2 * (0.25 + 0.75 * lengths[:, None] / corpus.mean_length)
+    expected = (counts > 0) @ np.rint(corpus.idf * counts * 2.2 / (counts + damping) * 2**30).T
+    assert [index.scores_like(doc).tolist() for doc in range(4)] == expected.tolist()
+
+
 def test_seeds_find_their_best_matches_in_every_shard(spark, codec, ids_of, monkeypatch):
     texts = [prose(n % 50, 5 + n % 50 % 7, "abc") for n in range(60)]
     terms = [Counter(ids_of(text)) for text in texts]
@@ -152,6 +165,51 @@ def test_shards_too_light_to_hold_a_best_match_are_not_scored(spark, monkeypatch
     assert ranking.doc_ids.tolist() == [0, 1, 2, 3, 4] and not ranking.is_whole
 
 
+def test_heavy_shards_of_another_vocabulary_are_not_scored(spark, monkeypatch):
+    ids = [range(n, n + 20) for n in range(40)] + [range(n, n + 100) for n in range(100, 400, 5)]
+    corpus, entries = indexed(spark, ids)
+
+    class RelatedIndex(retrieval.Bm25Index):
+        def __init__(self, lists, lengths, *others):
+            assert lengths.min() == 20
+            super().__init__(lists, lengths, *others)
+
+    monkeypatch.setattr(retrieval, "Bm25Index", RelatedIndex)
+    query = retrieval.Query(np.arange(20, dtype="<u2"), 0)
+    (ranking,) = retrieval.search(entries, [query], corpus, 800, 1, 1)
+    assert ranking.doc_ids.tolist() == [0] and not ranking.is_whole
+
+
+@pytest.mark.parametrize("cells_held", [5000, 1 << 25])
+def test_stored_shards_are_searched_as_they_are_and_miss_no_match(spark, monkeypatch, cells_held):
+    chance = np.random.default_rng(1)
+    # Three vocabularies, a few terms from anywhere, counts beyond a byte, and copies.
+    ids = [[*chance.integers(0, 60, 5 + n % 50) + n % 3 * 50] for n in range(900)]
+    ids = [[*own, *chance.integers(0, 512, n % 7)] for n, own in enumerate(ids)]
+    ids += [[*ids[n], *[ids[n][0]] * (250 + n)] for n in range(20)] + [ids[40]] * 80
+    corpus, entries = indexed(spark, ids)
+    queries = retrieval.queries_of(entries, corpus.id_type)
+    shards = materialized(retrieval.index_shards(entries, corpus, 1 << 15))
+
+    counts = np.array([np.bincount(own, minlength=512) for own in ids])
+    damping = 1.2 * (0.25 + 0.75 * counts.sum(axis=1, keepdims=True) / corpus.mean_length)
+    all_scores = (counts > 0) @ np.rint(corpus.idf * counts * 2.2 / (counts + damping) * 2**30).T
+
+    monkeypatch.setattr(retrieval, "term_lists", None)
+    monkeypatch.setattr(retrieval, "_CELLS_HELD", cells_held)
+    monkeypatch.setattr(retrieval, "_MATCHES_PER_SEARCH", 1000 * 2 * 4)
+    asked = [queries[n] for n in range(1000)]
+    for excluded in (range(0), range(0, 1000, 3), range(990)):
+        left = np.setdiff1d(range(1000), excluded)
+        rankings = retrieval.search_shards(shards, asked, corpus, 2, 50, excluded)
+        for n, (scores, ranking) in enumerate(zip(all_scores, rankings, strict=True)):
+            best = left[np.argsort(-scores[left], kind="stable")]
+            best = best[: max(4 if n else 50, len(ranking.doc_ids))]
+            assert ranking.doc_ids.tolist() == best.tolist()
+            assert ranking.scores.tolist() == scores[best].tolist()
+            assert len(best) == len(left) or not ranking.is_whole
+
+
 def test_queries_of_all_topics_share_a_pass_over_each_shard(spark, monkeypatch):
     corpus, entries = indexed(spark, [range(8 * n, 8 * n + 10 + n) for n in range(40)])
 
